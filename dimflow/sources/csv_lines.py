@@ -1,0 +1,64 @@
+"""Turn the lines of delivered CSV files into typed flat rows, accounting for every line.
+
+Spark's CSV reader repairs stray quotes and cannot tell a quoted empty field from a missing one, so
+it would load damaged lines under wrong names. The patterns here accept well-formed lines only.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dimflow.functions.rules import any_of
+from dimflow.operators.numbering import with_position
+from dimflow.tables import FEED_LINES, FLAT_ROW, TEXT
+
+PARSED, SKIPPED, MALFORMED = "parsed", "skipped", "malformed"
+
+HEADER = ",".join(FLAT_ROW)
+
+# Possessive quantifiers never backtrack, so matching takes linear time and no stack on long fields.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(FLAT_ROW) - 1}}}\z"
+_INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files at `path`, numbered by file name and then by place in the file."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line_text"),
+    )
+    return FEED_LINES.conform(with_position(lines, ["file_name", "block", "place"], "line_id"))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add `status` and the seven flat columns to `lines`; the seven are null unless the line parsed.
+
+    Empty lines and headers are skipped. A line parses if it has exactly seven fields, each free of
+    double quotes or wholly quoted with inner quotes doubled, and its numbers are 32-bit integers.
+    An unquoted empty field is null. No load rule is applied.
+    """
+    text = F.col("line_text")
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
+    split = lines.withColumn("fields", F.when(text.rlike(_LINE), fields))
+    texts = split.withColumns({name: _unquote(F.col("fields")[at]) for at, name in enumerate(FLAT_ROW)})
+
+    numbers = {name: _integer(F.col(name)).cast(kind) for name, kind in FLAT_ROW.items() if kind != TEXT}
+    bad_number = any_of(F.col(name).isNotNull() & number.isNull() for name, number in numbers.items())
+    status = (
+        F.when(text.isin("", HEADER), SKIPPED)
+        .when(F.col("fields").isNull() | bad_number, MALFORMED)
+        .otherwise(PARSED)
+    )
+    values = [F.when(F.col("status") == PARSED, numbers.get(name, F.col(name))).alias(name) for name in FLAT_ROW]
+    return texts.withColumn("status", status).select(*lines.columns, "status", *values)
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).when(field != "", field)
+
+
+def _integer(text: Column) -> Column:
+    return F.when(text.rlike(_INTEGER), text.try_cast("int"))

@@ -1,0 +1,60 @@
+"""Small file operations on any Hadoop file system, for what DataFrame readers and writers cannot do."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names in `folder`, without the hidden ones that Spark skips; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+    """Make a file appear complete or not at all. Returns False if the name is taken."""
+    file_system, target = _locate(spark, f"{folder}/{name}")
+    _, draft = _locate(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    return not file_system.exists(target) and file_system.rename(draft, target)
+
+
+class OwnFolder:
+    """A folder with a fresh name, made by this run. It is the only kind of path the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

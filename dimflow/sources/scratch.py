@@ -1,0 +1,63 @@
+"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dimflow.sources.files import OwnFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The library's folder under the session's checkpoint folder.
+
+    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="dimflow-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/dimflow"
+
+
+def new_location(spark: SparkSession, purpose: str) -> str:
+    """A fresh shared path for the output of a job that was not given one."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and read them back.
+
+    Besides cutting the lineage, a written table tells the planner its true size, so later joins
+    broadcast it when, and only when, it is small. It lasts until the enclosing `scratch_scope`
+    ends, or else until the application does.
+    """
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/scratch")
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving, the tables materialized inside, so a long-running job does not pile them up."""
+    folders: list[OwnFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
