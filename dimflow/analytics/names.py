@@ -25,7 +25,7 @@ def plain_name(name: Column) -> Column:
     # Spark has no normalization function, and ASCII text needs none, so only the rest goes to Python.
     is_ascii = F.octet_length(name) == F.length(name)
     folded = F.coalesce(fold(F.when(~is_ascii, name)), F.lower(name))
-    return F.trim(F.regexp_replace(folded, "[ \t ]+", " "))
+    return F.trim(F.regexp_replace(folded, "[ \t\N{NO-BREAK SPACE}]+", " "))
 
 
 def name_variants(store: Store) -> DataFrame:

@@ -56,8 +56,11 @@ def frequent_countries(feed: DataFrame, share: float = 0.01) -> DataFrame:
     partial = paths.groupBy("merger").agg(
         F.expr(f"approx_top_k_accumulate(path, {tracked}) AS sketch"), F.count("*").alias("n_all")
     )
-    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n_all").alias("n_all"))
-    top = merged.where("n_all > 0").selectExpr("n_all", f"inline(approx_top_k_estimate(sketch, {wanted}))")
+    # Grouping by a constant keeps tasks without input from emitting an empty sketch, which cannot be merged.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n_all").alias("n_all")
+    )
+    top = merged.selectExpr("n_all", f"inline(approx_top_k_estimate(sketch, {wanted}))")
 
     names = F.from_json("item", "array<string>")
     return top.where(F.col("count") >= F.col("n_all") * cutoff).select(

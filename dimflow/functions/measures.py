@@ -3,10 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TOTAL = "(CAST(air AS BIGINT) + sea)"
+
 
 def total_arrivals() -> Column:
     """Air plus sea in 64 bits, since two 32-bit measures can overflow together."""
-    return F.col("air").cast("long") + F.col("sea")
+    return F.expr(TOTAL)
 
 
 def rounded_mean(total: Column, count: Column) -> Column:
@@ -17,16 +19,11 @@ def rounded_mean(total: Column, count: Column) -> Column:
     return F.call_function("div", total, count) + (total % count * 2 >= count).cast("long")
 
 
-def sum_or_zero(value: Column | str) -> Column:
-    """Aggregate: the sum, and 0 rather than null when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
 def fact_totals() -> list[Column]:
     """Aggregates `n_facts`, `air_total` and `sea_total`, from which every report figure follows."""
-    return [F.count("*").alias("n_facts"), F.sum("air").alias("air_total"), F.sum("sea").alias("sea_total")]
+    return [F.expr("count(*) AS n_facts"), F.expr("sum(air) AS air_total"), F.expr("sum(sea) AS sea_total")]
 
 
 def sums(*columns: str) -> list[Column]:
     """Aggregates that add up already counted columns under the same names; 0 for nothing."""
-    return [sum_or_zero(name).alias(name) for name in columns]
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in columns]

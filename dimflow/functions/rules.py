@@ -1,21 +1,19 @@
-"""The rules that a single row can break, as predicates keyed by error code.
+"""The rules that a single row can break, as SQL predicates keyed by error code.
 
 A rule set is ordered: the first broken rule is the row's error. A predicate that is null is not
 broken, so a missing value is reported as missing and not as out of range.
 """
 
-import operator
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dimflow import errors
-from dimflow.functions.measures import total_arrivals
+from dimflow.functions.measures import TOTAL
 from dimflow.tables import FACTS, FLAT_KEY
 
-Rules = Mapping[str, Column]
+Rules = Mapping[str, str]
 
 # Limits on flat rows: a total must fit 32 bits, and nobody arrived by air before powered flight.
 MAX_TOTAL = 2147483647
@@ -24,76 +22,73 @@ FIRST_AIR_YEAR = 1903
 REQUIRED_FLAT_COLUMNS = [*FLAT_KEY, "air", "sea"]
 
 
-def any_of(predicates: Iterable[Column]) -> Column:
-    return reduce(operator.or_, predicates, F.lit(False))
+def any_of(predicates: Iterable[str]) -> str:
+    return " OR ".join(f"({predicate})" for predicate in predicates) or "false"
 
 
-def any_null(columns: Iterable[str]) -> Column:
-    return any_of(F.col(name).isNull() for name in columns)
+def any_null(columns: Iterable[str]) -> str:
+    return any_of(f"{name} IS NULL" for name in columns)
 
 
-def null_columns(columns: Iterable[str]) -> Column:
-    """The names of those `columns` that are null, joined by commas."""
-    return F.concat_ws(",", *[F.when(F.col(name).isNull(), name) for name in columns])
-
+# For rows that name their country.
+FLAT_RULES: Rules = {
+    errors.NEGATIVE_MEASURE: "air < 0 OR sea < 0",
+    errors.TOTAL_OVERFLOW: f"{TOTAL} > {MAX_TOTAL}",
+    errors.NON_POSITIVE_YEAR: "year < 1",
+    errors.AIR_BEFORE_1903: f"year < {FIRST_AIR_YEAR} AND air != 0",
+    errors.NULL_REQUIRED: any_null(REQUIRED_FLAT_COLUMNS),
+}
 
-def negative_measure() -> Column:
-    return (F.col("air") < 0) | (F.col("sea") < 0)
+# For rows that carry a country id, to which only the fact table's own constraints apply.
+FACT_RULES: Rules = {
+    errors.NON_POSITIVE_YEAR: FLAT_RULES[errors.NON_POSITIVE_YEAR],
+    errors.NULL_REQUIRED: any_null(FACTS.columns),
+    errors.NEGATIVE_MEASURE: FLAT_RULES[errors.NEGATIVE_MEASURE],
+}
 
+# For moves of a fact to another year.
+MOVE_RULES: Rules = {
+    errors.NO_SUCH_FACT: any_null(["country_id", "old_year"]),
+    errors.NULL_REQUIRED: "new_year IS NULL",
+    errors.NON_POSITIVE_YEAR: "new_year < 1",
+    errors.SAME_YEAR: "new_year = old_year",
+}
 
-def flat_rules() -> Rules:
-    """Rules for rows that name their country."""
-    return {
-        errors.NEGATIVE_MEASURE: negative_measure(),
-        errors.TOTAL_OVERFLOW: total_arrivals() > MAX_TOTAL,
-        errors.NON_POSITIVE_YEAR: F.col("year") < 1,
-        errors.AIR_BEFORE_1903: (F.col("year") < FIRST_AIR_YEAR) & (F.col("air") != 0),
-        errors.NULL_REQUIRED: any_null(REQUIRED_FLAT_COLUMNS),
-    }
 
+def breaks(rules: Rules, *codes: str) -> Column:
+    """True where a row breaks any of the rules named by `codes`."""
+    return F.expr(any_of(rules[code] for code in codes))
 
-def fact_rules() -> Rules:
-    """Rules for rows that carry a country id: only the fact table's own constraints apply."""
-    return {
-        errors.NON_POSITIVE_YEAR: F.col("year") < 1,
-        errors.NULL_REQUIRED: any_null(FACTS.columns),
-        errors.NEGATIVE_MEASURE: negative_measure(),
-    }
 
+def passes(rules: Rules) -> Column:
+    """True for a valid row. As a filter it becomes a plain conjunction and reaches the Parquet scan.
 
-def move_rules() -> Rules:
-    """Rules for moves of a fact to another year."""
-    return {
-        errors.NO_SUCH_FACT: any_null(["country_id", "old_year"]),
-        errors.NULL_REQUIRED: F.col("new_year").isNull(),
-        errors.NON_POSITIVE_YEAR: F.col("new_year") < 1,
-        errors.SAME_YEAR: F.col("new_year") == F.col("old_year"),
-    }
+    It is never null for the rule sets above, because each forbids nulls in every column it tests.
+    """
+    return ~breaks(rules, *rules)
 
 
 def first_broken(rules: Rules) -> Column:
     """The code of the first broken rule; null for a valid row."""
-    return F.coalesce(*[F.when(broken, code) for code, broken in rules.items()])
+    cases = " ".join(f"WHEN {broken} THEN '{code}'" for code, broken in rules.items())
+    return F.expr(f"CASE {cases} END")
 
 
 def all_broken(rules: Rules) -> Column:
     """The codes of all broken rules, as an array."""
-    return F.array_compact(F.array(*[F.when(broken, code) for code, broken in rules.items()]))
+    return F.array_compact(F.array(*[F.when(breaks(rules, code), code) for code in rules]))
 
 
-def passes(rules: Rules) -> Column:
-    """True for a valid row. A plain conjunction, so as a filter it reaches the Parquet scan.
-
-    It is never null for the rule sets above, because each forbids nulls in every column it tests.
-    """
-    return ~any_of(rules.values())
+def null_columns(columns: Iterable[str]) -> Column:
+    """The names of those `columns` that are null, joined by commas."""
+    return F.concat_ws(",", *[F.when(F.isnull(name), name) for name in columns])
 
 
 def total_mismatch() -> Column:
     """True where the sender's total is not air plus sea; false where any of the three is missing."""
-    return F.coalesce(F.col("total") != total_arrivals(), F.lit(False))
+    return F.expr(f"(total != {TOTAL}) IS TRUE")
 
 
 def total_warning() -> Column:
     """True where a load warns about the sender's total, which it checks once the measures are sound."""
-    return total_mismatch() & ~negative_measure() & (total_arrivals() <= MAX_TOTAL)
+    return total_mismatch() & ~breaks(FLAT_RULES, errors.NEGATIVE_MEASURE, errors.TOTAL_OVERFLOW)

@@ -1,8 +1,11 @@
 """Calendar rules."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+IS_LEAP_YEAR = "year % 400 = 0 OR (year % 4 = 0 AND year % 100 != 0)"
 
-def is_leap_year(year: Column) -> Column:
-    """The Gregorian rule, for years far outside the range of dates too; null for a null year."""
-    return (year % 400 == 0) | ((year % 4 == 0) & (year % 100 != 0))
+
+def is_leap_year() -> Column:
+    """The Gregorian rule for `year`, also far outside the range of dates; null for a null year."""
+    return F.expr(IS_LEAP_YEAR)

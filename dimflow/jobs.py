@@ -8,8 +8,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 
+from dimflow.catalog import register_views
 from dimflow.operators import batches, deleting, layout, loading, moving, replay, report
-from dimflow.operators.geography import register_views
 from dimflow.sources.report_text import write_report_text
 from dimflow.sources.warehouse import Warehouse
 from dimflow.store import Change, Store

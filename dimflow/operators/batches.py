@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.functions import rules
-from dimflow.functions.measures import sum_or_zero, sums, total_arrivals
+from dimflow.functions.measures import sums, total_arrivals
 from dimflow.operators import validation
 from dimflow.operators.dimensions import register_countries_of, register_years
 from dimflow.operators.joins import lookup, union_all
@@ -25,7 +25,7 @@ SWEEP_CLAIMS = 500_000
 def preflight(store: Store, feed: DataFrame) -> DataFrame:
     """Judge each batch alone against the store: would it commit, and how many of its rows stand in the way."""
     sizes = feed.groupBy("batch_id").agg(
-        F.count("*").alias("n_rows"), F.count_if(~rules.passes(rules.flat_rules())).alias("n_invalid")
+        F.count("*").alias("n_rows"), F.count_if(~rules.passes(rules.FLAT_RULES)).alias("n_invalid")
     )
     rows = validation.valid_rows(feed).select("row_id", "batch_id", *FLAT_KEY)
     keys = validation.with_stored_fact(store, rows.select(FLAT_KEY).distinct(), YearScope.of(feed))
@@ -82,7 +82,7 @@ def _outcomes(judged: DataFrame) -> DataFrame:
         committed.alias("committed"),
         F.min(failed_row_id).alias("failed_row_id"),
         F.min_by("error", failed_row_id).alias("error"),
-        F.when(committed, sum_or_zero(total_arrivals())).otherwise(0).alias("loaded_total"),
+        F.when(committed, F.sum(total_arrivals())).otherwise(0).alias("loaded_total"),
     )
 
 

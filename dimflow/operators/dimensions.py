@@ -1,6 +1,6 @@
 """Get-or-create for dimension members. Stored members never change and ids are never reused."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +10,11 @@ from dimflow.operators.geography import resolve_paths
 from dimflow.operators.joins import union_all
 from dimflow.operators.numbering import with_position
 from dimflow.store import Change, Store
-from dimflow.tables import COUNTRIES, COUNTRY, ID, LAST_IDS, TEXT, YEARS, Level
+from dimflow.tables import COUNTRY, LAST_IDS, YEARS, Level
 
 
 def flag_leap_years(years: DataFrame) -> DataFrame:
-    return years.withColumn("is_leap", is_leap_year(F.col("year")))
+    return years.withColumn("is_leap", is_leap_year())
 
 
 def unregistered_years(store: Store, rows: DataFrame) -> DataFrame:
@@ -29,70 +29,72 @@ def register_years(store: Store, facts: DataFrame) -> Change:
 
 def last_ids(store: Store, levels: Sequence[Level]) -> DataFrame:
     """The greatest id ever given at each of `levels`, counting members that were deleted since."""
-    current = [
-        store[level.table].select(F.lit(level.table.name).alias("relation"), F.col(level.id).alias("last_id"))
-        for level in levels
-    ]
-    return union_all([*current, store[LAST_IDS]]).groupBy("relation").agg(F.max("last_id").alias("last_id"))
+    return _given_ids(store, levels).groupBy("relation").agg(F.max("last_id").alias("last_id"))
 
 
 def register_members(store: Store, rows: DataFrame, down_to: Level = COUNTRY) -> Change:
-    """Create the members that valid flat `rows` name and the store lacks, parents included.
+    """Create the members that valid flat `rows` name and the store lacks, parents included."""
+    return _link_to_parents(new_members(store, rows, down_to))
 
-    New members get consecutive ids after the last one of their level, in the order of the first row
-    that names them, however the input is split. The added rows also carry their name path and
-    that `first_row_id`.
+
+def register_countries_of(store: Store, rows: DataFrame) -> tuple[Change, DataFrame]:
+    """Create members for those `rows` whose `country_id` is null, and fill the new ids in."""
+    members = new_members(store, rows.where("country_id IS NULL"))
+    filled = rows.join(members[COUNTRY].selectExpr(*COUNTRY.path, "country_id AS new_id"), COUNTRY.path, "left")
+    return _link_to_parents(members), filled.withColumn("country_id", F.coalesce("country_id", "new_id"))
+
+
+def new_members(store: Store, rows: DataFrame, down_to: Level = COUNTRY) -> dict[Level, DataFrame]:
+    """Per level, the name paths on `rows` that the store lacks, each with its `first_row_id` and new id.
+
+    Ids follow on from the last one of their level without gaps, in the order of the first rows,
+    however the input is split. All levels are numbered in one pass.
     """
     levels = down_to.lineage
-    members = _assign_ids(store, _unseen_members(store, rows, down_to), levels)
+    numbered = with_position(_unseen_members(store, rows, down_to), ["relation", "first_row_id"])
+    per_level = union_all([numbered.select("relation", "position"), _given_ids(store, levels)]).groupBy("relation")
+    shifts = dict(per_level.agg(F.expr("coalesce(max(last_id), 0) + 1 - min(position)")).collect())
 
-    def created(level: Level) -> DataFrame:
-        return members.where(F.col("relation") == level.table.name).withColumnRenamed("id", level.id)
+    def of(level: Level) -> DataFrame:
+        new_id = f"position + {shifts.get(level.table.name) or 0} AS {level.id}"
+        members = numbered.where(f"relation = '{level.table.name}'")
+        return members.selectExpr(*level.path, "first_row_id", new_id, "stored_parent_id")
 
-    added = {}
-    for level in levels:
-        new = created(level).select(*level.path, level.id, "first_row_id", "stored_parent_id")
-        if parent := level.parent:
-            new = new.join(created(parent).select(*parent.path, parent.id), parent.path, "left")
-            new = new.withColumn(parent.id, F.coalesce("stored_parent_id", parent.id))
-        added[level.table] = new.drop("stored_parent_id")
-    return Change.append(added)
+    return {level: of(level) for level in levels}
 
 
-def register_countries_of(store: Store, rows: DataFrame) -> tuple[Change, DataFrame]:
-    """Create members for those `rows` whose `country_id` is null, and fill the new ids in."""
-    members = register_members(store, rows.where(F.col("country_id").isNull()))
-    new_ids = members.added[COUNTRIES].select(*COUNTRY.path, F.col("country_id").alias("new_id"))
-    filled = rows.join(new_ids, COUNTRY.path, "left")
-    return members, filled.withColumn("country_id", F.coalesce("country_id", "new_id")).drop("new_id")
+def _given_ids(store: Store, levels: Sequence[Level]) -> DataFrame:
+    def current(level: Level) -> DataFrame:
+        return store[level.table].selectExpr(f"'{level.table.name}' AS relation", f"{level.id} AS last_id")
+
+    return union_all([*map(current, levels), store[LAST_IDS]])
 
 
 def _unseen_members(store: Store, rows: DataFrame, down_to: Level) -> DataFrame:
-    """The missing members of all levels in one table, so that one pass numbers them all."""
+    def candidate(level: Level) -> str:
+        fields = [
+            f"'{level.table.name}' AS relation",
+            *[name if name in level.path else f"NULL AS {name}" for name in down_to.path],
+            f"CAST({level.parent.id if level.parent else 'NULL'} AS BIGINT) AS stored_parent_id",
+            f"{level.id} IS NULL AS is_missing",
+        ]
+        return f"struct({', '.join(fields)})"
+
     paths = rows.groupBy(down_to.path).agg(F.min("row_id").alias("first_row_id"))
-    candidates = [
-        F.struct(
-            F.lit(level.table.name).alias("relation"),
-            *[(F.col(n) if n in level.path else F.lit(None).cast(TEXT)).alias(n) for n in down_to.path],
-            (F.col(level.parent.id) if level.parent else F.lit(None).cast(ID)).alias("stored_parent_id"),
-            F.col(level.id).isNull().alias("is_missing"),
-        )
-        for level in down_to.lineage
-    ]
     return (
         resolve_paths(store, paths, down_to)
-        .select("first_row_id", F.inline(F.array(candidates)))
+        .selectExpr("first_row_id", f"inline(array({', '.join(map(candidate, down_to.lineage))}))")
         .where("is_missing")
         .groupBy("relation", *down_to.path, "stored_parent_id")
         .agg(F.min("first_row_id").alias("first_row_id"))
     )
 
 
-def _assign_ids(store: Store, members: DataFrame, levels: Sequence[Level]) -> DataFrame:
-    numbered = with_position(members, ["relation", "first_row_id"])
-    per_level = union_all([numbered.select("relation", "position"), last_ids(store, levels)]).groupBy("relation")
-    shifts = dict(per_level.agg(F.coalesce(F.max("last_id"), F.lit(0)) + 1 - F.min("position")).collect())
+def _link_to_parents(members: Mapping[Level, DataFrame]) -> Change:
+    def linked(level: Level) -> DataFrame:
+        if not (parent := level.parent):
+            return members[level]
+        rows = members[level].join(members[parent].select(*parent.path, parent.id), parent.path, "left")
+        return rows.withColumn(parent.id, F.coalesce("stored_parent_id", parent.id))
 
-    names = [level.table.name for level in levels]
-    shift = F.coalesce(*[F.when(F.col("relation") == name, shifts.get(name) or 0) for name in names])
-    return numbered.withColumn("id", F.col("position") + shift)
+    return Change.append({level.table: linked(level) for level in members})

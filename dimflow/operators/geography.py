@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dimflow.functions.measures import total_arrivals
 from dimflow.operators.joins import fits_broadcast, lookup
 from dimflow.store import Store
-from dimflow.tables import COUNTRY, FLAT_VIEW, STORE_TABLES, Level
+from dimflow.tables import COUNTRY, FLAT_VIEW, Level
 
 
 def member_paths(store: Store, level: Level, members: DataFrame | None = None) -> DataFrame:
@@ -37,13 +37,6 @@ def flat_view(store: Store, facts: DataFrame | None = None) -> DataFrame:
     return named.select(*FLAT_VIEW.columns, *extras)
 
 
-def register_views(store: Store, prefix: str = "") -> None:
-    """Make the five tables and `flat_view` available to SQL by name, each behind `prefix`."""
-    for table in STORE_TABLES:
-        store[table].createOrReplaceTempView(prefix + table.name)
-    flat_view(store).createOrReplaceTempView(prefix + FLAT_VIEW.name)
-
-
 def resolve_keys(store: Store, rows: DataFrame) -> DataFrame:
     """Add the stored ids of each row's name path; an unknown name leaves its id and all below it null."""
     if _fits_broadcast(store, COUNTRY):

@@ -11,6 +11,7 @@ from dimflow.operators.joins import lookup, union_all
 from dimflow.store import Store
 from dimflow.tables import COUNTRY, STORE_TABLES, SUM, TEXT, YEARS, Table
 
+FAULTS = ("null_rows", "range_rows", "repeated_key_rows", "repeated_name_rows", "orphan_rows")
 LOWEST_VALUES = {"year": 1, "air": 0, "sea": 0}
 
 
@@ -45,9 +46,7 @@ def audit(store: Store) -> DataFrame:
             if key:
                 tests.append(repeated_keys(store[table], key).select(F.col("n_rows").alias(name)))
         findings += [test.select(_relation(table), "*") for test in tests]
-
-    counts = ["n_rows", "null_rows", "range_rows", "repeated_key_rows", "repeated_name_rows", "orphan_rows"]
-    return union_all(findings).groupBy("relation").agg(*sums(*counts))
+    return union_all(findings).groupBy("relation").agg(*sums("n_rows", *FAULTS))
 
 
 def _count_row_faults(store: Store, table: Table) -> DataFrame:
@@ -56,14 +55,14 @@ def _count_row_faults(store: Store, table: Table) -> DataFrame:
         (key,) = parent.key
         found = f"in_{parent.name}"
         rows = lookup(rows, store[parent].select(key).distinct().withColumn(found, F.lit(True)), [key])
-        lacks_parent.append(F.col(key).isNotNull() & F.col(found).isNull())
-
-    too_low = [F.col(name) < lowest for name, lowest in LOWEST_VALUES.items() if name in table.columns]
-    return rows.agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(any_null(table.columns)).alias("null_rows"),
-        F.count_if(any_of(too_low)).alias("range_rows"),
-        F.count_if(any_of(lacks_parent)).alias("orphan_rows"),
+        lacks_parent.append(f"{key} IS NOT NULL AND {found} IS NULL")
+
+    too_low = [f"{name} < {lowest}" for name, lowest in LOWEST_VALUES.items() if name in table.columns]
+    return rows.selectExpr(
+        "count(*) AS n_rows",
+        f"count_if({any_null(table.columns)}) AS null_rows",
+        f"count_if({any_of(too_low)}) AS range_rows",
+        f"count_if({any_of(lacks_parent)}) AS orphan_rows",
     )
 
 

@@ -10,6 +10,7 @@ from dimflow.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 MAX_SALTED_KEYS = 256
+SALTS_PER_PARTITION = 16
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -43,19 +44,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     if fits_broadcast(table):
         return _join_null_safe(rows, F.broadcast(table), on, how)
 
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = _is_frequent_key(rows, on)
-    dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(*rows.columns), ways)).otherwise(0))
-    last_salt = F.when(is_hot, ways - 1).otherwise(0).cast("long")
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), last_salt)))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = F.when(_is_hot_key(rows, on, partitions), partitions * SALTS_PER_PARTITION).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return _join_null_safe(dealt, copied, [*on, "_salt"], how).drop("_salt")
 
 
-def _is_frequent_key(rows: DataFrame, on: Sequence[str]) -> Column:
+def _is_hot_key(rows: DataFrame, on: Sequence[str], partitions: int) -> Column:
+    """True for the most frequent keys among those that would fill a tenth of a partition on their own."""
     key = F.xxhash64(*on)
-    counts = rows.select(key.alias("key")).sample(SAMPLE_FRACTION, seed=0).groupBy("key").count()
-    frequent = counts.where("count > 1").orderBy(F.desc("count"), "key").take(MAX_SALTED_KEYS)
-    return key.isin([row.key for row in frequent])
+    counts = rows.select(key.alias("key")).sample(SAMPLE_FRACTION, seed=0).rollup("key").count()
+    frequent = dict(counts.orderBy(F.desc("count"), "key").take(MAX_SALTED_KEYS + 1))
+    sampled = frequent.pop(None, 0)
+    return key.isin([value for value, count in frequent.items() if count > max(1, sampled / partitions / 10)])
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -38,7 +38,7 @@ def load_flat(store: Store, feed: DataFrame, strict: bool = False) -> Change:
     first refused row fails the whole load instead.
     """
     accepted = materialize(validation.accepted_rows(store, feed))
-    rejected = validation.judge_rows(feed, accepted).where(F.col("error").isNotNull())
+    rejected = validation.judge_rows(feed, accepted).where("error IS NOT NULL")
     if strict:
         rejected = _require_none(rejected)
 
@@ -58,7 +58,7 @@ def load_csv(store: Store, lines: DataFrame) -> Change:
 def append_facts(store: Store, rows: DataFrame, strict: bool = False) -> Change:
     """Append rows that already carry a country id, and register the years of those accepted."""
     claims = materialize(validation.fact_claims(store, rows))
-    rejected = validation.judge_facts(rows, claims).where(F.col("error").isNotNull())
+    rejected = validation.judge_facts(rows, claims).where("error IS NOT NULL")
     if strict:
         rejected = _require_none(rejected)
 
@@ -76,10 +76,10 @@ def upsert_flat(store: Store, feed: DataFrame) -> Change:
     revisions = materialize(compared.where("NOT is_stored OR air != stored_air OR sea != stored_sea"))
 
     members, facts = register_countries_of(store, revisions)
-    judged = feed.withColumn("error", rules.first_broken(rules.flat_rules()))
+    judged = feed.withColumn("error", rules.first_broken(rules.FLAT_RULES))
     logs = {
         FACT_REVISIONS: facts,
-        REJECTED_ROWS: judged.where(F.col("error").isNotNull()),
+        REJECTED_ROWS: judged.where("error IS NOT NULL"),
         TOTAL_WARNINGS: validation.total_warnings(feed),
     }
     return (
@@ -96,17 +96,17 @@ def upsert_facts(store: Store, rows: DataFrame) -> Change:
     `row_id`. The versions applied so far are kept, so a late old version never replaces a newer one.
     """
     known = store.countries.select("country_id", F.lit(True).alias("is_known"))
-    fact_rules = {**rules.fact_rules(), UNKNOWN_COUNTRY: F.col("is_known").isNull()}
+    fact_rules = {**rules.FACT_RULES, UNKNOWN_COUNTRY: "is_known IS NULL"}
     judged = lookup(rows, known, ["country_id"]).withColumn("error", rules.first_broken(fact_rules))
 
-    incoming = judged.where(F.col("error").isNull()).withColumn("is_applied", F.lit(False))
+    incoming = judged.where("error IS NULL").withColumn("is_applied", F.lit(False))
     applied = store[FACT_VERSIONS].where(YearScope.of(rows).covers_row()).withColumn("is_applied", F.lit(True))
     # Structs order by their fields in turn, nulls first; so an applied row beats a replay of itself.
     newest = F.max(F.struct("sent_at", "row_id", "is_applied", "air", "sea")).alias("newest")
     winners = union_all([incoming, applied]).groupBy(FACT_KEY).agg(newest).select(*FACT_KEY, "newest.*")
     revisions = materialize(winners.where(~F.col("is_applied")))
 
-    logs = {FACT_VERSIONS: revisions, REJECTED_FACTS: judged.where(F.col("error").isNotNull())}
+    logs = {FACT_VERSIONS: revisions, REJECTED_FACTS: judged.where("error IS NOT NULL")}
     return (
         register_years(store, revisions)
         .then(_merge_facts(store, revisions, replacing=revisions))

@@ -29,7 +29,7 @@ def move_facts(store: Store, condition: Column, new_year: int | Column | None) -
     scope = YearScope.of(chosen.unionByName(moved))
     facts = store.facts_within(scope).where(~condition.eqNullSafe(True)).unionByName(moved)
 
-    invalid = moved.withColumn("error", rules.first_broken(rules.fact_rules())).dropna(subset="error")
+    invalid = moved.withColumn("error", rules.first_broken(rules.FACT_RULES)).where("error IS NOT NULL")
     repeated = repeated_keys(facts.where("year > 0"), FACT_KEY).withColumn("error", F.lit(DUPLICATE_KEY))
     if fault := union_all([invalid, repeated]).orderBy(FACT_KEY).first():
         raise ConstraintViolation(fault.error, f"country {fault.country_id}, year {fault.year}")
@@ -43,32 +43,36 @@ def apply_moves(store: Store, moves: DataFrame, chunk_size: int = timeline.CHUNK
     nothing. Every year that a fact passes through is registered.
     """
     judged = materialize(judge_moves(moves).drop("sent_at"))
-    steps = judged.where(F.col("error").isNull()).withColumns(
+    steps = judged.where("error IS NULL").withColumns(
         {"seq": F.col("move_id"), "year": F.col("new_year"), "blocked": F.lit(False)}
     )
-    named = keys_named_by(steps)
+    named = _keys_named_by(steps)
     filled = store.facts_within(YearScope.of(named)).join(named, FACT_KEY, "left_semi")
     playback = timeline.play(filled, steps, ["country_id"], chunk_size)
 
-    scope = YearScope.of(keys_named_by(playback.journeys))
-    destinations = playback.journeys.selectExpr("country_id", "old_year AS year", "year AS new_year")
-    facts = store.facts_within(scope).join(destinations, FACT_KEY, "left")
+    scope = YearScope.of(_keys_named_by(playback.journeys))
     logs = {
         MOVED_FACTS: playback.journeys.withColumnRenamed("old_year", "original_year"),
-        REFUSED_MOVES: union_all([judged, playback.steps]).dropna(subset="error"),
+        REFUSED_MOVES: union_all([judged, playback.steps]).where("error IS NOT NULL"),
     }
     return (
         register_years(store, playback.steps.where("applied"))
-        .then(Change.replace_facts(scope, facts.withColumn("year", F.coalesce("new_year", "year"))))
+        .then(Change.replace_facts(scope, _relocate(store.facts_within(scope), playback.journeys)))
         .then(Change.append(logs))
     )
 
 
 def judge_moves(moves: DataFrame) -> DataFrame:
     """Each distinct move with the `error` that refuses it whatever the store holds, if any."""
-    return moves.distinct().withColumn("error", rules.first_broken(rules.move_rules()))
+    return moves.distinct().withColumn("error", rules.first_broken(rules.MOVE_RULES))
 
 
-def keys_named_by(steps: DataFrame) -> DataFrame:
-    """The distinct fact keys that timeline `steps` leave or enter."""
+def _relocate(facts: DataFrame, journeys: DataFrame) -> DataFrame:
+    """`facts`, each in the year at which its journey ends if it made one."""
+    destinations = journeys.selectExpr("country_id", "old_year AS year", "year AS new_year")
+    moved = facts.join(destinations, FACT_KEY, "left")
+    return moved.withColumn("year", F.coalesce("new_year", "year")).drop("new_year")
+
+
+def _keys_named_by(steps: DataFrame) -> DataFrame:
     return steps.select("country_id", F.explode(F.array("old_year", "year")).alias("year")).dropna().distinct()

@@ -35,33 +35,33 @@ _STATEMENT = ["kind", "statement_id"]
 _LIFE = ["is_stored", "member", "ends_at"]
 _NEVER = 2**63 - 1
 
-_BLOCK_STATEMENTS = 1_000_000
+BLOCK_STATEMENTS = 1_000_000
 
 
 def replay(store: Store, feed: DataFrame, inserts: DataFrame, moves: DataFrame, deletes: DataFrame) -> Change:
     """The change that running all statements in time order makes, with a log of their outcomes."""
-    feed = _statement_rows(feed, FLAT_BATCH, "batch_id", rules.first_broken(rules.flat_rules()))
-    inserts = _statement_rows(inserts, DIRECT_INSERT, "row_id", rules.first_broken(rules.fact_rules()))
+    feed = _statement_rows(feed, FLAT_BATCH, "batch_id", rules.first_broken(rules.FLAT_RULES))
+    inserts = _statement_rows(inserts, DIRECT_INSERT, "row_id", rules.first_broken(rules.FACT_RULES))
     moves = _statement_rows(judge_moves(moves), YEAR_MOVE, "move_id", F.col("error"))
     deletes = _statement_rows(deletes.distinct(), DELETE, "request_id", F.lit(None))
     statements = union_all([_batches(feed), inserts, moves.withColumnRenamed("new_year", "year"), deletes])
     statements = with_position(statements, ["sent_at", *_STATEMENT], "seq")
 
-    sound = statements.where(F.col("error").isNull())
+    sound = statements.where("error IS NULL")
     deletes = sound.where(F.col("kind") == DELETE)
     batches = sound.where(F.col("kind") == FLAT_BATCH).select("statement_id", "seq")
     by_name = _steps_by_name(store, lookup(feed, measured(batches), ["statement_id"], "inner"), deletes)
     by_id = materialize(_steps_by_id(store, sound.where(F.col("kind").isin(DIRECT_INSERT, YEAR_MOVE)), deletes))
 
-    steps = materialize(union_all([by_name, by_id.where(F.col("error").isNull())]).drop("error"))
+    steps = materialize(union_all([by_name, by_id.where("error IS NULL")]).drop("error"))
     steps, filled = _split_years_at_deletes(steps, _filled_at_start(store, steps), deletes)
-    playback = _play_until_stable(materialize(filled), materialize(steps))
+    playback = _play_until_stable(filled, steps)
 
     failures = union_all([by_id, playback.steps]).groupBy("seq").agg(F.max("error").alias("failure"))
     outcomes = statements.join(failures, "seq", "left").withColumns(
         {"position": F.col("seq"), "error": F.coalesce("error", "failure")}
     )
-    return _net_change(store, feed, deletes, playback).then(Change.append({STATEMENT_OUTCOMES: outcomes}))
+    return _net_change(store, feed, deletes, filled, playback).then(Change.append({STATEMENT_OUTCOMES: outcomes}))
 
 
 def _statement_rows(rows: DataFrame, kind: str, statement_id: str, error: Column) -> DataFrame:
@@ -116,9 +116,10 @@ def _steps_by_id(store: Store, rows: DataFrame, deletes: DataFrame) -> DataFrame
 
 
 def _filled_at_start(store: Store, steps: DataFrame) -> DataFrame:
+    """The stored facts in the years that some step leaves or enters."""
     named = steps.where("is_stored").select(*_LIFE, F.explode(F.array("old_year", "year")).alias("year"))
-    stored = store.facts.select(F.col("country_id").alias("member"), "year")
-    return named.distinct().join(stored, ["member", "year"]).withColumn("seq", F.lit(0).cast("long"))
+    stored = store.facts.selectExpr("country_id AS member", "year", "year AS stored_year", "air", "sea", "0L AS seq")
+    return named.distinct().join(stored, ["member", "year"])
 
 
 def _split_years_at_deletes(
@@ -130,7 +131,7 @@ def _split_years_at_deletes(
     uses = lookup(uses, measured(wipes.select("year").distinct()), ["year"], "left_semi").distinct()
 
     # The next wipe is sought within a block of statements first, so no window spans a whole year's uses.
-    events = union_all([uses, wipes]).withColumn("block", F.expr(f"seq div {_BLOCK_STATEMENTS}"))
+    events = union_all([uses, wipes]).withColumn("block", F.expr(f"seq div {BLOCK_STATEMENTS}"))
     in_block = Window.partitionBy("year", "block").orderBy(F.desc("seq"))
     later_blocks = Window.partitionBy("year").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     blocks = events.groupBy("year", "block").agg(F.min(F.min("wiped_at")).over(later_blocks).alias("later"))
@@ -141,7 +142,7 @@ def _split_years_at_deletes(
         rows = lookup(rows, spans.withColumnRenamed("year", year), ["seq", year])
         return rows.withColumn(year, F.coalesce("span", year)).drop("span")
 
-    return rename(rename(steps, "year"), "old_year"), rename(filled, "year")
+    return materialize(rename(rename(steps, "year"), "old_year")), materialize(rename(filled, "year").drop("seq"))
 
 
 def _play_until_stable(filled: DataFrame, steps: DataFrame) -> timeline.Playback:
@@ -149,7 +150,7 @@ def _play_until_stable(filled: DataFrame, steps: DataFrame) -> timeline.Playback
     playback = timeline.play(filled, steps.withColumn("blocked", F.lit(False)), _LIFE)
     life = F.struct(_LIFE)
     while True:
-        failed = playback.steps.dropna(subset="error")
+        failed = playback.steps.where("error IS NOT NULL")
         vetoes = measured(failed.groupBy("seq").agg(F.min(life).alias("first"), F.max(life).alias("last")))
         fails_elsewhere = F.coalesce((F.col("first") != life) | (F.col("last") != life), F.lit(False))
         checked = lookup(playback.steps, vetoes, ["seq"])
@@ -165,7 +166,9 @@ def _play_until_stable(filled: DataFrame, steps: DataFrame) -> timeline.Playback
         )
 
 
-def _net_change(store: Store, feed: DataFrame, deletes: DataFrame, playback: timeline.Playback) -> Change:
+def _net_change(
+    store: Store, feed: DataFrame, deletes: DataFrame, filled: DataFrame, playback: timeline.Playback
+) -> Change:
     deletion = delete_members(store, requested_members(deletes))
     left = store.after(deletion)
     applied = playback.steps.where("applied")
@@ -177,8 +180,11 @@ def _net_change(store: Store, feed: DataFrame, deletes: DataFrame, playback: tim
     members, created = register_countries_of(left, named)
     ids = created.select(F.lit(False).alias("is_stored"), F.col("row_id").alias("member"), "country_id")
 
-    arrived = playback.journeys.where(lasts & (F.col("year") > 0)).join(ids, ["is_stored", "member"], "left")
-    departed = playback.journeys.where("is_stored").selectExpr("member AS country_id", "old_year AS year")
+    origins = filled.withColumnRenamed("year", "old_year")
+    moved = playback.journeys.drop("air", "sea").join(origins, [*_LIFE, "old_year"])
+    arrived = union_all([moved, playback.journeys.where("old_year IS NULL")]).where(lasts & (F.col("year") > 0))
+    arrived = arrived.join(ids, ["is_stored", "member"], "left")
+    departed = moved.selectExpr("member AS country_id", "stored_year AS year")
     facts = left.facts.join(departed, FACT_KEY, "left_anti").unionByName(
         FACTS.conform(arrived.withColumn("country_id", F.coalesce("country_id", "member")))
     )

@@ -115,12 +115,13 @@ def year_figures(facts: DataFrame) -> DataFrame:
 
 def report_of_summary(summary: DataFrame) -> DataFrame:
     """Per year: a row for each continent, one for air, one for sea and a footer. No row spans years."""
-    blocks = summary.groupingSets([["year", "continent"], ["year"]], "year", "continent").agg(
-        *sums(*_SUMMARY_FIGURES), (F.grouping("continent") == 1).alias("is_whole_year")
-    )
+    # Each line counts for its continent and for its whole year. Unlike grouping sets, this form lets a
+    # filter on the year reach the scan.
+    lines = summary.withColumn("continent", F.explode(F.array("continent", F.lit(None))))
+    blocks = lines.groupBy("year", "continent").agg(*sums(*_SUMMARY_FIGURES))
     figures = _figures(F.col("air_total") + F.col("sea_total"))
     continent_row = F.array(_row(CONTINENT_SECTION, F.col("continent"), **figures))
-    return blocks.select("year", F.inline(F.when(F.col("is_whole_year"), _year_rows()).otherwise(continent_row)))
+    return blocks.select("year", F.inline(F.when(F.isnull("continent"), _year_rows()).otherwise(continent_row)))
 
 
 def consolidated_report(store: Store, n: int | None) -> DataFrame:

@@ -22,18 +22,18 @@ from dimflow.tables import COUNTRY, FACT_KEY, FLAT_KEY
 
 def valid_rows(feed: DataFrame) -> DataFrame:
     """The flat rows that break no rule of their own."""
-    return feed.where(rules.passes(rules.flat_rules()))
+    return feed.where(rules.passes(rules.FLAT_RULES))
 
 
 def rows_breaking(feed: DataFrame, code: str) -> DataFrame:
     """The flat rows that break one rule, whatever else is wrong with them."""
-    return feed.where(rules.flat_rules()[code])
+    return feed.where(rules.breaks(rules.FLAT_RULES, code))
 
 
 def broken_rules(feed: DataFrame) -> DataFrame:
     """One row per flat row and rule that it breaks, naming the columns where values are missing."""
-    flat_rules = rules.flat_rules()
-    broken = feed.where(~rules.passes(flat_rules)).withColumn("rule", F.explode(rules.all_broken(flat_rules)))
+    invalid = feed.where(~rules.passes(rules.FLAT_RULES))
+    broken = invalid.withColumn("rule", F.explode(rules.all_broken(rules.FLAT_RULES)))
     missing = F.when(F.col("rule") == errors.NULL_REQUIRED, rules.null_columns(rules.REQUIRED_FLAT_COLUMNS))
     return broken.select("row_id", "rule", missing.alias("null_columns"))
 
@@ -98,13 +98,13 @@ def judge_rows(feed: DataFrame, accepted: DataFrame) -> DataFrame:
     """Add each flat row's first `error`, null for the `accepted` rows, and whether it is `warned` about."""
     marked = feed.join(accepted.select("row_id", F.lit(True).alias("is_accepted")), "row_id", "left")
     lost_key = F.when(F.col("is_accepted").isNull(), errors.DUPLICATE_KEY)
-    error = F.coalesce(rules.first_broken(rules.flat_rules()), lost_key)
+    error = F.coalesce(rules.first_broken(rules.FLAT_RULES), lost_key)
     return marked.select(*feed.columns, error.alias("error"), rules.total_warning().alias("warned"))
 
 
 def valid_facts(store: Store, rows: DataFrame) -> DataFrame:
     """The id-keyed rows that break no rule and whose country is stored."""
-    sound = rows.where(rules.passes(rules.fact_rules()))
+    sound = rows.where(rules.passes(rules.FACT_RULES))
     return lookup(sound, store.countries.select("country_id"), ["country_id"], "left_semi")
 
 
@@ -117,7 +117,7 @@ def fact_claims(store: Store, rows: DataFrame) -> DataFrame:
         F.when(F.col("is_known").isNull(), errors.UNKNOWN_COUNTRY),
     )
     return (
-        first_per_key(rows.where(rules.passes(rules.fact_rules())), FACT_KEY)
+        first_per_key(rows.where(rules.passes(rules.FACT_RULES)), FACT_KEY)
         .join(stored, FACT_KEY, "left")
         .join(known, "country_id", "left")
         .select("row_id", *FACT_KEY, "air", "sea", key_error.alias("key_error"))
@@ -128,14 +128,13 @@ def judge_facts(rows: DataFrame, claims: DataFrame) -> DataFrame:
     """Add each id-keyed row's first `error`, and flag accepted rows that a flat load would refuse."""
     keys = claims.select(*FACT_KEY, F.col("row_id").alias("first_row_id"), "key_error")
     error = F.coalesce(
-        rules.first_broken(rules.fact_rules()),
+        rules.first_broken(rules.FACT_RULES),
         "key_error",
         F.when(F.col("row_id") != F.col("first_row_id"), errors.DUPLICATE_KEY),
     )
-    flat_rules = rules.flat_rules()
-    bypasses = F.col("error").isNull() & (flat_rules[errors.AIR_BEFORE_1903] | flat_rules[errors.TOTAL_OVERFLOW])
+    unfit_for_flat_load = rules.breaks(rules.FLAT_RULES, errors.AIR_BEFORE_1903, errors.TOTAL_OVERFLOW)
     judged = lookup(rows, keys, FACT_KEY).select(*rows.columns, error.alias("error"))
-    return judged.withColumn("bypasses_flat_rules", bypasses)
+    return judged.withColumn("bypasses_flat_rules", F.isnull("error") & unfit_for_flat_load)
 
 
 def conflicting_rows(store: Store, feed: DataFrame) -> DataFrame:
@@ -185,7 +184,7 @@ def preview_new_years(store: Store, feed: DataFrame) -> DataFrame:
     years = (
         feed.dropna(subset="year")
         .groupBy("year")
-        .agg(F.count("*").alias("n_rows"), F.count_if(rules.passes(rules.flat_rules())).alias("n_valid"))
+        .agg(F.count("*").alias("n_rows"), F.count_if(rules.passes(rules.FLAT_RULES)).alias("n_valid"))
         .join(store.years, "year", "left_anti")
     )
     is_earlier = F.coalesce(F.col("year") < store.years.agg(F.min("year")).scalar(), F.lit(True))

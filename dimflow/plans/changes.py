@@ -54,8 +54,8 @@ def delete_continents(spark: SparkSession, data_dir: str) -> DataFrame:
         "relation",
         "rows_before - n_rows AS rows_deleted",
         "n_rows AS rows_left",
-        "air_total AS air_left",
-        "sea_total AS sea_left",
+        f"if(relation = '{FACTS.name}', coalesce(air_total, 0), NULL) AS air_left",
+        f"if(relation = '{FACTS.name}', coalesce(sea_total, 0), NULL) AS sea_left",
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dimflow.operators import dimensions, geography, validation
 from dimflow.plans.workspace import marked_new, working_copy
 from dimflow.sources.inputs import read_store, read_table
-from dimflow.tables import CONTINENT, COUNTRIES, COUNTRY, DIRECT_FACTS, FEED, REGION, YEARS, Level
+from dimflow.tables import CONTINENT, COUNTRY, DIRECT_FACTS, FEED, REGION, YEARS, Level
 
 
 def resolve_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +35,8 @@ def register_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that a load gives the feed's new countries: consecutive, in order of arrival."""
-    change = dimensions.register_members(read_store(spark, data_dir), _valid_feed(spark, data_dir))
-    return change.added[COUNTRIES].select(*COUNTRY.path, "first_row_id", "country_id")
+    members = dimensions.new_members(read_store(spark, data_dir), _valid_feed(spark, data_dir))
+    return members[COUNTRY].select(*COUNTRY.path, "first_row_id", "country_id")
 
 
 def register_years(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,12 @@ Spark's CSV reader repairs stray quotes and cannot tell a quoted empty field fro
 it would load damaged lines under wrong names. The patterns here accept well-formed lines only.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.functions.rules import any_of
 from dimflow.operators.numbering import with_position
 from dimflow.tables import FEED_LINES, FLAT_ROW, TEXT
 
@@ -45,7 +47,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     texts = split.withColumns({name: _unquote(F.col("fields")[at]) for at, name in enumerate(FLAT_ROW)})
 
     numbers = {name: _integer(F.col(name)).cast(kind) for name, kind in FLAT_ROW.items() if kind != TEXT}
-    bad_number = any_of(F.col(name).isNotNull() & number.isNull() for name, number in numbers.items())
+    bad_number = reduce(or_, [F.isnotnull(name) & number.isNull() for name, number in numbers.items()])
     status = (
         F.when(text.isin("", HEADER), SKIPPED)
         .when(F.col("fields").isNull() | bad_number, MALFORMED)

@@ -33,16 +33,24 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> bool:
-    """Make a file appear complete or not at all. Returns False if the name is taken."""
-    file_system, target = _locate(spark, f"{folder}/{name}")
-    _, draft = _locate(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft, False)
+def draft_path(folder: str) -> str:
+    """A fresh path in `folder` that readers skip until it is published."""
+    return f"{folder}/_draft-{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> bool:
+    """Make a finished draft appear at `path` all at once. Returns False if that is taken."""
+    file_system, target = _locate(spark, path)
+    return not file_system.exists(target) and file_system.rename(_locate(spark, draft)[1], target)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    return not file_system.exists(target) and file_system.rename(draft, target)
 
 
 class OwnFolder:

@@ -66,6 +66,7 @@ class Warehouse:
         A statement with a `run_id` is safe to retry: once one of that id is committed, the others are
         skipped and return None.
         """
+        self.refresh()
         mark = {f"run:{run_id}": self.version + 1} if run_id else {}
         if mark.keys() & self.progress.keys():
             return None
@@ -118,8 +119,10 @@ class Warehouse:
 
     def _publish(self, folders: list[str], progress: Mapping[str, int]) -> None:
         version = self.version + 1
-        text = json.dumps({"version": version, "progress": progress, "folders": folders}, indent=1)
-        if not files.create_text(self.spark, f"{self.location}/commits", _commit_name(version), text):
+        commit = {"version": version, "progress": progress, "folders": folders}
+        draft = files.draft_path(f"{self.location}/commits")
+        files.write_text(self.spark, draft, json.dumps(commit, indent=1))
+        if not files.publish(self.spark, draft, f"{self.location}/commits/{_commit_name(version)}"):
             raise ConcurrentCommit(f"{self.location} already has a commit {version}")
         self.refresh()
 

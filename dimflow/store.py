@@ -64,7 +64,7 @@ class Change:
 
     def then(self, later: Change) -> Change:
         """One change with the effect of this one followed by `later`."""
-        carried = {table: later.apply(table, table.conform(rows)) for table, rows in self.added.items()}
+        carried = {table: later.apply(table, rows) for table, rows in self.added.items()}
         return Change(
             {**later.added, **carried},
             self.cleared_tables | later.cleared_tables,
@@ -75,14 +75,14 @@ class Change:
         """The `stored` rows of `table` that this change keeps."""
         if table in self.cleared_tables:
             return stored.limit(0)
-        if table.by_year:
+        if table.by_year and self.cleared_years:
             return stored.where(~YearScope(self.cleared_years).covers_row())
         return stored
 
     def apply(self, table: Table, stored: DataFrame) -> DataFrame:
         """The rows of `table` after this change."""
         kept = self.survivors(table, stored)
-        return kept.unionByName(table.conform(self.added[table])) if table in self.added else kept
+        return table.conform(kept).union(table.conform(self.added[table])) if table in self.added else kept
 
 
 class Store:

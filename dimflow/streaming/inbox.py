@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimflow.sources import files
 from dimflow.tables import Table
 
 
@@ -19,7 +20,11 @@ class Inbox:
     table: Table
 
     def deliver(self, rows: DataFrame) -> None:
-        self.table.conform(rows).write.parquet(f"{self.location}/delivery-{uuid.uuid4().hex}")
+        """Drop `rows` in. A running stream sees all of them or none, which keeps their order meaningful."""
+        draft = files.draft_path(self.location)
+        self.table.conform(rows).write.parquet(draft)
+        if not files.publish(self.spark, draft, f"{self.location}/delivery-{uuid.uuid4().hex}"):
+            raise OSError(f"Could not publish the delivery in {draft}")
 
     def stream(self) -> DataFrame:
         """All rows delivered now or later, under the table's declared schema."""

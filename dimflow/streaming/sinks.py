@@ -63,7 +63,7 @@ def monitor_quality(warehouse: Warehouse, feed: DataFrame, name: str = "quality"
 
 def daily_quality(feed: DataFrame) -> DataFrame:
     """Count rows and wrong totals by the day they were sent and the first rule they break."""
-    verdict = F.coalesce(rules.first_broken(rules.flat_rules()), F.lit(VALID))
+    verdict = F.coalesce(rules.first_broken(rules.FLAT_RULES), F.lit(VALID))
     return (
         feed.dropna(subset="sent_at")
         .groupBy(F.col("sent_at").cast("date").alias("sent_day"), verdict.alias("verdict"))
@@ -89,15 +89,17 @@ def _once_per_row(warehouse: Warehouse, stream: DataFrame, name: str, statement:
     mark = f"stream:{name}"
 
     def write(rows: DataFrame, _batch_id: int) -> None:
-        first, last = rows.agg(F.min("row_id"), F.max("row_id")).first()
+        extent = rows.selectExpr("min(row_id)", "max(row_id)", "count(*) > count(DISTINCT row_id)")
+        ((first, last, has_repeats),) = extent.collect()
         if first is None:
             return
         warehouse.refresh()
         highest = warehouse.progress.get(mark, first - 1)
         with scratch_scope():
-            if first <= highest:
-                seen = warehouse.store[STREAMED_ROWS].where(F.col("stream") == name)
-                rows = materialize(rows.join(seen.where(F.col("row_id").between(first, last)), "row_id", "left_anti"))
+            if has_repeats or first <= highest:
+                nearby = (F.col("stream") == name) & F.col("row_id").between(first, last)
+                unseen = rows.join(warehouse.store[STREAMED_ROWS].where(nearby), "row_id", "left_anti")
+                rows = materialize(unseen.distinct())
                 if rows.isEmpty():
                     return
             receipts = Change.append({STREAMED_ROWS: rows.withColumn("stream", F.lit(name))})

@@ -12,7 +12,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ID = T.LongType()
@@ -50,12 +49,14 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Keep exactly the declared columns of `rows`, in declared order and types."""
-        return rows.select([F.col(name).cast(kind) for name, kind in self.types.items()])
+        return rows.selectExpr([self._cast(name, name) for name in self.types])
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows, in a form that lets the optimizer drop joins against it."""
-        nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.types.items()]
-        return spark.range(0).select(nulls).limit(0)
+        return spark.range(0).selectExpr([self._cast("NULL", name) for name in self.types]).limit(0)
+
+    def _cast(self, value: str, column: str) -> str:
+        return f"CAST({value} AS {self.types[column].simpleString()}) AS {column}"
 
 
 # The store.
