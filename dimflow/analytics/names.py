@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.measures import sums
 from dimflow.operators.components import connected_components
-from dimflow.operators.joins import lookup, union_all
+from dimflow.operators.joins import lookup, measured, union_all
 from dimflow.sources.scratch import materialize
 from dimflow.store import Store
 
-_PIECE_LENGTH = 128
+_MAX_PIECE_LENGTH = 128
 
 
 def plain_name(name: Column) -> Column:
@@ -81,30 +81,39 @@ def typo_links(countries: DataFrame) -> DataFrame:
 
 
 def _hashed_patterns(countries: DataFrame) -> DataFrame:
-    """One row per pattern: its wildcard follows `at` characters and stands for `covered` (0 or 1) more.
+    """The patterns that may be shared: the wildcard follows `at` characters and stands for `covered` more.
 
-    The text outside the wildcard's piece is hashed once per piece, not once per character, which
-    keeps very long names affordable.
+    Patterns are made piece by piece, a piece being half of a short name. Names that share a pattern
+    agree outside its piece, so one hash per piece rules out most patterns before they are made, and
+    a very long name is not hashed once per character.
     """
     name, covered, start, offset = map(F.col, ["country", "covered", "start", "offset"])
-    last_place = F.length(name) - covered
-    width = _PIECE_LENGTH - 1 + covered
-    pieces = (
+    length = F.length(name) + 1 - covered
+    piece_length = F.least(F.ceil(length / 2), F.lit(_MAX_PIECE_LENGTH)).cast("int")
+    width = piece_length - 1 + covered
+    pieces = materialize(
         countries.withColumn("covered", F.explode(F.lit([0, 1])))
-        .where(last_place >= 0)
-        .withColumn("start", F.explode(F.sequence(F.lit(0), last_place, F.lit(_PIECE_LENGTH))))
+        .where(length > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, piece_length)))
         .select(
-            *["country_id", "covered", "start"],
-            F.least(last_place - start, F.lit(_PIECE_LENGTH - 1)).alias("last_offset"),
+            "country_id",
+            "covered",
+            "start",
+            F.least(length - start, piece_length).alias("n_places"),
             name.substr(start + 1, width).alias("piece"),
-            F.xxhash64("region_id", *_around(name, start, width)).alias("outside"),
+            F.xxhash64("region_id", length, *_around(name, start, width)).alias("outside"),
         )
     )
-    return pieces.withColumn("offset", F.explode(F.sequence(F.lit(0), "last_offset"))).select(
-        "country_id",
-        "covered",
-        (start + offset).alias("at"),
-        F.xxhash64("outside", *_around(F.col("piece"), offset, covered)).alias("pattern_hash"),
+    shared = measured(pieces.groupBy("outside").count().where("count > 1").select("outside"))
+    return (
+        lookup(pieces, shared, ["outside"], "left_semi")
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("n_places") - 1)))
+        .select(
+            "country_id",
+            "covered",
+            (start + offset).alias("at"),
+            F.xxhash64("outside", *_around(F.col("piece"), offset, covered)).alias("pattern_hash"),
+        )
     )
 
 

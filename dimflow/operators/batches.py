@@ -15,8 +15,9 @@ from dimflow.functions.measures import sums, total_arrivals
 from dimflow.operators import validation
 from dimflow.operators.dimensions import register_countries_of, register_years
 from dimflow.operators.joins import lookup, union_all
+from dimflow.operators.numbering import with_position
 from dimflow.sources.scratch import materialize
-from dimflow.store import Change, Store, YearScope
+from dimflow.store import Change, Store
 from dimflow.tables import BATCH_OUTCOMES, FACTS, FLAT_KEY, TOTAL_WARNINGS
 
 SWEEP_CLAIMS = 500_000
@@ -28,7 +29,7 @@ def preflight(store: Store, feed: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"), F.count_if(~rules.passes(rules.FLAT_RULES)).alias("n_invalid")
     )
     rows = validation.valid_rows(feed).select("row_id", "batch_id", *FLAT_KEY)
-    keys = validation.with_stored_fact(store, rows.select(FLAT_KEY).distinct(), YearScope.of(feed))
+    keys = validation.with_stored_fact(validation.around_feed(store, feed), rows.select(FLAT_KEY).distinct())
     stored_keys = materialize(keys.where("is_stored").select(*FLAT_KEY, "is_stored"))
     claims = lookup(rows, stored_keys, FLAT_KEY).groupBy("batch_id", *FLAT_KEY, "is_stored").count()
     outcomes = claims.select(
@@ -48,7 +49,7 @@ def preflight(store: Store, feed: DataFrame) -> DataFrame:
 def load_batches(store: Store, feed: DataFrame) -> Change:
     """Load the batches of `feed` in `batch_id` order, and log each one's outcome and first error."""
     claims = materialize(_open_claims(store, feed))
-    sound = materialize(batches_within(feed, claims))
+    sound = materialize(_batches_within(feed, claims))
     contested = claims.where(F.col("key_id").isNotNull()).select("batch_id", "key_id", "row_id")
     holders = materialize(settle(lookup(contested.drop("row_id"), sound, ["batch_id"], "left_semi")))
 
@@ -69,7 +70,7 @@ def _open_claims(store: Store, feed: DataFrame) -> DataFrame:
     """
     rows = validation.valid_rows(feed).select("row_id", "batch_id", *FLAT_KEY, "air", "sea")
     key_id = F.when(F.min("batch_id") < F.max("batch_id"), F.min("row_id")).alias("key_id")
-    keys = validation.with_stored_fact(store, rows.groupBy(FLAT_KEY).agg(key_id), YearScope.of(feed))
+    keys = validation.with_stored_fact(validation.around_feed(store, feed), rows.groupBy(FLAT_KEY).agg(key_id))
     free_keys = keys.where("NOT is_stored").select(*FLAT_KEY, "key_id", "country_id")
     return validation.first_per_key(lookup(rows, free_keys, FLAT_KEY, "inner"), ["batch_id", *free_keys.columns])
 
@@ -86,7 +87,7 @@ def _outcomes(judged: DataFrame) -> DataFrame:
     )
 
 
-def batches_within(rows: DataFrame, subset: DataFrame) -> DataFrame:
+def _batches_within(rows: DataFrame, subset: DataFrame) -> DataFrame:
     """The batches that have all of their `rows` in `subset`, found by counting rather than joining."""
     balance = [frame.select("batch_id", F.lit(n).alias("n")) for frame, n in [(rows, 1), (subset, -1)]]
     return union_all(balance).groupBy("batch_id").agg(*sums("n")).where("n = 0").select("batch_id")
@@ -103,9 +104,9 @@ def settle(claims: DataFrame, sweep_claims: int = SWEEP_CLAIMS) -> DataFrame:
     claims = materialize(claims)
     sweeping = False
     while n_open := claims.count():
-        winners = materialize(_sweep(claims, sweep_claims) if sweeping else _first_in_line(claims))
+        winners = materialize(_sweep(claims, n_open, sweep_claims) if sweeping else _first_in_line(claims))
         won.append(lookup(claims, winners, ["batch_id"], "left_semi"))
-        if sweeping and n_open < sweep_claims:
+        if sweeping and n_open <= sweep_claims:
             break
         decided = lookup(claims, won[-1].select("key_id"), ["key_id"], "left_semi").select("batch_id")
         claims = materialize(lookup(claims, decided.distinct(), ["batch_id"], "left_anti"))
@@ -114,15 +115,15 @@ def settle(claims: DataFrame, sweep_claims: int = SWEEP_CLAIMS) -> DataFrame:
 
 
 def _first_in_line(claims: DataFrame) -> DataFrame:
-    return batches_within(claims, claims.groupBy("key_id").agg(F.min("batch_id").alias("batch_id")))
+    return _batches_within(claims, claims.groupBy("key_id").agg(F.min("batch_id").alias("batch_id")))
 
 
-def _sweep(claims: DataFrame, limit: int) -> DataFrame:
+def _sweep(claims: DataFrame, n_claims: int, limit: int) -> DataFrame:
     def walk(head: pd.DataFrame) -> pd.DataFrame:
         keys_of = {}
         for batch, key in sorted(zip(head.batch_id.tolist(), head.key_id.tolist())):
             keys_of.setdefault(batch, []).append(key)
-        if len(head) == limit:
+        if n_claims > limit:
             # The limit may have cut the last batch short; a later pass sees it whole.
             keys_of.popitem()
 
@@ -133,4 +134,6 @@ def _sweep(claims: DataFrame, limit: int) -> DataFrame:
                 winners.append(batch)
         return pd.DataFrame({"batch_id": winners}, dtype="int64")
 
-    return claims.orderBy("batch_id").limit(limit).groupBy().applyInPandas(walk, "batch_id bigint")
+    if n_claims > limit:
+        claims = with_position(claims, ["batch_id", "key_id"]).where(F.col("position") <= limit)
+    return claims.groupBy().applyInPandas(walk, "batch_id bigint")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.functions.measures import total_arrivals
-from dimflow.operators.joins import fits_broadcast, lookup
+from dimflow.operators.joins import fits_broadcast, join_by_hash, lookup, narrowed
 from dimflow.store import Store
 from dimflow.tables import COUNTRY, FLAT_VIEW, Level
 
@@ -37,6 +37,12 @@ def flat_view(store: Store, facts: DataFrame | None = None) -> DataFrame:
     return named.select(*FLAT_VIEW.columns, *extras)
 
 
+def around_names(store: Store, rows: DataFrame, level: Level = COUNTRY) -> Store:
+    """A store that has at least the members, down to `level`, which flat `rows` can name."""
+    members = {step.table: narrowed(store[step.table], rows, step.name) for step in level.lineage}
+    return store.with_tables(members)
+
+
 def resolve_keys(store: Store, rows: DataFrame) -> DataFrame:
     """Add the stored ids of each row's name path; an unknown name leaves its id and all below it null."""
     if _fits_broadcast(store, COUNTRY):
@@ -47,6 +53,7 @@ def resolve_keys(store: Store, rows: DataFrame) -> DataFrame:
 
 def resolve_paths(store: Store, paths: DataFrame, level: Level = COUNTRY) -> DataFrame:
     """Like `resolve_keys`, down to `level`, for rows that hold each path only once."""
+    store = around_names(store, paths, level)
     if _fits_broadcast(store, level):
         return _descend(store, paths, level)
     for step in level.lineage:
@@ -73,4 +80,4 @@ def _descend(store: Store, rows: DataFrame, level: Level) -> DataFrame:
 
 def _with_id_by_name(store: Store, rows: DataFrame, level: Level) -> DataFrame:
     # A shuffle on the parent's id would send all rows with an unknown parent to the same task.
-    return rows.join(member_paths(store, level).select(*level.path, level.id), level.path, "left")
+    return join_by_hash(rows, member_paths(store, level).select(*level.path, level.id), level.path, "left")

@@ -1,10 +1,11 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and cheap when one side is small."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from dimflow.sources.scratch import materialize
 
@@ -33,6 +34,18 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def narrowed(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """A large `table` cut down to the values of `column` that a few `rows` hold; otherwise all of it.
+
+    An outer or anti join cannot broadcast the side whose rows it keeps. Without this step, checking
+    a small delivery against a large table would shuffle the whole table.
+    """
+    values = rows.select(column)
+    if fits_broadcast(table) or not fits_broadcast(values):
+        return table
+    return materialize(table.join(F.broadcast(values.distinct()), column, "left_semi").select(table.columns))
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, which may crowd on a few keys, to a `table` with one row per key. Null matches null.
 
@@ -42,25 +55,42 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     "left_semi" or "left_anti".
     """
     if fits_broadcast(table):
-        return _join_null_safe(rows, F.broadcast(table), on, how)
+        return join_by_hash(rows, F.broadcast(table), on, how)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(_is_hot_key(rows, on, partitions), partitions * SALTS_PER_PARTITION).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return _join_null_safe(dealt, copied, [*on, "_salt"], how).drop("_salt")
+    rows, table = _with_slot(rows, on), _with_slot(table, on)
+    slot = F.col("_slot")
+    n_salts = F.when(slot.isin(_hot_slots(rows, partitions)), partitions * SALTS_PER_PARTITION).otherwise(1)
+    dealt = rows.withColumn("_slot", slot.bitwiseXOR(F.pmod(F.hash(*rows.columns), n_salts)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return _join_slots(dealt, copies.withColumn("_slot", slot.bitwiseXOR(F.col("_salt"))).drop("_salt"), on, how)
+
+
+def join_by_hash(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An exact equi-join that shuffles and sorts by one hash of the keys. Null matches null.
+
+    For keys made of several names this is about twice as fast as sorting by the names themselves.
+    """
+    return _join_slots(_with_slot(left, on), _with_slot(right, on), on, how)
+
+
+def _with_slot(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    # Equal numbers hash alike only if they have the same width.
+    keys = [f"bigint({name})" if isinstance(rows.schema[name].dataType, IntegralType) else name for name in on]
+    return rows.withColumn("_slot", F.expr(f"xxhash64({', '.join(keys)})"))
 
 
-def _is_hot_key(rows: DataFrame, on: Sequence[str], partitions: int) -> Column:
-    """True for the most frequent keys among those that would fill a tenth of a partition on their own."""
-    key = F.xxhash64(*on)
-    counts = rows.select(key.alias("key")).sample(SAMPLE_FRACTION, seed=0).rollup("key").count()
-    frequent = dict(counts.orderBy(F.desc("count"), "key").take(MAX_SALTED_KEYS + 1))
+def _hot_slots(rows: DataFrame, partitions: int) -> list[int]:
+    """The most frequent slots among those that would fill a tenth of a partition on their own."""
+    counts = rows.select("_slot").sample(SAMPLE_FRACTION, seed=0).rollup("_slot").count()
+    frequent = dict(counts.orderBy(F.desc("count"), "_slot").take(MAX_SALTED_KEYS + 1))
     sampled = frequent.pop(None, 0)
-    return key.isin([value for value, count in frequent.items() if count > max(1, sampled / partitions / 10)])
+    return [slot for slot, count in frequent.items() if count > max(1, sampled / partitions / 10)]
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    renamed = {name: f"_right_{name}" for name in on}
-    equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+def _join_slots(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    renamed = {name: f"_right_{name}" for name in ["_slot", *on]}
+    equal = ", ".join(f"{name} <=> {renamed[name]}" for name in on)
+    # `least` is an AND that the planner does not take apart, so the keys are checked but not sorted by.
+    same_key = F.expr(f"_slot = {renamed['_slot']} AND least({equal}, true)")
+    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop("_slot", *renamed.values())

@@ -12,7 +12,7 @@ from dimflow.functions import rules
 from dimflow.operators import validation
 from dimflow.operators.deleting import delete_members
 from dimflow.operators.dimensions import register_countries_of, register_years
-from dimflow.operators.joins import lookup, union_all
+from dimflow.operators.joins import lookup, narrowed, union_all
 from dimflow.sources.csv_lines import MALFORMED, PARSED, parse_lines
 from dimflow.sources.scratch import materialize
 from dimflow.store import Change, Store, YearScope
@@ -72,7 +72,7 @@ def upsert_flat(store: Store, feed: DataFrame) -> Change:
     Every inserted or updated fact is logged with the figures that it replaced.
     """
     latest = validation.last_per_key(validation.valid_rows(feed), FLAT_KEY)
-    compared = validation.with_stored_fact(store, latest, YearScope.of(feed))
+    compared = validation.with_stored_fact(validation.around_feed(store, feed), latest)
     revisions = materialize(compared.where("NOT is_stored OR air != stored_air OR sea != stored_sea"))
 
     members, facts = register_countries_of(store, revisions)
@@ -95,21 +95,21 @@ def upsert_facts(store: Store, rows: DataFrame) -> Change:
     Per key the valid row with the latest `sent_at` wins; null is earliest and ties go to the highest
     `row_id`. The versions applied so far are kept, so a late old version never replaces a newer one.
     """
-    known = store.countries.select("country_id", F.lit(True).alias("is_known"))
-    fact_rules = {**rules.FACT_RULES, UNKNOWN_COUNTRY: "is_known IS NULL"}
-    judged = lookup(rows, known, ["country_id"]).withColumn("error", rules.first_broken(fact_rules))
+    nearby = validation.around_ids(store, rows)
+    marked = lookup(rows, nearby.countries.selectExpr("country_id", "true AS is_known"), ["country_id"])
+    judged = marked.withColumn("error", rules.first_broken({**rules.FACT_RULES, UNKNOWN_COUNTRY: "is_known IS NULL"}))
 
     incoming = judged.where("error IS NULL").withColumn("is_applied", F.lit(False))
-    applied = store[FACT_VERSIONS].where(YearScope.of(rows).covers_row()).withColumn("is_applied", F.lit(True))
+    applied = narrowed(store[FACT_VERSIONS], rows, "country_id").withColumn("is_applied", F.lit(True))
     # Structs order by their fields in turn, nulls first; so an applied row beats a replay of itself.
     newest = F.max(F.struct("sent_at", "row_id", "is_applied", "air", "sea")).alias("newest")
     winners = union_all([incoming, applied]).groupBy(FACT_KEY).agg(newest).select(*FACT_KEY, "newest.*")
-    revisions = materialize(winners.where(~F.col("is_applied")))
+    revisions = materialize(validation.with_key_state(nearby, winners.where("NOT is_applied")))
 
     logs = {FACT_VERSIONS: revisions, REJECTED_FACTS: judged.where("error IS NOT NULL")}
     return (
         register_years(store, revisions)
-        .then(_merge_facts(store, revisions, replacing=revisions))
+        .then(_merge_facts(store, revisions, replacing=revisions.where("is_stored")))
         .then(Change.append(logs))
     )
 

@@ -64,7 +64,7 @@ def play(
     if crowded.isEmpty():
         walked = materialize(_walk_groups(filled, steps, owner))
     else:
-        crowded = materialize(crowded)
+        crowded, filled = materialize(crowded), materialize(filled)
         short = [lookup(rows, crowded, owner, "left_anti") for rows in (filled, steps)]
         long = [lookup(rows, crowded, owner, "left_semi") for rows in (filled, steps)]
         walked = materialize(union_all([_walk_groups(*short, owner), _walk_chunks(*long, owner, chunk_size)]))

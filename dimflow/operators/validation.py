@@ -14,10 +14,10 @@ from dimflow import errors
 from dimflow.functions import rules
 from dimflow.functions.measures import sums, total_arrivals
 from dimflow.operators.dimensions import flag_leap_years
-from dimflow.operators.geography import flat_view, with_country_id
-from dimflow.operators.joins import lookup, union_all
+from dimflow.operators.geography import around_names, flat_view, with_country_id
+from dimflow.operators.joins import fits_broadcast, lookup, narrowed, union_all
 from dimflow.store import Store, YearScope
-from dimflow.tables import COUNTRY, FACT_KEY, FLAT_KEY
+from dimflow.tables import COUNTRIES, COUNTRY, FACT_KEY, FACTS, FLAT_KEY
 
 
 def valid_rows(feed: DataFrame) -> DataFrame:
@@ -66,13 +66,24 @@ def last_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.max("row_id").alias("row_id"), *measures)
 
 
-def with_stored_fact(store: Store, keys: DataFrame, scope: YearScope) -> DataFrame:
-    """Add `country_id`, `is_stored`, `stored_air` and `stored_sea` to rows that hold each flat key once.
+def around_feed(store: Store, feed: DataFrame) -> Store:
+    """The part of `store` that flat rows can collide with, so that a load's cost follows its own size."""
+    nearby, facts = around_names(store, feed), store.facts_within(YearScope.of(feed))
+    if fits_broadcast(feed.select("country")):
+        named = nearby.countries.join(feed.select("country"), "country", "left_semi")
+        facts = narrowed(facts, named, "country_id")
+    return nearby.with_tables({FACTS: facts})
 
-    `scope` must cover their years; the facts of other years are not read.
-    """
-    stored = store.facts_within(scope)
-    stored = stored.toDF(*[f"stored_{name}" for name in stored.columns])
+
+def around_ids(store: Store, rows: DataFrame) -> Store:
+    """Like `around_feed`, for id-keyed rows."""
+    tables = {COUNTRIES: store.countries, FACTS: store.facts_within(YearScope.of(rows))}
+    return store.with_tables({table: narrowed(stored, rows, "country_id") for table, stored in tables.items()})
+
+
+def with_stored_fact(store: Store, keys: DataFrame) -> DataFrame:
+    """Add `country_id`, `is_stored`, `stored_air` and `stored_sea` to rows that hold each flat key once."""
+    stored = store.facts.withColumnsRenamed({name: f"stored_{name}" for name in FACTS.columns})
     # New countries have no id yet. A stand-in spreads their rows, which a null key would pile on one task.
     spread_id = F.coalesce("country_id", F.xxhash64(*COUNTRY.path))
     same_key = [
@@ -90,7 +101,7 @@ def with_stored_fact(store: Store, keys: DataFrame, scope: YearScope) -> DataFra
 
 def accepted_rows(store: Store, feed: DataFrame) -> DataFrame:
     """The flat rows that a load would add, with `country_id` where their country is stored already."""
-    winners = with_stored_fact(store, first_per_key(valid_rows(feed), FLAT_KEY), YearScope.of(feed))
+    winners = with_stored_fact(around_feed(store, feed), first_per_key(valid_rows(feed), FLAT_KEY))
     return winners.where(~F.col("is_stored")).select("row_id", *FLAT_KEY, "air", "sea", "country_id")
 
 
@@ -108,20 +119,19 @@ def valid_facts(store: Store, rows: DataFrame) -> DataFrame:
     return lookup(sound, store.countries.select("country_id"), ["country_id"], "left_semi")
 
 
+def with_key_state(store: Store, keys: DataFrame) -> DataFrame:
+    """Add `is_stored` for the fact and `is_known` for its country to rows that hold each fact key once."""
+    stored = store.facts.selectExpr(*FACT_KEY, "true AS is_stored")
+    known = store.countries.selectExpr("country_id", "true AS is_known")
+    marked = keys.join(stored, FACT_KEY, "left").join(known, "country_id", "left")
+    return marked.fillna(False, ["is_stored", "is_known"])
+
+
 def fact_claims(store: Store, rows: DataFrame) -> DataFrame:
     """Per key of id-keyed `rows`, its first sound row and the `key_error` that bars the key, if any."""
-    stored = store.facts_within(YearScope.of(rows)).select(*FACT_KEY, F.lit(True).alias("is_stored"))
-    known = store.countries.select("country_id", F.lit(True).alias("is_known"))
-    key_error = F.coalesce(
-        F.when(F.col("is_stored"), errors.DUPLICATE_KEY),
-        F.when(F.col("is_known").isNull(), errors.UNKNOWN_COUNTRY),
-    )
-    return (
-        first_per_key(rows.where(rules.passes(rules.FACT_RULES)), FACT_KEY)
-        .join(stored, FACT_KEY, "left")
-        .join(known, "country_id", "left")
-        .select("row_id", *FACT_KEY, "air", "sea", key_error.alias("key_error"))
-    )
+    firsts = first_per_key(rows.where(rules.passes(rules.FACT_RULES)), FACT_KEY)
+    key_error = rules.first_broken({errors.DUPLICATE_KEY: "is_stored", errors.UNKNOWN_COUNTRY: "NOT is_known"})
+    return with_key_state(around_ids(store, rows), firsts).select(*firsts.columns, key_error.alias("key_error"))
 
 
 def judge_facts(rows: DataFrame, claims: DataFrame) -> DataFrame:
@@ -140,7 +150,7 @@ def judge_facts(rows: DataFrame, claims: DataFrame) -> DataFrame:
 def conflicting_rows(store: Store, feed: DataFrame) -> DataFrame:
     """Valid rows that a load would refuse as duplicates although their figures differ from those kept."""
     rows = valid_rows(feed).select("row_id", *FLAT_KEY, "air", "sea")
-    kept = with_stored_fact(store, first_per_key(rows, FLAT_KEY), YearScope.of(feed)).select(
+    kept = with_stored_fact(around_feed(store, feed), first_per_key(rows, FLAT_KEY)).select(
         *FLAT_KEY,
         F.when(~F.col("is_stored"), F.col("row_id")).alias("kept_row_id"),
         F.coalesce("stored_air", "air").cast("long").alias("kept_air"),
@@ -160,7 +170,7 @@ def repeated_flat_keys(store: Store, feed: DataFrame) -> DataFrame:
 
     `n_versions` counts a key's distinct measures: 1 means plain copies, more means a conflict.
     """
-    stored = flat_view(store, store.facts_within(YearScope.of(feed))).select(*FLAT_KEY, "air", "sea")
+    stored = flat_view(around_feed(store, feed)).select(*FLAT_KEY, "air", "sea")
     incoming = feed.dropna(subset=FLAT_KEY).select(*FLAT_KEY, "air", "sea", "row_id")
     versions = (
         union_all([stored, incoming])

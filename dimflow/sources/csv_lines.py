@@ -4,12 +4,10 @@ Spark's CSV reader repairs stray quotes and cannot tell a quoted empty field fro
 it would load damaged lines under wrong names. The patterns here accept well-formed lines only.
 """
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimflow.functions.rules import any_of
 from dimflow.operators.numbering import with_position
 from dimflow.tables import FEED_LINES, FLAT_ROW, TEXT
 
@@ -19,7 +17,7 @@ HEADER = ",".join(FLAT_ROW)
 
 # Possessive quantifiers never backtrack, so matching takes linear time and no stack on long fields.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(FLAT_ROW) - 1}}}\z"
+_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 
 
@@ -42,19 +40,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     An unquoted empty field is null. No load rule is applied.
     """
     text = F.col("line_text")
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
-    split = lines.withColumn("fields", F.when(text.rlike(_LINE), fields))
-    texts = split.withColumns({name: _unquote(F.col("fields")[at]) for at, name in enumerate(FLAT_ROW)})
+    split = lines.withColumn("fields", _split(text))
+    texts = split.withColumns({name: _unquote(F.get("fields", at)) for at, name in enumerate(FLAT_ROW)})
 
-    numbers = {name: _integer(F.col(name)).cast(kind) for name, kind in FLAT_ROW.items() if kind != TEXT}
-    bad_number = reduce(or_, [F.isnotnull(name) & number.isNull() for name, number in numbers.items()])
+    numbers = {name: f"{name}_value" for name, kind in FLAT_ROW.items() if kind != TEXT}
+    typed = texts.withColumns({value: _integer(F.col(name)).cast(FLAT_ROW[name]) for name, value in numbers.items()})
+    bad_number = F.expr(any_of(f"{name} IS NOT NULL AND {value} IS NULL" for name, value in numbers.items()))
     status = (
         F.when(text.isin("", HEADER), SKIPPED)
-        .when(F.col("fields").isNull() | bad_number, MALFORMED)
-        .otherwise(PARSED)
+        .when((F.array_size("fields") == len(FLAT_ROW)) & ~bad_number, PARSED)
+        .otherwise(MALFORMED)
     )
-    values = [F.when(F.col("status") == PARSED, numbers.get(name, F.col(name))).alias(name) for name in FLAT_ROW]
-    return texts.withColumn("status", status).select(*lines.columns, "status", *values)
+    values = [f"if(status = '{PARSED}', {numbers.get(name, name)}, NULL) AS {name}" for name in FLAT_ROW]
+    return typed.withColumn("status", status).selectExpr(*lines.columns, "status", *values)
+
+
+def _split(line: Column) -> Column:
+    """The raw fields of a line, or null if its quotes are out of place. Most lines have none at all."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_LINE), quoted_fields)
 
 
 def _unquote(field: Column) -> Column:

@@ -105,6 +105,9 @@ class Store:
     def tables(self, tables: Iterable[Table] = STORE_TABLES) -> dict[Table, DataFrame]:
         return {table: self[table] for table in tables}
 
+    def with_tables(self, tables: Mapping[Table, DataFrame]) -> Store:
+        return Store(lambda table: tables[table] if table in tables else self[table])
+
     def after(self, change: Change) -> Store:
         """The store as it would be with `change` made. Nothing is written."""
         return Store(lambda table: change.apply(table, self[table]))

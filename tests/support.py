@@ -15,6 +15,8 @@ from dimflow.tables import COUNTRY, DELETE_REQUESTS, DIRECT_FACTS, FEED, FEED_LI
 
 INPUT_TABLES = (*STORE_TABLES, FEED, FEED_LINES, DIRECT_FACTS, YEAR_MOVES, DELETE_REQUESTS)
 
+SPARK_TYPE_NAMES = {"INTEGER": "int", "VARCHAR": "string"}
+
 
 def _arrow(table, rows):
     """`rows` are tuples in column order, where missing trailing values are null."""
@@ -94,7 +96,7 @@ def assert_same_state(store, model):
 
 
 def assert_matches_sql(result, sql, folder):
-    """`result` has the columns and rows that DuckDB gives for `sql` over the tables in `folder`."""
+    """`result` has the columns, types and rows that DuckDB gives for `sql` over the tables in `folder`."""
 
     def bag(rows):
         return Counter(tuple(f"{v:.10g}" if isinstance(v, float) else v for v in row) for row in rows)
@@ -103,7 +105,8 @@ def assert_matches_sql(result, sql, folder):
         for table in INPUT_TABLES:
             connection.sql(f"CREATE VIEW {table.name} AS SELECT * FROM '{folder}/{table.name}.parquet'")
         expected = connection.sql(sql)
-        assert result.columns == expected.columns
+        types = [SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        assert result.dtypes == list(zip(expected.columns, types))
         assert bag(result.collect()) == bag(expected.fetchall())
 
 

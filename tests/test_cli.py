@@ -33,7 +33,7 @@ def test_from_existing_tables_through_maintenance_to_an_export(spark, run, awkwa
     assert run("maintain", *[f"{flag}={awkward_dir}/{name}.parquet" for flag, name in inputs.items()]) == 0
     assert run("export", "--out", tmp_path / "export") == 0
     total = read_export(spark, str(tmp_path / "export")).selectExpr("sum(total) AS total")
-    assert_matches_sql(total, f"SELECT sum(total) AS total FROM ({MAINTENANCE_RUN})", awkward_dir)
+    assert_matches_sql(total, f"SELECT sum(total)::BIGINT AS total FROM ({MAINTENANCE_RUN})", awkward_dir)
 
 
 @pytest.mark.usefixtures("warehouse")

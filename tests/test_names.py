@@ -40,7 +40,8 @@ def test_edits_are_found_anywhere_in_names_of_any_length(spark):
     def word(length):
         return "".join(pick.choices(letters, k=length))
 
-    regions = [["", "x", "yz"], ["same", "same"], ["ab", "ba"], sorted({word(pick.randrange(3, 7)) for _ in range(300)})]
+    crowd = sorted({word(pick.randrange(3, 7)) for _ in range(300)})
+    regions = [["", "x", "yz"], ["same", "same"], ["ab", "ba"], crowd]
     for length in (127, 128, 129, 256, 3000):
         for at in (0, 126, 127, 128, length - 1, length):
             name = word(length)

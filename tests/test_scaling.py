@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from dimflow.analytics import breakdowns
 from dimflow.catalog import register_functions
 from dimflow.operators import report, validation
-from dimflow.operators.joins import lookup
+from dimflow.operators.geography import flat_view
+from dimflow.operators.joins import join_by_hash, lookup
 from dimflow.operators.numbering import with_position
 from dimflow.plans import checks, members
+from dimflow.sources.inputs import read_store
 from tests.support import executed_plan, feed_of, rows_of, session_settings
 
 
@@ -21,7 +23,7 @@ def fixed_partitions(spark):
 
 
 def fact_scans(rows):
-    return [line for line in executed_plan(rows).splitlines() if re.search(r"FileScan parquet \[country_id#[^]]*year#", line)]
+    return re.findall(r"FileScan parquet \[country_id#[^]]*year#.*", executed_plan(rows))
 
 
 def largest_partition_share(rows):
@@ -43,6 +45,16 @@ def test_a_load_reads_only_the_keys_of_the_years_it_brings(spark, warehouse):
     assert "ReadSchema: struct<country_id:bigint>" in scan
 
 
+def test_a_small_delivery_is_checked_against_a_large_store_without_shuffling_it(spark, data_root):
+    store = read_store(spark, str(data_root / "sf0.1"))
+    stored = flat_view(store).where("total < 1000").first()
+    feed = feed_of(spark, tuple(stored), (*stored[:-1], 2500))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        accepted = validation.accepted_rows(store, feed)
+        assert "SortMergeJoin" not in executed_plan(accepted)
+    assert rows_of(accepted, "row_id") == [(2,)]
+
+
 def test_top_countries_are_cut_down_before_the_shuffle(warehouse):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(breakdowns.top_countries(warehouse.store, 10)))
 
@@ -65,6 +77,13 @@ def test_a_lookup_spreads_a_hot_key_and_gives_the_rows_of_a_plain_join(spark, ho
         assert rows_of(lookup(rows, table, ["key"], how)) == rows_of(plain)
 
 
+def test_keys_that_hash_alike_match_only_if_they_are_equal(spark):
+    # A hash skips nulls, so the first two rows collide.
+    left = spark.createDataFrame([(1, None), (None, 1), (2, 2)], "a int, b int")
+    right = spark.createDataFrame([(1, None, "x"), (2, 2, "y")], "a bigint, b bigint, value string")
+    assert rows_of(join_by_hash(left, right, ["a", "b"], "left")) == [(None, 1, None), (1, None, "x"), (2, 2, "y")]
+
+
 @pytest.mark.usefixtures("fixed_partitions")
 def test_numbering_is_gapless_and_spread_out_however_the_keys_are_bunched(spark):
     keys = spark.range(20_000).selectExpr("if(id % 100 = 0, id * id * id, -id) AS key")
