@@ -61,7 +61,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     rows, table = _with_slot(rows, on), _with_slot(table, on)
     slot = F.col("_slot")
     n_salts = F.when(slot.isin(_hot_slots(rows, partitions)), partitions * SALTS_PER_PARTITION).otherwise(1)
-    dealt = rows.withColumn("_slot", slot.bitwiseXOR(F.pmod(F.hash(*rows.columns), n_salts)))
+    # Unlike a random salt this one is the same when a task is retried, and it still spreads exact copies.
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), n_salts)
+    dealt = rows.withColumn("_slot", slot.bitwiseXOR(salt))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return _join_slots(dealt, copies.withColumn("_slot", slot.bitwiseXOR(F.col("_salt"))).drop("_salt"), on, how)
 

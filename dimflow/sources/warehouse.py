@@ -16,6 +16,8 @@ import json
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass, field
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +32,19 @@ from dimflow.tables import TEXT, Table
 WRITE_ID = "write"
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """What a commit file holds: the live folders, relative to the location, and the finished runs."""
+
+    version: int = 0
+    folders: list[str] = field(default_factory=list)
+    run_ids: list[str] = field(default_factory=list)
+
+
 class Warehouse:
-    """The store at `location`, as of its latest commit when opened. Meant for one writer at a time.
+    """The store at `location`. `store` shows it as of the last commit that this object made or saw.
+
+    Threads and streams that share this object take turns. Only one process may write at a time.
 
     `seed` gives the starting tables of a location that has no commit yet. The first commit copies
     in only what it keeps of them, which saves writing rows that are about to be replaced.
@@ -40,61 +53,63 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, seed: Mapping[Table, DataFrame] | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._seed = dict(seed or {})
-        self.version = 0
-        self.progress: dict[str, int] = {}
-        self._folders: list[str] = []
-        self.store = Store.of(spark, self._seed)
+        self.store = Store.of(spark, seed or {})
+        self._seed = seed or {}
+        self._head = _Commit()
+        self._turn = RLock()
         self.refresh()
 
+    @property
+    def version(self) -> int:
+        return self._head.version
+
     def refresh(self) -> None:
         """Move on to the latest commit, whoever made it."""
-        commits = files.list_names(self.spark, f"{self.location}/commits")
-        if commits and commits[-1] != _commit_name(self.version):
-            commit = json.loads(files.read_text(self.spark, f"{self.location}/commits/{commits[-1]}"))
-            self.version, self.progress, self._folders = commit["version"], commit["progress"], commit["folders"]
-            self._seed = {}
-            self.store = Store(lambda table: self._read(table, commit["folders"]).drop(WRITE_ID))
+        with self._turn:
+            if self.version and not files.exists(self.spark, self._commit_path(self.version + 1)):
+                return
+            if commits := self._children("commits"):
+                head = _Commit(**json.loads(files.read_text(self.spark, f"{self.location}/{commits[-1]}")))
+                self.store = Store(lambda table: self._read(table, head).drop(WRITE_ID))
+                self._head, self._seed = head, {}
 
     def with_write_id(self, table: Table) -> DataFrame:
-        """The committed rows of `table`, each with the id of the commit's write that brought it."""
-        return self._read(table, self._folders)
+        """The committed rows of `table`, each with the id under which it was written."""
+        return self._read(table, self._head)
 
-    def run(self, statement: Callable[..., Change], *arguments, run_id: str | None = None) -> str | None:
-        """Commit `statement(store, *arguments)`, clear away its intermediate tables and return its write id.
+    def run(self, statement: Callable[..., Change | None], *arguments, run_id: str | None = None) -> str | None:
+        """Commit `statement(store, *arguments)` on the latest store, and return its write id.
 
-        A statement with a `run_id` is safe to retry: once one of that id is committed, the others are
-        skipped and return None.
+        Returns None without a commit if the statement gives no change, or if a run with this `run_id`
+        has been committed before, which makes any statement safe to retry.
         """
-        self.refresh()
-        mark = {f"run:{run_id}": self.version + 1} if run_id else {}
-        if mark.keys() & self.progress.keys():
-            return None
-        with scratch_scope():
-            return self.commit(statement(self.store, *arguments), mark)
-
-    def commit(self, change: Change, progress: Mapping[str, int] | None = None) -> str:
-        """Make `change` as a whole or not at all, and return the id under which its rows were written.
-
-        `progress` marks are saved in the same commit, so they can never disagree with the data.
-        """
-        seed_id, write_id = self.new_write_id(), self.new_write_id()
-        seed = {
-            table: change.survivors(table, rows)
-            for table, rows in self._seed.items()
-            if table not in change.cleared_tables
-        }
-        written = self.stage({write_id: change.added, seed_id: seed})
-
-        cleared = {table.name for table in change.cleared_tables}
-        cleared.update(f"year={year}" for year in change.cleared_years)
-        kept = [folder for folder in self._folders if cleared.isdisjoint(folder.split("/"))]
-        self._publish(kept + written, {**self.progress, **(progress or {})})
-        return write_id
+        with self._turn, scratch_scope():
+            self.refresh()
+            change = None if run_id in self._head.run_ids else statement(self.store, *arguments)
+            return None if change is None else self.commit(change, run_id)
+
+    def commit(self, change: Change, run_id: str | None = None) -> str:
+        """Make `change` as a whole or not at all, and return the id under which its rows were written."""
+        with self._turn:
+            seed_id, write_id = self.new_write_id(), self.new_write_id()
+            seed = {
+                table: change.survivors(table, rows)
+                for table, rows in self._seed.items()
+                if table not in change.cleared_tables
+            }
+            written = self.stage({write_id: change.added, seed_id: seed})
+
+            cleared = {table.name for table in change.cleared_tables}
+            cleared.update(f"year={year}" for year in change.cleared_years)
+            kept = [folder for folder in self._head.folders if cleared.isdisjoint(folder.split("/"))]
+            self._publish(kept + written, self._head.run_ids + ([run_id] if run_id else []))
+            return write_id
 
     def reset(self, tables: Mapping[Table, DataFrame]) -> None:
-        """Commit `tables` as the only content: all other tables and all progress marks are dropped."""
-        self._publish(self.stage({self.new_write_id(): tables}), progress={})
+        """Commit `tables` as the only content, forgetting all other tables and all runs."""
+        with self._turn:
+            self.refresh()
+            self._publish(self.stage({self.new_write_id(): tables}), run_ids=[])
 
     def new_write_id(self) -> str:
         return f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
@@ -107,8 +122,9 @@ class Warehouse:
             return [folder for result in results for folder in result.result()]
 
     def stale_folders(self) -> list[str]:
-        """Folders that this commit does not use: replaced data, and the leftovers of failed runs."""
-        live = set(self._folders)
+        """Folders that the latest commit does not use: replaced data, and the leftovers of failed runs."""
+        self.refresh()
+        live = set(self._head.folders)
         partly_live = {folder.rsplit("/", 1)[0] for folder in live}
         stale = []
         for table in self._children(""):
@@ -117,15 +133,17 @@ class Warehouse:
                     stale += self._children(write) if write in partly_live else [write]
         return [f"{self.location}/{folder}" for folder in stale if folder not in live]
 
-    def _publish(self, folders: list[str], progress: Mapping[str, int]) -> None:
-        version = self.version + 1
-        commit = {"version": version, "progress": progress, "folders": folders}
+    def _publish(self, folders: list[str], run_ids: list[str]) -> None:
+        commit = _Commit(self.version + 1, folders, run_ids)
         draft = files.draft_path(f"{self.location}/commits")
-        files.write_text(self.spark, draft, json.dumps(commit, indent=1))
-        if not files.publish(self.spark, draft, f"{self.location}/commits/{_commit_name(version)}"):
-            raise ConcurrentCommit(f"{self.location} already has a commit {version}")
+        files.write_text(self.spark, draft, json.dumps(asdict(commit), indent=1))
+        if not files.publish(self.spark, draft, self._commit_path(commit.version)):
+            raise ConcurrentCommit(f"{self.location} already has a commit {commit.version}")
         self.refresh()
 
+    def _commit_path(self, version: int) -> str:
+        return f"{self.location}/commits/{version:010d}.json"
+
     def _children(self, folder: str) -> list[str]:
         names = files.list_names(self.spark, f"{self.location}/{folder}")
         return [f"{folder}/{name}".lstrip("/") for name in names]
@@ -138,14 +156,10 @@ class Warehouse:
         sized.write.partitionBy(*partitions).parquet(f"{self.location}/{folder}")
         return self._children(folder) if table.by_year else [folder]
 
-    def _read(self, table: Table, folders: list[str]) -> DataFrame:
-        paths = [f"{self.location}/{folder}" for folder in folders if folder.startswith(f"{table.name}/")]
+    def _read(self, table: Table, commit: _Commit) -> DataFrame:
+        paths = [f"{self.location}/{folder}" for folder in commit.folders if folder.startswith(f"{table.name}/")]
         if not paths:
             return table.empty(self.spark).withColumn(WRITE_ID, F.lit(None).cast(TEXT))
         reader = self.spark.read.schema(table.schema.add(WRITE_ID, TEXT))
         rows = reader.option("basePath", f"{self.location}/{table.name}").parquet(*paths)
         return rows.select(*table.columns, WRITE_ID)
-
-
-def _commit_name(version: int) -> str:
-    return f"{version:010d}.json"

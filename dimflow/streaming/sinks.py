@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from dimflow.functions import rules
 from dimflow.operators import loading, report, validation
 from dimflow.operators.joins import join_by_hash, narrowed
-from dimflow.sources.scratch import materialize, scratch_scope
+from dimflow.sources.scratch import materialize
 from dimflow.sources.warehouse import Warehouse
 from dimflow.store import Change, Store
 from dimflow.tables import (
@@ -27,39 +27,38 @@ from dimflow.tables import (
     SUMMARY,
 )
 
-Statement = Callable[[Store, DataFrame], Change]
+Statement = Callable[[Store, DataFrame], Change | None]
 
 VALID = "VALID"
 
 
 def ingest_feed(warehouse: Warehouse, feed: DataFrame, name: str = "feed") -> DataStreamWriter:
     """Load flat rows as they arrive, logging the row that each fact came from."""
-    return _once_per_row(warehouse, feed, name, _logging_sources(loading.load_flat, name))
+    return _writer(warehouse, feed, name, _once_per_row(_logging_sources(loading.load_flat, name), name))
 
 
 def append_facts(warehouse: Warehouse, rows: DataFrame, name: str = "facts") -> DataStreamWriter:
     """Append id-keyed rows as they arrive, logging the row that each fact came from."""
-    return _once_per_row(warehouse, rows, name, _logging_sources(loading.append_facts, name))
+    return _writer(warehouse, rows, name, _once_per_row(_logging_sources(loading.append_facts, name), name))
 
 
 def upsert_facts(warehouse: Warehouse, rows: DataFrame, name: str = "revisions") -> DataStreamWriter:
     """Apply id-keyed revisions by the sender's clock, in whatever order they arrive."""
-    return _once_per_row(warehouse, rows, name, loading.upsert_facts)
+    return _writer(warehouse, rows, name, _once_per_row(loading.upsert_facts, name))
 
 
 def maintain_report(warehouse: Warehouse, feed: DataFrame, name: str = "report") -> DataStreamWriter:
     """Keep the report for all years current from the feed alone, without building the dimensions."""
-    return _once_per_row(warehouse, feed, name, _extend_report)
+    return _writer(warehouse, feed, name, _extend_report)
 
 
 def monitor_quality(warehouse: Warehouse, feed: DataFrame, name: str = "quality") -> DataStreamWriter:
-    """Keep `daily_quality` current. The state is a few counts per day, so all days stay open."""
+    """Keep `daily_quality` current. Spark's state is a few counts per day, so all days stay open."""
 
-    def write(counts: DataFrame, _batch_id: int) -> None:
-        warehouse.refresh()
-        warehouse.commit(Change.replace({DAILY_QUALITY: counts}))
+    def save(_store: Store, counts: DataFrame) -> Change:
+        return Change.replace({DAILY_QUALITY: counts})
 
-    return _writer(warehouse, daily_quality(feed), name).outputMode("complete").foreachBatch(write)
+    return _writer(warehouse, daily_quality(feed), name, save).outputMode("complete")
 
 
 def daily_quality(feed: DataFrame) -> DataFrame:
@@ -77,36 +76,31 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _writer(warehouse: Warehouse, stream: DataFrame, name: str) -> DataStreamWriter:
-    return stream.writeStream.option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
+def _writer(warehouse: Warehouse, stream: DataFrame, name: str, statement: Statement) -> DataStreamWriter:
+    def commit(rows: DataFrame, _batch_id: int) -> None:
+        warehouse.run(statement, rows)
 
+    return stream.writeStream.option("checkpointLocation", f"{warehouse.location}/_streams/{name}").foreachBatch(commit)
 
-def _once_per_row(warehouse: Warehouse, stream: DataFrame, name: str, statement: Statement) -> DataStreamWriter:
-    """Run `statement` on each row of `stream` exactly once.
+
+def _once_per_row(statement: Statement, name: str) -> Statement:
+    """Keep from `statement` the rows that the stream `name` has brought before.
 
     The ids of the rows are committed together with their effect. That covers a micro-batch that Spark
     repeats after a failure as well as a delivery that the sender repeats under a new file name.
     """
-    mark = f"stream:{name}"
 
-    def write(rows: DataFrame, _batch_id: int) -> None:
+    def once(store: Store, rows: DataFrame) -> Change | None:
         extent = rows.selectExpr("min(row_id)", "max(row_id)", "count(*) > count(DISTINCT row_id)")
-        ((first, last, has_repeats),) = extent.collect()
-        if first is None:
-            return
-        warehouse.refresh()
-        highest = warehouse.progress.get(mark, first - 1)
-        with scratch_scope():
-            if has_repeats or first <= highest:
-                nearby = (F.col("stream") == name) & F.col("row_id").between(first, last)
-                unseen = rows.join(warehouse.store[STREAMED_ROWS].where(nearby), "row_id", "left_anti")
-                rows = materialize(unseen.distinct())
-                if rows.isEmpty():
-                    return
-            receipts = Change.append({STREAMED_ROWS: rows.withColumn("stream", F.lit(name))})
-            warehouse.commit(statement(warehouse.store, rows).then(receipts), {mark: max(highest, last)})
-
-    return _writer(warehouse, stream, name).foreachBatch(write)
+        first, last, has_repeats = extent.first()
+        seen = store[STREAMED_ROWS].where((F.col("stream") == name) & F.col("row_id").between(first, last))
+        if has_repeats or seen.count():
+            rows = materialize(rows.join(seen, "row_id", "left_anti").distinct())
+            if rows.isEmpty():
+                return None
+        return statement(store, rows).then(Change.append({STREAMED_ROWS: rows.withColumn("stream", F.lit(name))}))
+
+    return once
 
 
 def _logging_sources(statement: Statement, name: str) -> Statement:
@@ -118,6 +112,7 @@ def _logging_sources(statement: Statement, name: str) -> Statement:
 
 
 def _extend_report(store: Store, feed: DataFrame) -> Change:
+    """Count each key once, so repeating any rows changes nothing."""
     winners = validation.first_per_key(validation.valid_rows(feed), FLAT_KEY)
     counted = narrowed(store[COUNTED_KEYS], feed, "country")
     gained = materialize(join_by_hash(winners, counted, FLAT_KEY, "left_anti"))

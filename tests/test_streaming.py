@@ -93,6 +93,15 @@ def test_a_late_row_counts_once_under_its_own_day(receive, receive_and_crash):
     ]
 
 
+def test_streams_that_share_a_warehouse_take_turns(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, str(tmp_path / "inbox"), FEED)
+    inbox.deliver(frame(spark, FEED, [fiji(1, 2010)]))
+    writers = [sink(warehouse, inbox.stream()) for sink in (sinks.ingest_feed, sinks.monitor_quality)]
+    for query in [writer.trigger(availableNow=True).start() for writer in writers]:
+        query.awaitTermination()
+    assert (warehouse.store.facts.count(), warehouse.store[DAILY_QUALITY].count()) == (9, 1)
+
+
 def test_cutting_a_backlog_keeps_every_row_and_their_order(spark):
     row_ids = [-(2**63), *range(2**60, 2**60 + 600), 2**63 - 1]
     pieces = cut_by_arrival(frame(spark, FEED, [(row_id,) for row_id in row_ids]), 3)
