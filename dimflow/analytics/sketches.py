@@ -17,7 +17,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 
-# A count is short by at most 3.5 rows in this many.
+# A count is off by at most 3.5 rows in this many.
 TRACKED_COUNTRIES = 8192
 MERGE_TASKS = 256
 

@@ -68,7 +68,9 @@ def _command(*options: str) -> Callable[[Handler], Handler]:
 
 
 def _read(warehouse: Warehouse, table: Table, path: str) -> DataFrame:
-    return warehouse.spark.read.schema(table.schema).parquet(path)
+    """Those columns of `table` that the file has. One that a job needs and it lacks is an error, not nulls."""
+    rows = warehouse.spark.read.parquet(path)
+    return rows.select([F.col(name).cast(kind) for name, kind in table.types.items() if name in rows.columns])
 
 
 @_command()
@@ -230,8 +232,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
             command.add_argument(flag, **_OPTIONS[flag])
     options = parser.parse_args(arguments)
 
+    warehouse = Warehouse(get_session(), options.store)
+    if not warehouse.version and options.handler not in (install, save, load_and_report):
+        print(f"There is no warehouse at {options.store}. Run install or save first.", file=sys.stderr)
+        return 1
     try:
-        return options.handler(Warehouse(get_session(), options.store), options) or 0
+        return options.handler(warehouse, options) or 0
     except (ConstraintViolation, ConcurrentCommit) as refusal:
         print(f"Nothing was changed. {refusal}", file=sys.stderr)
         return 1

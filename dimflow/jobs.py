@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from dimflow.catalog import register_views
 from dimflow.operators import batches, deleting, layout, loading, moving, replay, report
 from dimflow.sources.report_text import write_report_text
+from dimflow.sources.scratch import materialize
 from dimflow.sources.warehouse import Warehouse
 from dimflow.store import Change, Store
 from dimflow.tables import DIMENSIONS, LAST_IDS, STORE_TABLES, SUMMARY, Table
@@ -27,9 +28,9 @@ def save_store(warehouse: Warehouse, store: Store) -> None:
     register_views(warehouse.store)
 
 
-def compact(warehouse: Warehouse, tables: Iterable[Table] = STORE_TABLES) -> str:
+def compact(warehouse: Warehouse, tables: Iterable[Table] = STORE_TABLES) -> str | None:
     """Rewrite `tables`, which many small loads leave spread over many folders, into well-sized files."""
-    return warehouse.commit(Change.replace(warehouse.store.tables(tables)))
+    return warehouse.run(lambda store: Change.replace(store.tables(tables)))
 
 
 def load_feed(warehouse: Warehouse, feed: DataFrame, strict: bool = False, run_id: str | None = None) -> str | None:
@@ -117,8 +118,9 @@ def load_and_report(warehouse: Warehouse, feed: DataFrame, n: int | None) -> Dat
     """Install the warehouse, load `feed`, print the report for `n` years to `report_text` and return it."""
     install(warehouse)
     load_feed(warehouse, feed)
-    write_report_text(layout.report_lines(warehouse.store, n), f"{warehouse.location}/report_text")
-    return report.consolidated_report(warehouse.store, n)
+    rows = materialize(report.consolidated_report(warehouse.store, n))
+    write_report_text(layout.render(rows, n), f"{warehouse.location}/report_text")
+    return rows
 
 
 def save_summary(warehouse: Warehouse, store: Store) -> str:

@@ -32,7 +32,7 @@ def delete_members(store: Store, targets: Targets) -> Change:
 
     Null, unknown, repeated and nested keys have no further effect. Deleting only years rewrites no facts.
     """
-    keys = {table: rows.select(*table.key).dropna().distinct() for table, rows in targets.items()}
+    keys = {table: rows.select(*table.key).dropna() for table, rows in targets.items()}
     by_year = _delete_years(store, keys[YEARS]) if YEARS in keys else Change()
     return by_year.then(_delete_geography(store.after(by_year), keys))
 
@@ -41,7 +41,7 @@ def _delete_years(store: Store, years: DataFrame) -> Change:
     scope = YearScope.of(years)
     dimension = Change.replace({YEARS: store.years.join(years, "year", "left_anti")})
     if scope.years is None:
-        return dimension.then(Change.replace({FACTS: lookup(store.facts, years, ["year"], "left_anti")}))
+        return dimension.then(Change.replace({FACTS: lookup(store.facts, years.distinct(), ["year"], "left_anti")}))
     return dimension.then(Change(cleared_years=scope.years))
 
 

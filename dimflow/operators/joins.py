@@ -40,10 +40,10 @@ def narrowed(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     An outer or anti join cannot broadcast the side whose rows it keeps. Without this step, checking
     a small delivery against a large table would shuffle the whole table.
     """
-    values = rows.select(column)
-    if fits_broadcast(table) or not fits_broadcast(values):
+    if fits_broadcast(table) or not fits_broadcast(rows):
         return table
-    return materialize(table.join(F.broadcast(values.distinct()), column, "left_semi").select(table.columns))
+    values = F.broadcast(rows.select(column).distinct())
+    return materialize(table.join(values, column, "left_semi").select(table.columns))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -18,16 +18,15 @@ FOOTER_LINE = "----------------------------  %s   %s"
 
 
 def report_lines(store: Store, n: int | None) -> DataFrame:
-    """The report for the first `n` years as (line_no, line).
+    """The report for the first `n` years as (line_no, line)."""
+    return render(report.consolidated_report(store, n), n)
 
-    An `n` below 1 prints nothing. A null `n`, like a span without facts, prints only the header.
-    """
-    lines = render(report.consolidated_report(store, n))
-    return lines.limit(0) if n is not None and n < 1 else lines
 
+def render(rows: DataFrame, n: int | None) -> DataFrame:
+    """Lay out the `rows` of a report for `n` years under the header, with a rule after each year.
 
-def render(rows: DataFrame) -> DataFrame:
-    """Lay out report `rows` under the header, with a rule after each year."""
+    An `n` below 1 prints nothing. A null `n`, like a span without facts, prints only the header.
+    """
     fields = ["year_label", "label", "total", "average"]
     section = F.col("section")
     lines = (
@@ -41,5 +40,5 @@ def render(rows: DataFrame) -> DataFrame:
         F.lit(0).alias("section"), F.lit(list(HEADER)).alias("lines")
     )
     page = union_all([body, header]).select(*report.READING_ORDER, F.posexplode("lines").alias("step", "line"))
-    page = page.withColumn("section", section + F.col("step"))
-    return report.with_report_position(page, "line_no").select("line_no", "line")
+    numbered = report.with_report_position(page.withColumn("section", section + F.col("step")), "line_no")
+    return numbered.select("line_no", "line").where(F.lit(n is None or n >= 1))

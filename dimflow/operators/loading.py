@@ -1,7 +1,7 @@
 """Statements that bring rows into the store. Every row is judged before anything is written.
 
-Flat rows need a unique `row_id` that gives their arrival order. The facts that a statement adds keep
-the `row_id` of the row they came from, for callers that want to log it.
+A unique, non-null `row_id` gives the rows' order of arrival. The facts that a statement adds keep the
+`row_id` of the row they came from, for callers that want to log it.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from dimflow.operators import validation
 from dimflow.operators.deleting import delete_members
 from dimflow.operators.dimensions import register_countries_of, register_years
 from dimflow.operators.joins import lookup, narrowed, union_all
+from dimflow.operators.numbering import with_row_id
 from dimflow.sources.csv_lines import MALFORMED, PARSED, parse_lines
 from dimflow.sources.scratch import materialize
 from dimflow.store import Change, Store, YearScope
@@ -37,6 +38,7 @@ def load_flat(store: Store, feed: DataFrame, strict: bool = False) -> Change:
     Refused rows create nothing and go to the quarantine with their first error. With `strict`, the
     first refused row fails the whole load instead.
     """
+    feed = with_row_id(feed)
     accepted = materialize(validation.accepted_rows(store, feed))
     rejected = validation.judge_rows(feed, accepted).where("error IS NOT NULL")
     if strict:
@@ -57,6 +59,7 @@ def load_csv(store: Store, lines: DataFrame) -> Change:
 
 def append_facts(store: Store, rows: DataFrame, strict: bool = False) -> Change:
     """Append rows that already carry a country id, and register the years of those accepted."""
+    rows = with_row_id(rows)
     claims = materialize(validation.fact_claims(store, rows))
     rejected = validation.judge_facts(rows, claims).where("error IS NOT NULL")
     if strict:
@@ -71,6 +74,7 @@ def upsert_flat(store: Store, feed: DataFrame) -> Change:
 
     Every inserted or updated fact is logged with the figures that it replaced.
     """
+    feed = with_row_id(feed)
     latest = validation.last_per_key(validation.valid_rows(feed), FLAT_KEY)
     compared = validation.with_stored_fact(validation.around_feed(store, feed), latest)
     revisions = materialize(compared.where("NOT is_stored OR air != stored_air OR sea != stored_sea"))

@@ -1,4 +1,4 @@
-"""Gapless numbering of any number of rows, without sending them through one task."""
+"""Number any number of rows without sending them through one task."""
 
 import json
 from collections.abc import Sequence
@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 from dimflow.sources.scratch import materialize
 
 
+def with_row_id(rows: DataFrame) -> DataFrame:
+    """`rows` with a unique `row_id` for their order of arrival. Rows without one are taken in their present order."""
+    if "row_id" in rows.columns:
+        return rows
+    return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
+
+
 def with_position(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
-    """Number `rows` from 1 by `order`, which must be unique for the numbers to be repeatable.
+    """Number `rows` 1, 2, 3... by `order`, which must be unique for the numbers to be repeatable.
 
     The rows are sorted in ranges and counted off within each range; a range's numbers then start
     where those of the range before it end. Only one count per range is collected. The ranges are

@@ -69,7 +69,7 @@ def last_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def around_feed(store: Store, feed: DataFrame) -> Store:
     """The part of `store` that flat rows can collide with, so that a load's cost follows its own size."""
     nearby, facts = around_names(store, feed), store.facts_within(YearScope.of(feed))
-    if fits_broadcast(feed.select("country")):
+    if fits_broadcast(feed):
         named = nearby.countries.join(feed.select("country"), "country", "left_semi")
         facts = narrowed(facts, named, "country_id")
     return nearby.with_tables({FACTS: facts})

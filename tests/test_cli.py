@@ -42,6 +42,11 @@ def test_a_refused_statement_exits_with_its_reason(run, capsys):
     assert "Nothing was changed. DUPLICATE_KEY: country 1, year 2001" in capsys.readouterr().err
 
 
+def test_a_mistyped_location_is_not_taken_for_an_empty_warehouse(run, capsys):
+    assert run("audit") == 1
+    assert "There is no warehouse" in capsys.readouterr().err
+
+
 def test_the_audit_exits_with_one_only_for_a_damaged_store(run, warehouse):
     assert run("audit") == 0
     warehouse.commit(Change.append({FACTS: warehouse.store.facts}))

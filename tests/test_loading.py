@@ -31,7 +31,7 @@ def test_first_load_builds_all_five_tables_and_a_second_adds_nothing(spark, tmp_
     assert contents(warehouse.store) == SMALL_STORE
     assert rows_of(warehouse.store[TOTAL_WARNINGS]) == [(5, 99, 14)]
 
-    jobs.load_feed(warehouse, feed_of(spark, *SMALL_FEED))
+    jobs.load_feed(warehouse, feed_of(spark, *SMALL_FEED).drop("row_id"))
     assert contents(warehouse.store) == SMALL_STORE
     assert rows_of(warehouse.store[REJECTED_ROWS], "error") == [("DUPLICATE_KEY",)] * len(SMALL_FEED)
 
