@@ -66,8 +66,10 @@ def typo_links(countries: DataFrame) -> DataFrame:
     of its pattern finds every connection without pairing names. A pattern fits at most one name per
     character. Hashes only sift out the unshared patterns; the rest are compared as text.
     """
-    sharers = F.count("*").over(Window.partitionBy("pattern_hash"))
-    shared = _hashed_patterns(countries).withColumn("sharers", sharers).where("sharers > 1")
+    # Deleting any character of a run gives the same name, so one pattern per run is enough to link to it.
+    alike = Window.partitionBy("pattern_hash")
+    is_needed = (F.sum("covered").over(alike) > 1) | (F.count_if(~F.col("continues_run")).over(alike) > 1)
+    shared = _hashed_patterns(countries).withColumn("is_needed", is_needed).where("is_needed")
 
     before, after = _around(F.col("country"), F.col("at"), F.col("covered"))
     pattern = Window.partitionBy("region_id", before, after)
@@ -113,6 +115,9 @@ def _hashed_patterns(countries: DataFrame) -> DataFrame:
             "covered",
             (start + offset).alias("at"),
             F.xxhash64("outside", *_around(F.col("piece"), offset, covered)).alias("pattern_hash"),
+            F.expr(
+                "covered = 1 AND offset > 0 AND substr(piece, offset, 1) = substr(piece, offset + 1, 1)"
+            ).alias("continues_run"),
         )
     )
 

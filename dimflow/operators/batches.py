@@ -15,6 +15,7 @@ from dimflow.functions.measures import sums, total_arrivals
 from dimflow.operators import validation
 from dimflow.operators.dimensions import register_countries_of, register_years
 from dimflow.operators.joins import lookup, union_all
+from dimflow.operators.matching import around_feed, first_per_key, match_by_name
 from dimflow.operators.numbering import with_position
 from dimflow.sources.scratch import materialize
 from dimflow.store import Change, Store
@@ -29,7 +30,7 @@ def preflight(store: Store, feed: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"), F.count_if(~rules.passes(rules.FLAT_RULES)).alias("n_invalid")
     )
     rows = validation.valid_rows(feed).select("row_id", "batch_id", *FLAT_KEY)
-    keys = validation.with_stored_fact(validation.around_feed(store, feed), rows.select(FLAT_KEY).distinct())
+    keys = match_by_name(around_feed(store, feed), rows.select(FLAT_KEY).distinct())
     stored_keys = materialize(keys.where("is_stored").select(*FLAT_KEY, "is_stored"))
     claims = lookup(rows, stored_keys, FLAT_KEY).groupBy("batch_id", *FLAT_KEY, "is_stored").count()
     outcomes = claims.select(
@@ -49,11 +50,12 @@ def preflight(store: Store, feed: DataFrame) -> DataFrame:
 def load_batches(store: Store, feed: DataFrame) -> Change:
     """Load the batches of `feed` in `batch_id` order, and log each one's outcome and first error."""
     claims = materialize(_open_claims(store, feed))
-    sound = materialize(_batches_within(feed, claims))
-    contested = claims.where(F.col("key_id").isNotNull()).select("batch_id", "key_id", "row_id")
-    holders = materialize(settle(lookup(contested.drop("row_id"), sound, ["batch_id"], "left_semi")))
+    sound_batches = materialize(_batches_within(feed, claims))
+    contested = claims.where("key_id IS NOT NULL").select("batch_id", "key_id")
+    granted = settle(lookup(contested, sound_batches, ["batch_id"], "left_semi"))
 
-    holders = holders.withColumnRenamed("batch_id", "holder")
+    # Batches that fail anyway are checked too, because a taken key may be their first error.
+    holders = materialize(granted.withColumnRenamed("batch_id", "holder"))
     unblocked = lookup(claims, holders, ["key_id"]).where("holder IS NULL OR holder >= batch_id")
     outcomes = materialize(_outcomes(validation.judge_rows(feed, unblocked)))
 
@@ -70,9 +72,9 @@ def _open_claims(store: Store, feed: DataFrame) -> DataFrame:
     """
     rows = validation.valid_rows(feed).select("row_id", "batch_id", *FLAT_KEY, "air", "sea")
     key_id = F.when(F.min("batch_id") < F.max("batch_id"), F.min("row_id")).alias("key_id")
-    keys = validation.with_stored_fact(validation.around_feed(store, feed), rows.groupBy(FLAT_KEY).agg(key_id))
+    keys = match_by_name(around_feed(store, feed), rows.groupBy(FLAT_KEY).agg(key_id))
     free_keys = keys.where("NOT is_stored").select(*FLAT_KEY, "key_id", "country_id")
-    return validation.first_per_key(lookup(rows, free_keys, FLAT_KEY, "inner"), ["batch_id", *free_keys.columns])
+    return first_per_key(lookup(rows, free_keys, FLAT_KEY, "inner"), ["batch_id", *free_keys.columns])
 
 
 def _outcomes(judged: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.measures import sums, total_arrivals
 from dimflow.operators.dimensions import last_ids
+from dimflow.operators.geography import member_paths
 from dimflow.operators.joins import lookup, measured, union_all
 from dimflow.store import Change, Store, YearScope
 from dimflow.tables import COUNTRY, DIMENSIONS, FACTS, LAST_IDS, YEARS, Table
@@ -73,7 +74,7 @@ def delete_impact(store: Store, requests: DataFrame) -> DataFrame:
         .agg(F.count_distinct("request_id").alias("n_requests"))
     )
     counts = ["n_regions", "n_countries", "n_facts", "total"]
-    sizes = union_all([_geography_sizes(store), _year_sizes(store, YearScope.of(requests))])
+    sizes = union_all([_geography_sizes(store), _year_sizes(store, requests)])
     return (
         named.join(sizes.withColumn("found", F.lit(True)), ["level", "member_id"], "left")
         .fillna({"found": False, **dict.fromkeys(counts, 0)})
@@ -85,16 +86,16 @@ def _fact_sizes(facts: DataFrame, key: str) -> DataFrame:
     return facts.groupBy(key).agg(F.count("*").alias("n_facts"), F.sum(total_arrivals()).alias("total"))
 
 
-def _year_sizes(store: Store, scope: YearScope) -> DataFrame:
-    years = store.years.join(_fact_sizes(store.facts_within(scope), "year"), "year", "left")
+def _year_sizes(store: Store, requests: DataFrame) -> DataFrame:
+    years = store.years.join(_fact_sizes(store.facts_in_years_of(requests), "year"), "year", "left")
     return years.select(F.lit("year").alias("level"), F.col("year").alias("member_id"), "n_facts", "total")
 
 
 def _geography_sizes(store: Store) -> DataFrame:
     """Every member counts for itself and for each of its ancestors, so the facts are read once."""
     countries = (
-        store.countries.join(_fact_sizes(store.facts, "country_id"), "country_id", "left")
-        .join(store.regions, "region_id")
+        member_paths(store, COUNTRY)
+        .join(_fact_sizes(store.facts, "country_id"), "country_id", "left")
         .withColumn("n_countries", F.lit(1))
     )
     members = union_all([countries, store.regions.withColumn("n_regions", F.lit(1)), store.continents])

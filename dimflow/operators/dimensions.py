@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.years import is_leap_year
 from dimflow.operators.geography import resolve_paths
-from dimflow.operators.joins import join_by_hash, union_all
+from dimflow.operators.joins import join_by_hash, lookup, union_all
 from dimflow.operators.numbering import with_position
 from dimflow.store import Change, Store
 from dimflow.tables import COUNTRY, LAST_IDS, YEARS, Level
@@ -95,7 +95,7 @@ def _link_to_parents(members: Mapping[Level, DataFrame]) -> Change:
     def linked(level: Level) -> DataFrame:
         if not (parent := level.parent):
             return members[level]
-        rows = members[level].join(members[parent].select(*parent.path, parent.id), parent.path, "left")
+        rows = lookup(members[level], members[parent].select(*parent.path, parent.id), parent.path)
         return rows.withColumn(parent.id, F.coalesce("stored_parent_id", parent.id))
 
     return Change.append({level.table: linked(level) for level in members})

@@ -5,25 +5,26 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.measures import total_arrivals
 from dimflow.operators.joins import fits_broadcast, join_by_hash, lookup, narrowed
+from dimflow.sources.scratch import materialize
 from dimflow.store import Store
-from dimflow.tables import COUNTRY, FLAT_VIEW, Level
+from dimflow.tables import COUNTRY, FLAT_VIEW, REGION, Level
 
 
 def member_paths(store: Store, level: Level, members: DataFrame | None = None) -> DataFrame:
     """The stored members of `level`, or the given ones, each with the ids and names of its ancestors."""
     members = store[level.table] if members is None else members
+    if level.parent and not _fits_broadcast(store, level.parent):
+        return lookup(members, member_paths(store, level.parent), [level.parent.id], "inner")
     for ancestor in reversed(level.lineage[:-1]):
-        members = members.join(store[ancestor.table], ancestor.id)
+        members = members.join(F.broadcast(store[ancestor.table]), ancestor.id)
     return members
 
 
 def with_geography(store: Store, facts: DataFrame) -> DataFrame:
     """Add the ids and names above each row's `country_id`, shuffling `facts` at most once."""
-    if fits_broadcast(store.regions):
-        placed = facts.join(store.countries, "country_id").join(store.regions, "region_id")
-    else:
-        placed = facts.join(store.countries.join(store.regions, "region_id"), "country_id")
-    return placed.join(store.continents, "continent_id")
+    if _fits_broadcast(store, REGION):
+        return member_paths(store, COUNTRY, facts.join(store.countries, "country_id"))
+    return facts.join(member_paths(store, COUNTRY), "country_id")
 
 
 def flat_view(store: Store, facts: DataFrame | None = None) -> DataFrame:
@@ -56,16 +57,18 @@ def resolve_paths(store: Store, paths: DataFrame, level: Level = COUNTRY) -> Dat
     store = around_names(store, paths, level)
     if _fits_broadcast(store, level):
         return _descend(store, paths, level)
-    for step in level.lineage:
-        paths = _with_id_by_name(store, paths, step)
-    return paths
+    # Joins go by names, since a shuffle on the parent's id would send all unknown parents to one task.
+    paths = materialize(paths)
+    for ancestor in level.lineage[:-1]:
+        paths = lookup(paths, _ids_by_path(store, ancestor), ancestor.path)
+    return join_by_hash(paths, _ids_by_path(store, level), level.path, "left")
 
 
 def with_country_id(store: Store, rows: DataFrame) -> DataFrame:
     """Add only the stored `country_id`, to rows that hold each path at most once per year."""
     if _fits_broadcast(store, COUNTRY):
         return _descend(store, rows, COUNTRY).drop("continent_id", "region_id")
-    return _with_id_by_name(store, rows, COUNTRY)
+    return join_by_hash(rows, _ids_by_path(store, COUNTRY), COUNTRY.path, "left")
 
 
 def _fits_broadcast(store: Store, level: Level) -> bool:
@@ -78,6 +81,5 @@ def _descend(store: Store, rows: DataFrame, level: Level) -> DataFrame:
     return rows
 
 
-def _with_id_by_name(store: Store, rows: DataFrame, level: Level) -> DataFrame:
-    # A shuffle on the parent's id would send all rows with an unknown parent to the same task.
-    return join_by_hash(rows, member_paths(store, level).select(*level.path, level.id), level.path, "left")
+def _ids_by_path(store: Store, level: Level) -> DataFrame:
+    return member_paths(store, level).select(*level.path, level.id)

@@ -13,6 +13,7 @@ from dimflow.operators import validation
 from dimflow.operators.deleting import delete_members
 from dimflow.operators.dimensions import register_countries_of, register_years
 from dimflow.operators.joins import lookup, narrowed, union_all
+from dimflow.operators.matching import around_feed, around_ids, last_per_key, match_by_id, match_by_name
 from dimflow.operators.numbering import with_row_id
 from dimflow.sources.csv_lines import MALFORMED, PARSED, parse_lines
 from dimflow.sources.scratch import materialize
@@ -65,7 +66,7 @@ def append_facts(store: Store, rows: DataFrame, strict: bool = False) -> Change:
     if strict:
         rejected = _require_none(rejected)
 
-    facts = claims.where(F.col("key_error").isNull())
+    facts = claims.where("key_error IS NULL")
     return register_years(store, facts).then(Change.append({FACTS: facts, REJECTED_FACTS: rejected}))
 
 
@@ -75,8 +76,8 @@ def upsert_flat(store: Store, feed: DataFrame) -> Change:
     Every inserted or updated fact is logged with the figures that it replaced.
     """
     feed = with_row_id(feed)
-    latest = validation.last_per_key(validation.valid_rows(feed), FLAT_KEY)
-    compared = validation.with_stored_fact(validation.around_feed(store, feed), latest)
+    latest = last_per_key(validation.valid_rows(feed), FLAT_KEY)
+    compared = match_by_name(around_feed(store, feed), latest)
     revisions = materialize(compared.where("NOT is_stored OR air != stored_air OR sea != stored_sea"))
 
     members, facts = register_countries_of(store, revisions)
@@ -99,7 +100,7 @@ def upsert_facts(store: Store, rows: DataFrame) -> Change:
     Per key the valid row with the latest `sent_at` wins; null is earliest and ties go to the highest
     `row_id`. The versions applied so far are kept, so a late old version never replaces a newer one.
     """
-    nearby = validation.around_ids(store, rows)
+    nearby = around_ids(store, rows)
     marked = lookup(rows, nearby.countries.selectExpr("country_id", "true AS is_known"), ["country_id"])
     judged = marked.withColumn("error", rules.first_broken({**rules.FACT_RULES, UNKNOWN_COUNTRY: "is_known IS NULL"}))
 
@@ -108,7 +109,7 @@ def upsert_facts(store: Store, rows: DataFrame) -> Change:
     # Structs order by their fields in turn, nulls first; so an applied row beats a replay of itself.
     newest = F.max(F.struct("sent_at", "row_id", "is_applied", "air", "sea")).alias("newest")
     winners = union_all([incoming, applied]).groupBy(FACT_KEY).agg(newest).select(*FACT_KEY, "newest.*")
-    revisions = materialize(validation.with_key_state(nearby, winners.where("NOT is_applied")))
+    revisions = materialize(match_by_id(nearby, winners.where("NOT is_applied")))
 
     logs = {FACT_VERSIONS: revisions, REJECTED_FACTS: judged.where("error IS NOT NULL")}
     return (

@@ -47,7 +47,7 @@ def apply_moves(store: Store, moves: DataFrame, chunk_size: int = timeline.CHUNK
         {"seq": F.col("move_id"), "year": F.col("new_year"), "blocked": F.lit(False)}
     )
     named = _keys_named_by(steps)
-    filled = store.facts_within(YearScope.of(named)).join(named, FACT_KEY, "left_semi")
+    filled = store.facts_in_years_of(named).join(named, FACT_KEY, "left_semi")
     playback = timeline.play(filled, steps, ["country_id"], chunk_size)
 
     scope = YearScope.of(_keys_named_by(playback.journeys))

@@ -1,12 +1,8 @@
-"""Judge incoming rows: alone, against each other and against the store. Nothing here writes.
+"""Judge incoming rows: alone, against each other and against the store, which is not changed here.
 
-Per key, a stored fact wins, and otherwise the valid row that arrived first. Senders repeat a few keys
-very often, so winners are found by aggregation, which combines repeats before the shuffle, and
-never by ranking all rows of a key in one task.
+Per key, a stored fact wins, and otherwise the valid row that arrived first.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +10,11 @@ from dimflow import errors
 from dimflow.functions import rules
 from dimflow.functions.measures import sums, total_arrivals
 from dimflow.operators.dimensions import flag_leap_years
-from dimflow.operators.geography import around_names, flat_view, with_country_id
-from dimflow.operators.joins import fits_broadcast, lookup, narrowed, union_all
-from dimflow.store import Store, YearScope
-from dimflow.tables import COUNTRIES, COUNTRY, FACT_KEY, FACTS, FLAT_KEY
+from dimflow.operators.geography import flat_view
+from dimflow.operators.joins import lookup, union_all
+from dimflow.operators.matching import around_feed, around_ids, first_per_key, match_by_id, match_by_name
+from dimflow.store import Store
+from dimflow.tables import FACT_KEY, FLAT_KEY
 
 
 def valid_rows(feed: DataFrame) -> DataFrame:
@@ -54,55 +51,10 @@ def total_warnings(feed: DataFrame) -> DataFrame:
     return reconcile_totals(feed.where(rules.total_warning()))
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `row_id` and measures of the earliest row of each key."""
-    measures = [F.min_by(name, "row_id").alias(name) for name in ("air", "sea")]
-    return rows.groupBy(*key).agg(F.min("row_id").alias("row_id"), *measures)
-
-
-def last_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `row_id` and measures of the latest row of each key."""
-    measures = [F.max_by(name, "row_id").alias(name) for name in ("air", "sea")]
-    return rows.groupBy(*key).agg(F.max("row_id").alias("row_id"), *measures)
-
-
-def around_feed(store: Store, feed: DataFrame) -> Store:
-    """The part of `store` that flat rows can collide with, so that a load's cost follows its own size."""
-    nearby, facts = around_names(store, feed), store.facts_within(YearScope.of(feed))
-    if fits_broadcast(feed):
-        named = nearby.countries.join(feed.select("country"), "country", "left_semi")
-        facts = narrowed(facts, named, "country_id")
-    return nearby.with_tables({FACTS: facts})
-
-
-def around_ids(store: Store, rows: DataFrame) -> Store:
-    """Like `around_feed`, for id-keyed rows."""
-    tables = {COUNTRIES: store.countries, FACTS: store.facts_within(YearScope.of(rows))}
-    return store.with_tables({table: narrowed(stored, rows, "country_id") for table, stored in tables.items()})
-
-
-def with_stored_fact(store: Store, keys: DataFrame) -> DataFrame:
-    """Add `country_id`, `is_stored`, `stored_air` and `stored_sea` to rows that hold each flat key once."""
-    stored = store.facts.withColumnsRenamed({name: f"stored_{name}" for name in FACTS.columns})
-    # New countries have no id yet. A stand-in spreads their rows, which a null key would pile on one task.
-    spread_id = F.coalesce("country_id", F.xxhash64(*COUNTRY.path))
-    same_key = [
-        spread_id == F.col("stored_country_id"),
-        F.col("year") == F.col("stored_year"),
-        F.col("country_id").isNotNull(),
-    ]
-    return (
-        with_country_id(store, keys)
-        .join(stored, same_key, "left")
-        .withColumn("is_stored", F.col("stored_year").isNotNull())
-        .drop("stored_country_id", "stored_year")
-    )
-
-
 def accepted_rows(store: Store, feed: DataFrame) -> DataFrame:
     """The flat rows that a load would add, with `country_id` where their country is stored already."""
-    winners = with_stored_fact(around_feed(store, feed), first_per_key(valid_rows(feed), FLAT_KEY))
-    return winners.where(~F.col("is_stored")).select("row_id", *FLAT_KEY, "air", "sea", "country_id")
+    winners = match_by_name(around_feed(store, feed), first_per_key(valid_rows(feed), FLAT_KEY))
+    return winners.where("NOT is_stored").select("row_id", *FLAT_KEY, "air", "sea", "country_id")
 
 
 def judge_rows(feed: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -119,19 +71,11 @@ def valid_facts(store: Store, rows: DataFrame) -> DataFrame:
     return lookup(sound, store.countries.select("country_id"), ["country_id"], "left_semi")
 
 
-def with_key_state(store: Store, keys: DataFrame) -> DataFrame:
-    """Add `is_stored` for the fact and `is_known` for its country to rows that hold each fact key once."""
-    stored = store.facts.selectExpr(*FACT_KEY, "true AS is_stored")
-    known = store.countries.selectExpr("country_id", "true AS is_known")
-    marked = keys.join(stored, FACT_KEY, "left").join(known, "country_id", "left")
-    return marked.fillna(False, ["is_stored", "is_known"])
-
-
 def fact_claims(store: Store, rows: DataFrame) -> DataFrame:
     """Per key of id-keyed `rows`, its first sound row and the `key_error` that bars the key, if any."""
     firsts = first_per_key(rows.where(rules.passes(rules.FACT_RULES)), FACT_KEY)
     key_error = rules.first_broken({errors.DUPLICATE_KEY: "is_stored", errors.UNKNOWN_COUNTRY: "NOT is_known"})
-    return with_key_state(around_ids(store, rows), firsts).select(*firsts.columns, key_error.alias("key_error"))
+    return match_by_id(around_ids(store, rows), firsts).select(*firsts.columns, key_error.alias("key_error"))
 
 
 def judge_facts(rows: DataFrame, claims: DataFrame) -> DataFrame:
@@ -150,7 +94,7 @@ def judge_facts(rows: DataFrame, claims: DataFrame) -> DataFrame:
 def conflicting_rows(store: Store, feed: DataFrame) -> DataFrame:
     """Valid rows that a load would refuse as duplicates although their figures differ from those kept."""
     rows = valid_rows(feed).select("row_id", *FLAT_KEY, "air", "sea")
-    kept = with_stored_fact(around_feed(store, feed), first_per_key(rows, FLAT_KEY)).select(
+    kept = match_by_name(around_feed(store, feed), first_per_key(rows, FLAT_KEY)).select(
         *FLAT_KEY,
         F.when(~F.col("is_stored"), F.col("row_id")).alias("kept_row_id"),
         F.coalesce("stored_air", "air").cast("long").alias("kept_air"),

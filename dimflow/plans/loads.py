@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dimflow import jobs
 from dimflow.operators import loading
 from dimflow.operators.geography import flat_view, member_paths
+from dimflow.operators.joins import lookup
 from dimflow.operators.report import with_fact_totals
 from dimflow.plans.reports import REPORT_YEARS
 from dimflow.plans.workspace import marked_new, new_warehouse, working_copy
@@ -92,8 +93,7 @@ def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the id-keyed rows and give every fact, whether it is new, and its year's leap flag."""
     warehouse = working_copy(spark, data_dir, [COUNTRIES, YEARS, FACTS])
     write_id = jobs.append_facts(warehouse, read_table(spark, data_dir, DIRECT_FACTS))
-    facts = marked_new(warehouse, FACTS, write_id).join(warehouse.store.years, "year")
-    return facts.select(*FACTS.columns, "is_new", "is_leap")
+    return lookup(marked_new(warehouse, FACTS, write_id), warehouse.store.years, ["year"])
 
 
 def load_and_report(spark: SparkSession, data_dir: str, n: int | None = REPORT_YEARS) -> DataFrame:

@@ -134,3 +134,7 @@ class Store:
 
     def facts_within(self, scope: YearScope) -> DataFrame:
         return self.facts.where(scope.covers_row())
+
+    def facts_in_years_of(self, rows: DataFrame) -> DataFrame:
+        """At least the facts of the years that `rows` name."""
+        return self.facts_within(YearScope.of(rows))

@@ -42,6 +42,7 @@ def test_edits_are_found_anywhere_in_names_of_any_length(spark):
 
     crowd = sorted({word(pick.randrange(3, 7)) for _ in range(300)})
     regions = [["", "x", "yz"], ["same", "same"], ["ab", "ba"], crowd]
+    regions.append(["a" * 50_000, "a" * 50_001, "a" * 50_003])
     for length in (127, 128, 129, 256, 3000):
         for at in (0, 126, 127, 128, length - 1, length):
             name = word(length)
