@@ -7,7 +7,7 @@ from dimflow.functions.measures import fact_totals, total_arrivals
 from dimflow.operators.geography import member_paths, with_geography
 from dimflow.operators.joins import lookup, measured
 from dimflow.operators.report import with_total_and_average
-from dimflow.sources.scratch import materialize
+from dimflow.scratch import materialize
 from dimflow.store import Store
 from dimflow.tables import REGION
 
@@ -21,9 +21,9 @@ def region_by_year(store: Store) -> DataFrame:
     regions = with_total_and_average(materialize(named))
 
     continents = measured(regions.groupBy(_LINE).agg(F.sum("total").alias("continent_total")))
+    share = F.try_divide("total", "continent_total").alias("continent_share")
     return lookup(regions, continents, _LINE).select(
-        *[*_LINE, "region", "n_facts", "air_total", "sea_total", "total", "average"],
-        F.try_divide("total", "continent_total").alias("continent_share"),
+        *_LINE, "region", "n_facts", "air_total", "sea_total", "total", "average", share
     )
 
 

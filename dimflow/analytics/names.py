@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dimflow.functions.measures import sums
 from dimflow.operators.components import connected_components
 from dimflow.operators.joins import lookup, measured, union_all
-from dimflow.sources.scratch import materialize
+from dimflow.scratch import materialize
 from dimflow.store import Store
 
 _MAX_PIECE_LENGTH = 128

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.functions.measures import fact_totals
-from dimflow.sources.scratch import materialize
+from dimflow.scratch import materialize
 
 FEATURES = ("air_share", "log_size")
 

@@ -13,8 +13,7 @@ from dimflow.operators import integrity, layout, report
 from dimflow.operators.geography import flat_view
 from dimflow.session import get_session
 from dimflow.sources.csv_export import write_export
-from dimflow.sources.csv_lines import read_lines
-from dimflow.sources.inputs import read_store
+from dimflow.sources.inputs import read_lines, read_store
 from dimflow.sources.report_text import write_report_text
 from dimflow.sources.warehouse import Warehouse
 from dimflow.streaming import sinks

@@ -48,7 +48,7 @@ FACT_RULES: Rules = {
 
 # For moves of a fact to another year.
 MOVE_RULES: Rules = {
-    errors.NO_SUCH_FACT: any_null(["country_id", "old_year"]),
+    errors.NO_SUCH_FACT: "country_id IS NULL OR old_year IS NULL OR old_year < 1",
     errors.NULL_REQUIRED: "new_year IS NULL",
     errors.NON_POSITIVE_YEAR: "new_year < 1",
     errors.SAME_YEAR: "new_year = old_year",

@@ -4,14 +4,14 @@ Jobs that make one commit return its write id. Given a `run_id`, a job can be re
 skipped, and returns None, once a run of that id has been committed.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 
 from dimflow.catalog import register_views
 from dimflow.operators import batches, deleting, layout, loading, moving, replay, report
+from dimflow.scratch import materialize
 from dimflow.sources.report_text import write_report_text
-from dimflow.sources.scratch import materialize
 from dimflow.sources.warehouse import Warehouse
 from dimflow.store import Change, Store
 from dimflow.tables import DIMENSIONS, LAST_IDS, STORE_TABLES, SUMMARY, Table
@@ -72,6 +72,13 @@ def move_facts(
     return warehouse.run(moving.move_facts, condition, new_year, run_id=run_id)
 
 
+def update_facts(
+    warehouse: Warehouse, condition: Column, values: Mapping[str, int | Column | None], run_id: str | None = None
+) -> str | None:
+    """Set columns of the facts that meet `condition`, or raise `ConstraintViolation` and change none."""
+    return warehouse.run(moving.update_facts, condition, values, run_id=run_id)
+
+
 def apply_moves(warehouse: Warehouse, moves: DataFrame, run_id: str | None = None) -> str | None:
     """Apply a log of single year moves in order."""
     return warehouse.run(moving.apply_moves, moves, run_id=run_id)

@@ -17,7 +17,7 @@ from dimflow.operators.dimensions import register_countries_of, register_years
 from dimflow.operators.joins import lookup, union_all
 from dimflow.operators.matching import around_feed, first_per_key, match_by_name
 from dimflow.operators.numbering import with_position
-from dimflow.sources.scratch import materialize
+from dimflow.scratch import materialize
 from dimflow.store import Change, Store
 from dimflow.tables import BATCH_OUTCOMES, FACTS, FLAT_KEY, TOTAL_WARNINGS
 

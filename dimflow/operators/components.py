@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.operators.joins import lookup, measured
-from dimflow.sources.scratch import materialize
+from dimflow.scratch import materialize
 
 _EDGE = ["block", "node", "neighbour"]
 
@@ -39,7 +39,8 @@ def _merge_batches(edges: DataFrame) -> DataFrame:
 
             def root(node: int) -> int:
                 while parent.setdefault(node, node) != node:
-                    parent[node] = node = parent[parent[node]]
+                    parent[node] = parent[parent[node]]
+                    node = parent[node]
                 return node
 
             for block, node, neighbour in batch.itertuples(index=False, name=None):

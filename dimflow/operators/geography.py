@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.measures import total_arrivals
 from dimflow.operators.joins import fits_broadcast, join_by_hash, lookup, narrowed
-from dimflow.sources.scratch import materialize
+from dimflow.scratch import materialize
 from dimflow.store import Store
 from dimflow.tables import COUNTRY, FLAT_VIEW, REGION, Level
 

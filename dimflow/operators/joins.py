@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from dimflow.sources.scratch import materialize
+from dimflow.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 MAX_SALTED_KEYS = 256

@@ -15,8 +15,8 @@ from dimflow.operators.dimensions import register_countries_of, register_years
 from dimflow.operators.joins import lookup, narrowed, union_all
 from dimflow.operators.matching import around_feed, around_ids, last_per_key, match_by_id, match_by_name
 from dimflow.operators.numbering import with_row_id
-from dimflow.sources.csv_lines import MALFORMED, PARSED, parse_lines
-from dimflow.sources.scratch import materialize
+from dimflow.operators.parsing import MALFORMED, PARSED, parse_lines
+from dimflow.scratch import materialize
 from dimflow.store import Change, Store, YearScope
 from dimflow.tables import (
     FACT_KEY,

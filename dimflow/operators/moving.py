@@ -1,39 +1,50 @@
-"""Statements that move facts to other years.
+"""Statements that correct stored facts, above all by moving them to other years.
 
 A target year gets registered and a vacated one stays so. Only the fact table's own constraints
 apply, so air arrivals may move to a year that a flat load would refuse.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.errors import DUPLICATE_KEY, ConstraintViolation
+from dimflow.errors import DUPLICATE_KEY, UNKNOWN_COUNTRY, ConstraintViolation
 from dimflow.functions import rules
 from dimflow.operators import timeline
 from dimflow.operators.dimensions import register_years
 from dimflow.operators.integrity import repeated_keys
-from dimflow.operators.joins import union_all
-from dimflow.sources.scratch import materialize
+from dimflow.operators.joins import lookup, union_all
+from dimflow.scratch import materialize
 from dimflow.store import Change, Store, YearScope
-from dimflow.tables import FACT_KEY, MOVED_FACTS, REFUSED_MOVES, YEAR
+from dimflow.tables import FACT_KEY, FACTS, MOVED_FACTS, REFUSED_MOVES
 
 
-def move_facts(store: Store, condition: Column, new_year: int | Column | None) -> Change:
-    """Move all facts for which `condition` is true to `new_year`, which may depend on the fact.
+def update_facts(store: Store, condition: Column, values: Mapping[str, int | Column | None]) -> Change:
+    """Give new `values`, which may depend on the fact, to all facts for which `condition` is true.
 
-    Raises `ConstraintViolation` if a fact would get no valid year or share its key with another. Keys
-    are checked on the final state, so shifting every year by one is fine.
+    Raises `ConstraintViolation` if any of them would break a constraint. Keys are checked on the final
+    state, so shifting every year by one is fine.
     """
     chosen = store.facts.where(condition)
-    moved = chosen.withColumn("year", F.lit(new_year).cast(YEAR))
-    scope = YearScope.of(chosen.unionByName(moved))
-    facts = store.facts_within(scope).where(~condition.eqNullSafe(True)).unionByName(moved)
-
-    invalid = moved.withColumn("error", rules.first_broken(rules.FACT_RULES)).where("error IS NOT NULL")
-    repeated = repeated_keys(facts.where("year > 0"), FACT_KEY).withColumn("error", F.lit(DUPLICATE_KEY))
-    if fault := union_all([invalid, repeated]).orderBy(FACT_KEY).first():
+    updated = chosen.withColumns({name: F.lit(value).cast(FACTS.types[name]) for name, value in values.items()})
+    scope = YearScope.of(chosen.unionByName(updated))
+    facts = store.facts_within(scope).where(~condition.eqNullSafe(True)).unionByName(updated)
+
+    faults = [updated.withColumn("error", rules.first_broken(rules.FACT_RULES)).where("error IS NOT NULL")]
+    if not values.keys().isdisjoint(FACT_KEY):
+        faults.append(repeated_keys(facts.where("year > 0"), FACT_KEY).withColumn("error", F.lit(DUPLICATE_KEY)))
+    if "country_id" in values:
+        unknown = lookup(updated.dropna(), store.countries.select("country_id"), ["country_id"], "left_anti")
+        faults.append(unknown.withColumn("error", F.lit(UNKNOWN_COUNTRY)))
+    if fault := union_all(faults).orderBy(FACT_KEY).first():
         raise ConstraintViolation(fault.error, f"country {fault.country_id}, year {fault.year}")
-    return register_years(store, moved).then(Change.replace_facts(scope, facts))
+    return register_years(store, updated).then(Change.replace_facts(scope, facts))
+
+
+def move_facts(store: Store, condition: Column, new_year: int | Column | None) -> Change:
+    """Move all facts for which `condition` is true to `new_year`, or none of them."""
+    return update_facts(store, condition, {"year": new_year})
 
 
 def apply_moves(store: Store, moves: DataFrame, chunk_size: int = timeline.CHUNK_STATEMENTS) -> Change:

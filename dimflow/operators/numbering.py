@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.sources.scratch import materialize
+from dimflow.scratch import materialize
 
 
 def with_row_id(rows: DataFrame) -> DataFrame:

@@ -4,12 +4,11 @@ Spark's CSV reader repairs stray quotes and cannot tell a quoted empty field fro
 it would load damaged lines under wrong names. The patterns here accept well-formed lines only.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.functions.rules import any_of
-from dimflow.operators.numbering import with_position
-from dimflow.tables import FEED_LINES, FLAT_ROW, TEXT
+from dimflow.tables import FLAT_ROW, TEXT
 
 PARSED, SKIPPED, MALFORMED = "parsed", "skipped", "malformed"
 
@@ -21,17 +20,6 @@ _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files at `path`, numbered by file name and then by place in the file."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line_text"),
-    )
-    return FEED_LINES.conform(with_position(lines, ["file_name", "block", "place"], "line_id"))
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add `status` and the seven flat columns to `lines`; the seven are null unless the line parsed.
 

@@ -22,13 +22,14 @@ from dimflow.operators.geography import member_paths, resolve_paths
 from dimflow.operators.joins import lookup, measured, union_all
 from dimflow.operators.moving import judge_moves
 from dimflow.operators.numbering import with_position
-from dimflow.sources.scratch import materialize
+from dimflow.scratch import materialize
 from dimflow.store import Change, Store
 from dimflow.tables import COUNTRY, FACT_KEY, FACTS, FLAT_KEY, STATEMENT_OUTCOMES
 
 DELETE, DIRECT_INSERT, FLAT_BATCH, YEAR_MOVE = "delete", "direct_insert", "flat_batch", "year_move"
 
 _STATEMENT = ["kind", "statement_id"]
+_STEP = ["seq", "year", "air", "sea"]
 
 # A timeline belongs to a stored country (`member` is its id) or to a created one (`member` is the first
 # row that names it), up to the statement `ends_at` that deletes it.
@@ -91,6 +92,7 @@ def _with_delete_times(members: DataFrame, deletes: DataFrame) -> DataFrame:
 
 
 def _steps_by_name(store: Store, rows: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Each flat row as an insert into the life that its names stand for at its time."""
     paths = rows.groupBy(COUNTRY.path).agg(F.min("row_id").alias("first_row_id"))
     paths = materialize(_with_delete_times(resolve_paths(store, paths), deletes))
     is_stored = F.col("country_id").isNotNull() & (F.col("seq") < F.array_min("delete_times"))
@@ -98,11 +100,12 @@ def _steps_by_name(store: Store, rows: DataFrame, deletes: DataFrame) -> DataFra
         is_stored.alias("is_stored"),
         F.when(is_stored, F.col("country_id")).otherwise(F.col("first_row_id")).alias("member"),
         F.array_min(F.filter("delete_times", lambda time: time > F.col("seq"))).alias("ends_at"),
-        *["seq", "year", "air", "sea"],
+        *_STEP,
     )
 
 
 def _steps_by_id(store: Store, rows: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Each insert or move as a step in its stored country's life, with an `error` if that is over."""
     lives = _with_delete_times(member_paths(store, COUNTRY), deletes)
     lives = measured(lives.select("country_id", F.array_min("delete_times").alias("ends_at")))
     is_gone = F.col("ends_at").isNull() | (F.col("ends_at") < F.col("seq"))
@@ -110,7 +113,9 @@ def _steps_by_id(store: Store, rows: DataFrame, deletes: DataFrame) -> DataFrame
     return lookup(rows, lives, ["country_id"]).select(
         F.lit(True).alias("is_stored"),
         F.col("country_id").alias("member"),
-        *["ends_at", "seq", "old_year", "year", "air", "sea"],
+        "ends_at",
+        "old_year",
+        *_STEP,
         F.when(is_gone, refusal).alias("error"),
     )
 
@@ -169,6 +174,7 @@ def _play_until_stable(filled: DataFrame, steps: DataFrame) -> timeline.Playback
 def _net_change(
     store: Store, feed: DataFrame, deletes: DataFrame, filled: DataFrame, playback: timeline.Playback
 ) -> Change:
+    """All deletes first, and then whatever the applied steps left that no later delete took."""
     deletion = delete_members(store, requested_members(deletes))
     left = store.after(deletion)
     applied = playback.steps.where("applied")

@@ -9,12 +9,12 @@ usually end after a few.
 """
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from dimflow.errors import DUPLICATE_KEY, NO_SUCH_FACT
 from dimflow.operators.joins import lookup, measured, union_all
 from dimflow.operators.numbering import with_position
-from dimflow.sources.scratch import materialize
+from dimflow.scratch import materialize
 from dimflow.tables import TEXT
 
 CHUNK_STATEMENTS = 100_000
 
+# The `role` of a row in a walk: starts and steps go in, in that order, and steps and journeys come out.
 _START, _STEP, _JOURNEY = range(3)
-_BATCH_ROWS = 10_000
 
 # Tasks receive this module's functions by value, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,7 +37,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @dataclass(frozen=True)
 class Playback:
-    """`steps` has every step with its `error`, null if the step itself was possible.
+    """`steps` has every step with its `error`, null if it was possible, and whether it was `applied`.
 
     `journeys` has one row per fact that was inserted or moved: the step with which it set out, but
     with the `year` in which it ended up and its `n_moves`.
@@ -50,11 +50,11 @@ class Playback:
 def play(
     filled: DataFrame, steps: DataFrame, owner: Sequence[str], chunk_size: int = CHUNK_STATEMENTS
 ) -> Playback:
-    """Run `steps` in `seq` order on the timelines named by the `owner` columns.
+    """Run `steps` in `seq` order on the timelines named by the integer or boolean `owner` columns.
 
     `filled` lists the (owner, year) pairs that hold a fact at the start. A step moves the fact of
     `old_year` to `year`, or inserts one if `old_year` is null. An owner's steps with the same `seq`
-    are one statement, which takes effect only if none of them has an error or is `blocked`.
+    are one statement, which takes effect only if none of them has an error or is `blocked`. No year may be 0.
     """
     owner = list(owner)
     filled = filled.select(*owner, "year")
@@ -131,40 +131,64 @@ def _walk_groups(starts: DataFrame, steps: DataFrame, group: list[str]) -> DataF
 
 
 def _walk_partition(group: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = None
+    """Walk sorted batches. The last timeline of each is held back, since it may go on in the next."""
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        last_timeline = _run_starts(rows, group)[-1]
+        if last_timeline:
+            yield from _walk(rows[:last_timeline], group).to_batches()
+        held = rows[last_timeline:].to_batches()
+    if held:
+        yield from _walk(pa.Table.from_batches(held), group).to_batches()
+
+
+def _walk(rows: pa.Table, group: list[str]) -> pa.Table:
+    """The steps of whole timelines with their outcomes, followed by their journeys."""
+    names = ("role", "old_year", "year", "n_moves", "blocked")
+    role, old_year, year, n_moves, blocked = (_numbers(rows, name).tolist() for name in names)
+    error, applied = [None] * len(rows), [False] * len(rows)
+    # Per timeline, its filled years. Each maps to its fact's (first step, moves), or to None until it has any.
+    timelines = {start: {} for start in _run_starts(rows, group)}
+
+    filled = {}
+    for start, end in pairwise([*_run_starts(rows, [*group, "role", "seq"]), len(rows)]):
+        filled = timelines.get(start, filled)
+        if role[start] == _START:
+            filled.update(dict.fromkeys(year[start:end]))
+            continue
 
-    def read() -> Iterator[dict]:
-        nonlocal schema
-        for batch in batches:
-            schema = batch.schema
-            yield from batch.to_pylist()
+        statement = range(start, end)
+        for step in statement:
+            if old_year[step] and old_year[step] not in filled:
+                error[step] = NO_SUCH_FACT
+            elif year[step] in filled and year[step] not in old_year[start:end]:
+                error[step] = DUPLICATE_KEY
+        if any(error[start:end]) or any(blocked[start:end]):
+            continue
 
-    walked = (row for _, rows in groupby(read(), itemgetter(*group)) for row in _walk(rows))
-    while rows := list(islice(walked, _BATCH_ROWS)):
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        departed = [filled.pop(old_year[step], None) or (step, 0) for step in statement]
+        for step, (first_step, moves) in zip(statement, departed):
+            filled[year[step]] = (first_step, moves + n_moves[step])
+            applied[step] = True
 
+    ends = [(*journey, at) for filled in timelines.values() for at, journey in filled.items() if journey]
+    first_steps, moves, years = np.array(ends, dtype=np.int64).reshape(-1, 3).T
+    steps = _replace(rows, error=error, applied=applied).filter(np.equal(role, _STEP))
+    journeys = _replace(rows.take(first_steps), role=[_JOURNEY] * len(ends), year=years, n_moves=moves)
+    return pa.concat_tables([steps, journeys])
 
-def _walk(rows: Iterable[dict]) -> Iterator[dict]:
-    journey_in: dict[int, dict | None] = {}
-    for (role, _), statement in groupby(rows, itemgetter("role", "seq")):
-        statement = list(statement)
-        if role == _START:
-            journey_in = dict.fromkeys(row["year"] for row in statement)
-            continue
 
-        vacated = {step["old_year"] for step in statement}
-        for step in statement:
-            if step["old_year"] is not None and step["old_year"] not in journey_in:
-                step["error"] = NO_SUCH_FACT
-            elif step["year"] in journey_in and step["year"] not in vacated:
-                step["error"] = DUPLICATE_KEY
-
-        if not any(step["error"] or step["blocked"] for step in statement):
-            departed = [journey_in.pop(step["old_year"], None) for step in statement]
-            for step, journey in zip(statement, departed):
-                journey = journey or {**step, "role": _JOURNEY, "n_moves": 0}
-                journey.update(year=step["year"], n_moves=journey["n_moves"] + step["n_moves"])
-                journey_in[step["year"]] = journey
-                step["applied"] = True
-        yield from statement
-    yield from filter(None, journey_in.values())
+def _numbers(rows: pa.Table, name: str) -> np.ndarray:
+    """A column as integers. Null becomes 0, which is never a year."""
+    return rows[name].cast(pa.int64()).fill_null(0).to_numpy()
+
+
+def _run_starts(rows: pa.Table, columns: list[str]) -> list[int]:
+    """Where each run of rows with equal `columns` begins."""
+    values = np.stack([_numbers(rows, name) for name in columns])
+    return [0, *(np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1).tolist()]
+
+
+def _replace(rows: pa.Table, **columns: Sequence) -> pa.Table:
+    return pa.table({name: columns.get(name, rows[name]) for name in rows.column_names}, schema=rows.schema)

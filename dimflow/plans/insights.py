@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dimflow.analytics import breakdowns, forecast, history, names, segments, sketches
 from dimflow.plans.workspace import new_warehouse
+from dimflow.scratch import materialize
 from dimflow.sources.inputs import read_store, read_table
-from dimflow.sources.scratch import materialize
 from dimflow.store import Change
 from dimflow.tables import COUNTRIES, FACTS, FEED, FORECAST_ERRORS, SEGMENTS
 

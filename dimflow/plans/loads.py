@@ -10,8 +10,8 @@ from dimflow.operators.joins import lookup
 from dimflow.operators.report import with_fact_totals
 from dimflow.plans.reports import REPORT_YEARS
 from dimflow.plans.workspace import marked_new, new_warehouse, working_copy
+from dimflow.scratch import scratch_scope
 from dimflow.sources.inputs import read_store, read_table
-from dimflow.sources.scratch import scratch_scope
 from dimflow.sources.warehouse import Warehouse
 from dimflow.tables import (
     BATCH_OUTCOMES,

@@ -7,9 +7,9 @@ from dimflow import jobs
 from dimflow.functions.measures import total_arrivals
 from dimflow.operators import layout, report, validation
 from dimflow.plans.workspace import new_warehouse
+from dimflow.scratch import materialize, new_location
 from dimflow.sources.inputs import read_store, read_table
 from dimflow.sources.report_text import write_report_text
-from dimflow.sources.scratch import materialize, new_location
 from dimflow.tables import FEED
 
 REPORT_YEARS = 2

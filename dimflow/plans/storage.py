@@ -8,9 +8,9 @@ from dimflow.functions.measures import total_arrivals
 from dimflow.operators import geography, integrity
 from dimflow.operators.joins import union_all
 from dimflow.plans.workspace import new_warehouse
+from dimflow.scratch import new_location
 from dimflow.sources.csv_export import export_manifest, read_export, write_export
 from dimflow.sources.inputs import read_store
-from dimflow.sources.scratch import new_location
 from dimflow.sources.warehouse import Warehouse
 from dimflow.store import Store
 from dimflow.tables import FLAT_VIEW

@@ -5,8 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimflow.scratch import new_location
 from dimflow.sources.inputs import read_store
-from dimflow.sources.scratch import new_location
 from dimflow.sources.warehouse import WRITE_ID, Warehouse
 from dimflow.tables import STORE_TABLES, Table
 

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimflow.sources.files import OwnFolder
+from dimflow.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

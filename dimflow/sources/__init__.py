@@ -1 +1 @@
-"""Readers and writers: Parquet inputs, the warehouse, CSV deliveries and exports, report text."""
+"""Readers and writers: inputs, the warehouse, CSV exports and report text."""

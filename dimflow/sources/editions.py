@@ -9,7 +9,7 @@ import re
 
 from pyspark.sql import SparkSession
 
-from dimflow.sources import files
+from dimflow import files
 
 _EDITION = re.compile(r"edition-([0-9]+)")
 

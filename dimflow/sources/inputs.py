@@ -1,9 +1,11 @@
-"""Read a folder that holds one `<table>.parquet` per table. Schemas are declared, never inferred."""
+"""Read inputs: folders with one `<table>.parquet` per table, under declared schemas, and text files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dimflow.operators.numbering import with_position
 from dimflow.store import Store
-from dimflow.tables import STORE_TABLES, Table
+from dimflow.tables import FEED_LINES, STORE_TABLES, Table
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -15,3 +17,14 @@ def read_store(spark: SparkSession, data_dir: str) -> Store:
     return Store(
         lambda table: read_table(spark, data_dir, table) if table in STORE_TABLES else table.empty(spark)
     )
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files at `path`, numbered by file name and then by place in the file."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line_text"),
+    )
+    return FEED_LINES.conform(with_position(lines, ["file_name", "block", "place"], "line_id"))

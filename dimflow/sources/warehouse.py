@@ -23,9 +23,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimflow import files
 from dimflow.errors import ConcurrentCommit
-from dimflow.sources import files
-from dimflow.sources.scratch import scratch_scope
+from dimflow.scratch import scratch_scope
 from dimflow.store import Change, Store
 from dimflow.tables import TEXT, Table
 

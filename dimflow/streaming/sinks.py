@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from dimflow.functions import rules
 from dimflow.operators import loading, report, validation
 from dimflow.operators.joins import join_by_hash, narrowed
-from dimflow.sources.scratch import materialize
+from dimflow.scratch import materialize
 from dimflow.sources.warehouse import Warehouse
 from dimflow.store import Change, Store
 from dimflow.tables import (

@@ -4,8 +4,9 @@ from pathlib import Path
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from dimflow.sources import csv_lines
+from dimflow.operators.parsing import parse_lines
 from dimflow.sources.csv_export import read_export, write_export
+from dimflow.sources.inputs import read_lines
 from dimflow.tables import FEED_LINES, FLAT_ROW, FLAT_VIEW
 from tests.samples import AWKWARD_LINES, AWKWARD_NAMES, INT_MAX
 from tests.support import frame, rows_of, session_settings
@@ -18,7 +19,7 @@ few_examples = settings(max_examples=5, deadline=None, database=None, suppress_h
 
 def parse(spark, texts):
     lines = frame(spark, FEED_LINES, [(at, "a.csv", text) for at, text in enumerate(texts)])
-    return [row[1:] for row in rows_of(csv_lines.parse_lines(lines), "line_id", "status", *FLAT_ROW)]
+    return [row[1:] for row in rows_of(parse_lines(lines), "line_id", "status", *FLAT_ROW)]
 
 
 def test_only_well_formed_lines_parse(spark):
@@ -53,7 +54,7 @@ def test_lines_are_numbered_in_file_order_even_when_files_are_split(spark, tmp_p
     for name, lines in files.items():
         (tmp_path / f"{name}.csv").write_text("\r\n".join(lines))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}):
-        numbered = rows_of(csv_lines.read_lines(spark, str(tmp_path)), "line_id", "line_text")
+        numbered = rows_of(read_lines(spark, str(tmp_path)), "line_id", "line_text")
     assert numbered == list(enumerate(files["a"] + files["b"] + files["c"], 1))
 
 

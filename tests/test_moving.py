@@ -8,7 +8,7 @@ from dimflow.sources.inputs import read_store
 from dimflow.tables import FACTS, MOVED_FACTS, REFUSED_MOVES, YEAR_MOVES, YEARS
 from tests.samples import SMALL_STORE
 from tests.sequential import SequentialStore
-from tests.support import assert_same_state, assert_sound, files_by_year, frame, read_tables, rows_of
+from tests.support import assert_same_state, assert_sound, files_by_year, frame, read_tables, rows_of, session_settings
 
 
 def move_in_order(tables):
@@ -30,7 +30,8 @@ def test_the_sample_log_matches_a_sequential_run(spark, data_root):
 @pytest.mark.parametrize("chunk_size", [4, 25, 1000])
 def test_cutting_a_long_timeline_into_chunks_changes_nothing(spark, awkward_dir, chunk_size):
     tables, store = read_tables(awkward_dir), read_store(spark, awkward_dir)
-    after = store.after(moving.apply_moves(store, frame(spark, YEAR_MOVES, tables[YEAR_MOVES]), chunk_size))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        after = store.after(moving.apply_moves(store, frame(spark, YEAR_MOVES, tables[YEAR_MOVES]), chunk_size))
     model, facts = move_in_order(tables)
     assert_same_state(after, model)
     assert rows_of(after[MOVED_FACTS]) == [(*fact[:2], *fact[4:]) for fact in facts if fact[5]]
@@ -48,6 +49,7 @@ def test_refused_moves_are_logged_and_years_passed_through_are_registered(spark,
         (7, 1, 2004, 0),
         (8, 1, 2004, None),
         (9, None, 2004, 2005),
+        (10, 1, 0, 2005),
     ]
     jobs.apply_moves(warehouse, frame(spark, YEAR_MOVES, moves))
     store = warehouse.store
@@ -60,6 +62,7 @@ def test_refused_moves_are_logged_and_years_passed_through_are_registered(spark,
         7: "NON_POSITIVE_YEAR",
         8: "NULL_REQUIRED",
         9: "NO_SUCH_FACT",
+        10: "NO_SUCH_FACT",
     }
 
 
@@ -87,6 +90,20 @@ def test_keys_are_checked_after_the_move_and_the_air_rule_is_not(store):
     assert (1900, False) in rows_of(after.years)
 
 
+def test_other_columns_are_updated_under_the_same_constraints(warehouse):
+    peru = F.col("country_id") == 2
+    refusals = {
+        "NEGATIVE_MEASURE": {"air": -1},
+        "DUPLICATE_KEY": {"country_id": 1},
+        "UNKNOWN_COUNTRY": {"country_id": 99},
+    }
+    for code, values in refusals.items():
+        with pytest.raises(ConstraintViolation, match=code):
+            jobs.update_facts(warehouse, peru, values)
+    jobs.update_facts(warehouse, peru, {"country_id": 6, "air": F.col("sea"), "sea": F.col("air")})
+    assert rows_of(warehouse.store.facts.where("country_id IN (2, 6)")) == [(6, 2000, 0, 2), (6, 2001, 4, 1)]
+
+
 def test_a_move_that_matches_nothing_registers_no_year(store):
     after = store.after(moving.move_facts(store, F.lit(None).cast("boolean"), 2050))
     assert (rows_of(after.years), rows_of(after.facts)) == (SMALL_STORE[YEARS], SMALL_STORE[FACTS])

@@ -6,8 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from dimflow import Change, ConcurrentCommit, Warehouse, jobs
-from dimflow.sources import scratch
+from dimflow import Change, ConcurrentCommit, Warehouse, jobs, scratch
 from dimflow.tables import FACTS, REJECTED_ROWS, STORE_TABLES, YEARS
 from tests.samples import SMALL_STORE
 from tests.support import assert_sound, contents, feed_of, frame, rows_of
