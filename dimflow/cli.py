@@ -210,7 +210,7 @@ def audit(warehouse: Warehouse, _options: Options) -> int:
 
 @_command()
 def compact(warehouse: Warehouse, _options: Options) -> None:
-    """Rewrite the five tables into well-sized files."""
+    """Rewrite the five tables and the streams' state into well-sized files."""
     jobs.compact(warehouse)
 
 

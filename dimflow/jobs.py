@@ -14,7 +14,7 @@ from dimflow.scratch import materialize
 from dimflow.sources.report_text import write_report_text
 from dimflow.sources.warehouse import Warehouse
 from dimflow.store import Change, Store
-from dimflow.tables import DIMENSIONS, LAST_IDS, STORE_TABLES, SUMMARY, Table
+from dimflow.tables import DIMENSIONS, LAST_IDS, STORE_TABLES, STREAM_STATE, SUMMARY, Table
 
 
 def install(warehouse: Warehouse) -> None:
@@ -28,7 +28,7 @@ def save_store(warehouse: Warehouse, store: Store) -> None:
     register_views(warehouse.store)
 
 
-def compact(warehouse: Warehouse, tables: Iterable[Table] = STORE_TABLES) -> str | None:
+def compact(warehouse: Warehouse, tables: Iterable[Table] = (*STORE_TABLES, *STREAM_STATE)) -> str | None:
     """Rewrite `tables`, which many small loads leave spread over many folders, into well-sized files."""
     return warehouse.run(lambda store: Change.replace(store.tables(tables)))
 

@@ -53,7 +53,10 @@ def maintain_report(warehouse: Warehouse, feed: DataFrame, name: str = "report")
 
 
 def monitor_quality(warehouse: Warehouse, feed: DataFrame, name: str = "quality") -> DataStreamWriter:
-    """Keep `daily_quality` current. Spark's state is a few counts per day, so all days stay open."""
+    """Keep `daily_quality` current. Spark's state is a few counts per day, so all days stay open.
+
+    Spark keeps one state store per shuffle partition, and a handful is plenty here.
+    """
 
     def save(_store: Store, counts: DataFrame) -> Change:
         return Change.replace({DAILY_QUALITY: counts})

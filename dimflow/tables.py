@@ -133,6 +133,7 @@ STREAMED_ROWS = Table("streamed_rows", dict(stream=TEXT, row_id=ID))
 FACT_SOURCES = Table("fact_sources", dict(stream=TEXT, row_id=ID, country_id=ID, year=YEAR))
 FACT_VERSIONS = Table("fact_versions", dict(country_id=ID, year=YEAR, sent_at=CLOCK, row_id=ID))
 COUNTED_KEYS = Table("counted_keys", dict(continent=TEXT, region=TEXT, country=TEXT, year=YEAR))
+STREAM_STATE = (STREAMED_ROWS, FACT_SOURCES, FACT_VERSIONS, COUNTED_KEYS)
 
 # Derived tables.
 

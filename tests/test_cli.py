@@ -2,7 +2,9 @@ import pytest
 
 from dimflow import Change, Warehouse
 from dimflow.cli import main
+from dimflow.plans.__main__ import main as run_query
 from dimflow.plans.changes_sql import MAINTENANCE_RUN
+from dimflow.plans.reports_sql import CONSOLIDATED_REPORT
 from dimflow.sources.csv_export import read_export
 from dimflow.streaming.inbox import Inbox
 from dimflow.tables import DIRECT_FACTS, FACTS
@@ -57,3 +59,9 @@ def test_an_inbox_is_worked_off(spark, run, warehouse, tmp_path):
     Inbox(spark, str(tmp_path / "inbox"), DIRECT_FACTS).deliver(frame(spark, DIRECT_FACTS, [(1, 2, 2010, 3, 4)]))
     assert run("stream", "--kind", "facts", "--inbox", tmp_path / "inbox") == 0
     assert (2, 2010, 3, 4) in rows_of(Warehouse(spark, warehouse.location).store.facts)
+
+
+def test_a_ready_made_query_is_run_by_name(spark, awkward_dir, tmp_path):
+    result = str(tmp_path / "result")
+    run_query(["consolidated_report", "--tables", awkward_dir, "--out", result])
+    assert_matches_sql(spark.read.parquet(result), CONSOLIDATED_REPORT, awkward_dir)

@@ -33,6 +33,7 @@ def test_only_well_formed_lines_parse(spark):
 
 
 def test_a_very_long_field_is_parsed_whole(spark):
+    # Both lines are made up; the second is cut off inside its quotes.
     line = '"' + 'a"",' * 100_000 + '",1,1,0,r,c,2000'
     assert parse(spark, [line, line[:-15]]) == [
         ("parsed", 'a",' * 100_000, 1, 1, 0, "r", "c", 2000),

@@ -1,3 +1,5 @@
+"""Apart from those in the sample tables, all names and misspellings here are made up."""
+
 import itertools
 import os
 import random
