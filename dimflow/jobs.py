@@ -30,7 +30,11 @@ def save_store(warehouse: Warehouse, store: Store) -> None:
 
 def compact(warehouse: Warehouse, tables: Iterable[Table] = (*STORE_TABLES, *STREAM_STATE)) -> str | None:
     """Rewrite `tables`, which many small loads leave spread over many folders, into well-sized files."""
-    return warehouse.run(lambda store: Change.replace(store.tables(tables)))
+
+    def rewrite(store: Store) -> Change:
+        return Change.replace({table: store[table] for table in tables if store[table].inputFiles()})
+
+    return warehouse.run(rewrite)
 
 
 def load_feed(warehouse: Warehouse, feed: DataFrame, strict: bool = False, run_id: str | None = None) -> str | None:
