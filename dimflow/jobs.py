@@ -32,7 +32,7 @@ def compact(warehouse: Warehouse, tables: Iterable[Table] = (*STORE_TABLES, *STR
     """Rewrite `tables`, which many small loads leave spread over many folders, into well-sized files."""
 
     def rewrite(store: Store) -> Change:
-        return Change.replace({table: store[table] for table in tables if store[table].inputFiles()})
+        return Change.replace({table: store[table] for table in tables if not store[table].isEmpty()})
 
     return warehouse.run(rewrite)
 
