@@ -1,7 +1,14 @@
 """A warehouse of yearly tourist arrivals on Spark: validated loads, cascading changes and reports."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from dimflow.errors import ConcurrentCommit, ConstraintViolation
 from dimflow.sources.warehouse import Warehouse
 from dimflow.store import Change, Store
 
 __all__ = ["Change", "ConcurrentCommit", "ConstraintViolation", "Store", "Warehouse"]
+
+# Functions that run in tasks travel with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -24,6 +24,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create `folder` if need be, and return it as a full URI, which means the same on every machine."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    return file_system.resolvePath(location).toUri().toASCIIString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

@@ -1,53 +1,68 @@
 """Connected components of a graph whose edges stay within blocks of any size."""
 
+import math
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.operators.joins import lookup, measured
 from dimflow.scratch import materialize
 
+EDGES_PER_MERGE = 250_000
+
 _EDGE = ["block", "node", "neighbour"]
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_merge: int = EDGES_PER_MERGE) -> DataFrame:
     """Label every node of (block, node, neighbour) `edges` with the smallest node of its `component`.
 
-    Sorting brings a block's edges together, and each Arrow batch of them is merged on its own, which
-    finishes all small blocks at once. Parts that share a node across batches are the nodes of the
-    next, smaller graph. A node's edges sit together, so each step at least halves a long chain.
+    Sorting brings a block's edges together, and each stretch of about `edges_per_merge` is merged on
+    its own, which finishes all small blocks at once. Parts that share a node across stretches are the
+    nodes of the next, smaller graph. A node's edges sit together, so each step shortens a long chain,
+    yet they may span tasks, so no task depends on the largest degree.
     """
     edges = materialize(edges.select(_EDGE).where("node != neighbour").distinct())
-    if edges.isEmpty():
+    n_stretches = math.ceil(2 * edges.count() / edges_per_merge)
+    if not n_stretches:
         return edges.select("node", F.col("node").alias("component"))
 
     both_ways = edges.union(edges.select("block", "neighbour", "node"))
-    parts = materialize(_merge_batches(both_ways.repartitionByRange(*_EDGE).sortWithinPartitions(*_EDGE)))
+    stretches = both_ways.repartitionByRange(*_EDGE).coalesce(n_stretches).sortWithinPartitions(*_EDGE)
+    parts = materialize(_merge_stretches(stretches, edges_per_merge))
     labels = parts.groupBy("node").agg(F.min("part").alias("label"))
     bridges = parts.join(labels, "node").select("block", "part", "label").toDF(*_EDGE)
 
-    merged = measured(connected_components(bridges).withColumnRenamed("node", "label"))
+    merged = measured(connected_components(bridges, edges_per_merge).withColumnRenamed("node", "label"))
     return lookup(labels, merged, ["label"]).select("node", F.coalesce("component", "label").alias("component"))
 
 
-def _merge_batches(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def smallest_linked(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct nodes of edges held in memory, ascending, and the smallest node that each one reaches."""
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != (higher := root[root])).any():
+            root = higher
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return nodes, nodes[root]
+
+
+def _merge_stretches(edges: DataFrame, edges_per_merge: int) -> DataFrame:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parent, block_of = {}, {}
-
-            def root(node: int) -> int:
-                while parent.setdefault(node, node) != node:
-                    parent[node] = parent[parent[node]]
-                    node = parent[node]
-                return node
-
-            for block, node, neighbour in batch.itertuples(index=False, name=None):
-                block_of[node] = block_of[neighbour] = block
-                low, high = sorted((root(node), root(neighbour)))
-                parent[high] = low
-            rows = [(block, node, root(node)) for node, block in block_of.items()]
-            yield pd.DataFrame(rows, columns=["block", "node", "part"])
-
-    return edges.mapInPandas(union_find, "block bigint, node bigint, part bigint")
+            held = [batch]
+            while sum(map(len, held)) < edges_per_merge and (more := next(batches, None)) is not None:
+                held.append(more)
+            block, node, neighbour = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+            nodes, parts = smallest_linked(node, neighbour)
+            blocks = np.empty(len(nodes), np.int64)
+            blocks[np.searchsorted(nodes, node)] = blocks[np.searchsorted(nodes, neighbour)] = block
+            yield pa.record_batch({"block": blocks, "node": nodes, "part": parts})
+
+    typed = edges.select([F.col(name).cast("bigint") for name in _EDGE])
+    return typed.mapInArrow(merge, "block bigint, node bigint, part bigint")

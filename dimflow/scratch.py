@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -42,22 +42,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     broadcast it when, and only when, it is small. It lasts until the enclosing `scratch_scope`
     ends, or else until the application does.
     """
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, f"{shared_folder(spark)}/scratch")
-    if (scope := _scope.get()) is not None:
-        scope.append(folder)
-    rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    return _write(rows, _scope.get())
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove, on leaving, the tables materialized inside, so a long-running job does not pile them up."""
-    folders: list[OwnFolder] = []
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, on leaving, the tables materialized inside, so a long-running job does not pile them up.
+
+    Yields a function that materializes a result which outlives the scope.
+    """
+    outer, folders = _scope.get(), []
     token = _scope.set(folders)
     try:
-        yield
+        yield lambda rows: _write(rows, outer)
     finally:
         _scope.reset(token)
         for folder in folders:
             folder.remove()
+
+
+def _write(rows: DataFrame, scope: list[OwnFolder] | None) -> DataFrame:
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/scratch")
+    if scope is not None:
+        scope.append(folder)
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
