@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.years import is_leap_year
 from dimflow.operators.geography import resolve_paths
-from dimflow.operators.joins import join_by_hash, lookup, union_all
+from dimflow.operators.joins import lookup, union_all
 from dimflow.operators.numbering import with_position
 from dimflow.store import Change, Store
 from dimflow.tables import COUNTRY, LAST_IDS, YEARS, Level
@@ -39,10 +39,10 @@ def register_members(store: Store, rows: DataFrame, down_to: Level = COUNTRY) ->
 
 def register_countries_of(store: Store, rows: DataFrame) -> tuple[Change, DataFrame]:
     """Create members for those `rows` whose `country_id` is null, and fill the new ids in."""
-    members = new_members(store, rows.where("country_id IS NULL"))
-    new_ids = members[COUNTRY].selectExpr(*COUNTRY.path, "country_id AS new_id")
-    filled = join_by_hash(rows, new_ids, COUNTRY.path, "left")
-    return _link_to_parents(members), filled.withColumn("country_id", F.coalesce("country_id", "new_id"))
+    unknown = rows.where("country_id IS NULL").drop("country_id")
+    members = new_members(store, unknown)
+    filled = unknown.join(members[COUNTRY].select(*COUNTRY.path, "country_id"), COUNTRY.path)
+    return _link_to_parents(members), rows.where("country_id IS NOT NULL").unionByName(filled)
 
 
 def new_members(store: Store, rows: DataFrame, down_to: Level = COUNTRY) -> dict[Level, DataFrame]:

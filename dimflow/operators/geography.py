@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.functions.measures import total_arrivals
-from dimflow.operators.joins import fits_broadcast, join_by_hash, lookup, narrowed
+from dimflow.operators.joins import fits_broadcast, lookup, narrowed
 from dimflow.scratch import materialize
 from dimflow.store import Store
 from dimflow.tables import COUNTRY, FLAT_VIEW, REGION, Level
@@ -61,14 +61,14 @@ def resolve_paths(store: Store, paths: DataFrame, level: Level = COUNTRY) -> Dat
     paths = materialize(paths)
     for ancestor in level.lineage[:-1]:
         paths = lookup(paths, _ids_by_path(store, ancestor), ancestor.path)
-    return join_by_hash(paths, _ids_by_path(store, level), level.path, "left")
+    return paths.join(_ids_by_path(store, level), level.path, "left")
 
 
 def with_country_id(store: Store, rows: DataFrame) -> DataFrame:
-    """Add only the stored `country_id`, to rows that hold each path at most once per year."""
+    """Add only the stored `country_id` of each row's name path."""
     if _fits_broadcast(store, COUNTRY):
         return _descend(store, rows, COUNTRY).drop("continent_id", "region_id")
-    return join_by_hash(rows, _ids_by_path(store, COUNTRY), COUNTRY.path, "left")
+    return lookup(rows, _ids_by_path(store, COUNTRY), COUNTRY.path)
 
 
 def _fits_broadcast(store: Store, level: Level) -> bool:

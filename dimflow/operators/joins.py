@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows, and cheap when one side is small."""
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -10,7 +11,7 @@ from pyspark.sql.types import IntegralType
 from dimflow.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
-MAX_SALTED_KEYS = 256
+MIN_SAMPLED_ROWS = 4
 SALTS_PER_PARTITION = 16
 
 
@@ -49,50 +50,43 @@ def narrowed(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, which may crowd on a few keys, to a `table` with one row per key. Null matches null.
 
-    A small table is broadcast. Otherwise the most frequent keys in a sample of `rows` are salted:
-    their rows are dealt over all shuffle partitions, and each partition gets a copy of their table
-    row. The sample only decides where rows go, never which rows come out. `how` is "left", "inner",
-    "left_semi" or "left_anti".
+    A small table is broadcast. Otherwise the frequent keys in a sample of `rows` are salted: their rows
+    are dealt over all shuffle partitions, and each partition gets a copy of their table row. The sample
+    only decides where rows go, never which rows come out. `how` is "left", "inner", "left_semi" or
+    "left_anti".
     """
     if fits_broadcast(table):
-        return join_by_hash(rows, F.broadcast(table), on, how)
+        return _join_null_safe(rows, F.broadcast(table), on, how)
 
+    rows = materialize(rows) if _is_costly(rows) else rows
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows, table = _with_slot(rows, on), _with_slot(table, on)
-    slot = F.col("_slot")
-    n_salts = F.when(slot.isin(_hot_slots(rows, partitions)), partitions * SALTS_PER_PARTITION).otherwise(1)
+    # Equal numbers hash alike only if they have the same width.
+    keys = [f"bigint({name})" if isinstance(rows.schema[name].dataType, IntegralType) else name for name in on]
+    key_hash = f"xxhash64({', '.join(keys)})"
+    if not (hot := hot_values(rows.selectExpr(key_hash), partitions)):
+        return _join_null_safe(rows, table, on, how)
+
+    n_salts = F.expr(f"if({key_hash} IN ({', '.join(map(str, hot))}), {partitions * SALTS_PER_PARTITION}, 1)")
     # Unlike a random salt this one is the same when a task is retried, and it still spreads exact copies.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), n_salts)
-    dealt = rows.withColumn("_slot", slot.bitwiseXOR(salt))
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), n_salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return _join_slots(dealt, copies.withColumn("_slot", slot.bitwiseXOR(F.col("_salt"))).drop("_salt"), on, how)
+    return _join_null_safe(dealt, copies, [*on, "_salt"], how).drop("_salt")
 
 
-def join_by_hash(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An exact equi-join that shuffles and sorts by one hash of the keys. Null matches null.
-
-    For keys made of several names this is about twice as fast as sorting by the names themselves.
-    """
-    return _join_slots(_with_slot(left, on), _with_slot(right, on), on, how)
-
-
-def _with_slot(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    # Equal numbers hash alike only if they have the same width.
-    keys = [f"bigint({name})" if isinstance(rows.schema[name].dataType, IntegralType) else name for name in on]
-    return rows.withColumn("_slot", F.expr(f"xxhash64({', '.join(keys)})"))
+def hot_values(values: DataFrame, partitions: int) -> list:
+    """The values of a single column that would each fill a tenth of a partition; so at most ten per partition."""
+    counts = values.toDF("value").sample(SAMPLE_FRACTION, seed=0).groupBy("value").count()
+    limit = counts.agg(F.greatest(F.sum("count") / partitions / 10, F.lit(MIN_SAMPLED_ROWS))).scalar()
+    return [row.value for row in counts.where(F.col("count") >= limit).collect()]
 
 
-def _hot_slots(rows: DataFrame, partitions: int) -> list[int]:
-    """The most frequent slots among those that would fill a tenth of a partition on their own."""
-    counts = rows.select("_slot").sample(SAMPLE_FRACTION, seed=0).rollup("_slot").count()
-    frequent = dict(counts.orderBy(F.desc("count"), "_slot").take(MAX_SALTED_KEYS + 1))
-    sampled = frequent.pop(None, 0)
-    return [slot for slot, count in frequent.items() if count > max(1, sampled / partitions / 10)]
+def _is_costly(rows: DataFrame) -> bool:
+    """Whether sampling `rows` would repeat more than a scan."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return bool(re.search(r"^[ :+-]*(Join|Aggregate|Window|\w*(Arrow|Pandas|Python))", plan, re.MULTILINE))
 
 
-def _join_slots(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    renamed = {name: f"_right_{name}" for name in ["_slot", *on]}
-    equal = ", ".join(f"{name} <=> {renamed[name]}" for name in on)
-    # `least` is an AND that the planner does not take apart, so the keys are checked but not sorted by.
-    same_key = F.expr(f"_slot = {renamed['_slot']} AND least({equal}, true)")
-    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop("_slot", *renamed.values())
+def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    renamed = {name: f"_right_{name}" for name in on}
+    same_key = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

@@ -6,7 +6,7 @@ repeats before the shuffle, and only the reduced rows are joined to the store.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.operators.geography import around_names, with_country_id
@@ -15,10 +15,10 @@ from dimflow.store import Store
 from dimflow.tables import COUNTRIES, COUNTRY, FACT_KEY, FACTS
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `row_id` and measures of the earliest row of each key."""
+def first_per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The `row_id` and measures of the earliest row of each key, and any further `aggregates`."""
     measures = [F.min_by(name, "row_id").alias(name) for name in ("air", "sea")]
-    return rows.groupBy(*key).agg(F.min("row_id").alias("row_id"), *measures)
+    return rows.groupBy(*key).agg(F.min("row_id").alias("row_id"), *measures, *aggregates)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:

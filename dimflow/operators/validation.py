@@ -10,11 +10,11 @@ from dimflow import errors
 from dimflow.functions import rules
 from dimflow.functions.measures import sums, total_arrivals
 from dimflow.operators.dimensions import flag_leap_years
-from dimflow.operators.geography import flat_view
+from dimflow.operators.geography import flat_view, with_country_id, with_geography
 from dimflow.operators.joins import lookup, union_all
 from dimflow.operators.matching import around_feed, around_ids, first_per_key, match_by_id, match_by_name
 from dimflow.store import Store
-from dimflow.tables import FACT_KEY, FLAT_KEY
+from dimflow.tables import COUNTRY, FACT_KEY, FLAT_KEY
 
 
 def valid_rows(feed: DataFrame) -> DataFrame:
@@ -51,18 +51,31 @@ def total_warnings(feed: DataFrame) -> DataFrame:
     return reconcile_totals(feed.where(rules.total_warning()))
 
 
-def accepted_rows(store: Store, feed: DataFrame) -> DataFrame:
-    """The flat rows that a load would add, with `country_id` where their country is stored already."""
-    winners = match_by_name(around_feed(store, feed), first_per_key(valid_rows(feed), FLAT_KEY))
-    return winners.where("NOT is_stored").select("row_id", *FLAT_KEY, "air", "sea", "country_id")
+def accepted_rows(store: Store, feed: DataFrame, row_rules: rules.Rules = rules.FLAT_RULES) -> DataFrame:
+    """The flat rows that a load would add: with `country_id` if their country is stored, and else with its names.
 
+    One aggregation over the rows and the stored keys finds both the first row of a key and whether it is taken.
+    """
+    valid = feed.where(rules.passes(row_rules)).select("row_id", *FLAT_KEY, "air", "sea")
+    nearby = around_feed(store, valid)
+    names = {name: F.when(F.isnull("country_id"), F.col(name)) for name in COUNTRY.path}
+    claims = union_all([with_country_id(nearby, valid).withColumns(names), nearby.facts.select(FACT_KEY)])
+    firsts = first_per_key(claims, ["country_id", *FLAT_KEY], F.expr("count(*) = count(row_id) AS is_free"))
+    return firsts.where("is_free").select("row_id", *FLAT_KEY, "air", "sea", "country_id")
+
+
+def with_all_names(store: Store, accepted: DataFrame) -> DataFrame:
+    """`accepted_rows`, with the names of the stored countries too."""
+    stored = with_geography(store, accepted.drop(*COUNTRY.path)).select(accepted.columns)
+    return stored.union(accepted.where("country_id IS NULL"))
 
-def judge_rows(feed: DataFrame, accepted: DataFrame) -> DataFrame:
+
+def judge_rows(feed: DataFrame, accepted: DataFrame, row_rules: rules.Rules = rules.FLAT_RULES) -> DataFrame:
     """Add each flat row's first `error`, null for the `accepted` rows, and whether it is `warned` about."""
-    marked = feed.join(accepted.select("row_id", F.lit(True).alias("is_accepted")), "row_id", "left")
+    judged = feed.withColumns({"error": rules.first_broken(row_rules), "warned": rules.total_warning()})
+    marked = judged.join(accepted.select("row_id", F.lit(True).alias("is_accepted")), "row_id", "left")
     lost_key = F.when(F.col("is_accepted").isNull(), errors.DUPLICATE_KEY)
-    error = F.coalesce(rules.first_broken(rules.FLAT_RULES), lost_key)
-    return marked.select(*feed.columns, error.alias("error"), rules.total_warning().alias("warned"))
+    return marked.withColumn("error", F.coalesce("error", lost_key)).select(judged.columns)
 
 
 def valid_facts(store: Store, rows: DataFrame) -> DataFrame:
@@ -73,9 +86,10 @@ def valid_facts(store: Store, rows: DataFrame) -> DataFrame:
 
 def fact_claims(store: Store, rows: DataFrame) -> DataFrame:
     """Per key of id-keyed `rows`, its first sound row and the `key_error` that bars the key, if any."""
-    firsts = first_per_key(rows.where(rules.passes(rules.FACT_RULES)), FACT_KEY)
+    sound = rows.where(rules.passes(rules.FACT_RULES))
+    firsts = first_per_key(sound, FACT_KEY)
     key_error = rules.first_broken({errors.DUPLICATE_KEY: "is_stored", errors.UNKNOWN_COUNTRY: "NOT is_known"})
-    return match_by_id(around_ids(store, rows), firsts).select(*firsts.columns, key_error.alias("key_error"))
+    return match_by_id(around_ids(store, sound), firsts).select(*firsts.columns, key_error.alias("key_error"))
 
 
 def judge_facts(rows: DataFrame, claims: DataFrame) -> DataFrame:
@@ -94,7 +108,7 @@ def judge_facts(rows: DataFrame, claims: DataFrame) -> DataFrame:
 def conflicting_rows(store: Store, feed: DataFrame) -> DataFrame:
     """Valid rows that a load would refuse as duplicates although their figures differ from those kept."""
     rows = valid_rows(feed).select("row_id", *FLAT_KEY, "air", "sea")
-    kept = match_by_name(around_feed(store, feed), first_per_key(rows, FLAT_KEY)).select(
+    kept = match_by_name(around_feed(store, rows), first_per_key(rows, FLAT_KEY)).select(
         *FLAT_KEY,
         F.when(~F.col("is_stored"), F.col("row_id")).alias("kept_row_id"),
         F.coalesce("stored_air", "air").cast("long").alias("kept_air"),

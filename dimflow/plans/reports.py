@@ -48,7 +48,8 @@ def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the store's summary, merge in the facts that loading the feed brings, and list what changed."""
     store, warehouse = read_store(spark, data_dir), new_warehouse(spark)
     jobs.save_summary(warehouse, store)
-    return jobs.refresh_summary(warehouse, validation.accepted_rows(store, read_table(spark, data_dir, FEED)))
+    gained = materialize(validation.accepted_rows(store, read_table(spark, data_dir, FEED)))
+    return jobs.refresh_summary(warehouse, validation.with_all_names(store, gained))
 
 
 def continent_by_year(spark: SparkSession, data_dir: str, n: int | None = ALL_YEARS) -> DataFrame:

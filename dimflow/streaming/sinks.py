@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dimflow.functions import rules
 from dimflow.operators import loading, report, validation
-from dimflow.operators.joins import join_by_hash, narrowed
+from dimflow.operators.joins import narrowed
 from dimflow.scratch import materialize
 from dimflow.sources.warehouse import Warehouse
 from dimflow.store import Change, Store
@@ -118,7 +118,7 @@ def _extend_report(store: Store, feed: DataFrame) -> Change:
     """Count each key once, so repeating any rows changes nothing."""
     winners = validation.first_per_key(validation.valid_rows(feed), FLAT_KEY)
     counted = narrowed(store[COUNTED_KEYS], feed, "country")
-    gained = materialize(join_by_hash(winners, counted, FLAT_KEY, "left_anti"))
+    gained = materialize(winners.join(counted, FLAT_KEY, "left_anti"))
     summary = report.merge_summaries(store[SUMMARY], report.summarize_flat(gained))
     figures = Change.replace({SUMMARY: summary, REPORT: report.report_of_summary(summary)})
     return Change.append({COUNTED_KEYS: gained}).then(figures)

@@ -9,7 +9,7 @@ from dimflow.analytics import breakdowns
 from dimflow.catalog import register_functions
 from dimflow.operators import report, validation
 from dimflow.operators.geography import flat_view
-from dimflow.operators.joins import join_by_hash, lookup
+from dimflow.operators.joins import hot_values, lookup
 from dimflow.operators.numbering import with_position
 from dimflow.plans import checks, members
 from dimflow.sources.inputs import read_store
@@ -77,11 +77,22 @@ def test_a_lookup_spreads_a_hot_key_and_gives_the_rows_of_a_plain_join(spark, ho
         assert rows_of(lookup(rows, table, ["key"], how)) == rows_of(plain)
 
 
+def test_every_hot_key_is_found_however_many_there_are(spark):
+    keys = spark.range(1_500_000).selectExpr("if(id % 5 = 0, -id - 1, id div 5 % 300)")
+    assert sorted(hot_values(keys, partitions=200)) == list(range(300))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_judging_a_feed_takes_nine_exchanges_even_if_nothing_is_broadcast(spark, awkward_dir):
+    assert len(re.findall(r"- Exchange hashpartitioning", executed_plan(checks.validate_batch(spark, awkward_dir)))) <= 9
+
+
+@pytest.mark.usefixtures("no_broadcast")
 def test_keys_that_hash_alike_match_only_if_they_are_equal(spark):
     # A hash skips nulls, so the first two rows collide.
     left = spark.createDataFrame([(1, None), (None, 1), (2, 2)], "a int, b int")
     right = spark.createDataFrame([(1, None, "x"), (2, 2, "y")], "a bigint, b bigint, value string")
-    assert rows_of(join_by_hash(left, right, ["a", "b"], "left")) == [(None, 1, None), (1, None, "x"), (2, 2, "y")]
+    assert rows_of(lookup(left, right, ["a", "b"])) == [(None, 1, None), (1, None, "x"), (2, 2, "y")]
 
 
 @pytest.mark.usefixtures("fixed_partitions")
