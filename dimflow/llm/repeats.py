@@ -28,7 +28,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.llm import arrays, bwt
-from dimflow.llm.corpus import KEY, document_key, join_documents, spare_name, text_of, with_fields
+from dimflow.llm.corpus import (
+    KEY,
+    document_key,
+    join_documents,
+    prompt_shuffle_cleanup,
+    spare_name,
+    text_of,
+    with_fields,
+)
 from dimflow.operators.joins import union_all
 from dimflow.scratch import materialize, scratch_scope
 
@@ -77,7 +85,7 @@ def _with_marks(docs: DataFrame, window: int, bucket_bytes: int) -> tuple[DataFr
         raise ValueError(f"min_bytes must be from 1 to {(1 << (_SCAN_BITS - 1)) - 1}.")
     name = spare_name(docs, "_marks")
     texts = docs.select(*document_key(), F.lit(0).alias("base"), text_of().cast("binary").alias("data"))
-    with scratch_scope() as keep:
+    with prompt_shuffle_cleanup(docs.sparkSession), scratch_scope() as keep:
         marks = _marks(texts, window, min(ANCHOR_BYTES, math.ceil(window / 3)), bucket_bytes)
         marks = keep(marks.groupBy(KEY).agg(F.flatten(F.collect_list("runs")).alias(name)))
     return join_documents(docs, marks, "left"), name
