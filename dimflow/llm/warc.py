@@ -30,7 +30,7 @@ from dimflow.operators.joins import lookup, union_all
 from dimflow.scratch import materialize, scratch_scope
 
 CHUNK_BYTES = 1 << 16
-ARCHIVE_BYTES = 1 << 30
+ARCHIVE_BYTES = 1 << 28
 MIN_REVISIT_BYTES = 100
 GZIP_LEVEL = 1
 RESPONSE, REVISIT = "response", "revisit"

@@ -71,7 +71,7 @@ def _read_fields(source: BinaryIO) -> dict[str, str]:
     fields, name = {}, None
     while (line := source.readline(MAX_LINE_BYTES).decode(errors="replace")).strip("\r\n"):
         if line[0] in " \t" and name:
-            fields[name] += f" {line.strip()}"
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
         else:
             name, _, value = line.partition(":")
             fields[name := name.lower()] = value.strip()
