@@ -33,7 +33,7 @@ _PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r]*\n)\s*"
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """`weights` per n-gram of the `vocabulary` and family, and each family's `templates` as vocabulary indexes.
+    """`weights` per n-gram of the `vocabulary` and family, and the bigrams of each family's `templates` by index.
 
     The first family is `unknown`. The vocabulary is that of the templates, so the corpus does not enlarge it.
     """
@@ -55,13 +55,16 @@ def train(
     """
     templates = list(templates or standard_templates())
     families = [UNKNOWN, *sorted({family for family, _ in templates} - {UNKNOWN})]
-    listed = _literal([{"label": families.index(family), "text": text} for family, text in templates], "label int, text string")
-    wordings = docs.sparkSession.range(1).select(F.inline(listed))
+    listed = [{"label": families.index(family), "text": text} for family, text in templates]
+    wordings = docs.sparkSession.range(1).select(F.inline(_literal(listed, "struct<label:int,text:string>")))
 
     grams = wordings.select("label", F.array_distinct(_ngrams(_words(F.col("text"))))).collect()
     index = {gram: place for place, gram in enumerate(sorted({gram for _, some in grams for gram in some}))}
-    by_family = [[[index[gram] for gram in some] for label, some in grams if label == own] for own in range(len(families))]
-    model = LicenseModel(families, list(index), [], [], [[], *by_family[1:]])
+    by_family = [[] for _ in families]
+    for label, some in grams:
+        if label:
+            by_family[label].append([index[gram] for gram in some if " " in gram or len(some) == 1])
+    model = LicenseModel(families, list(index), [], [], by_family)
 
     with scratch_scope():
         examples = materialize(_examples(wordings, materialize(_background(docs, model, max_background))))
@@ -79,7 +82,7 @@ def scan(
     """Add the `findings` in each row's `text`, its confirmed `families`, and the likeliest of those as `license`.
 
     Every paragraph of the whole text is classified. One whose best family has `min_probability` is a finding,
-    numbered from 0. Its `similarity` is the largest share of the n-grams of one of the family's templates that
+    numbered from 0. Its `similarity` is the largest share of the bigrams of one of the family's templates that
     it holds, and from `min_similarity` on it is `confirmed`. Of equally likely findings the first names the
     `license`; without a confirmed one, as for a null or empty text, that is `unknown`.
 
@@ -120,8 +123,8 @@ def scan(
 
 
 def _literal(values: list, element: str) -> Column:
-    """A list as one constant; `element` is a type, or the fields of a struct."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<struct<{element}>>" if " " in element else f"array<{element}>")
+    """A list as one constant, which costs the planner far less than an expression per value."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element}>")
 
 
 def _words(text: Column) -> Column:
@@ -209,12 +212,13 @@ def _calibrate(model: LicenseModel, examples: DataFrame) -> LicenseModel:
     doubt = 1 / (examples.count() + 2)
     scored = materialize(examples.select("label", _margins(_features(F.col("grams"), model), model).alias("margins")))
     grid = [{"scale": 2 ** (step / 3), "shift": shift / 2} for step in range(-3, 6) for shift in range(-4, 5)]
-    trials = scored.select("*", F.inline(_literal(grid, "scale double, shift double")))
+    trials = scored.select("*", F.inline(_literal(grid, "struct<scale:double,shift:double>")))
 
     adjusted = F.expr("transform(margins, (margin, place) -> scale * margin + if(place = 0, shift, 0))")
     losses = F.transform(_softmax(adjusted), lambda chance: -F.log(F.greatest(chance, F.lit(1e-300))))
     loss = bind(losses, lambda each: (1 - doubt) * each[F.col("label")] + doubt * _total(each) / F.size(each))
-    _, scale, shift = trials.groupBy("scale", "shift").agg(F.sum(loss).alias("loss")).agg(F.expr("min((loss, scale, shift))")).first()[0]
+    totals = trials.groupBy("scale", "shift").agg(F.sum(loss).alias("loss"))
+    scale, shift, _ = totals.orderBy("loss", "scale", "shift").first()
 
     intercepts = [scale * intercept + shift * (not place) for place, intercept in enumerate(model.intercepts)]
     weights = [[round(scale * weight, 4) for weight in row] for row in model.weights]
