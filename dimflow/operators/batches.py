@@ -6,23 +6,26 @@ later one. Only that last condition depends on order, and only for keys that sev
 so everything else is decided for all batches at once.
 """
 
-import pandas as pd
+import math
+from collections.abc import Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimflow.functions import rules
 from dimflow.functions.measures import sums, total_arrivals
 from dimflow.operators import validation
+from dimflow.operators.components import connected_components
 from dimflow.operators.dimensions import register_countries_of, register_years
-from dimflow.operators.joins import lookup, union_all
+from dimflow.operators.joins import lookup, measured, union_all
 from dimflow.operators.matching import around_feed, first_per_key, match_by_name
-from dimflow.operators.numbering import with_position
 from dimflow.scratch import materialize
 from dimflow.store import Change, Store
 from dimflow.tables import BATCH_OUTCOMES, FACTS, FLAT_KEY, TOTAL_WARNINGS
 
-SWEEP_CLAIMS = 500_000
-
 
 def preflight(store: Store, feed: DataFrame) -> DataFrame:
     """Judge each batch alone against the store: would it commit, and how many of its rows stand in the way."""
@@ -30,7 +33,7 @@ def preflight(store: Store, feed: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"), F.count_if(~rules.passes(rules.FLAT_RULES)).alias("n_invalid")
     )
     rows = validation.valid_rows(feed).select("row_id", "batch_id", *FLAT_KEY)
-    keys = match_by_name(around_feed(store, feed), rows.select(FLAT_KEY).distinct())
+    keys = match_by_name(around_feed(store, rows), rows.select(FLAT_KEY).distinct())
     stored_keys = materialize(keys.where("is_stored").select(*FLAT_KEY, "is_stored"))
     claims = lookup(rows, stored_keys, FLAT_KEY).groupBy("batch_id", *FLAT_KEY, "is_stored").count()
     outcomes = claims.select(
@@ -72,7 +75,7 @@ def _open_claims(store: Store, feed: DataFrame) -> DataFrame:
     """
     rows = validation.valid_rows(feed).select("row_id", "batch_id", *FLAT_KEY, "air", "sea")
     key_id = F.when(F.min("batch_id") < F.max("batch_id"), F.min("row_id")).alias("key_id")
-    keys = match_by_name(around_feed(store, feed), rows.groupBy(FLAT_KEY).agg(key_id))
+    keys = match_by_name(around_feed(store, rows), rows.groupBy(FLAT_KEY).agg(key_id))
     free_keys = keys.where("NOT is_stored").select(*FLAT_KEY, "key_id", "country_id")
     return first_per_key(lookup(rows, free_keys, FLAT_KEY, "inner"), ["batch_id", *free_keys.columns])
 
@@ -95,47 +98,51 @@ def _batches_within(rows: DataFrame, subset: DataFrame) -> DataFrame:
     return union_all(balance).groupBy("batch_id").agg(*sums("n")).where("n = 0").select("batch_id")
 
 
-def settle(claims: DataFrame, sweep_claims: int = SWEEP_CLAIMS) -> DataFrame:
+def settle(claims: DataFrame) -> DataFrame:
     """The (batch_id, key_id) `claims` of the batches that find all their keys free when taken in order.
 
-    In each pass, every batch that is first in line for all of its keys wins, and its rivals drop
-    out. That settles most batches at once but only the head of a chain of overlapping ones. So every
-    other pass walks the earliest `sweep_claims` claims in order, which depend on no later claim.
+    In a pass, every batch that is first in line for all of its keys wins, and its rivals drop out. That
+    settles most batches at once, the many rivals for a hot key among them, but only the head of a chain of
+    overlapping ones. So once a pass no longer halves the claims, the rest are split into sets of batches
+    that share no key with any other, and those are walked in order side by side.
     """
-    won = [claims.limit(0)]
-    claims = materialize(claims)
-    sweeping = False
-    while n_open := claims.count():
-        winners = materialize(_sweep(claims, n_open, sweep_claims) if sweeping else _first_in_line(claims))
-        won.append(lookup(claims, winners, ["batch_id"], "left_semi"))
-        if sweeping and n_open <= sweep_claims:
-            break
+    won, claims = [claims.limit(0)], materialize(claims)
+    n_open, n_before = claims.count(), math.inf
+    while 0 < n_open <= n_before / 2:
+        won.append(materialize(lookup(claims, measured(_first_in_line(claims)), ["batch_id"], "left_semi")))
         decided = lookup(claims, won[-1].select("key_id"), ["key_id"], "left_semi").select("batch_id")
         claims = materialize(lookup(claims, decided.distinct(), ["batch_id"], "left_anti"))
-        sweeping = not sweeping
+        n_open, n_before = claims.count(), n_open
+    if n_open:
+        in_order = with_conflict_set(claims).repartition("conflict_set").sortWithinPartitions("conflict_set", "batch_id")
+        won.append(in_order.mapInArrow(_grant_in_order, "batch_id bigint, key_id bigint"))
     return union_all(won)
 
 
+def with_conflict_set(claims: DataFrame) -> DataFrame:
+    """Add to each claim the earliest batch that a chain of shared keys links it to."""
+    earliest = measured(claims.groupBy("key_id").agg(F.min("batch_id").alias("neighbour")))
+    rivals = lookup(claims, earliest, ["key_id"]).selectExpr("0 AS block", "batch_id AS node", "neighbour")
+    sets = measured(connected_components(rivals).toDF("batch_id", "conflict_set"))
+    return lookup(claims, sets, ["batch_id"]).withColumn("conflict_set", F.coalesce("conflict_set", "batch_id"))
+
+
 def _first_in_line(claims: DataFrame) -> DataFrame:
     return _batches_within(claims, claims.groupBy("key_id").agg(F.min("batch_id").alias("batch_id")))
 
 
-def _sweep(claims: DataFrame, n_claims: int, limit: int) -> DataFrame:
-    def walk(head: pd.DataFrame) -> pd.DataFrame:
-        keys_of = {}
-        for batch, key in sorted(zip(head.batch_id.tolist(), head.key_id.tolist())):
-            keys_of.setdefault(batch, []).append(key)
-        if n_claims > limit:
-            # The limit may have cut the last batch short; a later pass sees it whole.
-            keys_of.popitem()
-
-        taken, winners = set(), []
-        for batch, keys in keys_of.items():
-            if taken.isdisjoint(keys):
-                taken.update(keys)
-                winners.append(batch)
-        return pd.DataFrame({"batch_id": winners}, dtype="int64")
-
-    if n_claims > limit:
-        claims = with_position(claims, ["batch_id", "key_id"]).where(F.col("position") <= limit)
-    return claims.groupBy().applyInPandas(walk, "batch_id bigint")
+def _grant_in_order(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream over sorted claims, remembering only the keys taken within the present conflict set."""
+
+    def granted() -> Iterator[dict]:
+        claims = chain.from_iterable(part.to_pylist() for part in parts)
+        for _, rivals in groupby(claims, itemgetter("conflict_set")):
+            taken = set()
+            for batch_id, batch in groupby(rivals, itemgetter("batch_id")):
+                if taken.isdisjoint(keys := [claim["key_id"] for claim in batch]):
+                    taken.update(keys)
+                    yield from ({"batch_id": batch_id, "key_id": key} for key in keys)
+
+    grants = granted()
+    while some := list(islice(grants, 10_000)):
+        yield pa.RecordBatch.from_pylist(some)
