@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.functions.measures import fact_totals, total_arrivals
-from dimflow.operators.geography import member_paths, with_geography
+from dimflow.operators.geography import member_paths
 from dimflow.operators.joins import lookup, measured
 from dimflow.operators.report import with_total_and_average
 from dimflow.scratch import materialize
@@ -31,11 +31,14 @@ def top_countries(store: Store, k: int) -> DataFrame:
     """The `k` largest countries per year and continent, ties to the smaller id, with their shares.
 
     Spark applies the limit on the rank before the shuffle too, so a continent is never sorted in one task.
+    Ranks and totals come from the same join on ids, whose shuffle they share; only the winners get names.
     """
-    facts = with_geography(store, store.facts).withColumn("total", total_arrivals())
-    by_size = Window.partitionBy(_LINE).orderBy(F.desc("total"), "country_id")
+    line = ["year", "continent_id"]
+    places = lookup(store.countries, store.regions, ["region_id"], "inner").select("country_id", "continent_id")
+    facts = store.facts.join(measured(places), "country_id").select(*line, "country_id", total_arrivals().alias("total"))
+    by_size = Window.partitionBy(line).orderBy(F.desc("total"), "country_id")
     top = facts.withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= k)
-    continents = facts.groupBy(_LINE).agg(F.sum("total").alias("continent_total"))
-    return top.join(continents, _LINE).select(
-        *_LINE, "place", "country_id", "country", "total", F.try_divide("total", "continent_total").alias("share")
-    )
+    continents = facts.groupBy(line).agg(F.sum("total").alias("continent_total"))
+    named = top.join(continents, line).join(store.continents, "continent_id").join(store.countries, "country_id")
+    share = F.try_divide("total", "continent_total").alias("share")
+    return named.select(*_LINE, "place", "country_id", "country", "total", share)

@@ -18,6 +18,8 @@ SEED_TRIALS = 12
 MAX_PASSES = 100
 # Refining stops once no more than this share of the countries would change segment.
 UNSETTLED_SHARE = 0.005
+# After the last pass this share is still accepted; beyond it the segments are not worth having.
+MAX_UNSETTLED_SHARE = 0.05
 
 _AXES = ("x", "y")
 
@@ -110,7 +112,7 @@ def _nearest(centres: np.ndarray) -> Column:
 def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     """Lloyd's passes over all points. An empty segment restarts at the point farthest from its centre."""
     previous = None
-    for _ in range(MAX_PASSES):
+    for passes_left in reversed(range(MAX_PASSES)):
         was_in = F.lit(-1) if previous is None else _nearest(previous)["segment"]
         segments = (
             points.select(*_AXES, _nearest(centres).alias("nearest"), was_in.alias("was_in"))
@@ -123,7 +125,8 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
             )
             .collect()
         )
-        if sum(row.moved for row in segments) <= UNSETTLED_SHARE * sum(row.size for row in segments):
+        unsettled = sum(row.moved for row in segments) / sum(row.size for row in segments)
+        if unsettled <= (UNSETTLED_SHARE if passes_left else MAX_UNSETTLED_SHARE):
             return previous
 
         previous, centres = centres, centres.copy()
@@ -133,4 +136,4 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
         distance, *outpost = max(row.farthest for row in segments)
         if empty and not np.isclose(distance, 0):
             previous, centres[min(empty)] = None, outpost
-    return centres
+    raise RuntimeError(f"After {MAX_PASSES} passes, {unsettled:.0%} of the countries are still nearer another centre.")
