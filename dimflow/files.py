@@ -1,9 +1,12 @@
 """Small file operations on any Hadoop file system, for what DataFrame readers and writers cannot do."""
 
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
+_written_in_this_run: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -60,8 +63,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def write_folder(spark: SparkSession, folder: str, save: Callable[[str], None]) -> None:
+    """Have `save` create `folder`, which must not exist yet, and remember that this run made it."""
+    file_system, location = _locate(spark, folder)
+    if file_system.exists(location):
+        raise FileExistsError(folder)
+    save(folder)
+    _written_in_this_run.add(folder)
+
+
+def discard_own(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Remove those of `folders` that `write_folder` made in this run. All others are left to their owner."""
+    for folder in _written_in_this_run.intersection(folders):
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+        _written_in_this_run.discard(folder)
+
+
 class OwnFolder:
-    """A folder with a fresh name, made by this run. It is the only kind of path the library removes."""
+    """A folder with a fresh name, made by this run for intermediate data and removed by it."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent}/{uuid.uuid4().hex}"

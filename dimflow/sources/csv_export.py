@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.sources.editions import current_edition, next_edition
+from dimflow.sources.editions import current_edition, publish_edition
 from dimflow.tables import COUNTRY, FLAT_VIEW
 
 # Spark's defaults trim blanks and escape with backslashes; both would alter names.
@@ -22,10 +22,9 @@ _FOLDER_COLUMN = "arrival_year"
 
 def write_export(flat: DataFrame, location: str) -> str:
     """Write `flat` as the new edition at `location`, replacing the earlier one. Returns its folder."""
-    folder = next_edition(flat.sparkSession, location)
     rows = FLAT_VIEW.conform(flat).hint("rebalance", "year").withColumn(_FOLDER_COLUMN, F.col("year"))
-    rows.write.options(**_DIALECT, quoteAll=True).partitionBy(_FOLDER_COLUMN).csv(folder)
-    return folder
+    writer = rows.write.options(**_DIALECT, quoteAll=True).partitionBy(_FOLDER_COLUMN)
+    return publish_edition(flat.sparkSession, location, writer.csv)
 
 
 def read_export(spark: SparkSession, location: str) -> DataFrame:

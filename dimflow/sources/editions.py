@@ -2,10 +2,12 @@
 
 Each run writes the next numbered edition below the location, and the current edition is the highest
 one that Spark marked with `_SUCCESS`. A new edition so replaces the old one only once it is
-complete, and a failed run leaves the old one in place.
+complete, and a failed run leaves the old one in place. Replaced editions are then removed if this run
+wrote them; the library never removes what an earlier run left.
 """
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -23,8 +25,13 @@ def _folder(location: str, number: int) -> str:
     return f"{location.rstrip('/')}/edition-{number:06d}"
 
 
-def next_edition(spark: SparkSession, location: str) -> str:
-    return _folder(location, max(_numbers(spark, location), default=0) + 1)
+def publish_edition(spark: SparkSession, location: str, save: Callable[[str], None]) -> str:
+    """Have `save` write the next edition, and return its folder."""
+    earlier = _numbers(spark, location)
+    folder = _folder(location, max(earlier, default=0) + 1)
+    files.write_folder(spark, folder, save)
+    files.discard_own(spark, [_folder(location, number) for number in earlier])
+    return folder
 
 
 def current_edition(spark: SparkSession, location: str) -> str:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from dimflow.sources.editions import next_edition
+from dimflow.sources.editions import publish_edition
 
 
 def write_report_text(lines: DataFrame, location: str) -> str:
@@ -10,6 +10,5 @@ def write_report_text(lines: DataFrame, location: str) -> str:
 
     One file is enough: a report has a few lines per year and continent, however many facts it covers.
     """
-    folder = next_edition(lines.sparkSession, location)
-    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.text(folder)
-    return folder
+    in_order = lines.repartition(1).sortWithinPartitions("line_no").select("line")
+    return publish_edition(lines.sparkSession, location, in_order.write.text)

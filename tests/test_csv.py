@@ -76,3 +76,9 @@ def test_an_export_has_a_folder_per_year_that_other_csv_readers_understand(spark
         header, *records = csv.reader(text)
     assert header == FLAT_VIEW.columns
     assert sorted(records) == sorted(list(map(str, row)) for row in rows if row[-1] == 2001)
+
+
+def test_after_a_second_export_any_reader_finds_one_copy(spark, tmp_path):
+    for year in (2000, 2001):
+        write_export(frame(spark, FLAT_VIEW, [("a", 3, 1, 2, "r", "c", year)]), str(tmp_path))
+    assert rows_of(spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=True), "year") == [("2001",)]
