@@ -9,6 +9,10 @@ DUPLICATE_KEY = "DUPLICATE_KEY"
 UNKNOWN_COUNTRY = "UNKNOWN_COUNTRY"
 NO_SUCH_FACT = "NO_SUCH_FACT"
 SAME_YEAR = "SAME_YEAR"
+YEAR_OUT_OF_RANGE = "YEAR_OUT_OF_RANGE"
+UNKNOWN_MEMBER = "UNKNOWN_MEMBER"
+UNKNOWN_PARENT = "UNKNOWN_PARENT"
+DUPLICATE_NAME = "DUPLICATE_NAME"
 
 
 class ConstraintViolation(ValueError):

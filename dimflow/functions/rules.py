@@ -18,6 +18,8 @@ Rules = Mapping[str, str]
 # Limits on flat rows: a total must fit 32 bits, and nobody arrived by air before powered flight.
 MAX_TOTAL = 2147483647
 FIRST_AIR_YEAR = 1903
+# The last year that readers with 32-bit years can take.
+MAX_YEAR = 2147483647
 
 REQUIRED_FLAT_COLUMNS = [*FLAT_KEY, "air", "sea"]
 
@@ -55,6 +57,11 @@ MOVE_RULES: Rules = {
 }
 
 
+def up_to_year(rules: Rules, last_year: int | None) -> Rules:
+    """`rules`, followed by one against years after `last_year` if that is given."""
+    return rules if last_year is None else {**rules, errors.YEAR_OUT_OF_RANGE: f"year > {last_year}"}
+
+
 def breaks(rules: Rules, *codes: str) -> Column:
     """True where a row breaks any of the rules named by `codes`."""
     return F.expr(any_of(rules[code] for code in codes))

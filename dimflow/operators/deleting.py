@@ -9,7 +9,7 @@ from dimflow.functions.measures import sums, total_arrivals
 from dimflow.operators.dimensions import last_ids
 from dimflow.operators.geography import member_paths
 from dimflow.operators.joins import lookup, measured, union_all
-from dimflow.store import Change, Store, YearScope
+from dimflow.store import Change, Store, YearScope, follow
 from dimflow.tables import COUNTRY, DIMENSIONS, FACTS, LAST_IDS, YEARS, Table
 
 Targets = Mapping[Table, DataFrame]
@@ -24,14 +24,16 @@ def delete_where(store: Store, table: Table, condition: Column) -> Change:
     """Delete the rows of a store table for which `condition` is true, with all that is beneath them."""
     if table is not FACTS:
         return delete_members(store, {table: store[table].where(condition)})
-    scope = YearScope.of(store.facts.where(condition))
-    return Change.replace_facts(scope, store.facts_within(scope).where(~condition.eqNullSafe(True)))
+    doomed = store.facts.where(condition)
+    scope = YearScope.of(doomed)
+    return store.replace_facts(scope, store.facts_within(scope).where(~condition.eqNullSafe(True)), doomed)
 
 
 def delete_members(store: Store, targets: Targets) -> Change:
     """Delete dimension members by key, with all that is beneath them.
 
-    Null, unknown, repeated and nested keys have no further effect. Deleting only years rewrites no facts.
+    Null, unknown, repeated and nested keys have no further effect. Deleting a year rewrites no facts, and
+    deleting a country rewrites only the years in which it has one.
     """
     keys = {table: rows.select(*table.key).dropna() for table, rows in targets.items()}
     by_year = _delete_years(store, keys[YEARS]) if YEARS in keys else Change()
@@ -39,28 +41,30 @@ def delete_members(store: Store, targets: Targets) -> Change:
 
 
 def _delete_years(store: Store, years: DataFrame) -> Change:
-    scope = YearScope.of(years)
-    dimension = Change.replace({YEARS: store.years.join(years, "year", "left_anti")})
-    if scope.years is None:
-        return dimension.then(Change.replace({FACTS: lookup(store.facts, years.distinct(), ["year"], "left_anti")}))
-    return dimension.then(Change(cleared_years=scope.years))
+    scope = YearScope.named_by(years, store.years)
+    if not scope.years:
+        return Change()
+    return Change.replace({YEARS: store.years.where(~scope.covers_row())}).then(Change(cleared_years=scope.years))
 
 
 def _delete_geography(store: Store, keys: Targets) -> Change:
-    levels = [level for level in COUNTRY.lineage if any(step.table in keys for step in level.lineage)]
-    if not levels:
+    doomed = {}
+    for level in COUNTRY.lineage:
+        members = store[level.table]
+        sources = [members.join(keys[level.table], level.id, "left_semi")] if level.table in keys else []
+        if level.parent in doomed:
+            sources.append(lookup(members, doomed[level.parent], [level.parent.id], "left_semi"))
+        if sources and not (ids := measured(union_all(sources).select(level.id).distinct())).isEmpty():
+            doomed[level] = ids
+    if not doomed:
         return Change()
 
-    remaining, doomed = {}, None
-    for level in levels:
-        members = store[level.table]
-        sources = [keys[level.table]] if level.table in keys else []
-        if doomed is not None:
-            sources.append(lookup(members, doomed, [level.parent.id], "left_semi").select(level.id))
-        doomed = measured(union_all(sources).distinct())
-        remaining[level.table] = members.join(doomed, level.id, "left_anti")
-    remaining[FACTS] = store.facts.join(doomed, "country_id", "left_anti")
-    return Change.replace({**remaining, LAST_IDS: last_ids(store, levels)})
+    remaining = {level.table: store[level.table].join(ids, level.id, "left_anti") for level, ids in doomed.items()}
+    change = Change.replace({**remaining, LAST_IDS: last_ids(store, list(doomed))})
+    if COUNTRY not in doomed:
+        return change
+    scope = YearScope.of(store.facts.join(doomed[COUNTRY], "country_id", "left_semi"))
+    return change.then(store.replace_facts(scope, follow(store.facts_within(scope), doomed[COUNTRY]), doomed[COUNTRY]))
 
 
 def delete_impact(store: Store, requests: DataFrame) -> DataFrame:

@@ -26,22 +26,24 @@ from dimflow.tables import (
     FLAT_KEY,
     FLAT_ROW,
     MALFORMED_LINES,
+    PENDING_REVISIONS,
     REJECTED_FACTS,
     REJECTED_ROWS,
     TOTAL_WARNINGS,
     YEARS,
 )
+from dimflow.versions import newest
 
 
-def load_flat(store: Store, feed: DataFrame, strict: bool = False) -> Change:
+def load_flat(store: Store, feed: DataFrame, strict: bool = False, last_year: int | None = None) -> Change:
     """Split flat rows into members, years and facts.
 
     Refused rows create nothing and go to the quarantine with their first error. With `strict`, the
-    first refused row fails the whole load instead.
+    first refused row fails the whole load instead. Years after `last_year`, if given, are refused too.
     """
-    feed = with_row_id(feed)
-    accepted = materialize(validation.accepted_rows(store, feed))
-    rejected = validation.judge_rows(feed, accepted).where("error IS NOT NULL")
+    feed, row_rules = with_row_id(feed), rules.up_to_year(rules.FLAT_RULES, last_year)
+    accepted = materialize(validation.accepted_rows(store, feed, row_rules))
+    rejected = validation.judge_rows(feed, accepted, row_rules).where("error IS NOT NULL")
     if strict:
         rejected = _require_none(rejected)
 
@@ -76,8 +78,8 @@ def upsert_flat(store: Store, feed: DataFrame) -> Change:
     Every inserted or updated fact is logged with the figures that it replaced.
     """
     feed = with_row_id(feed)
-    latest = last_per_key(validation.valid_rows(feed), FLAT_KEY)
-    compared = match_by_name(around_feed(store, feed), latest)
+    valid = validation.valid_rows(feed)
+    compared = match_by_name(around_feed(store, valid), last_per_key(valid, FLAT_KEY))
     revisions = materialize(compared.where("NOT is_stored OR air != stored_air OR sea != stored_sea"))
 
     members, facts = register_countries_of(store, revisions)
@@ -89,7 +91,7 @@ def upsert_flat(store: Store, feed: DataFrame) -> Change:
     }
     return (
         members.then(register_years(store, revisions))
-        .then(_merge_facts(store, facts, replacing=revisions.where("is_stored")))
+        .then(merge_facts(store, facts, replacing=revisions.where("is_stored")))
         .then(Change.append(logs))
     )
 
@@ -99,39 +101,39 @@ def upsert_facts(store: Store, rows: DataFrame) -> Change:
 
     Per key the valid row with the latest `sent_at` wins; null is earliest and ties go to the highest
     `row_id`. The versions applied so far are kept, so a late old version never replaces a newer one.
+    Only the years of `rows` are read, and nothing is rewritten: new measures for stored facts are
+    appended as pending revisions.
     """
-    nearby = around_ids(store, rows)
+    nearby = around_ids(store, rows.where(rules.passes(rules.FACT_RULES)), [FACTS, FACT_VERSIONS])
     marked = lookup(rows, nearby.countries.selectExpr("country_id", "true AS is_known"), ["country_id"])
     judged = marked.withColumn("error", rules.first_broken({**rules.FACT_RULES, UNKNOWN_COUNTRY: "is_known IS NULL"}))
 
-    incoming = judged.where("error IS NULL").withColumn("is_applied", F.lit(False))
-    applied = narrowed(store[FACT_VERSIONS], rows, "country_id").withColumn("is_applied", F.lit(True))
-    # Structs order by their fields in turn, nulls first; so an applied row beats a replay of itself.
-    newest = F.max(F.struct("sent_at", "row_id", "is_applied", "air", "sea")).alias("newest")
-    winners = union_all([incoming, applied]).groupBy(FACT_KEY).agg(newest).select(*FACT_KEY, "newest.*")
-    revisions = materialize(match_by_id(nearby, winners.where("NOT is_applied")))
-
-    logs = {FACT_VERSIONS: revisions, REJECTED_FACTS: judged.where("error IS NOT NULL")}
-    return (
-        register_years(store, revisions)
-        .then(_merge_facts(store, revisions, replacing=revisions.where("is_stored")))
-        .then(Change.append(logs))
-    )
+    # On a tie an applied version wins, so a replay of it changes nothing.
+    applied = nearby[FACT_VERSIONS].withColumn("is_applied", F.lit(True))
+    incoming = PENDING_REVISIONS.conform(judged.where("error IS NULL")).withColumn("is_applied", F.lit(False))
+    revisions = materialize(match_by_id(nearby, newest(union_all([applied, incoming])).where("NOT is_applied")))
+    added = {
+        FACTS: revisions.where("NOT is_stored"),
+        PENDING_REVISIONS: revisions.where("is_stored"),
+        FACT_VERSIONS: revisions,
+        REJECTED_FACTS: judged.where("error IS NOT NULL"),
+    }
+    return register_years(store, revisions).then(Change.append(added))
 
 
 def restate_years(store: Store, years: DataFrame, feed: DataFrame) -> Change:
     """Delete `years` with their facts and load them anew from `feed`. Other years are not touched."""
     years = materialize(years.select("year").dropna().distinct())
     deletion = delete_members(store, {YEARS: years})
-    rows = lookup(feed.where(YearScope.of(years).covers_row()), years, ["year"], "left_semi")
+    rows = lookup(feed, years, ["year"], "left_semi")
     return deletion.then(load_flat(store.after(deletion), rows))
 
 
-def _merge_facts(store: Store, facts: DataFrame, replacing: DataFrame) -> Change:
+def merge_facts(store: Store, facts: DataFrame, replacing: DataFrame) -> Change:
     """Add `facts`, rewriting only the years of the keys that they are `replacing`."""
     scope = YearScope.of(replacing)
     kept = store.facts_within(scope).join(replacing.select(FACT_KEY), FACT_KEY, "left_anti")
-    return Change.replace_facts(scope, kept.unionByName(FACTS.conform(facts)))
+    return store.replace_facts(scope, kept.unionByName(FACTS.conform(facts)))
 
 
 def _require_none(rejected: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from dimflow.operators.geography import around_names, with_country_id
 from dimflow.operators.joins import fits_broadcast, narrowed
-from dimflow.store import Store
-from dimflow.tables import COUNTRIES, COUNTRY, FACT_KEY, FACTS
+from dimflow.store import Store, YearScope
+from dimflow.tables import COUNTRIES, COUNTRY, FACT_KEY, FACTS, Table
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -36,9 +36,10 @@ def around_feed(store: Store, feed: DataFrame) -> Store:
     return nearby.with_tables({FACTS: facts})
 
 
-def around_ids(store: Store, rows: DataFrame) -> Store:
-    """Like `around_feed`, for id-keyed rows."""
-    tables = {COUNTRIES: store.countries, FACTS: store.facts_in_years_of(rows)}
+def around_ids(store: Store, rows: DataFrame, by_year: Sequence[Table] = (FACTS,)) -> Store:
+    """Like `around_feed`, for id-keyed rows: their countries, and those countries' rows of their years."""
+    in_scope = YearScope.named_by(rows, store.years).covers_row()
+    tables = {COUNTRIES: store.countries, **{table: store[table].where(in_scope) for table in by_year}}
     return store.with_tables({table: narrowed(stored, rows, "country_id") for table, stored in tables.items()})
 
 

@@ -16,7 +16,7 @@ from dimflow.operators.dimensions import register_years
 from dimflow.operators.integrity import repeated_keys
 from dimflow.operators.joins import lookup, union_all
 from dimflow.scratch import materialize
-from dimflow.store import Change, Store, YearScope
+from dimflow.store import Change, Store, YearScope, follow
 from dimflow.tables import FACT_KEY, FACTS, MOVED_FACTS, REFUSED_MOVES
 
 
@@ -27,8 +27,9 @@ def update_facts(store: Store, condition: Column, values: Mapping[str, int | Col
     state, so shifting every year by one is fine.
     """
     chosen = store.facts.where(condition)
-    updated = chosen.withColumns({name: F.lit(value).cast(FACTS.types[name]) for name, value in values.items()})
-    scope = YearScope.of(chosen.unionByName(updated))
+    values = {name: F.lit(value).cast(FACTS.types[name]) for name, value in values.items()}
+    updated = chosen.withColumns(values)
+    scope = YearScope.named_by(chosen.unionByName(updated), store.years)
     facts = store.facts_within(scope).where(~condition.eqNullSafe(True)).unionByName(updated)
 
     faults = [updated.withColumn("error", rules.first_broken(rules.FACT_RULES)).where("error IS NOT NULL")]
@@ -39,7 +40,8 @@ def update_facts(store: Store, condition: Column, values: Mapping[str, int | Col
         faults.append(unknown.withColumn("error", F.lit(UNKNOWN_COUNTRY)))
     if fault := union_all(faults).orderBy(FACT_KEY).first():
         raise ConstraintViolation(fault.error, f"country {fault.country_id}, year {fault.year}")
-    return register_years(store, updated).then(Change.replace_facts(scope, facts))
+    fates = chosen.withColumns({f"new_{name}": values.get(name, F.col(name)) for name in FACT_KEY})
+    return register_years(store, updated).then(store.replace_facts(scope, facts, fates))
 
 
 def move_facts(store: Store, condition: Column, new_year: int | Column | None) -> Change:
@@ -47,28 +49,26 @@ def move_facts(store: Store, condition: Column, new_year: int | Column | None) -
     return update_facts(store, condition, {"year": new_year})
 
 
-def apply_moves(store: Store, moves: DataFrame, chunk_size: int = timeline.CHUNK_STATEMENTS) -> Change:
+def apply_moves(store: Store, moves: DataFrame, chunk_size: int = timeline.CHUNK_STEPS) -> Change:
     """Apply a log of single moves in `move_id` order, each seeing the ones before it.
 
     A repeated move counts once, and a move that cannot be made is logged with its reason and changes
     nothing. Every year that a fact passes through is registered.
     """
     judged = materialize(judge_moves(moves).drop("sent_at"))
-    steps = judged.where("error IS NULL").withColumns(
-        {"seq": F.col("move_id"), "year": F.col("new_year"), "blocked": F.lit(False)}
-    )
-    named = _keys_named_by(steps)
-    filled = store.facts_in_years_of(named).join(named, FACT_KEY, "left_semi")
-    playback = timeline.play(filled, steps, ["country_id"], chunk_size)
+    steps = judged.where("error IS NULL").withColumns({"seq": F.col("move_id"), "year": F.col("new_year")})
+    named = steps.select(F.explode(F.array("old_year", "year")).alias("year"))
+    playback = timeline.play(store.facts_in_years_of(named), steps, ["country_id"], chunk_size)
 
-    scope = YearScope.of(_keys_named_by(playback.journeys))
+    fates = playback.journeys.selectExpr("country_id", "old_year AS year", "year AS new_year")
+    scope = YearScope.of(fates)
     logs = {
         MOVED_FACTS: playback.journeys.withColumnRenamed("old_year", "original_year"),
         REFUSED_MOVES: union_all([judged, playback.steps]).where("error IS NOT NULL"),
     }
     return (
         register_years(store, playback.steps.where("applied"))
-        .then(Change.replace_facts(scope, _relocate(store.facts_within(scope), playback.journeys)))
+        .then(store.replace_facts(scope, follow(store.facts_within(scope), fates), fates))
         .then(Change.append(logs))
     )
 
@@ -76,14 +76,3 @@ def apply_moves(store: Store, moves: DataFrame, chunk_size: int = timeline.CHUNK
 def judge_moves(moves: DataFrame) -> DataFrame:
     """Each distinct move with the `error` that refuses it whatever the store holds, if any."""
     return moves.distinct().withColumn("error", rules.first_broken(rules.MOVE_RULES))
-
-
-def _relocate(facts: DataFrame, journeys: DataFrame) -> DataFrame:
-    """`facts`, each in the year at which its journey ends if it made one."""
-    destinations = journeys.selectExpr("country_id", "old_year AS year", "year AS new_year")
-    moved = facts.join(destinations, FACT_KEY, "left")
-    return moved.withColumn("year", F.coalesce("new_year", "year")).drop("new_year")
-
-
-def _keys_named_by(steps: DataFrame) -> DataFrame:
-    return steps.select("country_id", F.explode(F.array("old_year", "year")).alias("year")).dropna().distinct()

@@ -6,8 +6,8 @@ replay, since a sender cannot know the id of a member that the replay creates.
 
 Nothing is run statement by statement. Deletes cannot fail, so their times are known up front: they cut
 each country into *lives*, and each year into spans, that have nothing to do with each other. What is
-left is one timeline of inserts and moves per life. A batch ties several timelines together, so those
-that counted on a batch that failed elsewhere are played again until no outcome changes.
+left is one timeline of inserts and moves per life, which `timeline.play` decides: mostly by joins, and
+with further passes only for the lives that counted on a batch that failed elsewhere.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,11 +20,12 @@ from dimflow.operators.deleting import delete_members, requested_members
 from dimflow.operators.dimensions import register_countries_of, register_years
 from dimflow.operators.geography import member_paths, resolve_paths
 from dimflow.operators.joins import lookup, measured, union_all
+from dimflow.operators.loading import merge_facts
 from dimflow.operators.moving import judge_moves
 from dimflow.operators.numbering import with_position
 from dimflow.scratch import materialize
 from dimflow.store import Change, Store
-from dimflow.tables import COUNTRY, FACT_KEY, FACTS, FLAT_KEY, STATEMENT_OUTCOMES
+from dimflow.tables import COUNTRY, FLAT_KEY, STATEMENT_OUTCOMES
 
 DELETE, DIRECT_INSERT, FLAT_BATCH, YEAR_MOVE = "delete", "direct_insert", "flat_batch", "year_move"
 
@@ -39,7 +40,14 @@ _NEVER = 2**63 - 1
 BLOCK_STATEMENTS = 1_000_000
 
 
-def replay(store: Store, feed: DataFrame, inserts: DataFrame, moves: DataFrame, deletes: DataFrame) -> Change:
+def replay(
+    store: Store,
+    feed: DataFrame,
+    inserts: DataFrame,
+    moves: DataFrame,
+    deletes: DataFrame,
+    chunk_size: int = timeline.CHUNK_STEPS,
+) -> Change:
     """The change that running all statements in time order makes, with a log of their outcomes."""
     feed = _statement_rows(feed, FLAT_BATCH, "batch_id", rules.first_broken(rules.FLAT_RULES))
     inserts = _statement_rows(inserts, DIRECT_INSERT, "row_id", rules.first_broken(rules.FACT_RULES))
@@ -56,7 +64,7 @@ def replay(store: Store, feed: DataFrame, inserts: DataFrame, moves: DataFrame,
 
     steps = materialize(union_all([by_name, by_id.where("error IS NULL")]).drop("error"))
     steps, filled = _split_years_at_deletes(steps, _filled_at_start(store, steps), deletes)
-    playback = _play_until_stable(filled, steps)
+    playback = timeline.play(filled, steps, _LIFE, chunk_size)
 
     failures = union_all([by_id, playback.steps]).groupBy("seq").agg(F.max("error").alias("failure"))
     outcomes = statements.join(failures, "seq", "left").withColumns(
@@ -123,7 +131,8 @@ def _steps_by_id(store: Store, rows: DataFrame, deletes: DataFrame) -> DataFrame
 def _filled_at_start(store: Store, steps: DataFrame) -> DataFrame:
     """The stored facts in the years that some step leaves or enters."""
     named = steps.where("is_stored").select(*_LIFE, F.explode(F.array("old_year", "year")).alias("year"))
-    stored = store.facts.selectExpr("country_id AS member", "year", "year AS stored_year", "air", "sea", "0L AS seq")
+    facts = store.facts_in_years_of(named)
+    stored = facts.selectExpr("country_id AS member", "year", "year AS stored_year", "air", "sea", "0L AS seq")
     return named.distinct().join(stored, ["member", "year"])
 
 
@@ -150,27 +159,6 @@ def _split_years_at_deletes(
     return materialize(rename(rename(steps, "year"), "old_year")), materialize(rename(filled, "year").drop("seq"))
 
 
-def _play_until_stable(filled: DataFrame, steps: DataFrame) -> timeline.Playback:
-    """Each pass settles at least the earliest batch that was still wrong, so the passes always end."""
-    playback = timeline.play(filled, steps.withColumn("blocked", F.lit(False)), _LIFE)
-    life = F.struct(_LIFE)
-    while True:
-        failed = playback.steps.where("error IS NOT NULL")
-        vetoes = measured(failed.groupBy("seq").agg(F.min(life).alias("first"), F.max(life).alias("last")))
-        fails_elsewhere = F.coalesce((F.col("first") != life) | (F.col("last") != life), F.lit(False))
-        checked = lookup(playback.steps, vetoes, ["seq"])
-        stale = materialize(checked.where(F.col("blocked") != fails_elsewhere).select(_LIFE).distinct())
-        if stale.isEmpty():
-            return playback
-
-        revised = checked.select(*steps.columns, fails_elsewhere.alias("blocked"))
-        again = timeline.play(*[lookup(rows, stale, _LIFE, "left_semi") for rows in (filled, revised)], _LIFE)
-        playback = timeline.Playback(
-            steps=materialize(lookup(playback.steps, stale, _LIFE, "left_anti").unionByName(again.steps)),
-            journeys=materialize(lookup(playback.journeys, stale, _LIFE, "left_anti").unionByName(again.journeys)),
-        )
-
-
 def _net_change(
     store: Store, feed: DataFrame, deletes: DataFrame, filled: DataFrame, playback: timeline.Playback
 ) -> Change:
@@ -191,8 +179,6 @@ def _net_change(
     arrived = union_all([moved, playback.journeys.where("old_year IS NULL")]).where(lasts & (F.col("year") > 0))
     arrived = arrived.join(ids, ["is_stored", "member"], "left")
     departed = moved.selectExpr("member AS country_id", "stored_year AS year")
-    facts = left.facts.join(departed, FACT_KEY, "left_anti").unionByName(
-        FACTS.conform(arrived.withColumn("country_id", F.coalesce("country_id", "member")))
-    )
+    facts = merge_facts(left, arrived.withColumn("country_id", F.coalesce("country_id", "member")), replacing=departed)
     years = register_years(left, applied.where("year > 0"))
-    return deletion.then(members).then(years).then(Change.replace({FACTS: facts}))
+    return deletion.then(members).then(years).then(facts)

@@ -1,14 +1,13 @@
 """Decide ordered inserts and year moves, where each depends on the years that the earlier ones filled.
 
-Countries are independent, so their timelines are walked side by side, holding one entry per year.
-A timeline too long for one task is cut into chunks that are walked in parallel from a guess of
-which years are filled at their start. Each pass corrects the guesses from the outcomes of the chunks
-before and walks the affected chunks again. The first chunk's start is known, so the passes always
-end, with exactly the sequential result; and since a long chunk overwrites most of its start, they
-usually end after a few.
+Most steps touch keys that no other step touches, and a join with the stored keys decides them. Only the
+others are walked in order, in chunks of bounded size: a short timeline is one chunk, a long one several.
+All chunks are walked side by side, each assuming that its years are as stored and that none of its
+statements fails elsewhere. Where the outcomes contradict that, just those chunks are walked again with
+*hints* that put it right. Every two passes settle at least the earliest open statement, so the passes
+end, with exactly the sequential result; on realistic logs they are few.
 """
 
-import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,23 +15,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.errors import DUPLICATE_KEY, NO_SUCH_FACT
+from dimflow.functions.rules import first_broken
 from dimflow.operators.joins import lookup, measured, union_all
 from dimflow.operators.numbering import with_position
 from dimflow.scratch import materialize
-from dimflow.tables import TEXT
 
-CHUNK_STATEMENTS = 100_000
+CHUNK_STEPS = 100_000
 
-# The `role` of a row in a walk: starts and steps go in, in that order, and steps and journeys come out.
-_START, _STEP, _JOURNEY = range(3)
-
-# Tasks receive this module's functions by value, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# The `role` of a row in a walk: hints and steps go in, in that order, and steps and journeys come out.
+_HINT, _STEP, _JOURNEY = range(3)
+# A finding or a hint is about a statement that fails (`seq`), or about whether a `year` is filled.
+_SUBJECT = ["seq", "year", "is_filled"]
 
 
 @dataclass(frozen=True)
@@ -47,132 +44,151 @@ class Playback:
     journeys: DataFrame
 
 
-def play(
-    filled: DataFrame, steps: DataFrame, owner: Sequence[str], chunk_size: int = CHUNK_STATEMENTS
-) -> Playback:
+def play(stored: DataFrame, steps: DataFrame, owner: Sequence[str], chunk_size: int = CHUNK_STEPS) -> Playback:
     """Run `steps` in `seq` order on the timelines named by the integer or boolean `owner` columns.
 
-    `filled` lists the (owner, year) pairs that hold a fact at the start. A step moves the fact of
-    `old_year` to `year`, or inserts one if `old_year` is null. An owner's steps with the same `seq`
-    are one statement, which takes effect only if none of them has an error or is `blocked`. No year may be 0.
+    `stored` lists the (owner, year) pairs that hold a fact at the start. A step moves the fact of
+    `old_year` to `year`, or inserts one if `old_year` is null. Steps with the same `seq` are one statement,
+    which takes effect only if none of them has an error; they must not share a key. No year may be 0.
     """
     owner = list(owner)
-    filled = filled.select(*owner, "year")
-    steps = steps.withColumn("n_moves", F.col("old_year").isNotNull().cast("long"))
-
-    crowded = steps.groupBy(owner).count().where(F.col("count") > chunk_size).select(owner)
-    if crowded.isEmpty():
-        walked = materialize(_walk_groups(filled, steps, owner))
-    else:
-        crowded, filled = materialize(crowded), materialize(filled)
-        short = [lookup(rows, crowded, owner, "left_anti") for rows in (filled, steps)]
-        long = [lookup(rows, crowded, owner, "left_semi") for rows in (filled, steps)]
-        walked = materialize(union_all([_walk_groups(*short, owner), _walk_chunks(*long, owner, chunk_size)]))
+    steps = materialize(_against_stored(stored, steps, owner))
+    lone = steps.where("NOT is_linked").withColumn("chunk", F.lit(-1))
+    linked = with_position(steps.where("is_linked"), [*owner, "seq", "year"], "chunk")
+    linked = linked.withColumn("chunk", F.expr(f"(chunk - 1) div {chunk_size}"))
+    walked, failed = _walk_until_settled(linked, _findings(lone.where("error IS NOT NULL"), owner), owner)
 
+    lone = lookup(lone, failed.withColumn("fails", F.lit(True)), ["seq"]).withColumn("applied", F.isnull("fails"))
+    # A chunk's journeys, at most one per year, act as one statement; walking those joins them up.
+    legs = walked.where(F.col("role") == _JOURNEY).withColumns(
+        {"role": F.lit(_STEP), "seq": F.col("chunk"), "old_filled": F.lit(True), "is_filled": F.lit(False)}
+    )
+    working = ["role", "chunk", "is_linked", "old_filled", "is_filled", "fails"]
+    journeys = union_all([lone.where("applied"), _walk_groups(legs, owner).where(F.col("role") == _JOURNEY)])
     return Playback(
-        steps=walked.where(F.col("role") == _STEP).drop("role", "n_moves"),
-        journeys=walked.where(F.col("role") == _JOURNEY).drop("role", "error"),
+        steps=union_all([lone, walked.where(F.col("role") == _STEP)]).drop(*working, "n_moves"),
+        journeys=materialize(journeys.drop(*working, "error")),
     )
 
 
-def _walk_chunks(filled: DataFrame, steps: DataFrame, owner: list[str], chunk_size: int) -> DataFrame:
-    chunk = [*owner, "chunk"]
-    filled, steps = materialize(filled), materialize(_with_chunk(steps, owner, chunk_size))
-    last_chunks = materialize(steps.groupBy(owner).agg(F.max("chunk").alias("last_chunk")))
+def _against_stored(stored: DataFrame, steps: DataFrame, owner: list[str]) -> DataFrame:
+    """Add whether each step's years are filled at the start, its `error` then, and whether others touch them."""
+    key = [*owner, "year"]
+    touches = _years_touched(steps, owner).withColumn("touch", F.lit(1))
+    filled = stored.select(key).join(touches.select(key).distinct(), key, "left_semi")
+    keys = union_all([touches, filled]).groupBy(key).agg(F.count("touch") > 1, F.bool_or(F.isnull("touch")))
+    keys = materialize(keys.toDF(*key, "is_shared", "is_filled").where("is_shared OR is_filled"))
+
+    steps = lookup(steps, keys.toDF(*owner, "old_year", "old_shared", "old_filled"), [*owner, "old_year"])
+    steps = lookup(steps, keys, key).fillna(False, ["old_shared", "old_filled", "is_shared", "is_filled"])
+    return steps.withColumns(
+        {
+            "role": F.lit(_STEP),
+            "is_linked": F.expr("old_shared OR is_shared"),
+            "error": first_broken({NO_SUCH_FACT: "old_year IS NOT NULL AND NOT old_filled", DUPLICATE_KEY: "is_filled"}),
+            "applied": F.lit(False),
+            "n_moves": F.isnotnull("old_year").cast("long"),
+        }
+    ).drop("old_shared", "is_shared")
 
-    starts = _chunk_starts(filled, steps.limit(0), last_chunks, owner)
-    walked = materialize(_walk_groups(starts, steps, chunk))
+
+def _years_touched(steps: DataFrame, columns: list[str]) -> DataFrame:
+    return steps.select(*columns, F.explode(F.array_compact(F.array("old_year", "year"))).alias("year"))
+
+
+def _walk_until_settled(steps: DataFrame, findings: DataFrame, owner: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The last walk of every chunk, and the statements that fail. Settled chunks are written only once."""
+    chunk = [*owner, "chunk"]
+    walks, unsettled, hints = [], steps, findings.limit(0)
     while True:
-        guessed, starts = starts, materialize(_chunk_starts(filled, walked.where("applied"), last_chunks, owner))
-        differences = guessed.unionByName(starts).groupBy(*chunk, "year").count().where("count = 1")
-        stale = materialize(differences.select(chunk).distinct())
-        if stale.isEmpty():
+        walks.append(materialize(_walk_groups(unsettled, chunk)).withColumn("walk", F.lit(len(walks))))
+        findings = materialize(findings.union(_findings(walks[-1], owner)))
+        both = union_all([hints, _hints(steps, findings, owner).withColumn("holds", F.lit(True))])
+        compared = materialize(both.groupBy(*chunk, *_SUBJECT).agg(F.max("holds").alias("holds"), F.count("*").alias("n")))
+        if compared.where("n = 1").isEmpty():
             break
-        again = _walk_groups(*[lookup(rows, stale, chunk, "left_semi") for rows in (starts, steps)], chunk)
-        walked = materialize(lookup(walked, stale, chunk, "left_anti").unionByName(again))
+        stale = measured(compared.where("n = 1").select(chunk).distinct())
+        hints, findings = compared.where("holds").drop("holds", "n"), findings.join(stale, chunk, "left_anti")
+        unsettled = union_all([steps, hints.withColumn("role", F.lit(_HINT))]).join(stale, chunk, "left_semi")
 
-    # A chunk's journeys, at most one per year, act as one statement; walking those joins them up.
-    legs = walked.where(F.col("role") == _JOURNEY).withColumn("seq", F.col("chunk")).drop("chunk")
-    journeys = _walk_groups(filled, legs, owner).where(F.col("role") == _JOURNEY)
-    return walked.where(F.col("role") == _STEP).drop("chunk").unionByName(journeys)
-
-
-def _with_chunk(steps: DataFrame, owner: list[str], chunk_size: int) -> DataFrame:
-    statement = [*owner, "seq"]
-    numbered = with_position(steps.select(statement).distinct(), statement)
-    firsts = measured(numbered.groupBy(owner).agg(F.min("position").alias("first")))
-    chunk = F.expr(f"(position - first) div {chunk_size}").alias("chunk")
-    return steps.join(lookup(numbered, firsts, owner).select(*statement, chunk), statement)
-
-
-def _chunk_starts(filled: DataFrame, applied: DataFrame, last_chunks: DataFrame, owner: list[str]) -> DataFrame:
-    """The years filled at the start of each chunk: as the last `applied` step before it left them."""
-    writes = F.expr("stack(2, old_year, false, year, true) AS (year, is_filled)")
-    chunk_ends = (
-        applied.select(*owner, "chunk", "seq", writes)
-        .dropna(subset="year")
-        .groupBy(*owner, "year", "chunk")
-        .agg(F.max_by("is_filled", F.struct("seq", "is_filled")).alias("is_filled"))
-    )
-    history = chunk_ends.unionByName(filled.withColumns({"chunk": F.lit(-1), "is_filled": F.lit(True)}))
-    next_write = F.lead("chunk").over(Window.partitionBy(*owner, "year").orderBy("chunk"))
-    return (
-        lookup(history.withColumn("until", next_write), last_chunks, owner)
-        .where("is_filled AND chunk < last_chunk")
-        .select(*owner, "year", F.expr("explode(sequence(chunk + 1, coalesce(until, last_chunk))) AS chunk"))
-    )
+    walked = union_all(walks)
+    redone = walked.where("walk > 0").groupBy(chunk).agg(F.max("walk").alias("last_walk"))
+    walked = walked.join(redone, chunk, "left").where("walk = coalesce(last_walk, 0)").drop("walk", "last_walk")
+    return walked, measured(findings.select("seq").dropna().distinct())
+
+
+def _findings(walked: DataFrame, owner: list[str]) -> DataFrame:
+    """What others may need to know of each chunk: its failed statements, and how it leaves the years it changes."""
+    chunk, steps = [*owner, "chunk"], walked.where(F.col("role") == _STEP)
+    writes = steps.where("applied").selectExpr(*chunk, "seq", "stack(2, old_year, false, year, true) AS (year, fills)")
+    ends = writes.dropna(subset="year").groupBy(*chunk, "year").agg(F.max_by("fills", "seq").alias("is_filled"))
+    return union_all([steps.where("error IS NOT NULL").select(*chunk, "seq"), ends]).select(*chunk, *_SUBJECT)
+
+
+def _hints(steps: DataFrame, findings: DataFrame, owner: list[str]) -> DataFrame:
+    """For each chunk, the years that earlier chunks changed, and its statements that fail in another place."""
+    chunk = [*owner, "chunk"]
+    years = union_all([_years_touched(steps, chunk), findings.dropna(subset="year")])
+    earlier = Window.partitionBy(*owner, "year").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = years.groupBy(*chunk, "year").agg(F.last(F.max("is_filled"), True).over(earlier).alias("is_filled"))
+
+    here = F.struct(chunk)
+    failures = findings.dropna(subset="seq").groupBy("seq").agg(F.min(here).alias("first"), F.max(here).alias("last"))
+    shares = steps.select(*chunk, "seq").join(failures, "seq")
+    blocked = shares.where((F.col("first") != here) | (F.col("last") != here)).select(*chunk, "seq").distinct()
+    return union_all([starts.dropna(subset="is_filled"), blocked])
 
 
-def _walk_groups(starts: DataFrame, steps: DataFrame, group: list[str]) -> DataFrame:
-    outcome = {"error": F.lit(None).cast(TEXT), "applied": F.lit(False)}
-    rows = union_all([steps.withColumn("role", F.lit(_STEP)), starts.withColumn("role", F.lit(_START))])
-    rows = rows.withColumns(outcome).repartition(*group).sortWithinPartitions(*group, "role", "seq")
+def _walk_groups(rows: DataFrame, group: list[str]) -> DataFrame:
+    rows = rows.repartition(*group).sortWithinPartitions(*group, "role", "seq")
     return rows.mapInArrow(partial(_walk_partition, group), rows.schema)
 
 
 def _walk_partition(group: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk sorted batches. The last timeline of each is held back, since it may go on in the next."""
+    """Walk sorted batches. The last group of each is held back, since it may go on in the next."""
     held = []
     for batch in batches:
         rows = pa.Table.from_batches([*held, batch])
-        last_timeline = _run_starts(rows, group)[-1]
-        if last_timeline:
-            yield from _walk(rows[:last_timeline], group).to_batches()
-        held = rows[last_timeline:].to_batches()
+        last_group = _run_starts(rows, group)[-1]
+        if last_group:
+            yield from _walk(rows[:last_group], group).to_batches()
+        held = rows[last_group:].to_batches()
     if held:
         yield from _walk(pa.Table.from_batches(held), group).to_batches()
 
 
 def _walk(rows: pa.Table, group: list[str]) -> pa.Table:
-    """The steps of whole timelines with their outcomes, followed by their journeys."""
-    names = ("role", "old_year", "year", "n_moves", "blocked")
-    role, old_year, year, n_moves, blocked = (_numbers(rows, name).tolist() for name in names)
+    """The steps of whole groups with their outcomes, followed by their journeys."""
+    names = ("role", "seq", "old_year", "year", "old_filled", "is_filled", "n_moves")
+    role, seq, old_year, year, old_filled, is_filled, n_moves = (_numbers(rows, name).tolist() for name in names)
     error, applied = [None] * len(rows), [False] * len(rows)
-    # Per timeline, its filled years. Each maps to its fact's (first step, moves), or to None until it has any.
-    timelines = {start: {} for start in _run_starts(rows, group)}
+    # Per group, the (first step, moves) of each fact that has set out, by the year in which it is now.
+    travellers = {start: {} for start in _run_starts(rows, group)}
 
-    filled = {}
     for start, end in pairwise([*_run_starts(rows, [*group, "role", "seq"]), len(rows)]):
-        filled = timelines.get(start, filled)
-        if role[start] == _START:
-            filled.update(dict.fromkeys(year[start:end]))
+        if start in travellers:
+            under_way, filled, blocked = travellers[start], {}, set()
+        if role[start] == _HINT:
+            filled.update(zip(year[start:end], is_filled[start:end]))
+            blocked.update(seq[hint] for hint in range(start, end) if not year[hint])
             continue
 
-        statement = range(start, end)
+        statement, vacated = range(start, end), dict.fromkeys(old_year[start:end], False)
         for step in statement:
-            if old_year[step] and old_year[step] not in filled:
+            if old_year[step] and not filled.get(old_year[step], old_filled[step]):
                 error[step] = NO_SUCH_FACT
-            elif year[step] in filled and year[step] not in old_year[start:end]:
+            elif filled.get(year[step], is_filled[step]) and year[step] not in vacated:
                 error[step] = DUPLICATE_KEY
-        if any(error[start:end]) or any(blocked[start:end]):
+        if any(error[start:end]) or seq[start] in blocked:
             continue
 
-        departed = [filled.pop(old_year[step], None) or (step, 0) for step in statement]
+        filled.update(vacated)
+        departed = [under_way.pop(old_year[step], (step, 0)) for step in statement]
         for step, (first_step, moves) in zip(statement, departed):
-            filled[year[step]] = (first_step, moves + n_moves[step])
-            applied[step] = True
+            under_way[year[step]] = (first_step, moves + n_moves[step])
+            filled[year[step]] = applied[step] = True
 
-    ends = [(*journey, at) for filled in timelines.values() for at, journey in filled.items() if journey]
+    ends = [(*journey, at) for under_way in travellers.values() for at, journey in under_way.items()]
     first_steps, moves, years = np.array(ends, dtype=np.int64).reshape(-1, 3).T
     steps = _replace(rows, error=error, applied=applied).filter(np.equal(role, _STEP))
     journeys = _replace(rows.take(first_steps), role=[_JOURNEY] * len(ends), year=years, n_moves=moves)

@@ -8,11 +8,11 @@ from dimflow.functions.measures import sums, total_arrivals
 from dimflow.operators import report
 from dimflow.operators.geography import flat_view
 from dimflow.operators.integrity import control_totals
-from dimflow.operators.joins import lookup, measured, union_all
+from dimflow.operators.joins import measured, union_all
 from dimflow.plans.reports import REPORT_YEARS
 from dimflow.plans.workspace import working_copy
 from dimflow.sources.inputs import read_table
-from dimflow.store import Store, YearScope
+from dimflow.store import Store
 from dimflow.tables import (
     CONTINENTS,
     COUNTRIES,
@@ -32,7 +32,7 @@ def update_fact_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the log of year moves and give every fact with the year it came from and its number of moves."""
     warehouse = working_copy(spark, data_dir, [YEARS, FACTS])
     jobs.apply_moves(warehouse, read_table(spark, data_dir, YEAR_MOVES))
-    facts = warehouse.store.facts.join(warehouse.store[MOVED_FACTS], FACT_KEY, "left")
+    facts = warehouse.store.facts.join(MOVED_FACTS.conform(warehouse.store[MOVED_FACTS]), FACT_KEY, "left")
     return facts.withColumn("original_year", F.coalesce("original_year", "year")).fillna({"n_moves": 0})
 
 
@@ -115,10 +115,9 @@ def restate_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload from the feed the years that the delete requests name, and compare before and after."""
     warehouse = working_copy(spark, data_dir)
     years = measured(read_table(spark, data_dir, DELETE_REQUESTS).select("year").dropna().distinct())
-    scope = YearScope.of(years)
 
     def summary(store: Store) -> DataFrame:
-        return report.summarize(store, lookup(store.facts_within(scope), years, ["year"], "left_semi"))
+        return report.summarize(store, store.facts_in_years_of(years))
 
     before = summary(warehouse.store)
     jobs.restate_years(warehouse, years, read_table(spark, data_dir, FEED))

@@ -60,15 +60,15 @@ def approx_frequent_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_countries(read_table(spark, data_dir, FEED))
 
 
-def forecast_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasts for the latest stored year, learnt from the years before. Their mean error is saved."""
+def forecast_arrivals(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Forecasts for the latest stored year, learnt from the years before. Their mean error is saved at `location`."""
     forecasts = materialize(forecast.forecast_latest_year(read_table(spark, data_dir, FACTS)))
-    new_warehouse(spark).commit(Change.replace({FORECAST_ERRORS: forecast.forecast_errors(forecasts)}))
+    new_warehouse(spark, location).commit(Change.replace({FORECAST_ERRORS: forecast.forecast_errors(forecasts)}))
     return forecasts
 
 
-def cluster_countries(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
-    """Each country's segment, by size and mix of modes. The segments' centres and sizes are saved."""
+def cluster_countries(spark: SparkSession, data_dir: str, k: int = 4, location: str | None = None) -> DataFrame:
+    """Each country's segment, by size and mix of modes. Centres and sizes are saved at `location`."""
     segmented = segments.segment_countries(read_table(spark, data_dir, FACTS), k)
-    new_warehouse(spark).commit(Change.replace({SEGMENTS: segments.segment_centres(segmented)}))
+    new_warehouse(spark, location).commit(Change.replace({SEGMENTS: segments.segment_centres(segmented)}))
     return segmented

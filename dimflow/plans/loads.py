@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimflow import jobs
+from dimflow.functions.rules import MAX_YEAR
 from dimflow.operators import loading
 from dimflow.operators.geography import flat_view, member_paths
 from dimflow.operators.joins import lookup
@@ -38,7 +39,7 @@ def flat_ingest_initial(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed into the store and give the flat view, marking the facts that the load added."""
     warehouse = working_copy(spark, data_dir)
-    write_id = jobs.load_feed(warehouse, read_table(spark, data_dir, FEED))
+    write_id = jobs.load_feed(warehouse, read_table(spark, data_dir, FEED), last_year=MAX_YEAR)
     return flat_view(warehouse.store, marked_new(warehouse, FACTS, write_id))
 
 
@@ -46,7 +47,7 @@ def flat_ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed's batches in order, each all or nothing, and give each one's outcome."""
     warehouse = working_copy(spark, data_dir)
     jobs.load_batches(warehouse, read_table(spark, data_dir, FEED))
-    return warehouse.store[BATCH_OUTCOMES].drop("error")
+    return BATCH_OUTCOMES.conform(warehouse.store[BATCH_OUTCOMES]).drop("error")
 
 
 def flat_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,10 @@ from dimflow.plans.common_sql import (
 
 FLAT_INGEST_INITIAL = f"WITH {FEED} SELECT {FLAT_COLUMNS} FROM earliest"
 
-FLAT_INGEST = f"WITH {LOADED} SELECT {FLAT_COLUMNS}, row_id IS NOT NULL AS is_new FROM loaded"
+FLAT_INGEST = f"""
+WITH {LOADED}
+SELECT {FLAT_COLUMNS}, row_id IS NOT NULL AS is_new FROM loaded WHERE year <= 2147483647
+"""
 
 FLAT_INGEST_RESTART = f"""
 WITH {LOADED}

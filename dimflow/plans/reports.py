@@ -22,10 +22,12 @@ def consolidated_report(spark: SparkSession, data_dir: str, n: int | None = REPO
     return report.consolidated_report(read_store(spark, data_dir), n)
 
 
-def report_lines(spark: SparkSession, data_dir: str, n: int | None = REPORT_YEARS) -> DataFrame:
-    """Print the report for the first `n` years to a text file and give its numbered lines."""
+def report_lines(
+    spark: SparkSession, data_dir: str, n: int | None = REPORT_YEARS, location: str | None = None
+) -> DataFrame:
+    """Print the report for the first `n` years to a text file at `location` and give its numbered lines."""
     lines = materialize(layout.report_lines(read_store(spark, data_dir), n))
-    write_report_text(lines, new_location(spark, "report"))
+    write_report_text(lines, location or new_location(spark, "report"))
     return lines
 
 

@@ -8,7 +8,7 @@ from dimflow.functions.measures import total_arrivals
 from dimflow.operators import geography, integrity
 from dimflow.operators.joins import union_all
 from dimflow.plans.workspace import new_warehouse
-from dimflow.scratch import new_location
+from dimflow.scratch import materialize, new_location
 from dimflow.sources.csv_export import export_manifest, read_export, write_export
 from dimflow.sources.inputs import read_store
 from dimflow.sources.warehouse import Warehouse
@@ -19,7 +19,7 @@ from dimflow.tables import FLAT_VIEW
 def store_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a saved store, and list each relation's rows before and after and its columns."""
     warehouse = _saved(spark, data_dir)
-    before = _inventory(warehouse.store).selectExpr("relation", "n_rows AS rows_before")
+    before = materialize(_inventory(warehouse.store).selectExpr("relation", "n_rows AS rows_before"))
     jobs.install(warehouse)
     return before.join(_inventory(warehouse.store).withColumnRenamed("n_rows", "rows_after"), "relation")
 
@@ -45,9 +45,9 @@ def derived_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_store(spark, data_dir).facts.withColumn("total", total_arrivals())
 
 
-def export_flat_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the flat view as CSV and give a manifest, per year, of what reads back."""
-    location = new_location(spark, "export")
+def export_flat_view(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Publish the flat view as CSV at `location` and give a manifest, per year, of what reads back."""
+    location = location or new_location(spark, "export")
     write_export(flat_view(spark, data_dir), location)
     return export_manifest(read_export(spark, location))
 

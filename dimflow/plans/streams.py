@@ -57,8 +57,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir, [COUNTRIES, YEARS, FACTS])
     _work_off(warehouse, DIRECT_FACTS, _deliveries(spark, data_dir, DIRECT_FACTS), sinks.upsert_facts)
     store = warehouse.store
-    winner = F.max_by("row_id", F.struct("sent_at", "row_id")).alias("row_id")
-    return store.facts.join(store[FACT_VERSIONS].groupBy(FACT_KEY).agg(winner), FACT_KEY, "left")
+    return store.facts.join(store[FACT_VERSIONS].drop("sent_at"), FACT_KEY, "left")
 
 
 def stream_report(spark: SparkSession, data_dir: str) -> DataFrame:

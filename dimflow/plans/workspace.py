@@ -11,9 +11,9 @@ from dimflow.sources.warehouse import WRITE_ID, Warehouse
 from dimflow.tables import STORE_TABLES, Table
 
 
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse at a fresh shared location."""
-    return Warehouse(spark, new_location(spark, "warehouse"))
+def new_warehouse(spark: SparkSession, location: str | None = None) -> Warehouse:
+    """The warehouse at `location`, or an empty one at a fresh shared location."""
+    return Warehouse(spark, location or new_location(spark, "warehouse"))
 
 
 def working_copy(spark: SparkSession, data_dir: str, tables: Iterable[Table] = STORE_TABLES) -> Warehouse:

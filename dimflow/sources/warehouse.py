@@ -6,8 +6,8 @@
 
 A statement changes several tables, and Parquet has no transactions. So every statement writes new
 folders, which count only once its commit file appears. A run that dies earlier changes nothing,
-readers never see half a load, and an append never rewrites what is stored. Nothing is deleted
-here; `stale_folders` lists what a retention policy may expire.
+readers never see half a load, and an append never rewrites what is stored. Only a reset removes
+files, and only those that this run wrote; `stale_folders` lists what a retention policy may expire.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import json
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from threading import RLock
 
 from pyspark import inheritable_thread_target
@@ -27,19 +27,24 @@ from dimflow import files
 from dimflow.errors import ConcurrentCommit
 from dimflow.scratch import scratch_scope
 from dimflow.store import Change, Store
-from dimflow.tables import TEXT, Table
+from dimflow.tables import FACT_TABLES, FACT_VERSIONS, FACTS, PENDING_REVISIONS, TEXT, Table
+from dimflow.versions import newest, revised
 
 WRITE_ID = "write"
 
 
 @dataclass(frozen=True)
 class _Commit:
-    """What a commit file holds: the live folders, relative to the location, and the finished runs."""
+    """What a commit file holds: the live folders, relative to the location, and the runs since the last reset."""
 
     version: int = 0
+    last_reset: int = 0
     folders: list[str] = field(default_factory=list)
     run_ids: list[str] = field(default_factory=list)
 
+    def folders_of(self, table: Table) -> list[str]:
+        return [folder for folder in self.folders if folder.startswith(f"{table.name}/")]
+
 
 class Warehouse:
     """The store at `location`. `store` shows it as of the last commit that this object made or saw.
@@ -63,6 +68,11 @@ class Warehouse:
     def version(self) -> int:
         return self._head.version
 
+    @property
+    def streams_folder(self) -> str:
+        """Where streams save their progress. A reset gives a new folder, so that all of them start over alike."""
+        return f"{self.location}/_streams/since-{self._head.last_reset}"
+
     def refresh(self) -> None:
         """Move on to the latest commit, whoever made it."""
         with self._turn:
@@ -70,12 +80,12 @@ class Warehouse:
                 return
             if commits := self._children("commits"):
                 head = _Commit(**json.loads(files.read_text(self.spark, f"{self.location}/{commits[-1]}")))
-                self.store = Store(lambda table: self._read(table, head).drop(WRITE_ID))
+                self.store = Store(lambda table: self._read(table, head, with_write_id=table.is_log))
                 self._head, self._seed = head, {}
 
     def with_write_id(self, table: Table) -> DataFrame:
         """The committed rows of `table`, each with the id under which it was written."""
-        return self._read(table, self._head)
+        return self._read(table, self._head, with_write_id=True)
 
     def run(self, statement: Callable[..., Change | None], *arguments, run_id: str | None = None) -> str | None:
         """Commit `statement(store, *arguments)` on the latest store, and return its write id.
@@ -99,17 +109,17 @@ class Warehouse:
             }
             written = self.stage({write_id: change.added, seed_id: seed})
 
-            cleared = {table.name for table in change.cleared_tables}
-            cleared.update(f"year={year}" for year in change.cleared_years)
-            kept = [folder for folder in self._head.folders if cleared.isdisjoint(folder.split("/"))]
-            self._publish(kept + written, self._head.run_ids + ([run_id] if run_id else []))
+            kept = [folder for folder in self._head.folders if not _is_cleared(folder, change)]
+            self._publish(folders=kept + written, run_ids=self._head.run_ids + ([run_id] if run_id else []))
             return write_id
 
     def reset(self, tables: Mapping[Table, DataFrame]) -> None:
-        """Commit `tables` as the only content, forgetting all other tables and all runs."""
+        """Commit `tables` as the only content, and discard all other tables, all runs and the streams' progress."""
         with self._turn:
             self.refresh()
-            self._publish(self.stage({self.new_write_id(): tables}), run_ids=[])
+            earlier = [f"{self.location}/{write}" for table in self._children("") for write in self._children(table)]
+            self._publish(folders=self.stage({self.new_write_id(): tables}), run_ids=[], last_reset=self.version + 1)
+            files.discard_own(self.spark, earlier)
 
     def new_write_id(self) -> str:
         return f"v{self.version + 1}-{uuid.uuid4().hex[:12]}"
@@ -133,8 +143,8 @@ class Warehouse:
                     stale += self._children(write) if write in partly_live else [write]
         return [f"{self.location}/{folder}" for folder in stale if folder not in live]
 
-    def _publish(self, folders: list[str], run_ids: list[str]) -> None:
-        commit = _Commit(self.version + 1, folders, run_ids)
+    def _publish(self, **changed) -> None:
+        commit = replace(self._head, version=self.version + 1, **changed)
         draft = files.draft_path(f"{self.location}/commits")
         files.write_text(self.spark, draft, json.dumps(asdict(commit), indent=1))
         if not files.publish(self.spark, draft, self._commit_path(commit.version)):
@@ -153,13 +163,23 @@ class Warehouse:
         folder = f"{table.name}/{WRITE_ID}={write_id}"
         partitions = ["year"] if table.by_year else []
         sized = table.conform(rows).hint("rebalance", *partitions)
-        sized.write.partitionBy(*partitions).parquet(f"{self.location}/{folder}")
+        files.write_folder(self.spark, f"{self.location}/{folder}", sized.write.partitionBy(*partitions).parquet)
         return self._children(folder) if table.by_year else [folder]
 
-    def _read(self, table: Table, commit: _Commit) -> DataFrame:
-        paths = [f"{self.location}/{folder}" for folder in commit.folders if folder.startswith(f"{table.name}/")]
-        if not paths:
-            return table.empty(self.spark).withColumn(WRITE_ID, F.lit(None).cast(TEXT))
-        reader = self.spark.read.schema(table.schema.add(WRITE_ID, TEXT))
-        rows = reader.option("basePath", f"{self.location}/{table.name}").parquet(*paths)
-        return rows.select(*table.columns, WRITE_ID)
+    def _read(self, table: Table, commit: _Commit, with_write_id: bool = False) -> DataFrame:
+        if paths := [f"{self.location}/{folder}" for folder in commit.folders_of(table)]:
+            reader = self.spark.read.schema(table.schema.add(WRITE_ID, TEXT))
+            rows = reader.option("basePath", f"{self.location}/{table.name}").parquet(*paths)
+        else:
+            rows = table.empty(self.spark).withColumn(WRITE_ID, F.lit(None).cast(TEXT))
+        rows = rows.select([*table.columns, WRITE_ID] if with_write_id else table.columns)
+        if table is FACTS and commit.folders_of(PENDING_REVISIONS):
+            return revised(rows, self._read(PENDING_REVISIONS, commit))
+        return newest(rows) if table is FACT_VERSIONS and paths else rows
+
+
+def _is_cleared(folder: str, change: Change) -> bool:
+    name, year = folder.partition("/")[0], folder.partition("/year=")[2]
+    if year and int(year) in change.cleared_years and any(table.name == name for table in FACT_TABLES):
+        return True
+    return any(table.name == name for table in change.cleared_tables)

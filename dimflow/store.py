@@ -4,34 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimflow.tables import CONTINENTS, COUNTRIES, FACTS, REGIONS, STORE_TABLES, YEARS, Table
-
-MAX_LISTED_YEARS = 4096
+from dimflow.tables import (
+    CONTINENTS,
+    COUNTRIES,
+    FACT_KEY,
+    FACT_NOTES,
+    FACT_TABLES,
+    FACTS,
+    PENDING_REVISIONS,
+    REGIONS,
+    STORE_TABLES,
+    YEARS,
+    Table,
+)
+from dimflow.versions import revised
 
 
 @dataclass(frozen=True)
 class YearScope:
-    """The years that a statement can touch, so that the other fact folders are neither read nor written.
+    """The years that a statement can touch, so that the other year folders are neither read nor written."""
 
-    `years` is None for "any year", which is always a safe answer.
-    """
+    years: frozenset[int]
 
-    years: frozenset[int] | None
+    @classmethod
+    def of(cls, stored: DataFrame) -> YearScope:
+        """The years of `stored` rows, of which there are no more than year folders."""
+        return cls(frozenset(row.year for row in stored.select("year").distinct().collect()))
 
     @classmethod
-    def of(cls, rows: DataFrame) -> YearScope:
-        """The years that `rows` name, or any year if they name too many to list."""
-        named = rows.select("year").dropna().distinct().orderBy("year").take(MAX_LISTED_YEARS + 1)
-        return cls(frozenset(row.year for row in named) if len(named) <= MAX_LISTED_YEARS else None)
+    def named_by(cls, rows: DataFrame, stored: DataFrame) -> YearScope:
+        """Those years of `stored` rows that incoming `rows` name, however many others they name too."""
+        return cls.of(rows.select("year").distinct().join(stored.select("year"), "year", "left_semi"))
 
     def covers_row(self) -> Column:
-        if self.years is None:
-            return F.lit(True)
         return F.expr(f"year IN ({', '.join(map(str, sorted(self.years)))})") if self.years else F.lit(False)
 
 
@@ -39,8 +49,8 @@ class YearScope:
 class Change:
     """What a statement does to a store, as lazy DataFrames.
 
-    First the stored rows of `cleared_tables` and the facts of `cleared_years` go, then `added` is
-    appended. Added rows may carry more columns than their table declares.
+    First the stored rows of `cleared_tables` go, and the facts of `cleared_years` with all that is noted
+    about them. Then `added` is appended. Added rows may carry more columns than their table declares.
     """
 
     added: Mapping[Table, DataFrame] = field(default_factory=dict)
@@ -53,14 +63,11 @@ class Change:
 
     @classmethod
     def replace(cls, rows: Mapping[Table, DataFrame]) -> Change:
-        return cls(rows, cleared_tables=frozenset(rows))
+        return cls(rows, cleared_tables=frozenset(rows) | ({PENDING_REVISIONS} if FACTS in rows else set()))
 
     @classmethod
-    def replace_facts(cls, scope: YearScope, facts: DataFrame) -> Change:
-        """Put `facts` in place of the stored facts within `scope`."""
-        if scope.years is None:
-            return cls.replace({FACTS: facts})
-        return cls({FACTS: facts}, cleared_years=scope.years)
+    def of_all(cls, changes: Iterable[Change]) -> Change:
+        return reduce(cls.then, changes, cls())
 
     def then(self, later: Change) -> Change:
         """One change with the effect of this one followed by `later`."""
@@ -75,13 +82,15 @@ class Change:
         """The `stored` rows of `table` that this change keeps."""
         if table in self.cleared_tables:
             return stored.limit(0)
-        if table.by_year and self.cleared_years:
+        if table in FACT_TABLES and self.cleared_years:
             return stored.where(~YearScope(self.cleared_years).covers_row())
         return stored
 
     def apply(self, table: Table, stored: DataFrame) -> DataFrame:
         """The rows of `table` after this change."""
         kept = self.survivors(table, stored)
+        if table is FACTS and PENDING_REVISIONS in self.added:
+            kept = revised(kept, PENDING_REVISIONS.conform(self.added[PENDING_REVISIONS]))
         return table.conform(kept).union(table.conform(self.added[table])) if table in self.added else kept
 
 
@@ -136,5 +145,25 @@ class Store:
         return self.facts.where(scope.covers_row())
 
     def facts_in_years_of(self, rows: DataFrame) -> DataFrame:
-        """At least the facts of the years that `rows` name."""
-        return self.facts_within(YearScope.of(rows))
+        return self.facts_within(YearScope.named_by(rows, self.years))
+
+    def replace_facts(self, scope: YearScope, facts: DataFrame, fates: DataFrame | None = None) -> Change:
+        """The change that puts `facts` in place of the stored facts within `scope`.
+
+        `fates` has the keys of the facts that leave their key, with a `new_country_id` and `new_year` unless
+        they are deleted. Their sources and versions share that fate.
+        """
+        added = {FACTS: facts}
+        for table in FACT_NOTES:
+            if not (notes := self[table].where(scope.covers_row())).isEmpty():
+                added[table] = notes if fates is None else follow(notes, fates)
+        return Change(added, cleared_years=scope.years)
+
+
+def follow(rows: DataFrame, fates: DataFrame) -> DataFrame:
+    """`rows` about facts, under the new keys that `fates` give. Without such columns, `fates` are deletes."""
+    new_keys = {name: f"new_{name}" for name in FACT_KEY if f"new_{name}" in fates.columns}
+    if not new_keys:
+        return rows.join(fates, [name for name in FACT_KEY if name in fates.columns], "left_anti")
+    joined = rows.join(fates.select(*FACT_KEY, *new_keys.values()), FACT_KEY, "left")
+    return joined.withColumns({name: F.coalesce(new, name) for name, new in new_keys.items()}).select(rows.columns)

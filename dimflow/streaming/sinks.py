@@ -13,9 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from dimflow.functions import rules
 from dimflow.operators import loading, report, validation
 from dimflow.operators.joins import narrowed
+from dimflow.operators.matching import first_per_key
 from dimflow.scratch import materialize
 from dimflow.sources.warehouse import Warehouse
-from dimflow.store import Change, Store
+from dimflow.store import Change, Store, YearScope
 from dimflow.tables import (
     COUNTED_KEYS,
     DAILY_QUALITY,
@@ -83,7 +84,8 @@ def _writer(warehouse: Warehouse, stream: DataFrame, name: str, statement: State
     def commit(rows: DataFrame, _batch_id: int) -> None:
         warehouse.run(statement, rows)
 
-    return stream.writeStream.option("checkpointLocation", f"{warehouse.location}/_streams/{name}").foreachBatch(commit)
+    warehouse.refresh()
+    return stream.writeStream.option("checkpointLocation", f"{warehouse.streams_folder}/{name}").foreachBatch(commit)
 
 
 def _once_per_row(statement: Statement, name: str) -> Statement:
@@ -115,10 +117,10 @@ def _logging_sources(statement: Statement, name: str) -> Statement:
 
 
 def _extend_report(store: Store, feed: DataFrame) -> Change:
-    """Count each key once, so repeating any rows changes nothing."""
-    winners = validation.first_per_key(validation.valid_rows(feed), FLAT_KEY)
-    counted = narrowed(store[COUNTED_KEYS], feed, "country")
-    gained = materialize(winners.join(counted, FLAT_KEY, "left_anti"))
+    """Count each key once, so repeating any rows changes nothing. Only the keys of the rows' years are read."""
+    valid = validation.valid_rows(feed)
+    counted = store[COUNTED_KEYS].where(YearScope.named_by(valid, store[SUMMARY]).covers_row())
+    gained = materialize(first_per_key(valid, FLAT_KEY).join(narrowed(counted, feed, "country"), FLAT_KEY, "left_anti"))
     summary = report.merge_summaries(store[SUMMARY], report.summarize_flat(gained))
     figures = Change.replace({SUMMARY: summary, REPORT: report.report_of_summary(summary)})
     return Change.append({COUNTED_KEYS: gained}).then(figures)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -29,7 +30,7 @@ class Table:
     """A table's name, column types and constraints.
 
     A foreign key is the column named like the primary key of one of `parents`. A table marked
-    `by_year` is written in one folder per year.
+    `by_year` is written in one folder per year. The rows of a log are read with the id of their `write`.
     """
 
     name: str
@@ -38,6 +39,7 @@ class Table:
     natural_key: tuple[str, ...] = field(default=(), repr=False)
     parents: tuple[Table, ...] = field(default=(), repr=False)
     by_year: bool = field(default=False, repr=False)
+    is_log: bool = field(default=False, repr=False)
 
     @property
     def columns(self) -> list[str]:
@@ -104,37 +106,54 @@ DELETE_REQUESTS = Table(
     "delete_requests",
     dict(request_id=ID, continent_id=ID, region_id=ID, country_id=ID, year=YEAR, sent_at=CLOCK),
 )
+MEMBER_RENAMES = Table("member_renames", dict(row_id=ID, relation=TEXT, member_id=ID, name=TEXT))
+MEMBER_MOVES = Table("member_moves", dict(row_id=ID, relation=TEXT, member_id=ID, parent_id=ID))
+MEMBER_ENTRIES = Table(
+    "member_entries", dict(row_id=ID, relation=TEXT, continent=TEXT, region=TEXT, country=TEXT, year=YEAR)
+)
 
 # Quarantines and logs, committed together with the change they describe.
 
-REJECTED_ROWS = Table("rejected_rows", dict(row_id=ID, **FLAT_ROW, error=TEXT))
-REJECTED_FACTS = Table("rejected_facts", dict(row_id=ID, **FACTS.types, error=TEXT))
-MALFORMED_LINES = Table("malformed_lines", FEED_LINES.types)
-TOTAL_WARNINGS = Table("total_warnings", dict(row_id=ID, total=MEASURE, computed_total=SUM))
-BATCH_OUTCOMES = Table(
+_log = partial(Table, is_log=True)
+
+REJECTED_ROWS = _log("rejected_rows", dict(row_id=ID, **FLAT_ROW, error=TEXT))
+REJECTED_FACTS = _log("rejected_facts", dict(row_id=ID, **FACTS.types, error=TEXT))
+MALFORMED_LINES = _log("malformed_lines", FEED_LINES.types)
+TOTAL_WARNINGS = _log("total_warnings", dict(row_id=ID, total=MEASURE, computed_total=SUM))
+BATCH_OUTCOMES = _log(
     "batch_outcomes",
     dict(batch_id=ID, n_rows=SUM, committed=FLAG, failed_row_id=ID, error=TEXT, loaded_total=SUM),
 )
-REFUSED_MOVES = Table(
-    "refused_moves", dict(move_id=ID, country_id=ID, old_year=YEAR, new_year=YEAR, error=TEXT)
+REFUSED_MOVES = _log("refused_moves", dict(move_id=ID, country_id=ID, old_year=YEAR, new_year=YEAR, error=TEXT))
+MOVED_FACTS = _log("moved_facts", dict(country_id=ID, year=YEAR, original_year=YEAR, n_moves=SUM))
+FACT_REVISIONS = _log("fact_revisions", dict(row_id=ID, **FACTS.types, stored_air=MEASURE, stored_sea=MEASURE))
+FACT_CORRECTIONS = _log(
+    "fact_corrections", dict(country_id=ID, year=YEAR, air_change=SUM, sea_change=SUM, n_applied=SUM, n_refused=SUM)
 )
-MOVED_FACTS = Table("moved_facts", dict(country_id=ID, year=YEAR, original_year=YEAR, n_moves=SUM))
-FACT_REVISIONS = Table(
-    "fact_revisions", dict(row_id=ID, **FACTS.types, stored_air=MEASURE, stored_sea=MEASURE)
-)
-STATEMENT_OUTCOMES = Table(
+STATEMENT_OUTCOMES = _log(
     "statement_outcomes", dict(position=SUM, kind=TEXT, statement_id=ID, sent_at=CLOCK, error=TEXT)
 )
+RENAME_OUTCOMES = _log("rename_outcomes", dict(**MEMBER_RENAMES.types, outcome=TEXT))
+REPARENT_OUTCOMES = _log("reparent_outcomes", dict(**MEMBER_MOVES.types, outcome=TEXT))
+ENTRY_OUTCOMES = _log("entry_outcomes", dict(**MEMBER_ENTRIES.types, outcome=TEXT))
+MERGE_OUTCOMES = _log("merge_outcomes", dict(country_id=ID, country=TEXT, keeper_id=ID, refused=FLAG))
+CLASHING_YEARS = _log("clashing_years", dict(keeper_id=ID, year=YEAR, n_facts=SUM))
 
 # State that later statements depend on.
 
 LAST_IDS = Table("last_ids", dict(relation=TEXT, last_id=ID))
 STREAMED_ROWS = Table("streamed_rows", dict(stream=TEXT, row_id=ID))
-FACT_SOURCES = Table("fact_sources", dict(stream=TEXT, row_id=ID, country_id=ID, year=YEAR))
-FACT_VERSIONS = Table("fact_versions", dict(country_id=ID, year=YEAR, sent_at=CLOCK, row_id=ID))
-COUNTED_KEYS = Table("counted_keys", dict(continent=TEXT, region=TEXT, country=TEXT, year=YEAR))
+FACT_SOURCES = Table("fact_sources", dict(stream=TEXT, row_id=ID, country_id=ID, year=YEAR), by_year=True)
+FACT_VERSIONS = Table("fact_versions", dict(country_id=ID, year=YEAR, sent_at=CLOCK, row_id=ID), by_year=True)
+COUNTED_KEYS = Table("counted_keys", dict(continent=TEXT, region=TEXT, country=TEXT, year=YEAR), by_year=True)
 STREAM_STATE = (STREAMED_ROWS, FACT_SOURCES, FACT_VERSIONS, COUNTED_KEYS)
 
+# Newer measures for stored facts. Readers see them at once; the next rewrite of their year folds them in.
+PENDING_REVISIONS = Table("pending_revisions", dict(**FACT_VERSIONS.types, air=MEASURE, sea=MEASURE), by_year=True)
+# What is noted about single facts, and so moves and goes with them.
+FACT_NOTES = (FACT_SOURCES, FACT_VERSIONS)
+FACT_TABLES = (FACTS, PENDING_REVISIONS, *FACT_NOTES)
+
 # Derived tables.
 
 FLAT_VIEW = Table("flat_view", {**FLAT_ROW, "total": SUM})
