@@ -28,18 +28,22 @@ def plain_name(name: Column) -> Column:
     return F.trim(F.regexp_replace(folded, "[ \t\N{NO-BREAK SPACE}]+", " "))
 
 
+def variant_groups(countries: DataFrame) -> DataFrame:
+    """The countries that share their plain name with another of their region, and each group's smallest id."""
+    group = ["region_id", "plain"]
+    countries = materialize(countries.withColumn("plain", plain_name(F.col("country"))))
+    groups = countries.groupBy(group).agg(F.min("country_id").alias("keeper_id"), F.count("*").alias("size"))
+    variants = lookup(countries, groups.where("size > 1"), group, "inner")
+    return materialize(variants.select("country_id", "region_id", "country", "keeper_id"))
+
+
 def name_variants(store: Store) -> DataFrame:
     """Countries of one region that share their plain name, and whether their facts could be merged.
 
     `keeper_id` is the group's smallest id. `clashing_years` counts the country's facts in years in
     which another country of the group has one too.
     """
-    group = ["region_id", "plain"]
-    countries = materialize(store.countries.withColumn("plain", plain_name(F.col("country"))))
-    groups = countries.groupBy(group).agg(F.min("country_id").alias("keeper_id"), F.count("*").alias("size"))
-    variants = lookup(countries, groups.where("size > 1"), group, "inner")
-    variants = materialize(variants.select("country_id", "region_id", "country", "keeper_id"))
-
+    variants = variant_groups(store.countries)
     facts = store.facts.join(variants, "country_id").select("country_id", "keeper_id", "year")
     years = facts.groupBy("keeper_id", "year").agg(F.min("country_id").alias("country_id"), F.count("*").alias("n"))
     tallies = [

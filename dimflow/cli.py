@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dimflow import jobs
 from dimflow.errors import ConcurrentCommit, ConstraintViolation
+from dimflow.functions.rules import MAX_YEAR
 from dimflow.operators import integrity, layout, report
 from dimflow.operators.geography import flat_view
 from dimflow.session import get_session
@@ -18,7 +19,17 @@ from dimflow.sources.report_text import write_report_text
 from dimflow.sources.warehouse import Warehouse
 from dimflow.streaming import sinks
 from dimflow.streaming.inbox import Inbox
-from dimflow.tables import DELETE_REQUESTS, DIRECT_FACTS, FEED, STORE_TABLES, YEAR_MOVES, Table
+from dimflow.tables import (
+    DELETE_REQUESTS,
+    DIRECT_FACTS,
+    FEED,
+    MEMBER_ENTRIES,
+    MEMBER_MOVES,
+    MEMBER_RENAMES,
+    STORE_TABLES,
+    YEAR_MOVES,
+    Table,
+)
 
 Options = argparse.Namespace
 Handler = Callable[[Warehouse, Options], int | None]
@@ -41,6 +52,8 @@ _OPTIONS = {
     "--facts": dict(required=True, help="Parquet path of rows that carry a country id"),
     "--moves": dict(required=True, help="Parquet path of year moves"),
     "--requests": dict(required=True, help="Parquet path of delete requests"),
+    "--members": dict(required=True, help="Parquet path of rows that each name a dimension and one member"),
+    "--set": dict(required=True, nargs="+", metavar="COLUMN=SQL", help="new values, which may use the old ones"),
     "--inbox": dict(required=True, help="folder in which Parquet deliveries arrive"),
     "--out": dict(required=True, help="location at which to publish"),
     "--table": dict(required=True, choices=_TABLES),
@@ -93,7 +106,7 @@ def load(warehouse: Warehouse, options: Options) -> None:
     elif options.mode == "upsert":
         jobs.upsert_feed(warehouse, feed, options.run_id)
     else:
-        jobs.load_feed(warehouse, feed, options.mode == "strict", options.run_id)
+        jobs.load_feed(warehouse, feed, options.mode == "strict", options.run_id, MAX_YEAR)
 
 
 @_command("--csv", "--run-id")
@@ -133,6 +146,43 @@ def apply_moves(warehouse: Warehouse, options: Options) -> None:
     jobs.apply_moves(warehouse, _read(warehouse, YEAR_MOVES, options.moves), options.run_id)
 
 
+@_command("--where", "--set", "--run-id")
+def update(warehouse: Warehouse, options: Options) -> None:
+    """Set columns of the facts that meet a condition, all or none."""
+    values = {name.strip(): F.expr(value) for name, _, value in (pair.partition("=") for pair in options.set)}
+    jobs.update_facts(warehouse, F.expr(options.where), values, options.run_id)
+
+
+@_command("--facts", "--run-id")
+def correct(warehouse: Warehouse, options: Options) -> None:
+    """Correct the measures of stored facts."""
+    jobs.correct_facts(warehouse, _read(warehouse, DIRECT_FACTS, options.facts), options.run_id)
+
+
+@_command("--members", "--run-id")
+def rename(warehouse: Warehouse, options: Options) -> None:
+    """Rename members from rows of relation, member_id and name."""
+    jobs.rename_members(warehouse, _read(warehouse, MEMBER_RENAMES, options.members), options.run_id)
+
+
+@_command("--members", "--run-id")
+def reparent(warehouse: Warehouse, options: Options) -> None:
+    """Move regions and countries from rows of relation, member_id and parent_id."""
+    jobs.reparent_members(warehouse, _read(warehouse, MEMBER_MOVES, options.members), options.run_id)
+
+
+@_command("--members", "--run-id")
+def insert_members(warehouse: Warehouse, options: Options) -> None:
+    """Insert members and years without facts from rows of relation, continent, region, country and year."""
+    jobs.insert_members(warehouse, _read(warehouse, MEMBER_ENTRIES, options.members), options.run_id)
+
+
+@_command("--run-id")
+def merge_variants(warehouse: Warehouse, options: Options) -> None:
+    """Reunite countries that differ only in case, blanks or Unicode form."""
+    jobs.merge_variants(warehouse, options.run_id)
+
+
 @_command("--table", "--where", "--run-id")
 def delete(warehouse: Warehouse, options: Options) -> None:
     """Delete the rows of a table that meet a condition, and all beneath them."""

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 
 from dimflow.catalog import register_views
-from dimflow.operators import batches, deleting, layout, loading, moving, replay, report
+from dimflow.operators import announcing, batches, correcting, deleting, layout, loading, moving, replay, report
 from dimflow.scratch import materialize
 from dimflow.sources.report_text import write_report_text
 from dimflow.sources.warehouse import Warehouse
@@ -29,7 +29,10 @@ def save_store(warehouse: Warehouse, store: Store) -> None:
 
 
 def compact(warehouse: Warehouse, tables: Iterable[Table] = (*STORE_TABLES, *STREAM_STATE)) -> str | None:
-    """Rewrite `tables`, which many small loads leave spread over many folders, into well-sized files."""
+    """Rewrite `tables`, which many small loads leave spread over many folders, into well-sized files.
+
+    Pending revisions are folded into the facts, and only the newest version of each fact is kept.
+    """
 
     def rewrite(store: Store) -> Change:
         return Change.replace({table: store[table] for table in tables if not store[table].isEmpty()})
@@ -37,9 +40,11 @@ def compact(warehouse: Warehouse, tables: Iterable[Table] = (*STORE_TABLES, *STR
     return warehouse.run(rewrite)
 
 
-def load_feed(warehouse: Warehouse, feed: DataFrame, strict: bool = False, run_id: str | None = None) -> str | None:
-    """Load flat rows. Bad rows are quarantined, or with `strict` raise `ConstraintViolation`."""
-    return warehouse.run(loading.load_flat, feed, strict, run_id=run_id)
+def load_feed(
+    warehouse: Warehouse, feed: DataFrame, strict: bool = False, run_id: str | None = None, last_year: int | None = None
+) -> str | None:
+    """Load flat rows. Bad ones, and any after `last_year`, are quarantined or with `strict` fail the load."""
+    return warehouse.run(loading.load_flat, feed, strict, last_year, run_id=run_id)
 
 
 def load_batches(warehouse: Warehouse, feed: DataFrame, run_id: str | None = None) -> str | None:
@@ -88,6 +93,31 @@ def apply_moves(warehouse: Warehouse, moves: DataFrame, run_id: str | None = Non
     return warehouse.run(moving.apply_moves, moves, run_id=run_id)
 
 
+def correct_facts(warehouse: Warehouse, corrections: DataFrame, run_id: str | None = None) -> str | None:
+    """Set the measures of stored facts from id-keyed rows, quarantining those that are bad or name no fact."""
+    return warehouse.run(correcting.correct_facts, corrections, run_id=run_id)
+
+
+def rename_members(warehouse: Warehouse, requests: DataFrame, run_id: str | None = None) -> str | None:
+    """Rename members from (relation, member_id, name) rows, refusing a null name or one that a sibling has."""
+    return warehouse.run(correcting.rename_members, requests, run_id=run_id)
+
+
+def reparent_members(warehouse: Warehouse, requests: DataFrame, run_id: str | None = None) -> str | None:
+    """Move members by (relation, member_id, parent_id) rows, refusing unknown parents and repeated names."""
+    return warehouse.run(correcting.reparent_members, requests, run_id=run_id)
+
+
+def merge_variants(warehouse: Warehouse, run_id: str | None = None) -> str | None:
+    """Reunite countries that differ only in case, blanks or Unicode form, unless their years clash."""
+    return warehouse.run(correcting.merge_variants, run_id=run_id)
+
+
+def insert_members(warehouse: Warehouse, entries: DataFrame, run_id: str | None = None) -> str | None:
+    """Insert members and years without facts from (relation, continent, region, country, year) rows."""
+    return warehouse.run(announcing.insert_members, entries, run_id=run_id)
+
+
 def delete_where(warehouse: Warehouse, table: Table, condition: Column, run_id: str | None = None) -> str | None:
     """Delete the rows of one of the five tables that meet `condition`, and all beneath them."""
     return warehouse.run(deleting.delete_where, table, condition, run_id=run_id)

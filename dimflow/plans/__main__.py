@@ -6,12 +6,12 @@ from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
-from dimflow.plans import changes, checks, insights, loads, members, reports, storage, streams
+from dimflow.plans import changes, checks, corrections, insights, loads, members, reports, storage, streams
 from dimflow.session import get_session
 
 
 def all_queries() -> Iterator[Callable[..., DataFrame]]:
-    for module in (reports, loads, checks, members, changes, storage, streams, insights):
+    for module in (reports, loads, checks, members, changes, corrections, storage, streams, insights):
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
                 yield function
