@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from dimflow import Store
 from dimflow.operators.geography import flat_view, member_paths
-from dimflow.tables import COUNTRY, DELETE_REQUESTS, DIRECT_FACTS, FEED, FEED_LINES, STORE_TABLES, YEAR_MOVES
+from dimflow.tables import COUNTRY, DELETE_REQUESTS, DIRECT_FACTS, FACTS, FEED, FEED_LINES, STORE_TABLES, YEAR_MOVES
 
 INPUT_TABLES = (*STORE_TABLES, FEED, FEED_LINES, DIRECT_FACTS, YEAR_MOVES, DELETE_REQUESTS)
 
@@ -56,6 +56,11 @@ def rows_of(rows, *columns):
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+def logged(store, table):
+    """The rows of a log, without the id of the write that each came in."""
+    return rows_of(store[table], *table.columns)
+
+
 def contents(store):
     return {table: rows_of(store[table]) for table in STORE_TABLES}
 
@@ -67,9 +72,9 @@ def facts_by_name(store):
     return facts
 
 
-def files_by_year(store):
+def files_by_year(store, table=FACTS):
     files = defaultdict(set)
-    for path in store.facts.inputFiles():
+    for path in (path for path in store[table].inputFiles() if f"/{table.name}/" in path):
         files[int(re.search(r"/year=(\d+)/", path)[1])].add(path)
     return dict(files)
 

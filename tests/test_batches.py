@@ -8,7 +8,7 @@ from dimflow.plans import loads
 from dimflow.plans.workspace import working_copy
 from dimflow.tables import BATCH_OUTCOMES, FEED
 from tests.sequential import SequentialStore, batches_of
-from tests.support import assert_same_state, frame, read_tables, rows_of
+from tests.support import assert_same_state, frame, logged, read_tables, rows_of
 
 
 def load_in_order(model, feed):
@@ -31,7 +31,7 @@ def test_the_store_holds_only_what_committed_batches_brought(spark, awkward_dir)
     tables, warehouse = read_tables(awkward_dir), working_copy(spark, awkward_dir)
     jobs.load_batches(warehouse, frame(spark, FEED, tables[FEED]))
     model = SequentialStore(tables)
-    assert rows_of(warehouse.store[BATCH_OUTCOMES].drop("error")) == load_in_order(model, tables[FEED])
+    assert rows_of(warehouse.store[BATCH_OUTCOMES].drop("error", "write")) == load_in_order(model, tables[FEED])
     assert_same_state(warehouse.store, model)
 
 
@@ -40,7 +40,7 @@ def test_a_failed_batch_blocks_no_later_one(spark, warehouse):
     claims = [(batch, year) for batch, years in years_by_batch.items() for year in years]
     rows = [(at, batch, "Chile", 3, 1, 2, "South", "America", year) for at, (batch, year) in enumerate(claims)]
     jobs.load_batches(warehouse, frame(spark, FEED, rows))
-    assert rows_of(warehouse.store[BATCH_OUTCOMES]) == [
+    assert logged(warehouse.store, BATCH_OUTCOMES) == [
         (1, 2, False, 1, "NON_POSITIVE_YEAR", 0),
         (2, 2, True, None, None, 6),
         (3, 3, False, 5, "DUPLICATE_KEY", 0),
@@ -51,18 +51,25 @@ def test_a_failed_batch_blocks_no_later_one(spark, warehouse):
 
 
 @pytest.mark.parametrize(
-    ("keys_by_batch", "sweep_claims"),
+    "keys_by_batch",
     [
-        pytest.param([{at, at + 1} for at in range(3000)], 2501, id="chain-longer-than-a-sweep"),
-        pytest.param([{0}, {0, 1}, set(range(1, 50)), set(range(40, 90)), {89}], 10, id="batch-larger-than-a-sweep"),
-        pytest.param([set(random.Random(at).sample(range(300), 3)) for at in range(500)], 20, id="random"),
+        pytest.param([{at, at + 1} for at in range(3000)], id="one-long-chain"),
+        pytest.param([{at, at + 200} for at in range(3000)], id="many-separate-chains"),
+        pytest.param([{-1, at} if at % 3 == 2 else {at // 3, at // 3 + 1} for at in range(3000)], id="one-hot-key"),
+        pytest.param([{0}, {0, 1}, set(range(1, 50)), set(range(40, 90)), {89}], id="large-batches"),
+        pytest.param([set(random.Random(at).sample(range(300), 3)) for at in range(500)], id="random"),
     ],
 )
-def test_settling_equals_taking_the_batches_in_order(spark, keys_by_batch, sweep_claims):
+def test_settling_equals_taking_the_batches_in_order(spark, keys_by_batch):
     holders = {}
     for batch, keys in enumerate(keys_by_batch):
         if keys.isdisjoint(holders):
             holders.update(dict.fromkeys(keys, batch))
     pairs = [(batch, key) for batch, keys in enumerate(keys_by_batch) for key in keys]
-    settled = batches.settle(spark.createDataFrame(pairs, "batch_id bigint, key_id bigint"), sweep_claims)
+    settled = batches.settle(spark.createDataFrame(pairs, "batch_id bigint, key_id bigint"))
     assert rows_of(settled, "key_id", "batch_id") == sorted(holders.items())
+
+
+def test_batches_that_share_no_key_fall_into_separate_conflict_sets(spark):
+    claims = spark.range(600).selectExpr("id AS batch_id", "explode(array(id, id + 200)) AS key_id")
+    assert batches.with_conflict_set(claims).where("conflict_set != batch_id % 200").isEmpty()

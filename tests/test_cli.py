@@ -44,6 +44,14 @@ def test_a_refused_statement_exits_with_its_reason(run, capsys):
     assert "Nothing was changed. DUPLICATE_KEY: country 1, year 2001" in capsys.readouterr().err
 
 
+def test_facts_and_members_are_corrected(spark, run, warehouse, tmp_path):
+    renames = spark.sql("SELECT 'dim_country' AS relation, 2 AS member_id, 'CHILE' AS name")
+    renames.write.parquet(str(tmp_path / "renames"))
+    assert run("update", "--where", "country_id = 2", "--set", "year=year + 2", "sea = if(air = 2, 9, 0)") == 0
+    assert run("rename", "--members", tmp_path / "renames") == run("merge-variants") == 0
+    assert (1, 2002, 2, 9) in rows_of(Warehouse(spark, warehouse.location).store.facts)
+
+
 def test_a_mistyped_location_is_not_taken_for_an_empty_warehouse(run, capsys):
     assert run("audit") == 1
     assert "There is no warehouse" in capsys.readouterr().err

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from dimflow import jobs
 from dimflow.operators import deleting
-from dimflow.tables import CONTINENTS, COUNTRIES, DELETE_REQUESTS, FACTS, REGIONS, YEARS
+from dimflow.tables import CONTINENTS, COUNTRIES, DELETE_REQUESTS, DIRECT_FACTS, FACTS, FEED, REGIONS, YEARS
 from tests.samples import SMALL_STORE
 from tests.support import assert_sound, contents, files_by_year, frame, rows_of
 
@@ -41,7 +41,26 @@ def test_deleting_a_year_rewrites_no_fact(warehouse):
     assert files_by_year(warehouse.store) == {year: before[year] for year in (2000, 2004)}
 
 
-def test_more_years_than_can_be_listed_are_deleted_all_the_same(spark, warehouse):
+@pytest.mark.parametrize(
+    ("requests", "untouched_years"),
+    [
+        pytest.param([(1, None, None, None, 2001)], (2000, 2004), id="year-only"),
+        pytest.param([(1, 99, 99, 99, 1999)], (2000, 2001, 2004), id="unknown-ids"),
+        pytest.param([], (2000, 2001, 2004), id="no-requests"),
+        pytest.param([(1, 3)], (2000, 2004), id="continent-with-facts-in-one-year"),
+    ],
+)
+def test_a_purge_leaves_the_files_of_other_years_alone(spark, warehouse, requests, untouched_years):
+    before, requests = files_by_year(warehouse.store), frame(spark, DELETE_REQUESTS, requests)
+    jobs.run_maintenance(warehouse, requests, DIRECT_FACTS.empty(spark), FEED.empty(spark))
+    jobs.purge(warehouse, requests)
+    after = files_by_year(warehouse.store)
+    assert {year for year in before if after.get(year) == before[year]} == set(untouched_years)
+
+
+def test_thousands_of_unknown_years_leave_pruning_intact(spark, warehouse):
+    before = files_by_year(warehouse.store)
     warehouse.run(deleting.delete_members, {YEARS: spark.range(2001, 20_000).toDF("year")})
+    assert files_by_year(warehouse.store) == {2000: before[2000]}
     assert rows_of(warehouse.store.years) == [(2000, True)]
     assert rows_of(warehouse.store.facts) == [fact for fact in SMALL_STORE[FACTS] if fact[1] == 2000]

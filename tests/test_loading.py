@@ -20,7 +20,7 @@ from dimflow.tables import (
     YEARS,
 )
 from tests.samples import SMALL_FEED, SMALL_STORE
-from tests.support import assert_sound, contents, facts_by_name, feed_of, files_by_year, frame, rows_of
+from tests.support import assert_sound, contents, facts_by_name, feed_of, files_by_year, frame, logged, rows_of
 
 CHILE = ("America", "South", "Chile")
 
@@ -29,7 +29,7 @@ def test_first_load_builds_all_five_tables_and_a_second_adds_nothing(spark, tmp_
     warehouse = Warehouse(spark, str(tmp_path))
     jobs.load_feed(warehouse, feed_of(spark, *SMALL_FEED), strict=True)
     assert contents(warehouse.store) == SMALL_STORE
-    assert rows_of(warehouse.store[TOTAL_WARNINGS]) == [(5, 99, 14)]
+    assert logged(warehouse.store, TOTAL_WARNINGS) == [(5, 99, 14)]
 
     jobs.load_feed(warehouse, feed_of(spark, *SMALL_FEED).drop("row_id"))
     assert contents(warehouse.store) == SMALL_STORE
@@ -45,7 +45,7 @@ def test_names_compare_exactly_and_rejected_rows_create_nothing(spark, warehouse
     store = warehouse.store
     assert rows_of(store.continents) == [*SMALL_STORE[CONTINENTS], (4, "america"), (5, "America "), (6, "")]
     assert rows_of(store.years) == SMALL_STORE[YEARS]
-    assert rows_of(store[REJECTED_ROWS]) == [(4, *bad_row, "NEGATIVE_MEASURE")]
+    assert logged(store, REJECTED_ROWS) == [(4, *bad_row, "NEGATIVE_MEASURE")]
     assert stored_files < set(store.facts.inputFiles())
     assert_sound(store)
 
@@ -59,6 +59,13 @@ def test_a_strict_statement_names_its_first_bad_row_and_writes_nothing(spark, wa
     assert (warehouse.version, warehouse.stale_folders()) == (1, [])
 
 
+def test_a_year_after_the_last_one_allowed_is_quarantined(spark, warehouse):
+    feed = feed_of(spark, *[("Chile", 1, 1, 0, "South", "America", year) for year in (2**31 - 1, 2**31)])
+    jobs.load_feed(warehouse, feed, last_year=2**31 - 1)
+    assert rows_of(warehouse.store[REJECTED_ROWS], "row_id", "error") == [(2, "YEAR_OUT_OF_RANGE")]
+    assert rows_of(warehouse.store.years)[-1] == (2**31 - 1, False)
+
+
 def test_ids_follow_arrival_order_however_the_feed_is_split(spark):
     feed = feed_of(spark, *SMALL_FEED).repartition(5).sortWithinPartitions(F.desc("row_id"))
     countries = dimensions.new_members(Store.empty(spark), feed)[COUNTRY]
@@ -79,7 +86,7 @@ def test_an_append_registers_only_the_years_of_accepted_rows(spark, warehouse):
     store = warehouse.store
     assert rows_of(store.years) == [(1900, False), *SMALL_STORE[YEARS]]
     assert facts_by_name(store)[(*CHILE, 1900)] == (7, 0)
-    assert rows_of(store[REJECTED_FACTS]) == [(2, 99, 1950, 1, 1, "UNKNOWN_COUNTRY")]
+    assert logged(store, REJECTED_FACTS) == [(2, 99, 1950, 1, 1, "UNKNOWN_COUNTRY")]
 
 
 def test_csv_lines_are_loaded_quarantined_or_skipped(spark, warehouse):
@@ -88,8 +95,8 @@ def test_csv_lines_are_loaded_quarantined_or_skipped(spark, warehouse):
     jobs.load_csv(warehouse, frame(spark, FEED_LINES, [(at, "a.csv", text) for at, text in enumerate(texts)]))
     store = warehouse.store
     assert facts_by_name(store)[(*CHILE, 2010)] == (1, 1)
-    assert rows_of(store[MALFORMED_LINES]) == [(2, "a.csv", "a;b")]
-    assert rows_of(store[TOTAL_WARNINGS]) == [(3, 9, 2)]
+    assert logged(store, MALFORMED_LINES) == [(2, "a.csv", "a;b")]
+    assert logged(store, TOTAL_WARNINGS) == [(3, 9, 2)]
     assert rows_of(store[REJECTED_ROWS], "row_id", "error") == [(4, "NULL_REQUIRED")]
 
 
@@ -105,7 +112,7 @@ def test_an_upsert_rewrites_only_the_years_in_which_a_fact_changes(spark, wareho
     )
     for _ in range(2):
         jobs.upsert_feed(warehouse, feed)
-        assert rows_of(warehouse.store[FACT_REVISIONS]) == [(2, 1, 2000, 9, 9, 2, 1), (5, 1, 2010, 1, 1, None, None)]
+        assert logged(warehouse.store, FACT_REVISIONS) == [(2, 1, 2000, 9, 9, 2, 1), (5, 1, 2010, 1, 1, None, None)]
 
     after = files_by_year(warehouse.store)
     assert {year for year in after if after[year] != before.get(year)} == {2000, 2010}

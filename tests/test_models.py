@@ -2,10 +2,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dimflow import Warehouse
 from dimflow.analytics import forecast, segments
 from dimflow.plans import insights
 from dimflow.sources.inputs import read_table
-from dimflow.tables import FACTS
+from dimflow.tables import FACTS, FORECAST_ERRORS, SEGMENTS
 from tests.samples import INT_MAX
 from tests.support import frame, rows_of, session_settings
 
@@ -15,9 +16,9 @@ def sample_dir(data_root):
     return str(data_root / "sf0.01")
 
 
-def test_the_forecast_beats_repeating_the_last_total_without_seeing_the_held_out_year(spark, sample_dir):
-    forecasts = insights.forecast_arrivals(spark, sample_dir)
-    (errors,) = forecast.forecast_errors(forecasts).collect()
+def test_the_forecast_beats_repeating_the_last_total_without_seeing_the_held_out_year(spark, sample_dir, tmp_path):
+    forecasts = insights.forecast_arrivals(spark, sample_dir, location=str(tmp_path))
+    (errors,) = Warehouse(spark, str(tmp_path)).store[FORECAST_ERRORS].collect()
     assert errors.n_countries > 500 and errors.model_error < 0.8 * errors.last_total_error
 
     facts = read_table(spark, sample_dir, FACTS).repartition(5)
@@ -45,13 +46,23 @@ def assert_tight_segments(segmented):
     assert ((points - centres[table.segment]) ** 2).sum() <= 0.4 * (points**2).sum()
 
 
-def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, sample_dir):
-    segmented = insights.cluster_countries(spark, sample_dir)
+def test_segments_are_tight_and_do_not_depend_on_partitioning(spark, sample_dir, tmp_path):
+    segmented = insights.cluster_countries(spark, sample_dir, location=str(tmp_path))
     assert_tight_segments(segmented)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         again = segments.segment_countries(read_table(spark, sample_dir, FACTS).repartition(7), 4)
     assert rows_of(again) == rows_of(segmented)
-    assert sum(n for (n,) in rows_of(segments.segment_centres(segmented), "n_countries")) == segmented.count()
+    by_segment = segmented.toPandas().groupby("segment")
+    expected = np.column_stack([range(4), by_segment.size(), by_segment[list(segments.FEATURES)].mean()])
+    assert np.allclose(rows_of(Warehouse(spark, str(tmp_path)).store[SEGMENTS]), expected)
+
+
+def test_segments_that_have_not_settled_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_PASSES", 2)
+    monkeypatch.setattr(segments, "_seed", lambda cells, weights, k: cells[:k].copy())
+    facts = frame(spark, FACTS, [(key, 2000, round(1.05**key) + 100, 0) for key in range(100, 400)])
+    with pytest.raises(RuntimeError, match="still nearer another centre"):
+        segments.segment_countries(facts, 4)
 
 
 def test_all_segments_are_used_even_if_one_outlier_dwarfs_the_spread_of_the_rest(spark):

@@ -1,14 +1,25 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from dimflow import ConstraintViolation, jobs
-from dimflow.operators import moving, report
+from dimflow.operators import moving, report, timeline
 from dimflow.plans import changes
 from dimflow.sources.inputs import read_store
 from dimflow.tables import FACTS, MOVED_FACTS, REFUSED_MOVES, YEAR_MOVES, YEARS
 from tests.samples import SMALL_STORE
 from tests.sequential import SequentialStore
-from tests.support import assert_same_state, assert_sound, files_by_year, frame, read_tables, rows_of, session_settings
+from tests.support import (
+    assert_same_state,
+    assert_sound,
+    files_by_year,
+    frame,
+    logged,
+    read_tables,
+    rows_of,
+    session_settings,
+)
 
 
 def move_in_order(tables):
@@ -34,7 +45,21 @@ def test_cutting_a_long_timeline_into_chunks_changes_nothing(spark, awkward_dir,
         after = store.after(moving.apply_moves(store, frame(spark, YEAR_MOVES, tables[YEAR_MOVES]), chunk_size))
     model, facts = move_in_order(tables)
     assert_same_state(after, model)
-    assert rows_of(after[MOVED_FACTS]) == [(*fact[:2], *fact[4:]) for fact in facts if fact[5]]
+    assert logged(after, MOVED_FACTS) == [(*fact[:2], *fact[4:]) for fact in facts if fact[5]]
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_hot_country_is_split_and_independent_moves_are_never_walked(spark, store, monkeypatch):
+    pick, walked, walk = random.Random(0), [], timeline._walk_groups
+    hot = [(at, 1, *pick.sample(range(2000, 2006), 2)) for at in range(900)]
+    chains = [(1000 + 10 * at + country, country, 2000 + at, 2001 + at) for country in (2, 3, 4) for at in range(20)]
+    independent = [(2000, 5, 2001, 2030), (2001, 6, 1999, 2030)]
+    tables = {**SMALL_STORE, YEAR_MOVES: [(*move, None) for move in hot + chains + independent]}
+    monkeypatch.setattr(timeline, "_walk_groups", lambda rows, group: walked.append(rows) or walk(rows, group))
+
+    after = store.after(moving.apply_moves(store, frame(spark, YEAR_MOVES, tables[YEAR_MOVES]), chunk_size=200))
+    assert_same_state(after, move_in_order(tables)[0])
+    assert rows_of(walked[0].groupBy("chunk").count()) == [(0, 200), (1, 200), (2, 200), (3, 200), (4, 160)]
 
 
 def test_refused_moves_are_logged_and_years_passed_through_are_registered(spark, warehouse):

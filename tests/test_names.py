@@ -61,7 +61,7 @@ def test_components_join_up_across_many_batches(spark):
     pairs = [*itertools.pairwise(range(400)), *itertools.pairwise(shuffled), *[(2999, n) for n in range(2000, 2300)]]
     edges = spark.createDataFrame([(0, *pair) for pair in pairs], "block bigint, node bigint, neighbour bigint")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        found = rows_of(connected_components(edges))
+        found = rows_of(connected_components(edges, edges_per_merge=50))
     assert found == sorted((node, min(group)) for node, group in components_by_merging(pairs).items())
 
 

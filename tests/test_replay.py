@@ -1,21 +1,20 @@
 from datetime import datetime
 
-from dimflow import jobs
-from dimflow.operators import replay
+from dimflow.operators import replay, timeline
 from dimflow.plans import changes
 from dimflow.plans.workspace import working_copy
 from dimflow.tables import DELETE_REQUESTS, DIRECT_FACTS, FEED, FLAT_KEY, STATEMENT_OUTCOMES, YEAR_MOVES
 from tests.samples import SMALL_STORE
 from tests.sequential import SequentialStore
-from tests.support import assert_same_state, frame, read_tables, rows_of
+from tests.support import assert_same_state, files_by_year, frame, logged, read_tables, rows_of
 
 LOG = (FEED, DIRECT_FACTS, YEAR_MOVES, DELETE_REQUESTS)
 
 
-def replay_and_compare(warehouse, tables):
-    jobs.replay_log(warehouse, *[frame(warehouse.spark, table, tables[table]) for table in LOG])
+def replay_and_compare(warehouse, tables, chunk_size=timeline.CHUNK_STEPS):
+    warehouse.run(replay.replay, *[frame(warehouse.spark, table, tables[table]) for table in LOG], chunk_size)
     model = SequentialStore(tables)
-    outcomes = rows_of(warehouse.store[STATEMENT_OUTCOMES])
+    outcomes = logged(warehouse.store, STATEMENT_OUTCOMES)
     assert [(kind, key, error is None) for _, kind, key, _, error in outcomes] == model.replay(tables)
     assert_same_state(warehouse.store, model)
     return [outcome[-1] for outcome in outcomes]
@@ -31,7 +30,7 @@ def test_the_sample_log_matches_a_sequential_run(spark, data_root):
 
 def test_a_log_full_of_collisions_matches_a_sequential_run(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(replay, "BLOCK_STATEMENTS", 50)
-    replay_and_compare(working_copy(spark, awkward_dir), read_tables(awkward_dir))
+    replay_and_compare(working_copy(spark, awkward_dir), read_tables(awkward_dir), chunk_size=16)
 
 
 def test_a_deleted_member_comes_back_by_name_but_not_by_id(warehouse):
@@ -55,3 +54,15 @@ def test_a_deleted_member_comes_back_by_name_but_not_by_id(warehouse):
     failures = {number: error for number, error in enumerate(errors, 1) if error}
     assert failures == {1: "DUPLICATE_KEY", 4: "UNKNOWN_COUNTRY", 5: "DUPLICATE_KEY", 8: "DUPLICATE_KEY"}
     assert rows_of(warehouse.store.countries)[-1] == (7, 5, "Georgia")
+
+
+def test_a_chain_of_batches_over_several_countries_is_settled_and_other_years_are_not_rewritten(warehouse):
+    def row(batch, link):
+        return 2 * batch + link, batch, ["Chile", "Peru"][link % 2], 1, 1, 0, "South", "America", 2010 + link, None
+
+    before = files_by_year(warehouse.store)
+    feed = [row(batch, link) for batch in range(4) for link in (batch, batch + 1)]
+    log = {FEED: feed, DIRECT_FACTS: [], YEAR_MOVES: [(1, 1, 2004, 2005, None)], DELETE_REQUESTS: []}
+    errors = replay_and_compare(warehouse, {**SMALL_STORE, **log}, chunk_size=3)
+    assert errors == [None, "DUPLICATE_KEY", None, "DUPLICATE_KEY", None]
+    assert [files_by_year(warehouse.store)[year] for year in (2000, 2001)] == [before[2000], before[2001]]

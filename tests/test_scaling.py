@@ -39,7 +39,9 @@ def test_the_report_scans_the_facts_once_and_only_in_the_folders_of_its_years(sp
 
 
 def test_a_load_reads_only_the_keys_of_the_years_it_brings(spark, warehouse):
-    feed = feed_of(spark, ("Peru", 1, 1, 0, "South", "America", 2001))
+    junk = [("Peru", 1, 0, 1, "South", "America", year) for year in range(3000, 8000)]
+    invalid = ("Peru", 1, -1, 0, "South", "America", 2004)
+    feed = feed_of(spark, ("Peru", 1, 1, 0, "South", "America", 2001), invalid, *junk)
     (scan,) = fact_scans(validation.accepted_rows(warehouse.store, feed))
     assert re.search(r"PartitionFilters: \[[^]]*year#\d+L = 2001", scan)
     assert "ReadSchema: struct<country_id:bigint>" in scan
@@ -59,6 +61,11 @@ def test_top_countries_are_cut_down_before_the_shuffle(warehouse):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(breakdowns.top_countries(warehouse.store, 10)))
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_top_countries_shuffle_the_facts_once(warehouse):
+    assert len(fact_scans(breakdowns.top_countries(warehouse.store, 10))) == 1
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("query", [checks.validate_batch, checks.feed_conflicts, members.resolve_keys])
 def test_feed_checks_need_no_broadcast_no_window_and_no_python(spark, awkward_dir, query):

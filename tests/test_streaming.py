@@ -1,13 +1,31 @@
 from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from dimflow import Warehouse
+from dimflow import Warehouse, jobs
 from dimflow.streaming import sinks
 from dimflow.streaming.inbox import Inbox, cut_by_arrival
-from dimflow.tables import DAILY_QUALITY, DIRECT_FACTS, FEED, REJECTED_FACTS, REJECTED_ROWS, REPORT, TOTAL_WARNINGS
-from tests.support import assert_sound, frame, rows_of
+from dimflow.tables import (
+    COUNTED_KEYS,
+    COUNTRIES,
+    DAILY_QUALITY,
+    DIRECT_FACTS,
+    FACT_SOURCES,
+    FACT_VERSIONS,
+    FACTS,
+    FEED,
+    PENDING_REVISIONS,
+    REJECTED_FACTS,
+    REJECTED_ROWS,
+    REPORT,
+    TOTAL_WARNINGS,
+    YEARS,
+)
+from tests.support import assert_sound, files_by_year, frame, logged, rows_of
 
 
 def fiji(row_id, year, air=1, total=None, day=1):
@@ -53,7 +71,7 @@ def test_neither_a_repeated_micro_batch_nor_a_repeated_delivery_adds_anything(re
     assert rows_of(store.facts.where("country_id > 6")) == [(7, 2010, 1, 0), (7, 2011, 1, 0)]
     rejected = rows_of(store[REJECTED_ROWS], "row_id", "error")
     assert rejected == [(2, "DUPLICATE_KEY"), (5, "NON_POSITIVE_YEAR"), (6, "DUPLICATE_KEY")]
-    assert rows_of(store[TOTAL_WARNINGS]) == [(1, 9, 1)]
+    assert logged(store, TOTAL_WARNINGS) == [(1, 9, 1)]
     assert_sound(store)
 
 
@@ -74,6 +92,68 @@ def test_a_late_old_version_never_replaces_a_newer_one(receive):
     assert_sound(store)
 
 
+def spoil(paths):
+    """Overwrite files with made-up bytes, so that any job that reads them fails."""
+    for path in paths:
+        Path(urlparse(path).path).write_bytes(b"not Parquet")
+
+
+def test_a_piece_of_revisions_reads_only_its_years_and_rewrites_nothing(receive):
+    store = receive(sinks.upsert_facts, DIRECT_FACTS, [(1, 1, 2000, 50, 0), (2, 1, 2001, 60, 0)])
+    before = {table: files_by_year(store, table) for table in (FACTS, FACT_VERSIONS, PENDING_REVISIONS)}
+    spoil(path for files in before.values() for path in files[2000])
+
+    store = receive(sinks.upsert_facts, DIRECT_FACTS, [(3, 1, 2001, 70, 0)])
+    assert files_by_year(store) == before[FACTS]
+    assert all(files[2001] <= files_by_year(store, table)[2001] for table, files in before.items())
+    assert rows_of(store.facts.where("year = 2001")) == [(1, 2001, 70, 0), (5, 2001, 1, 0), (6, 2001, 4, 1)]
+    assert rows_of(store[FACT_VERSIONS].where("year = 2001")) == [(1, 2001, None, 3)]
+
+
+def test_a_piece_of_the_report_reads_only_the_keys_of_its_years(receive):
+    store = receive(sinks.maintain_report, FEED, [fiji(1, 2010), fiji(2, 2011)])
+    spoil(files_by_year(store, COUNTED_KEYS)[2010])
+    store = receive(sinks.maintain_report, FEED, [fiji(3, 2011, air=9), fiji(4, 2012)])
+    assert rows_of(store[REPORT].where("section = 4"), "year", "total") == [(2010, 1), (2011, 1), (2012, 1)]
+
+
+def test_compaction_and_other_statements_fold_pending_revisions_in(spark, warehouse, receive):
+    receive(sinks.upsert_facts, DIRECT_FACTS, [(1, 1, 2000, 50, 0), (2, 1, 2001, 60, 0)])
+    receive(sinks.upsert_facts, DIRECT_FACTS, [(3, 1, 2000, 70, 0)])
+    jobs.update_facts(warehouse, F.col("air") == 60, {"sea": 9})
+    jobs.compact(warehouse)
+    store = warehouse.store
+    assert rows_of(store.facts.where("country_id = 1")) == [(1, 2000, 70, 0), (1, 2001, 60, 9), (1, 2004, 7, 7)]
+    assert store[PENDING_REVISIONS].isEmpty()
+    assert rows_of(spark.read.parquet(*store[FACT_VERSIONS].inputFiles()), "row_id") == [(2,), (3,)]
+
+
+def test_versions_and_sources_move_and_go_with_their_facts(warehouse, receive):
+    january, february = datetime(2025, 1, 1), datetime(2025, 2, 1)
+    keys = [(1, 2010), (1, 2011), (1, 2012), (2, 2012)]
+    for sink in (sinks.append_facts, sinks.upsert_facts):
+        receive(sink, DIRECT_FACTS, [(at, *key, 50, 0, february) for at, key in enumerate(keys)])
+    jobs.delete_where(warehouse, YEARS, F.col("year") == 2010)
+    jobs.delete_where(warehouse, FACTS, F.col("year") == 2011)
+    jobs.delete_where(warehouse, COUNTRIES, F.col("country_id") == 2)
+    jobs.move_facts(warehouse, F.col("year") == 2012, 2013)
+    for table in (FACT_VERSIONS, FACT_SOURCES):
+        assert rows_of(warehouse.store[table], "country_id", "year", "row_id") == [(1, 2013, 2)]
+
+    store = receive(sinks.upsert_facts, DIRECT_FACTS, [(10 + at, *key, 7, 0, january) for at, key in enumerate(keys)])
+    assert rows_of(store.facts.where("year > 2004"), "year", "air") == [(2010, 7), (2011, 7), (2012, 7), (2013, 50)]
+
+
+def test_all_streams_start_over_after_a_reset(spark, warehouse, tmp_path):
+    for rows in ([fiji(1, 2010), fiji(2, 2011)], [fiji(3, 2012)]):
+        jobs.install(warehouse)
+        inbox = Inbox(spark, str(tmp_path / f"inbox-{len(rows)}"), FEED)
+        inbox.deliver(frame(spark, FEED, rows))
+        for sink in (sinks.ingest_feed, sinks.monitor_quality):
+            sinks.drain(sink(warehouse, inbox.stream()))
+        assert warehouse.store.facts.count() == warehouse.store[DAILY_QUALITY].first().n_rows == len(rows)
+
+
 def test_the_written_report_is_current_after_every_delivery(receive, receive_and_crash):
     def footers(store):
         return rows_of(store[REPORT].where("section = 4"), "year", "total")

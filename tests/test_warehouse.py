@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -24,6 +25,20 @@ def test_installing_leaves_five_empty_typed_tables_whatever_was_there(spark, war
         assert store[REJECTED_ROWS].isEmpty() and spark.table("flat_view").isEmpty()
 
 
+def test_a_reset_removes_the_files_that_this_run_wrote_and_no_others(spark, warehouse, tmp_path):
+    earlier_run = shutil.copytree(warehouse.location, tmp_path / "from an earlier run")
+    files_before = set(earlier_run.rglob("*.parquet"))
+    for location in (warehouse.location, str(earlier_run)):
+        jobs.install(Warehouse(spark, location))
+    assert spark.read.schema(FACTS.schema).parquet(f"{warehouse.location}/{FACTS.name}").isEmpty()
+    assert files_before <= set(earlier_run.rglob("*.parquet"))
+
+
+def test_log_rows_tell_which_load_wrote_them(spark, warehouse):
+    writes = [jobs.load_feed(warehouse, feed_of(spark, (None,))) for _ in range(2)]
+    assert rows_of(warehouse.store[REJECTED_ROWS], "write", "row_id") == [(write_id, 1) for write_id in writes]
+
+
 def test_saving_again_replaces_the_earlier_copy(spark, warehouse, store):
     jobs.save_store(warehouse, store)
     assert contents(Warehouse(spark, warehouse.location).store) == SMALL_STORE
@@ -53,7 +68,7 @@ def test_a_committed_run_is_skipped_when_retried(spark, warehouse):
 
 def test_a_change_based_on_an_old_commit_is_refused_and_the_old_commit_stays_readable(spark, warehouse):
     behind = Warehouse(spark, warehouse.location)
-    jobs.install(warehouse)
+    jobs.delete_where(warehouse, YEARS, F.lit(True))
     with pytest.raises(ConcurrentCommit):
         behind.commit(Change())
     assert contents(behind.store) == SMALL_STORE
