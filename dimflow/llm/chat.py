@@ -137,7 +137,7 @@ def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
     messages = F.sort_array(F.collect_list(message)).alias("messages")
 
     long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > segment_turns).select("conv_id"))
-    whole = lookup(turns, long, ["conv_id"], "left_anti").groupBy("conv_id").agg(messages).withColumn("segment", F.lit(0))
+    whole = lookup(turns, long, ["conv_id"], "left_anti").groupBy("conv_id").agg(messages, F.lit(0).alias("segment"))
     if long.isEmpty():
         return whole.withColumn("n_turns", F.lit(None).cast("bigint"))
 

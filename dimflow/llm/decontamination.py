@@ -6,6 +6,8 @@ A *seed* is a run of `min_match` words. Every tile consists of seeds that docume
    seeds lets through. The texts themselves are never shuffled.
 2. Joining the seeds gives, for each document and item, an upper bound on the item's coverage.
 3. Pairs whose bound reaches the threshold are tiled, and the tiles' coverage decides.
+
+Throughout, a word is represented by a 64-bit hash of its lower-cased letters.
 """
 
 from collections.abc import Iterator
@@ -73,7 +75,9 @@ def drop_contaminated(
     return join_documents(docs, contaminated, "left_anti")
 
 
-def _scan_and_tile(docs: DataFrame, benchmark: DataFrame, min_match: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+def _scan_and_tile(
+    docs: DataFrame, benchmark: DataFrame, min_match: int, threshold: float
+) -> tuple[DataFrame, DataFrame]:
     """A row for each row of `docs`, and a row for each document and item that it covers well enough."""
     if min_match < 1 or not 0 < threshold <= 1:
         raise ValueError("min_match must be at least 1, and threshold above 0 and at most 1.")
@@ -85,7 +89,8 @@ def _scan_and_tile(docs: DataFrame, benchmark: DataFrame, min_match: int, thresh
     shared = seeds.join(materialize(_telling_seeds(items, min_match, threshold)), "seed")
     bounds = shared.groupBy(*KEY, "item", "n_words", "n_granted").agg(F.collect_list("covers").alias("covers"))
     reachable = (F.size(F.array_distinct(F.flatten("covers"))) + F.col("n_granted")) / F.col("n_words")
-    candidates = materialize(bounds.where(reachable >= threshold).select(*KEY, "item").join(excerpts.drop("seeds"), KEY))
+    candidates = bounds.where(reachable >= threshold).select(*KEY, "item")
+    candidates = materialize(candidates.join(excerpts.drop("seeds"), KEY))
 
     @F.arrow_udf("array<struct<item_start:int,doc_start:int,n_words:int>>")
     def tile(patterns: pa.Array, words: pa.Array, places: pa.Array) -> pa.Array:

@@ -40,7 +40,12 @@ NAMES = {
     ],
     "cc-by-nd": ["a Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0"],
     "public-domain": ["CC0 1.0 Universal", "CC0", "the Unlicense"],
-    UNKNOWN: ["the Eclipse Public License, version 2.0", "the Artistic License", "the zlib License", "a separate license"],
+    UNKNOWN: [
+        "the Eclipse Public License, version 2.0",
+        "the Artistic License",
+        "the zlib License",
+        "a separate license",
+    ],
 }
 
 # The standard notices and opening sentences of the licences. Those under UNKNOWN only sound like one.

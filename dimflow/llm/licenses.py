@@ -77,7 +77,10 @@ def train(
 
 
 def scan(
-    docs: DataFrame, model: LicenseModel, min_probability: float = MIN_PROBABILITY, min_similarity: float = MIN_SIMILARITY
+    docs: DataFrame,
+    model: LicenseModel,
+    min_probability: float = MIN_PROBABILITY,
+    min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
     """Add the `findings` in each row's `text`, its confirmed `families`, and the likeliest of those as `license`.
 
@@ -170,7 +173,7 @@ def _softmax(margins: Column) -> Column:
 
 
 def _similarity(features: Column, templates: Column) -> Column:
-    shares = F.transform(templates, lambda grams: F.try_divide(F.size(F.array_intersect(grams, features)), F.size(grams)))
+    shares = F.transform(templates, lambda own: F.try_divide(F.size(F.array_intersect(own, features)), F.size(own)))
     return F.coalesce(F.array_max(shares), F.lit(0.0))
 
 
@@ -184,7 +187,8 @@ def _background(docs: DataFrame, model: LicenseModel, limit: int) -> DataFrame:
 
     templates = _literal([grams for family in model.templates for grams in family], "array<int>")
     similarity = bind(_features(_ngrams(F.col("words")), model), lambda features: _similarity(features, templates))
-    return sample.where(similarity < MIN_SIMILARITY).withColumn("number", F.row_number().over(Window.orderBy("words")) - 1)
+    number = F.row_number().over(Window.orderBy("words")) - 1
+    return sample.where(similarity < MIN_SIMILARITY).withColumn("number", number)
 
 
 def _examples(wordings: DataFrame, background: DataFrame) -> DataFrame:
@@ -201,7 +205,7 @@ def _examples(wordings: DataFrame, background: DataFrame) -> DataFrame:
         (F.pmod(draw, background.count()) * (F.col("variant") % 2)).alias("number"),
         (F.col("variant") >= _VARIANTS - _VARIANTS // _HELD_OUT_EVERY).alias("held_out"),
     )
-    stated = variants.join(background, "number").select("label", F.concat("words", "wording").alias("words"), "held_out")
+    stated = variants.join(background, "number").selectExpr("label", "concat(words, wording) AS words", "held_out")
     ordinary = background.select(F.lit(0), "words", F.col("number") % _HELD_OUT_EVERY == 1)
     examples = stated.union(ordinary).select("label", "held_out", _ngrams(F.col("words")).alias("grams"))
     return examples.repartition(1).sortWithinPartitions("label", "grams")

@@ -65,7 +65,8 @@ def with_distance(points: DataFrame, fits: DataFrame, min_spreads: Sequence[floa
 def chi_square_cdf(value: float, degrees: int) -> float:
     """The regularised lower incomplete gamma function, by its power series."""
     shape, half = degrees / 2, value / 2
-    return sum(math.exp((shape + k) * math.log(half) - half - math.lgamma(shape + k + 1)) for k in range(int(value) + 60))
+    powers = (shape + term for term in range(int(value) + 60))
+    return sum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
 
 
 def chi_square_quantile(share: float, degrees: int) -> float:
@@ -77,7 +78,8 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 
 def _ticks(min_spreads: Sequence[float]) -> list[Column]:
-    return [F.rint(F.col("vector")[i] * _TICKS_PER_UNIT / spread).alias(f"x{i}") for i, spread in enumerate(min_spreads)]
+    scaled = (F.col("vector")[i] * _TICKS_PER_UNIT / spread for i, spread in enumerate(min_spreads))
+    return [F.rint(value).alias(f"x{i}") for i, value in enumerate(scaled)]
 
 
 def _terms(size: int) -> dict[str, str]:
@@ -159,4 +161,4 @@ def _estimate(moments: DataFrame, keys: list[str], size: int, share: float) -> D
             state.log_det + ln({pivot}) AS log_det))"""
     centre = f"array({', '.join(f's{i} / n' for i in range(size))})"
     solved = sums.selectExpr(*keys, "n_points", f"{centre} AS centre", f"{swept} AS swept")
-    return solved.selectExpr("* EXCEPT (swept)", "transform(swept.cells, value -> -value) AS precision", "swept.log_det")
+    return solved.selectExpr("* EXCEPT (swept)", "transform(swept.cells, cell -> -cell) AS precision", "swept.log_det")

@@ -104,6 +104,6 @@ def _repeat_words(words: Column) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     n_distinct = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(window(start)))))
-    entries = F.transform(starts, lambda start: F.struct(F.concat_ws(" ", window(start)).alias("text"), start.alias("start")))
+    entries = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", window(at)).alias("text"), at.alias("start")))
     none_repeat = (F.size(words) <= WINDOW_WORDS) | (n_distinct == F.size(words) - WINDOW_WORDS + 1)
     return F.when(none_repeat, 0).otherwise(bind(bind(F.sort_array(entries), repeated_starts), covered))

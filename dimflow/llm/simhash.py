@@ -12,7 +12,6 @@ the bits that are still free, until every cell is small. No link is lost and no
 """
 
 import random
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimflow.llm import arrays
 from dimflow.llm.corpus import KEY, document_key, join_documents, text_of
 from dimflow.operators.components import connected_components, smallest_linked
 from dimflow.operators.joins import lookup, union_all
@@ -139,7 +137,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, cell_capaci
     """Each row's id, key and fingerprint, with the least fingerprint of its group as `component`."""
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")
-    rows = materialize(docs.select("doc_id", *document_key(), fingerprint(text_of(), shingle_words).alias("fingerprint")))
+    fingerprints = fingerprint(text_of(), shingle_words).alias("fingerprint")
+    rows = materialize(docs.select("doc_id", *document_key(), fingerprints))
     edges = link_fingerprints(rows, max_distance, cell_capacity).withColumn("block", F.lit(0))
     components = materialize(connected_components(edges).withColumnRenamed("node", "fingerprint"))
     labelled = lookup(rows, components, ["fingerprint"])
@@ -175,7 +174,8 @@ def _verified_pairs(rows: pa.Table, max_distance: int) -> tuple[np.ndarray, np.n
     while len(left):
         gap += 1
         left = left[left + gap < len(cells)]
-        left = left[(cells[left] == cells[left + gap]) & (distances[left + gap, 0] - distances[left, 0] <= max_distance)]
+        in_reach = distances[left + gap, 0] - distances[left, 0] <= max_distance
+        left = left[in_reach & (cells[left] == cells[left + gap])]
         survivors = left[np.abs(distances[left] - distances[left + gap]).max(axis=1) <= max_distance]
         pair = fingerprints[np.stack([survivors, survivors + gap])]
         pairs.append(pair[:, np.bitwise_count((pair[0] ^ pair[1]).view(np.uint64)) <= max_distance])

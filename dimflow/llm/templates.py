@@ -16,7 +16,7 @@ import operator
 import re
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping
-from itertools import groupby
+from itertools import chain, groupby
 from typing import Any, NamedTuple, NoReturn
 from urllib.parse import quote
 
@@ -298,7 +298,9 @@ class _Parser:
         if re.fullmatch(rf"{_STRING}|0|[1-9][0-9]*", self.tokens[0], re.DOTALL):
             return Node("constant", ast.literal_eval(self.tokens.popleft().replace("\n", r"\n")))
         name = self.name()
-        return Node("constant", _KEYWORD_VALUES[name.lower()]) if name.lower() in _KEYWORD_VALUES else Node("name", name)
+        if name.lower() in _KEYWORD_VALUES:
+            return Node("constant", _KEYWORD_VALUES[name.lower()])
+        return Node("name", name)
 
 
 def _assigned_names(node: Node) -> Iterator[str]:
@@ -325,7 +327,8 @@ def fold(node: Node, constants: Mapping[str, Any]) -> Node:
         case "and" | "or", (Node("constant", test, _) as left, right):
             return right if bool(test) == (node.kind == "and") else left
         case "block", _:
-            children = _joined(part for child in children for part in (child.children if child.kind == "block" else [child]))
+            nested = (child.children if child.kind == "block" else [child] for child in children)
+            children = _joined(chain.from_iterable(nested))
     return node._replace(children=children)
 
 
@@ -362,7 +365,7 @@ def _generate(node: Node) -> Callable[[dict, Rendering], Any]:
         if partial:
             out.muted, out.excerpt_seen = False, True
         for index, item in enumerate(items, offset):
-            state = {"index0": index, "index": index + 1, "first": not index, "last": index == length - 1, "length": length}
+            state = dict(index0=index, index=index + 1, first=not index, last=index == length - 1, length=length)
             parts[1](scope | {value: item, "loop": state}, out)
         if partial:
             out.muted = offset + len(items) < length

@@ -6,6 +6,7 @@ remain, so the model is broadcast and scoring needs no shuffle.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -66,7 +67,7 @@ def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
     with scratch_scope():
         known = labels.where(F.col("toxic").isNotNull()).join(docs.select("doc_id"), "doc_id", "left_semi")
         known = materialize(known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
-        totals = dict(known.groupBy("toxic").count().collect())
+        totals = Counter(dict(known.groupBy("toxic").count().collect()))
         sample = union_all(
             known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id")).limit(bound)
             for toxic, bound in [(True, settings.max_toxic), (False, settings.max_clean)]
@@ -77,7 +78,7 @@ def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
         def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             features, toxic = _read_examples(batches, settings.max_features)
             weights, intercept = fit_examples(features, toxic, settings)
-            intercept += _log_odds(totals.get(True, 0), totals.get(False, 0)) - _log_odds(sum(toxic), toxic.count(False))
+            intercept += _log_odds(totals) - _log_odds(Counter(toxic))
             slots = np.flatnonzero(weights)
             yield pa.record_batch({"slots": [slots], "weights": [weights[slots]], "intercept": [intercept]})
 
@@ -228,5 +229,5 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.maximum(margins, -80)))
 
 
-def _log_odds(n_toxic: int, n_clean: int) -> float:
-    return math.log((n_toxic + 1) / (n_clean + 1))
+def _log_odds(labels: Counter) -> float:
+    return math.log((labels[True] + 1) / (labels[False] + 1))

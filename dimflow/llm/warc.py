@@ -8,6 +8,7 @@ Tasks open archives through `pyarrow.fs`, so a location is a shared folder or an
 import hashlib
 import io
 import math
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -115,7 +116,7 @@ def write_records(
     def write_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        file_system, path = FileSystem.from_uri(folder)
+        file_system, path = _locate(folder)
         draft, name = f"{path}/_draft-{uuid.uuid4().hex}", f"part-{TaskContext.get().partitionId():05}.warc.gz"
         with file_system.open_output_stream(draft, buffer_size=1 << 20) as sink:
             records = groupby(rows_in(chain([first], batches)), itemgetter("record_id"))
@@ -132,7 +133,8 @@ def write_records(
         # A header has no chunk number and so sorts ahead of its chunks: the payloads are shuffled only once.
         headers = _with_originals(headers, min_revisit_bytes).select("record_id", F.struct("*").alias("header"))
         rows = union_all([headers, chunks.select("record_id", "chunk_no", "data")])
-        rows = rows.repartition(n_archives, "record_id").sortWithinPartitions(F.hash("record_id"), "record_id", "chunk_no")
+        rows = rows.repartition(n_archives, "record_id")
+        rows = rows.sortWithinPartitions(F.hash("record_id"), "record_id", "chunk_no")
         return keep(rows.mapInArrow(write_archive, "archive string, n_records bigint"))
 
 
@@ -145,7 +147,7 @@ def read_chunks(spark: SparkSession, location: str, chunk_bytes: int = CHUNK_BYT
     """
 
     def rows_of(archive: str) -> Iterator[tuple]:
-        file_system, path = FileSystem.from_uri(archive)
+        file_system, path = _locate(archive)
         with io.BufferedReader(file_system.open_input_stream(path, compression="detect"), 1 << 16) as source:
             for fields, *chunk in warc_format.read_chunks(source, chunk_bytes):
                 names = ["warc-record-id", "warc-type", "warc-target-uri", "page-id", "warc-refers-to"]
@@ -174,12 +176,17 @@ def read_records(spark: SparkSession, location: str, chunk_bytes: int = CHUNK_BY
 
     is_revisit = F.col("record_type").eqNullSafe(REVISIT)
     named = records.where(is_revisit).select(F.col("refers_to_record").alias("record_id")).distinct()
-    originals = records.where(~is_revisit).join(named, "record_id").groupBy(F.col("record_id").alias("refers_to_record"))
+    originals = records.where(~is_revisit).join(named, "record_id").groupBy(F.expr("record_id AS refers_to_record"))
     originals = materialize(originals.agg(F.min("page_id").alias("refers_to"), F.min("payload").alias("payload")))
     revisits = lookup(records.where(is_revisit).drop("payload"), originals, ["refers_to_record"])
     return union_all([records.where(~is_revisit), revisits]).select(*described, "refers_to", "payload.*")
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    # Hadoop and Arrow know S3 under different schemes.
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _with_originals(headers: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """`headers` with the `original` of each payload that several records hold."""
     rank = F.struct(F.col("page_id").isNull().alias("unnumbered"), "page_id", "record_id", "url")

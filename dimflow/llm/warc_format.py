@@ -30,7 +30,9 @@ class Chunk(NamedTuple):
     intact: bool | None
 
 
-def write_record(sink: BinaryIO, fields: Mapping[str, object], head: bytes, payload: Iterable[bytes], level: int) -> None:
+def write_record(
+    sink: BinaryIO, fields: Mapping[str, object], head: bytes, payload: Iterable[bytes], level: int
+) -> None:
     """Write one record as a gzip member of its own. Fields without a value are left out."""
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     member = zlib.compressobj(level, zlib.DEFLATED, _GZIP_WINDOW)

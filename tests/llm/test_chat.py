@@ -61,7 +61,8 @@ def test_what_is_malformed_or_outside_the_sandbox_is_refused(source):
 
 
 def test_constants_fold_to_one_text_unless_the_template_assigns_them():
-    tree = fold(parse("a{{ bos | upper ~ 1 + 1 if false else bos }}{% if flag and x %}{{ x }}{% endif %}c"), {"bos": "b", "flag": 0})
+    source = "a{{ bos | upper ~ 1 + 1 if false else bos }}{% if flag and x %}{{ x }}{% endif %}c"
+    tree = fold(parse(source), {"bos": "b", "flag": 0})
     assert tree.children == (Node("print", children=(Node("constant", "abc"),)),)
     assert compile_template("{{ a }}{% set a = 2 %}{{ a }}", {"a": 1})().text == "12"
 
@@ -76,14 +77,17 @@ def test_no_role_or_text_can_forge_a_turn_or_leave_the_loss_mask(turns):
     assert learned == [text for role, text in turns if role == "assistant" and text]
 
 
-@pytest.mark.parametrize("source", ["{{ messages[-1] }}", "{{ messages | tojson }}", "{% for m in messages %}{% endfor %}" * 2])
+@pytest.mark.parametrize(
+    "source", ["{{ messages[-1] }}", "{{ messages | tojson }}", "{% for m in messages %}{% endfor %}" * 2]
+)
 def test_a_template_that_needs_all_turns_refuses_an_excerpt(source):
     with pytest.raises(TemplateError, match="whole conversation"):
         compile_template(source)(messages=Excerpt(MESSAGES, 0, 9, MESSAGES[0]))
 
 
 def test_the_segments_of_a_long_conversation_add_up_to_the_whole(spark):
-    rows = [(conv_id, turn // 2, f"r{turn}", f"t{turn}") for conv_id, n in [(1, 8), (2, 3), (None, 4)] for turn in range(n)]
+    lengths = {1: 8, 2: 3, None: 4}
+    rows = [(conv_id, turn // 2, f"r{turn}", f"t{turn}") for conv_id, n in lengths.items() for turn in range(n)]
     segments = chat.format_conversations(table(spark, rows[::-1], TURNS), NUMBERED, {"end": "!"}, segment_turns=3)
     assert bag(row[:3] for row in segments.collect()) == bag(
         [
@@ -100,7 +104,8 @@ def test_the_segments_of_a_long_conversation_add_up_to_the_whole(spark):
 @pytest.mark.parametrize("segment_turns", [2, chat.SEGMENT_TURNS])
 def test_odd_turns_read_back_in_order(spark, segment_turns):
     long = "\N{EARTH GLOBE EUROPE-AFRICA}<|" * 200_000
-    turns = [(-1, None, "a"), (0, "assistant", long), (0, "user", None), *[(3, "assistant", "b")] * 2, (None, "user", "c")]
+    repeated = [(3, "assistant", "b")] * 2
+    turns = [(-1, None, "a"), (0, "assistant", long), (0, "user", None), *repeated, (None, "user", "c")]
     rows = with_clashing_columns(table(spark, [(1, *turn) for turn in reversed(turns)], TURNS))
     (digests,) = chat.read_back(chat.format_conversations(rows, segment_turns=segment_turns)).collect()
     listed = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)

@@ -38,16 +38,19 @@ def test_wordings_that_were_not_learned_get_their_family_or_unknown(spark, model
 
 
 def test_a_prediction_that_no_template_bears_out_is_not_confirmed(spark, model):
-    (row,) = licenses.scan(table(spark, [(1, "Is the GNU Affero General Public thing like the AGPL?")]), model).collect()
+    docs = table(spark, [(1, "Is the GNU Affero General Public thing like the AGPL?")])
+    (row,) = licenses.scan(docs, model).collect()
     assert [(found.family, found.confirmed) for found in row.findings] == [("agpl", False)]
     assert (row.license, row.families) == ("unknown", [])
 
 
 def test_every_paragraph_of_odd_rows_is_scanned(spark, model):
-    long = ".\n".join([*(prose(at, 50) for at in range(2000)), "Released under the MIT License", "All rights reserved."])
+    notices = ["Released under the MIT License", "All rights reserved."]
+    long = ".\n".join([*(prose(at, 50) for at in range(2000)), *notices])
     docs = with_clashing_columns(table(spark, [(1, None), (1, None), (None, ""), (2, "\n\n."), (3, long)]))
-    found = [(row.doc_id, row.families, [f.paragraph for f in row.findings]) for row in licenses.scan(docs, model).collect()]
-    assert bag(found) == bag([(1, [], []), (1, [], []), (None, [], []), (2, [], []), (3, ["mit", "proprietary"], [2000, 2001])])
+    found = licenses.scan(docs, model).select("doc_id", "families", "findings.paragraph").collect()
+    without = [(doc_id, [], []) for doc_id in (1, 1, None, 2)]
+    assert bag(found) == bag([*without, (3, ["mit", "proprietary"], [2000, 2001])])
 
 
 def test_the_templates_alone_are_enough_to_learn_from(spark):

@@ -17,7 +17,8 @@ def plain_counts(text):
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     times = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if times[window] > 1 for step in range(8)}
-    return len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    n_symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def plain_distances(points, spread):
@@ -69,7 +70,8 @@ def test_outliers_are_judged_within_their_group_and_odd_rows_get_plain_counts(sp
     kept = [(prose(seed, 60 + seed), None, None) for seed in range(40)] + [(prose(0, 100_000), None, None)]
     kept += [(tabular(seed), None, "tables") for seed in range(15)]
     kept += [(f"{prose(4, 9)} {prose(5, 400)} {prose(4, 9)}", "xx", None), (tabular(0), "xx", None)]
-    rows = [(-1 - at, text, None, None) for at, text in enumerate(rejected)] + [(at, *doc) for at, doc in enumerate(kept)]
+    rows = [(-1 - at, text, None, None) for at, text in enumerate(rejected)]
+    rows += [(at, *doc) for at, doc in enumerate(kept)]
     rows += [(None, prose(6, 20), "yy", "same")] * 12
 
     judged = quality.judge_quality(with_clashing_columns(table(spark, rows, DOCS)))
@@ -84,6 +86,7 @@ def test_no_documents_give_no_rows(spark):
 def test_the_sample_corpus_matches_its_sql_and_its_quality_labels(spark, medium_dir):
     judged = queries.quality_outliers(spark, medium_dir)
     assert_matches_sql(judged.drop("kept", "distance"), queries_sql.TEXT_STATISTICS, medium_dir)
-    kept, labels = dict(judged.select("doc_id", "kept").collect()), sample_rows(medium_dir, "labels", "doc_id", "quality")
+    kept = dict(judged.select("doc_id", "kept").collect())
+    labels = sample_rows(medium_dir, "labels", "doc_id", "quality")
     assert np.mean([kept[doc_id] for doc_id, good in labels if good]) > 0.93
     assert np.mean([kept[doc_id] for doc_id, good in labels if not good]) < 0.2

@@ -71,8 +71,10 @@ def test_without_examples_nothing_is_toxic(spark):
 
 def test_held_out_documents_of_the_sample_corpus_are_told_apart(spark, data_root):
     folder = str(data_root / "sf0.1")
-    rows, labels = queries.toxicity_scores(spark, folder).collect(), dict(sample_rows(folder, "labels", "doc_id", "toxic"))
+    rows = queries.toxicity_scores(spark, folder).collect()
+    labels = dict(sample_rows(folder, "labels", "doc_id", "toxic"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
-    toxic, clean = (np.array([row.score for row in rows if row.held_out and labels.get(row.doc_id) == y]) for y in (1, 0))
+    held_out = [row for row in rows if row.held_out]
+    toxic, clean = (np.array([row.score for row in held_out if labels.get(row.doc_id) == y]) for y in (1, 0))
     assert (toxic[:, None] > clean).mean() > 0.97
     assert (toxic >= 0.7).mean() > 0.8 and (clean >= 0.7).mean() < 0.005
