@@ -9,7 +9,7 @@ from dimflow.operators.joins import lookup, measured
 from dimflow.operators.report import with_total_and_average
 from dimflow.scratch import materialize
 from dimflow.store import Store
-from dimflow.tables import REGION
+from dimflow.tables import FACT_KEY, REGION
 
 _LINE = ["year", "continent"]
 
@@ -35,7 +35,7 @@ def top_countries(store: Store, k: int) -> DataFrame:
     """
     line = ["year", "continent_id"]
     places = lookup(store.countries, store.regions, ["region_id"], "inner").select("country_id", "continent_id")
-    facts = store.facts.join(measured(places), "country_id").select(*line, "country_id", total_arrivals().alias("total"))
+    facts = store.facts.select(*FACT_KEY, total_arrivals().alias("total")).join(measured(places), "country_id")
     by_size = Window.partitionBy(line).orderBy(F.desc("total"), "country_id")
     top = facts.withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= k)
     continents = facts.groupBy(line).agg(F.sum("total").alias("continent_total"))

@@ -114,7 +114,8 @@ def settle(claims: DataFrame) -> DataFrame:
         claims = materialize(lookup(claims, decided.distinct(), ["batch_id"], "left_anti"))
         n_open, n_before = claims.count(), n_open
     if n_open:
-        in_order = with_conflict_set(claims).repartition("conflict_set").sortWithinPartitions("conflict_set", "batch_id")
+        rivals = with_conflict_set(claims).repartition("conflict_set")
+        in_order = rivals.sortWithinPartitions("conflict_set", "batch_id")
         won.append(in_order.mapInArrow(_grant_in_order, "batch_id bigint, key_id bigint"))
     return union_all(won)
 

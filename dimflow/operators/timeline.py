@@ -85,7 +85,7 @@ def _against_stored(stored: DataFrame, steps: DataFrame, owner: list[str]) -> Da
         {
             "role": F.lit(_STEP),
             "is_linked": F.expr("old_shared OR is_shared"),
-            "error": first_broken({NO_SUCH_FACT: "old_year IS NOT NULL AND NOT old_filled", DUPLICATE_KEY: "is_filled"}),
+            "error": first_broken({NO_SUCH_FACT: "old_year != 0 AND NOT old_filled", DUPLICATE_KEY: "is_filled"}),
             "applied": F.lit(False),
             "n_moves": F.isnotnull("old_year").cast("long"),
         }
@@ -104,7 +104,7 @@ def _walk_until_settled(steps: DataFrame, findings: DataFrame, owner: list[str])
         walks.append(materialize(_walk_groups(unsettled, chunk)).withColumn("walk", F.lit(len(walks))))
         findings = materialize(findings.union(_findings(walks[-1], owner)))
         both = union_all([hints, _hints(steps, findings, owner).withColumn("holds", F.lit(True))])
-        compared = materialize(both.groupBy(*chunk, *_SUBJECT).agg(F.max("holds").alias("holds"), F.count("*").alias("n")))
+        compared = materialize(both.groupBy(*chunk, *_SUBJECT).agg(F.expr("max(holds) holds"), F.expr("count(*) n")))
         if compared.where("n = 1").isEmpty():
             break
         stale = measured(compared.where("n = 1").select(chunk).distinct())

@@ -22,12 +22,13 @@ def series(spark, totals_by_country):
 def test_a_null_measure_is_a_version_of_its_own(spark, store):
     rows = [chile(2000, 2, 1), chile(2010, None, 1), chile(2010, None, 1), chile(2010, 0, 1), chile(2011, 1, 1)]
     feed = feed_of(spark, *rows, chile(None, 1, 1), chile(None, 1, 1))
-    figures = rows_of(validation.repeated_flat_keys(store, feed), "year", "n_stored", "n_feed", "n_versions", "first_row_id")
+    figures = [row[3:] for row in rows_of(validation.repeated_flat_keys(store, feed))]
     assert figures == [(2000, 1, 1, 1, 1), (2010, 0, 3, 2, 2)]
 
 
 def test_only_a_valid_row_of_an_earlier_year_would_move_the_report(spark, store):
-    feed = feed_of(spark, chile(1900, 1, 0), chile(1996, 1, 0), chile(1996, -1, 0), chile(2000, 1, 0), chile(2002, 1, 0))
+    airs = [(1900, 1), (1996, 1), (1996, -1), (2000, 1), (2002, 1)]
+    feed = feed_of(spark, *[chile(year, air, 0) for year, air in airs])
     previewed = validation.preview_new_years(store, feed)
     assert rows_of(previewed) == [(1900, 1, 0, False, False), (1996, 2, 1, True, True), (2002, 1, 1, False, False)]
 
@@ -68,7 +69,8 @@ def test_nested_deletes_overlap_in_their_impact(spark, store):
 
 
 def test_a_fact_of_zeros_keeps_its_members_in_use_and_an_empty_year_starts_the_report(spark):
-    changed = {CONTINENTS: [*SMALL_STORE[CONTINENTS], (4, "")], FACTS: [(1, 2001, 0, 0), (3, 2001, 1, 1), (4, 2004, 1, 1)]}
+    facts = [(1, 2001, 0, 0), (3, 2001, 1, 1), (4, 2004, 1, 1)]
+    changed = {CONTINENTS: [*SMALL_STORE[CONTINENTS], (4, "")], FACTS: facts}
     store = store_of(spark, SMALL_STORE | changed)
     assert rows_of(integrity.unused_members(store)) == [
         ("dim_continent", 3, "Asia", 1),
@@ -94,7 +96,8 @@ def test_regions_of_one_name_stay_apart_and_share_their_continent(spark):
 
 def test_a_tie_for_the_last_place_goes_to_the_smaller_id_and_the_loser_counts_in_the_shares(spark):
     totals = {1: 5, 2: 5, **dict.fromkeys(range(3, 12), 10)}
-    tables = {COUNTRIES: [(key, 1, f"c{key}") for key in totals], FACTS: [(key, 2000, n, 0) for key, n in totals.items()]}
+    facts = [(key, 2000, total, 0) for key, total in totals.items()]
+    tables = {COUNTRIES: [(key, 1, f"c{key}") for key in totals], FACTS: facts}
     top = rows_of(breakdowns.top_countries(store_of(spark, SMALL_STORE | tables), 10))
     leaders = [(2000, "America", key - 2, key, f"c{key}", 10, 0.1) for key in range(3, 12)]
     assert top == [*leaders, (2000, "America", 10, 1, "c1", 5, 0.05)]

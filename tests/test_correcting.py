@@ -44,7 +44,7 @@ def test_a_rename_is_refused_if_the_name_is_null_or_taken_within_the_parent(ware
     ]
     before = files_by_year(warehouse.store)
     submit(warehouse, jobs.rename_members, MEMBER_RENAMES, RENAME_OUTCOMES, cases)
-    assert {("Terra", "South", "Peru", 2000), ("Europe", "South", "Chile", 2000)} < facts_by_name(warehouse.store).keys()
+    assert {("Terra", "South", "Peru", 2000), ("Europe", "South", "Chile", 2000)} < set(facts_by_name(warehouse.store))
     assert files_by_year(warehouse.store) == before
 
 
@@ -80,8 +80,9 @@ def test_members_and_years_are_inserted_without_facts_and_only_below_a_parent(wa
         (("dim_year", None, None, None, INT_MAX + 1), "YEAR_OUT_OF_RANGE"),
     ]
     submit(warehouse, jobs.insert_members, MEMBER_ENTRIES, ENTRY_OUTCOMES, cases)
-    added = {CONTINENTS: [(4, "Oceania")], REGIONS: [(5, 4, "Pacific")], COUNTRIES: [(7, 5, "Fiji")], YEARS: [(1900, False)]}
-    assert contents(warehouse.store) == {table: sorted(rows + added.get(table, [])) for table, rows in SMALL_STORE.items()}
+    added = {CONTINENTS: (4, "Oceania"), REGIONS: (5, 4, "Pacific"), COUNTRIES: (7, 5, "Fiji"), YEARS: (1900, False)}
+    grown = {table: sorted([*SMALL_STORE[table], row]) for table, row in added.items()}
+    assert contents(warehouse.store) == SMALL_STORE | grown
     assert rows_of(report.earliest_year(warehouse.store)) == [(1900,)]
 
 
@@ -106,7 +107,8 @@ def test_corrections_never_add_a_fact_and_rewrite_only_years_that_change(spark,
 
     store = warehouse.store
     assert rows_of(store.facts) == [(1, 2000, INT_MAX, 9), *SMALL_STORE[FACTS][1:]]
-    assert logged(store, FACT_CORRECTIONS) == [(1, 2000, INT_MAX - 2, 8, 2, 1), (1, 2001, 0, 0, 1, 0), (1, 2004, 0, 0, 0, 1)]
+    changes = [(1, 2000, INT_MAX - 2, 8, 2, 1), (1, 2001, 0, 0, 1, 0), (1, 2004, 0, 0, 0, 1)]
+    assert logged(store, FACT_CORRECTIONS) == changes
     refusals = {2: "NEGATIVE_MEASURE", 4: "NO_SUCH_FACT", 5: "NO_SUCH_FACT", 6: "NULL_REQUIRED"}
     assert dict(rows_of(store[REJECTED_FACTS], "row_id", "error")) == refusals
     assert {year for year, files in files_by_year(store).items() if files != before[year]} == {2000}

@@ -91,7 +91,7 @@ def test_every_hot_key_is_found_however_many_there_are(spark):
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_judging_a_feed_takes_nine_exchanges_even_if_nothing_is_broadcast(spark, awkward_dir):
-    assert len(re.findall(r"- Exchange hashpartitioning", executed_plan(checks.validate_batch(spark, awkward_dir)))) <= 9
+    assert executed_plan(checks.validate_batch(spark, awkward_dir)).count("- Exchange hashpartitioning") <= 9
 
 
 @pytest.mark.usefixtures("no_broadcast")
