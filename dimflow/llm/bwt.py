@@ -35,14 +35,13 @@ class Merged(NamedTuple):
         return numbers
 
 
-def transform(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The transform of one shard of zero-terminated strings, and the row of the suffix at each position."""
+def transform(symbols: np.ndarray) -> np.ndarray:
+    """The transform of one shard of zero-terminated strings: the symbol before each suffix, in suffix order."""
     if len(symbols) > MAX_SHARD_SYMBOLS:
         raise ValueError(f"A shard holds at most {MAX_SHARD_SYMBOLS} symbols.")
-    rows = _rank_suffixes(symbols)
     preceding = np.empty_like(symbols)
-    preceding[rows] = np.roll(symbols, 1)
-    return preceding, rows
+    preceding[_rank_suffixes(symbols)] = np.roll(symbols, 1)
+    return preceding
 
 
 def merge(transforms: Sequence[np.ndarray], depth: int) -> Merged:
@@ -80,10 +79,29 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> Merged:
     return Merged(interleave, np.minimum(common_prefix, depth))
 
 
+def locate(transforms: Sequence[np.ndarray], lengths: np.ndarray) -> np.ndarray:
+    """The row of the suffix at each symbol of all strings, given their `lengths`, by walking back from their ends."""
+    followers = _followers(transforms)
+    longer = np.empty_like(followers)
+    longer[followers] = np.arange(len(followers))
+    rows, offsets = np.flatnonzero(np.concatenate(transforms).take(followers) == 0), offsets_of(lengths)
+
+    located, starts, places = np.empty(offsets[-1], np.int64), offsets[:-1], offsets[1:]
+    while (unfinished := places > starts).any():
+        rows, starts, places = longer.take(rows[unfinished]), starts[unfinished], places[unfinished] - 1
+        located[places] = rows
+    return located
+
+
+def _followers(transforms: Sequence[np.ndarray]) -> np.ndarray:
+    """For each row, the row of its suffix without the first symbol."""
+    bases = offsets_of([len(shard) for shard in transforms])
+    return np.concatenate([base + np.argsort(shard, kind="stable") for base, shard in zip(bases, transforms)])
+
+
 def _leading_grams(transforms: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Each row's first eight symbols, padded with zeros, and the row of the suffix that follows them."""
-    bases = offsets_of([len(shard) for shard in transforms])
-    followers = np.concatenate([base + np.argsort(shard, kind="stable") for base, shard in zip(bases, transforms)])
+    followers = _followers(transforms)
     grams = np.concatenate(transforms).take(followers).astype(np.uint64)
     ends = np.flatnonzero(grams == 0)
     followers[ends] = ends

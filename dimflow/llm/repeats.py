@@ -14,8 +14,8 @@ that can be merged independently:
    `min_bytes` form a repeated interval, and only the earliest window of each is cleared.
 5. Windows that are still suspect are the repeats.
 
-An anchor with too many different pieces for one bucket goes through the same steps again with
-longer anchors. Hashes only route windows; whether two are equal is decided on their bytes.
+An anchor with too many different pieces for one bucket goes through the same steps once more, with
+whole windows as anchors. Hashes only route windows; whether two are equal is decided on their bytes.
 """
 
 import math
@@ -94,7 +94,7 @@ def _with_marks(docs: DataFrame, window: int, bucket_bytes: int) -> tuple[DataFr
 def _marks(texts: DataFrame, window: int, anchor_bytes: int, bucket_bytes: int) -> DataFrame:
     """Lists of `runs` over `texts`, each of which starts at byte `base` of its document: +1 suspect, -1 cleared."""
     suspects = _suspects(texts, window, anchor_bytes)
-    pieces = materialize(_distinct_pieces(texts.join(suspects, [*KEY, "base"]), window))
+    pieces = _distinct_pieces(texts.join(suspects, [*KEY, "base"]), window)
     sizes = pieces.groupBy("anchor").agg(F.sum(F.col("n_windows") + window).alias("size"))
     crowded = materialize(sizes.where((F.col("size") > bucket_bytes) & F.lit(anchor_bytes < window)).select("anchor"))
 
@@ -106,7 +106,7 @@ def _marks(texts: DataFrame, window: int, anchor_bytes: int, bucket_bytes: int)
     if not crowded.isEmpty():
         deferred = materialize(pieces.join(crowded, "anchor", "left_semi"))
         again = deferred.select(*KEY, F.col("start").alias("base"), "data")
-        marks += [deferred.select(*KEY, cleared), _marks(again, window, min(2 * anchor_bytes, window), bucket_bytes)]
+        marks += [deferred.select(*KEY, cleared), _marks(again, window, window, bucket_bytes)]
     return union_all(marks)
 
 
@@ -196,9 +196,12 @@ def _distinct_pieces(suspect_texts: DataFrame, window: int) -> DataFrame:
                 origin = batch.select(KEY).take(owner[part])
                 yield pa.record_batch([*origin.columns, *columns], [*KEY, "start", "anchor", "data"])
 
-    pieces = suspect_texts.mapInArrow(cut, "doc bigint, variant bigint, start int, anchor bigint, data binary")
-    earliest = pieces.groupBy("anchor", "data").agg(F.min(F.struct(*KEY, "start")).alias("origin"))
-    return earliest.select("anchor", "origin.*", (F.length("data") - window + 1).alias("n_windows"), "data")
+    schema = "doc bigint, variant bigint, start int, anchor bigint, data binary"
+    with scratch_scope() as keep:
+        # Written first, so that the shuffles of the texts and of the pieces never lie on disk together.
+        pieces = materialize(suspect_texts.mapInArrow(cut, schema))
+        earliest = pieces.groupBy("anchor", "data").agg(F.min(F.struct(*KEY, "start")).alias("origin"))
+        return keep(earliest.select("anchor", "origin.*", (F.length("data") - window + 1).alias("n_windows"), "data"))
 
 
 def _owners(lists: pa.Array) -> np.ndarray:
@@ -206,20 +209,18 @@ def _owners(lists: pa.Array) -> np.ndarray:
 
 
 def _shard_transforms(pieces: DataFrame, n_buckets: int) -> DataFrame:
-    """One row per shard: its `transform`, the `origins` of its pieces, and the row of each of their windows."""
+    """One row per shard: its `transform` and the `origins` of its pieces."""
 
     def build(group: pa.Table) -> pa.Table:
         shards = []
         for shard in arrays.small_batches(group.combine_chunks().to_batches(), "data", bwt.MAX_SHARD_SYMBOLS):
             data, offsets = arrays.flat_bytes(shard["data"])
             # UTF-8 has no byte 255, so adding one frees zero to end the pieces.
-            transform, rows = bwt.transform(np.insert(data + 1, offsets[1:], 0))
-            windows = arrays.expand_ranges(offsets[:-1] + np.arange(len(shard)), shard["n_windows"].to_numpy())
+            transform = bwt.transform(np.insert(data + 1, offsets[1:], 0))
             origins = shard.select([*KEY, "start", "n_windows"]).to_struct_array()
             columns = {
                 "bucket": shard["bucket"][:1],
                 "transform": [transform.tobytes()],
-                "window_rows": [rows[windows].astype("<i4").tobytes()],
                 "origins": arrays.list_array(origins, np.array([0, len(shard)])),
             }
             shards.append(pa.record_batch(columns))
@@ -228,7 +229,7 @@ def _shard_transforms(pieces: DataFrame, n_buckets: int) -> DataFrame:
     dealt = pieces.withColumns(
         {"bucket": F.pmod(F.xxhash64("anchor"), n_buckets), "shard": F.pmod(F.hash(*KEY), SHARDS_PER_BUCKET)}
     )
-    schema = f"bucket bigint, transform binary, window_rows binary, origins array<struct<{_MARKS}>>"
+    schema = f"bucket bigint, transform binary, origins array<struct<{_MARKS}>>"
     return dealt.drop("anchor").groupBy("bucket", "shard").applyInArrow(build, schema)
 
 
@@ -237,12 +238,11 @@ def _earliest_windows(shards: DataFrame, window: int) -> DataFrame:
 
     def merge(bucket: pa.Table) -> pa.Table:
         transforms = [np.frombuffer(shard, np.uint8) for shard in bucket["transform"].to_pylist()]
-        bases = arrays.offsets_of([len(shard) for shard in transforms])
-        rows = [base + np.frombuffer(shard, "<i4") for base, shard in zip(bases, bucket["window_rows"].to_pylist())]
-        intervals = bwt.merge(transforms, window).intervals(window)[np.concatenate(rows)]
-
         doc, variant, start, size = (part.to_numpy() for part in bucket["origins"].combine_chunks().flatten().flatten())
-        by_origin, firsts = np.lexsort((start, variant, doc)), arrays.offsets_of(size)
+        lengths = size + window - 1
+        intervals = bwt.merge(transforms, window).intervals(window)[bwt.locate(transforms, lengths)]
+
+        by_origin, firsts = np.lexsort((start, variant, doc)), arrays.offsets_of(lengths)
         in_order = arrays.expand_ranges(firsts[by_origin], size[by_origin])
         turn = np.arange(len(in_order))
         first_turn = np.full(intervals.max() + 1, len(in_order))

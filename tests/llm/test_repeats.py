@@ -41,12 +41,12 @@ STRINGS = st.lists(st.sampled_from([b"a", b"b", b"\xff", b"abaababaabaab"]), max
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 60))
 def test_merging_transforms_gives_the_order_and_common_prefixes_of_sorting_all_suffixes(shards, depth):
-    transforms, suffixes = [], []
-    for strings in shards:
-        text = b"\0".join(strings) + b"\0"
-        transform, rows = bwt.transform(np.frombuffer(text, np.uint8))
-        transforms.append(transform)
-        suffixes += [text[start : text.index(0, start)][:depth] for start in np.argsort(rows)]
+    transforms = [bwt.transform(np.frombuffer(b"\0".join(strings) + b"\0", np.uint8)) for strings in shards]
+    strings, suffixes = sum(shards, []), [b""] * sum(map(len, transforms))
+    rows = iter(bwt.locate(transforms, np.array([len(string) for string in strings])))
+    for string in strings:
+        for start in range(len(string)):
+            suffixes[next(rows)] = string[start : start + depth]
 
     merged = bwt.merge(transforms, depth)
     ordered = sorted(suffixes)
