@@ -79,9 +79,7 @@ class Warehouse:
             if self.version and not files.exists(self.spark, self._commit_path(self.version + 1)):
                 return
             if commits := self._children("commits"):
-                head = _Commit(**json.loads(files.read_text(self.spark, f"{self.location}/{commits[-1]}")))
-                self.store = Store(lambda table: self._read(table, head, with_write_id=table.is_log))
-                self._head, self._seed = head, {}
+                self._show(_Commit(**json.loads(files.read_text(self.spark, f"{self.location}/{commits[-1]}"))))
 
     def with_write_id(self, table: Table) -> DataFrame:
         """The committed rows of `table`, each with the id under which it was written."""
@@ -149,7 +147,11 @@ class Warehouse:
         files.write_text(self.spark, draft, json.dumps(asdict(commit), indent=1))
         if not files.publish(self.spark, draft, self._commit_path(commit.version)):
             raise ConcurrentCommit(f"{self.location} already has a commit {commit.version}")
-        self.refresh()
+        self._show(commit)
+
+    def _show(self, head: _Commit) -> None:
+        self.store = Store(lambda table: self._read(table, head, with_write_id=table.is_log))
+        self._head, self._seed = head, {}
 
     def _commit_path(self, version: int) -> str:
         return f"{self.location}/commits/{version:010d}.json"
