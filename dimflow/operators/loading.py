@@ -42,7 +42,7 @@ def load_flat(store: Store, feed: DataFrame, strict: bool = False, last_year: in
     first refused row fails the whole load instead. Years after `last_year`, if given, are refused too.
     """
     feed, row_rules = with_row_id(feed), rules.up_to_year(rules.FLAT_RULES, last_year)
-    accepted = materialize(validation.accepted_rows(store, feed, row_rules))
+    accepted = materialize(validation.new_facts(store, feed, row_rules))
     rejected = validation.judge_rows(feed, accepted, row_rules).where("error IS NOT NULL")
     if strict:
         rejected = _require_none(rejected)

@@ -51,7 +51,7 @@ def total_warnings(feed: DataFrame) -> DataFrame:
     return reconcile_totals(feed.where(rules.total_warning()))
 
 
-def accepted_rows(store: Store, feed: DataFrame, row_rules: rules.Rules = rules.FLAT_RULES) -> DataFrame:
+def new_facts(store: Store, feed: DataFrame, row_rules: rules.Rules = rules.FLAT_RULES) -> DataFrame:
     """The flat rows that a load would add: with `country_id` if their country is stored, and else with its names.
 
     One aggregation over the rows and the stored keys finds both the first row of a key and whether it is taken.
@@ -64,8 +64,9 @@ def accepted_rows(store: Store, feed: DataFrame, row_rules: rules.Rules = rules.
     return firsts.where("is_free").select("row_id", *FLAT_KEY, "air", "sea", "country_id")
 
 
-def with_all_names(store: Store, accepted: DataFrame) -> DataFrame:
-    """`accepted_rows`, with the names of the stored countries too."""
+def accepted_rows(store: Store, feed: DataFrame) -> DataFrame:
+    """`new_facts`, with the names of the stored countries too."""
+    accepted = materialize(new_facts(store, feed))
     stored = with_geography(store, accepted.drop(*COUNTRY.path)).select(accepted.columns)
     return stored.union(accepted.where("country_id IS NULL"))
 

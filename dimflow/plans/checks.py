@@ -14,7 +14,7 @@ from dimflow.tables import DELETE_REQUESTS, DIRECT_FACTS, FEED, FEED_LINES, FLAT
 def validate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed row's first error, in the loader's order of checks, and its warning."""
     feed = read_table(spark, data_dir, FEED)
-    accepted = validation.accepted_rows(read_store(spark, data_dir), feed)
+    accepted = validation.new_facts(read_store(spark, data_dir), feed)
     return validation.judge_rows(feed, accepted).select("row_id", "error", "warned")
 
 

@@ -42,7 +42,7 @@ def test_a_load_reads_only_the_keys_of_the_years_it_brings(spark, warehouse):
     junk = [("Peru", 1, 0, 1, "South", "America", year) for year in range(3000, 8000)]
     invalid = ("Peru", 1, -1, 0, "South", "America", 2004)
     feed = feed_of(spark, ("Peru", 1, 1, 0, "South", "America", 2001), invalid, *junk)
-    (scan,) = fact_scans(validation.accepted_rows(warehouse.store, feed))
+    (scan,) = fact_scans(validation.new_facts(warehouse.store, feed))
     assert re.search(r"PartitionFilters: \[[^]]*year#\d+L = 2001", scan)
     assert "ReadSchema: struct<country_id:bigint>" in scan
 
@@ -52,7 +52,7 @@ def test_a_small_delivery_is_checked_against_a_large_store_without_shuffling_it(
     stored = flat_view(store).where("total < 1000").first()
     feed = feed_of(spark, tuple(stored), (*stored[:-1], 2500))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        accepted = validation.accepted_rows(store, feed)
+        accepted = validation.new_facts(store, feed)
         assert "SortMergeJoin" not in executed_plan(accepted)
     assert rows_of(accepted, "row_id") == [(2,)]
 
