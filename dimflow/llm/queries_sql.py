@@ -8,11 +8,11 @@ WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
 ),
 linked AS (
-    SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER equal, page_id), NULL) AS refers_to
-    FROM payloads WINDOW equal AS (PARTITION BY payload_digest)
+    SELECT *, payload_bytes >= 100 AND row_number() OVER equal > 1 AS revisits, min(page_id) OVER equal AS original
+    FROM payloads WINDOW equal AS (PARTITION BY payload_digest ORDER BY page_id NULLS LAST)
 )
-SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to,
-       true AS intact
+SELECT page_id, payload_bytes, payload_digest, if(revisits, 'revisit', 'response') AS record_type,
+       if(revisits, original, NULL) AS refers_to, true AS intact
 FROM linked
 """
 

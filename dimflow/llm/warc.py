@@ -19,7 +19,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -59,12 +59,11 @@ def write_pages(pages: DataFrame, location: str, chunk_bytes: int = CHUNK_BYTES,
     """Archive (page_id, url, html) `pages`, with the html in UTF-8 as the payload. See `write_records`.
 
     A null html is an empty payload, a null url is `about:blank`, and a null id is left out of the header.
-    Rows equal in all three columns are one record. Other columns are ignored. No rows give no archive.
+    Every row is a record, a repeated one too. Other columns are ignored. No rows give no archive.
     """
     payload = text_of("html").cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("payload_digest"))
-    name = F.md5(F.to_json(F.struct("page_id", "url", "payload_digest")))
-    record_id = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5")
+    record_id = _record_id("page_id", "url", "payload_digest")
     pages = pages.withColumns({"record_id": record_id, "payload_bytes": F.length("payload").cast("bigint")})
 
     numbered = pages.selectExpr("*", f"explode(sequence(0, (payload_bytes - 1) div {chunk_bytes})) AS chunk_no")
@@ -103,9 +102,9 @@ def write_records(
 
     `records` have record_id, page_id, url, payload_bytes and payload_digest (SHA-256 in hex), and `chunks`
     have record_id, chunk_no and data. Among equal payloads of at least `min_revisit_bytes`, the smallest
-    page id (null last, then the smallest record id) is the response, and the others revisit it. The job fails
-    if a response's chunks do not give its digest. An archive appears only once it is whole, and a retried
-    task replaces its own.
+    page id (null last, then the smallest record id) is the response, and the others revisit it. Of rows with
+    the same record id one keeps it; the others get new ids and rank last. The job fails if a response's chunks
+    do not give its digest. An archive appears only once it is whole, and a retried task replaces its own.
     """
     spark = records.sparkSession
     if files.list_names(spark, location):
@@ -126,14 +125,14 @@ def write_records(
 
     with scratch_scope() as keep:
         headers = records.select("record_id", "page_id", text_of("url").alias("url"), "payload_bytes", "payload_digest")
-        headers = materialize(headers.distinct())
+        headers = materialize(headers.withColumn("serial", F.monotonically_increasing_id()))
         total_bytes = headers.agg(F.sum("payload_bytes")).first()[0] or 0
         n_archives = max(math.ceil(total_bytes / archive_bytes), spark.sparkContext.defaultParallelism)
+        headers, chunks = _separate_repeats(headers, chunks.select("record_id", "chunk_no", "data"), min_revisit_bytes)
 
         # A header has no chunk number and so sorts ahead of its chunks: the payloads are shuffled only once.
         headers = _with_originals(headers, min_revisit_bytes).select("record_id", F.struct("*").alias("header"))
-        rows = union_all([headers, chunks.select("record_id", "chunk_no", "data")])
-        rows = rows.repartition(n_archives, "record_id")
+        rows = union_all([headers, chunks]).repartition(n_archives, "record_id")
         rows = rows.sortWithinPartitions(F.hash("record_id"), "record_id", "chunk_no")
         return keep(rows.mapInArrow(write_archive, "archive string, n_records bigint"))
 
@@ -187,9 +186,40 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
+def _record_id(*columns: str) -> Column:
+    """A name-based UUID for the values of `columns`."""
+    name = F.md5(F.to_json(F.struct(*columns)))
+    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5")
+
+
+def _separate_repeats(headers: DataFrame, chunks: DataFrame, min_revisit_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """`headers` with a new record id wherever one `is_repeat`, and `chunks` to match.
+
+    The new ids spread a much repeated record over all archives, and the copies of its chunks are combined before
+    they are shuffled. A repeat needs chunks of its own only if its payload is too small to be revisited.
+    """
+    is_small = (F.max("payload_bytes") < min_revisit_bytes).alias("is_small")
+    ids = headers.groupBy("record_id").agg(F.min("serial").alias("first"), is_small, F.count("*").alias("n"))
+    repeated = materialize(ids.where("n > 1").drop("n"))
+    if repeated.isEmpty():
+        return headers.withColumn("is_repeat", F.lit(False)).drop("serial"), chunks
+
+    headers = lookup(headers, repeated, ["record_id"]).withColumn("is_repeat", F.expr("(serial > first) IS TRUE"))
+    own_id = F.when(F.col("is_repeat"), _record_id("record_id", "serial")).otherwise(F.col("record_id"))
+    shared = materialize(lookup(chunks, repeated, ["record_id"], "inner").distinct())
+    small = shared.where("is_small").groupBy("record_id").agg(F.expr("collect_list(struct(chunk_no, data)) AS parts"))
+    copied = lookup(headers.where("is_repeat"), materialize(small), ["record_id"], "inner")
+    chunks = [
+        lookup(chunks, repeated, ["record_id"], "left_anti"),
+        shared.select(chunks.columns),
+        copied.select(own_id.alias("record_id"), F.inline("parts")),
+    ]
+    return headers.withColumn("record_id", own_id).drop("serial", "first", "is_small"), union_all(chunks)
+
+
 def _with_originals(headers: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """`headers` with the `original` of each payload that several records hold."""
-    rank = F.struct(F.col("page_id").isNull().alias("unnumbered"), "page_id", "record_id", "url")
+    rank = F.struct("is_repeat", F.col("page_id").isNull().alias("unnumbered"), "page_id", "record_id", "url")
     payloads = headers.where(F.col("payload_bytes") >= min_revisit_bytes).groupBy("payload_digest")
     originals = payloads.agg(F.min(rank).alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
     return lookup(headers, materialize(originals), ["payload_digest"])

@@ -37,26 +37,43 @@ def test_odd_pages_read_back_as_responses_and_revisits(spark, tmp_path):
     location = str(tmp_path / "with blank")
     pages = with_clashing_columns(table(spark, [page for page, _ in cases] * 2, PAGES))
     manifest = warc.write_pages(pages, location, chunk_bytes=37)
-    assert sum(row.n_records for row in manifest.collect()) == len(cases)
+    assert sum(row.n_records for row in manifest.collect()) == 2 * len(cases)
 
     def record(page_id, payload, original):
         return page_id, len(payload), sha256(payload), "revisit" if original else "response", original, True
 
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"]
     expected = [record(page_id, (html or "").encode(), original) for (page_id, _, html), original in cases]
+    expected += [
+        record(page_id, (html or "").encode(), original or (page_id if len(html or "") >= 100 else None))
+        for (page_id, _, html), original in cases
+    ]
     assert bag(warc.read_records(spark, location).select(columns).collect()) == bag(expected)
 
-    chunks = warc.read_chunks(spark, location, 50_000).where("page_id = 8").orderBy("chunk_no").collect()
+    chunks = warc.read_chunks(spark, location, 50_000).where("page_id = 8 AND record_type = 'response'")
+    chunks = chunks.orderBy("chunk_no").collect()
     payload = cases[-1][0][2].encode()
     assert [chunk.data for chunk in chunks] == [payload[at : at + 50_000] for at in range(0, len(payload), 50_000)]
     assert all(chunk.running_digest == sha256(payload[: chunk.running_bytes]) for chunk in chunks)
 
     written = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "with blank").iterdir())
-    assert (written.count(b"x" * 100), written.count(b"\nWARC-Type: revisit")) == (1, 2)
+    assert (written.count(b"x" * 100), written.count(b"\nWARC-Type: revisit")) == (1, 6)
     with pytest.raises(FileExistsError):
         warc.write_pages(pages, location)
 
 
+def test_much_repeated_rows_get_ids_of_their_own_and_spread_over_all_archives(spark, tmp_path, no_broadcast):
+    rows = [(1, "u", "x" * 500), (2, "v", "tiny")] * 1500 + [(at, "w", prose(at, 40)) for at in range(3, 103)]
+    manifest = warc.write_pages(table(spark, rows, PAGES), str(tmp_path), archive_bytes=100_000).collect()
+    assert len(manifest) >= 8 and max(row.n_records for row in manifest) < 2 * len(rows) / len(manifest)
+
+    records = warc.read_records(spark, str(tmp_path)).collect()
+    assert len({row.record_id for row in records}) == len(rows) and all(row.intact for row in records)
+    expected = [(1, "response", None, 500), *[(1, "revisit", 1, 500)] * 1499, *[(2, "response", None, 4)] * 1500]
+    repeated = (row for row in records if row.page_id < 3)
+    assert bag((row.page_id, row.record_type, row.refers_to, row.payload_bytes) for row in repeated) == bag(expected)
+
+
 def test_a_payload_that_exists_only_as_chunks_is_archived_and_a_missing_chunk_is_noticed(spark, tmp_path):
     chunks = spark.range(300).selectExpr("'urn:a' AS record_id", "id AS chunk_no", "binary(repeat(id, 9999)) AS data")
     records = warc.measure_payloads(chunks).withColumns({"page_id": F.lit(1), "url": F.lit("http://a.example/")})
