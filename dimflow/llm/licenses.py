@@ -9,13 +9,14 @@ it says `unknown`. Scanning is one SQL expression over the model's literals: no
 import json
 import zlib
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimflow import files
 from dimflow.llm.corpus import bind, text_of
 from dimflow.llm.license_notices import UNKNOWN, standard_templates
 from dimflow.scratch import materialize, scratch_scope
@@ -44,6 +45,14 @@ class LicenseModel:
     intercepts: list[float]
     templates: list[list[list[int]]]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file on any Hadoop file system."""
+        files.write_text(spark, path, json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LicenseModel":
+        return cls(**json.loads(files.read_text(spark, path)))
+
 
 def train(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, max_background: int = MAX_BACKGROUND

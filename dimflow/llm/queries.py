@@ -14,7 +14,7 @@ URL_RULES = [
     urls.Rule(urls.ALLOW, "com", "/fr/"),
     urls.Rule(urls.BLOCK, "com", "/de/"),
 ]
-HELD_OUT = "crc32(binary(string(doc_id))) % 3 = 1"
+HELD_OUT = "crc32(binary(string(doc_id))) % 3 <=> 1"
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -44,7 +44,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity, by a model that has not seen the labels of the held-out third."""
+    """Each document's toxicity, by a model that has not seen the labels of the held-out third.
+
+    A document without an id is not held out.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     model = toxicity.train(docs, read_corpus_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})"))
     return toxicity.score(docs, model).select("doc_id", F.expr(HELD_OUT).alias("held_out"), "score", "predicted")

@@ -5,16 +5,18 @@ exactly zero until its evidence outweighs the L1 penalty. Of millions of hashed
 remain, so the model is broadcast and scoring needs no shuffle.
 """
 
+import json
 import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimflow import files
 from dimflow.llm import arrays
 from dimflow.llm.corpus import text_of
 from dimflow.llm.words import split_words
@@ -56,6 +58,15 @@ class ToxicityModel:
     hash_bits: int
     max_skip: int
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a new JSON file on any Hadoop file system."""
+        files.write_text(spark, path, json.dumps(asdict(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        saved = json.loads(files.read_text(spark, path))
+        return cls(np.array(saved.pop("slots"), np.int64), np.array(saved.pop("weights")), **saved)
+
 
 def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:
     """Fit a model on a bounded sample of the (doc_id, text) `docs` that have a label in (doc_id, toxic) `labels`.

@@ -53,6 +53,11 @@ def test_every_paragraph_of_odd_rows_is_scanned(spark, model):
     assert bag(found) == bag([*without, (3, ["mit", "proprietary"], [2000, 2001])])
 
 
+def test_a_saved_model_is_read_back_unchanged(spark, model, tmp_path):
+    model.save(spark, path := str(tmp_path / "model.json"))
+    assert licenses.LicenseModel.load(spark, path) == model
+
+
 def test_the_templates_alone_are_enough_to_learn_from(spark):
     model = licenses.train(table(spark, []), [("ours", "Shared under the house rules"), ("unknown", "A house")])
     assert licenses.scan(table(spark, []), model).collect() == []

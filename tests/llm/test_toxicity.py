@@ -56,6 +56,19 @@ def test_the_model_depends_neither_on_order_nor_on_repeats_nor_on_nulls(spark, m
     assert np.array_equal(again.weights, model.weights) and again.intercept == model.intercept
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    model.save(spark, path := str(tmp_path / "model.json"))
+    docs = table(spark, labelled_texts()[0][:12])
+    loaded = toxicity.ToxicityModel.load(spark, path)
+    assert toxicity.score(docs, loaded).collect() == toxicity.score(docs, model).collect()
+
+
+def test_a_document_without_an_id_is_scored_and_not_held_out(spark, tmp_path):
+    table(spark, [(None, "blorf")]).write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, [(None, 1)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    assert queries.toxicity_scores(spark, str(tmp_path)).collect() == [(None, False, 0.5, 0)]
+
+
 def test_a_bounded_sample_keeps_the_odds_of_all_labels(spark):
     docs = table(spark, [(at, "") for at in range(400)])
     labels = table(spark, [(at, int(at < 40)) for at in range(400)], LABELS)
