@@ -8,9 +8,10 @@ counts as empty, rows equal in id and text are one document, and no rows give no
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimflow import files
 from dimflow.llm import bpe, decontamination, repeats, simhash, toxicity
 from dimflow.llm.corpus import read_corpus_table
-from dimflow.scratch import scratch_scope
+from dimflow.scratch import scratch_scope, shared_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,10 +48,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`. Each result is written as Parquet and read again.
+
+    The results stay in `<location>/<stage name>`, where each appears only once it is whole. A later run with the
+    same `location` takes over those that it finds and goes on from there, so use one location per input. Without
+    a `location` they go to the shared folder and last as long as the application.
+    """
+    location = location or files.OwnFolder(spark, shared_folder(spark)).path
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        with scratch_scope() as keep:
-            docs = keep(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = f"{location}/{name}"
+        if not files.exists(spark, result):
+            draft = files.draft_path(location)
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(draft)
+            if not files.publish(spark, draft, result):
+                raise OSError(f"Could not publish {draft} as {result}")
+        docs = spark.read.parquet(result)
     return docs
