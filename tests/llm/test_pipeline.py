@@ -1,5 +1,8 @@
 """The corpus, its "toxic" word and its benchmark are made up."""
 
+import pytest
+from pyspark.errors import PySparkException
+
 import corpus_pipeline
 from dimflow.llm import bpe
 from tests.llm.support import bag, prose, table, with_clashing_columns
@@ -40,5 +43,26 @@ def test_every_stage_takes_effect_and_passes_the_columns_on(spark, tmp_path, mon
     assert columns == columns[:1] * 5
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    folder, started = write_corpus(spark, tmp_path, [(at, prose(at, 5)) for at in range(6)], [], []), []
+
+    def run_with(**conditions):
+        def keeping(name):
+            def stage(spark, docs, sf_dir):
+                started.append(name)
+                return docs.where(conditions[name])
+
+            return stage
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, keeping(name)) for name in conditions])
+        return corpus_pipeline.run(spark, folder, f"{folder}/stages")
+
+    with pytest.raises(PySparkException, match="stopped"):
+        run_with(even="doc_id % 2 = 0", positive="assert_true(doc_id < 4, 'stopped') IS NULL")
+    resumed = run_with(even="doc_id % 2 = 0", positive="doc_id > 0")
+    assert sorted(row.doc_id for row in resumed.collect()) == [2, 4]
+    assert started == ["even", "positive", "positive"]
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
