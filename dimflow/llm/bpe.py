@@ -3,6 +3,9 @@
 Every byte is mapped to one character, every token becomes a piece of such characters scored by its
 negative rank, and normalisation is the identity. SentencePiece then makes the same merges as the
 rank file prescribes: always the best-ranked adjacent pair, the leftmost on a tie.
+
+What the split pattern takes for a letter or a digit follows the Unicode version of the `regex` package. Next to
+a character so new that another tokenizer library does not know it yet, that library may split differently.
 """
 
 import base64
