@@ -4,14 +4,14 @@ Every byte is mapped to one character, every token becomes a piece of such chara
 negative rank, and normalisation is the identity. SentencePiece then makes the same merges as the
 rank file prescribes: always the best-ranked adjacent pair, the leftmost on a tie.
 
-What the split pattern takes for a letter or a digit follows the Unicode version of the `regex` package. Next to
-a character so new that another tokenizer library does not know it yet, that library may split differently.
+Letters and digits are those of Unicode 16.0, as in tiktoken, even where the `regex` package knows later ones.
 """
 
 import base64
 import os
+import re
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import islice
 
@@ -30,6 +30,23 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pre-tokens that the vocabulary was built on; no token spans two of them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters, and on the last line the digits, that Unicode gained after version 16.0.
+_LATER_RANGES = (
+    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee"
+    "\U00011b0a\U00011db0-\U00011ddb\U00011df1\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff3"
+    "\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191"
+    "\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6"
+    "\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4"
+    "\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+    "\U00011de0-\U00011de9\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ff4-\U00016ff6"
+)
+# One wide range comes first, because it rules out most characters far faster than the list does.
+_LATER_CHARACTER = re.compile(f"[\u0558-\U0010ffff](?<=[{_LATER_RANGES}])")
+_NEVER_ASSIGNED = "\uffff"
+
 # U+0100 to U+01FF are all letters, so no piece holds a blank or a control character.
 _BYTE_TO_CHARACTER = {byte: 0x100 + byte for byte in range(256)}
 _CHARACTER_TO_BYTE = {character: byte for byte, character in _BYTE_TO_CHARACTER.items()}
@@ -88,7 +105,7 @@ def encode(docs: DataFrame, tokenizer: ByteBpe, with_decoded: bool = False) -> D
     @F.arrow_udf("token_ids array<int>, n_tokens bigint" + ", decoded binary" * with_decoded)
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model.value)
-        split, ids_of = regex.compile(pattern).findall, _PreTokenIds(processor).__getitem__
+        split, ids_of = _splitter(pattern), _PreTokenIds(processor).__getitem__
         token_bytes = _token_bytes(processor) if with_decoded else None
         for texts in batches:
             for rows in arrays.text_slices(texts):
@@ -116,6 +133,19 @@ def decode(rows: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     return rows.withColumn("decoded", decode_ids("token_ids"))
 
 
+def _splitter(pattern: str) -> Callable[[str], Iterable[str]]:
+    """Gives the matches of `pattern` in a text, where it sees each character from after Unicode 16.0 as unassigned."""
+    compiled = regex.compile(pattern)
+
+    def pre_tokens(text: str) -> Iterable[str]:
+        if text.isascii() or not _LATER_CHARACTER.search(text):
+            return compiled.findall(text)
+        masked = _LATER_CHARACTER.sub(_NEVER_ASSIGNED, text)
+        return (text[match.start() : match.end()] for match in compiled.finditer(masked))
+
+    return pre_tokens
+
+
 class _PreTokenIds(dict):
     """The packed ids of a pre-token, remembered for a bounded number of short ones."""
 

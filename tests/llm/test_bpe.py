@@ -40,6 +40,15 @@ def test_odd_texts_get_the_ids_that_tiktoken_gives_and_decode_to_themselves(spar
         assert (row.n_tokens, row.decoded) == (len(row.token_ids), (row.text or "").encode())
 
 
+def test_every_character_is_split_as_tiktoken_splits_it(spark, expected_ids):
+    # A contraction stays one pre-token only after a letter or a digit. No later plane holds either.
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    texts = [(first, "'s".join(characters[first::8]) + "'s") for first in range(8)]
+    for row in bpe.encode(table(spark, texts), bpe.ByteBpe.from_rank_file(), with_decoded=True).collect():
+        assert row.token_ids == expected_ids(row.text)
+        assert row.decoded == row.text.encode()
+
+
 def test_a_token_that_no_merge_reaches_is_used_only_for_a_whole_pre_token(spark):
     ranks = BYTES | {b"abc": 300, b"aa": 256}
     rows = bpe.encode(table(spark, [(1, "abc abcd aaa")]), bpe.ByteBpe(bpe.serialise_model(ranks)))
