@@ -1,5 +1,6 @@
 """Split many texts into lower-cased words at once and stand a 64-bit hash in for each word."""
 
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
@@ -8,12 +9,9 @@ import pyarrow.compute as pc
 
 from dimflow.llm.arrays import ODD_MULTIPLIER, eight_bytes, expand_ranges, flat_bytes, offsets_of, scramble
 
-_IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
+_ASCII_IN_WORD = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
-# UTF-8 lead byte, range of the second byte and length of the Latin-1, general and CJK punctuation blocks.
-_PUNCTUATION_BLOCKS = [(0xC2, 0x80, 0xBF, 2), (0xE2, 0x80, 0x81, 3), (0xE3, 0x80, 0x80, 3)]
-
 
 class Words(NamedTuple):
     """Where the words of some texts lie in `data`, and the text that each belongs to, in reading order."""
@@ -23,10 +21,9 @@ class Words(NamedTuple):
     lengths: np.ndarray
     owners: np.ndarray
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A hash of each word, or of its first `max_bytes`."""
-        lengths = self.lengths if max_bytes is None else np.minimum(self.lengths, max_bytes)
-        numbers = eight_bytes(self.data)
+    def hashes(self) -> np.ndarray:
+        """A hash of each whole word."""
+        numbers, lengths = eight_bytes(self.data), self.lengths
         hashes = scramble(numbers[self.starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
         if len(long := np.flatnonzero(lengths > 8)):
             n_parts = (lengths[long] - 1) // 8
@@ -38,21 +35,29 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> Words:
-    """A word is a run of ASCII letters, digits and characters outside ASCII that are not punctuation."""
+    """A word is a run of letters, marks and digits of any script. Blanks, punctuation, symbols and emoji end it."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     data = np.insert(data, offsets, ord(" "))
-    inside = _IN_WORD.take(data)
-    leads = np.flatnonzero(data >= 0xC2)
-    for lead, low, high, length in _PUNCTUATION_BLOCKS:
-        marks = leads[(data[leads] == lead) & (data[leads + 1] >= low) & (data[leads + 1] <= high)]
-        inside[marks[:, None] + np.arange(length)] = False
-
+    inside = _in_word(data)
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts = edges[::2]
     n_words = np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
     return Words(data, starts, edges[1::2] - starts, np.repeat(np.arange(len(texts)), n_words))
 
 
+def _in_word(data: np.ndarray) -> np.ndarray:
+    """Whether each byte of valid UTF-8 belongs to a word. Each distinct character outside ASCII is looked up once."""
+    leads = np.flatnonzero(data >= 0xC2)
+    sizes = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
+    encodings, which = np.unique(eight_bytes(data)[leads] & _FIRST_BYTES[sizes], return_inverse=True)
+    characters = (encoding.to_bytes(4, "little").decode()[0] for encoding in encodings.tolist())
+    in_word = np.array([unicodedata.category(character)[0] in "LMN" for character in characters], bool)
+
+    inside = _ASCII_IN_WORD.take(data)
+    inside[expand_ranges(leads, sizes)] = np.repeat(in_word[which], sizes)
+    return inside
+
+
 def window_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
     """The Karp-Rabin hash, modulo 2**64, of every `length` consecutive tokens, from running sums."""
     n_windows = len(tokens) - length + 1
