@@ -86,7 +86,7 @@ def _scan_and_tile(
     excerpts = materialize(scanned.where(F.size("seeds") > 0).drop("doc_id").dropDuplicates(KEY))
 
     seeds = excerpts.select(*KEY, F.explode(F.array_distinct("seeds")).alias("seed"))
-    shared = seeds.join(materialize(_telling_seeds(items, min_match, threshold)), "seed")
+    shared = lookup(seeds, materialize(_telling_seeds(items, min_match, threshold)), ["seed"], "inner")
     bounds = shared.groupBy(*KEY, "item", "n_words", "n_granted").agg(F.collect_list("covers").alias("covers"))
     reachable = (F.size(F.array_distinct(F.flatten("covers"))) + F.col("n_granted")) / F.col("n_words")
     candidates = bounds.where(reachable >= threshold).select(*KEY, "item")

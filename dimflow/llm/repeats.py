@@ -37,7 +37,7 @@ from dimflow.llm.corpus import (
     text_of,
     with_fields,
 )
-from dimflow.operators.joins import union_all
+from dimflow.operators.joins import lookup, union_all
 from dimflow.scratch import materialize, scratch_scope
 
 MIN_BYTES = 100
@@ -99,12 +99,12 @@ def _marks(texts: DataFrame, window: int, anchor_bytes: int, bucket_bytes: int)
     crowded = materialize(sizes.where((F.col("size") > bucket_bytes) & F.lit(anchor_bytes < window)).select("anchor"))
 
     n_buckets = 1 + (pieces.agg(F.sum(F.col("n_windows") + window)).first()[0] or 0) // bucket_bytes
-    shards = _shard_transforms(pieces.join(crowded, "anchor", "left_anti"), n_buckets)
+    shards = _shard_transforms(lookup(pieces, crowded, ["anchor"], "left_anti"), n_buckets)
     suspected = F.expr("transform(runs, run -> struct(run.start, run.n_windows, 1 AS sign)) AS runs")
     cleared = F.expr("array(struct(start, n_windows, -1 AS sign)) AS runs")
     marks = [suspects.select(*KEY, suspected), _earliest_windows(shards, window).select(*KEY, cleared)]
     if not crowded.isEmpty():
-        deferred = materialize(pieces.join(crowded, "anchor", "left_semi"))
+        deferred = materialize(lookup(pieces, crowded, ["anchor"], "left_semi"))
         again = deferred.select(*KEY, F.col("start").alias("base"), "data")
         marks += [deferred.select(*KEY, cleared), _marks(again, window, window, bucket_bytes)]
     return union_all(marks)
@@ -126,7 +126,7 @@ def _suspects(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     with scratch_scope() as keep:
         runs = materialize(texts.mapInArrow(anchor_runs, schema))
         shared = materialize(runs.groupBy("anchor").agg(F.sum("n_places").alias("n")).where("n > 1").select("anchor"))
-        suspects = runs.join(shared, "anchor", "left_semi").groupBy(*KEY, "base")
+        suspects = lookup(runs, shared, ["anchor"], "left_semi").groupBy(*KEY, "base")
         return keep(suspects.agg(F.collect_set(F.struct("start", "n_windows", "anchor")).alias("runs")))
 
 

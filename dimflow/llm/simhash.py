@@ -119,8 +119,8 @@ def link_fingerprints(
         cells = materialize(_split_cells(unsplit, free_masks, pivots, max_distance))
         sizes = cells.groupBy("cell", "free").count()
         crowded = materialize(sizes.where((F.col("count") > cell_capacity) & (F.bit_count("free") > max_distance)))
-        settled.append(cells.join(crowded, ["cell", "free"], "left_anti"))
-        unsplit = cells.join(crowded, ["cell", "free"], "left_semi")
+        settled.append(lookup(cells, crowded, ["cell", "free"], "left_anti"))
+        unsplit = lookup(cells, crowded, ["cell", "free"], "left_semi")
         free_masks = [row.free for row in crowded.select("free").distinct().collect()]
         n_rows += cells.count()
 

@@ -1,5 +1,7 @@
 import pytest
 
+from dimflow.operators import joins
+
 
 @pytest.fixture(scope="session")
 def small_dir(data_root):
@@ -9,3 +11,17 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def medium_dir(data_root):
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture
+def salted_keys(no_broadcast, monkeypatch):
+    """Fills with the key expression of each join that finds a hot key to salt."""
+    keys, hot_values = [], joins.hot_values
+
+    def recording(values, partitions):
+        if hot := hot_values(values, partitions):
+            keys.extend(values.columns)
+        return hot
+
+    monkeypatch.setattr(joins, "hot_values", recording)
+    return keys

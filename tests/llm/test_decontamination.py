@@ -87,6 +87,14 @@ def test_reordered_and_partial_leaks_are_found_and_clean_documents_left_alone(sp
     assert bag(row[:2] for row in clean.collect()) == bag(doc for doc, hit in cases if not hit)
 
 
+def test_seeds_that_most_documents_share_are_spread_over_the_tasks_and_meet_all_their_items(spark, salted_keys):
+    items = [(1, numbered("w", 0, 8)), (2, numbered("w", 0, 10))]
+    docs = [(doc_id, numbered("w", 0, 8 if doc_id % 3 else 4)) for doc_id in range(1500)]
+    found = decontamination.find_contamination(table(spark, docs), table(spark, items, ITEMS))
+    assert bag(found.select("doc_id", "n_items").collect()) == bag((doc_id, 2 * bool(doc_id % 3)) for doc_id, _ in docs)
+    assert any("seed" in key for key in salted_keys)
+
+
 @pytest.mark.parametrize(("docs", "items"), [([], [(1, "a b c d")]), ([(1, "a b c d")], [])])
 def test_an_empty_side_contaminates_nothing(spark, docs, items):
     found = decontamination.find_contamination(table(spark, docs), table(spark, items, ITEMS))

@@ -87,6 +87,12 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark):
     assert_like_brute_force(repeats.find_repeats(table(spark, rows), min_bytes=18, bucket_bytes=1500), rows, 18)
 
 
+def test_a_passage_in_every_document_is_spread_over_the_tasks_and_stays_only_in_the_first(spark, salted_keys):
+    rows = [(doc_id, f"{doc_id} {prose(0, 25)} {doc_id}") for doc_id in range(1500)]
+    assert_like_brute_force(repeats.find_repeats(table(spark, rows)), rows, 100)
+    assert any("anchor" in key for key in salted_keys)
+
+
 def test_removal_keeps_characters_whole_and_drops_only_emptied_documents(spark):
     passage = prose(0, 40)
     # The two accents on either side share one of their bytes, which so belongs to the repeat.

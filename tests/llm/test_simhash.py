@@ -46,6 +46,13 @@ def test_links_connect_what_comparing_all_pairs_connects(spark, max_distance, ce
     assert len(edges) < len(values)
 
 
+def test_a_large_group_of_near_copies_is_spread_over_the_tasks_and_stays_one_group(spark, salted_keys):
+    values = [0, *(1 << first | 1 << second for first, second in combinations(range(63), 2))]
+    rows = table(spark, zip([*values, -1]), "fingerprint bigint")
+    assert groups_of(values, simhash.link_fingerprints(rows, cell_capacity=700).collect())[0] == set(values)
+    assert any("cell" in key for key in salted_keys)
+
+
 @pytest.fixture(scope="module")
 def odd_rows():
     long = prose(0, 40_000)
