@@ -48,10 +48,10 @@ def narrowed(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, which may crowd on a few keys, to a `table` with one row per key. Null matches null.
+    """Join `rows`, which may crowd on a few keys, to a `table` with few rows per key. Null matches null.
 
     A small table is broadcast. Otherwise the frequent keys in a sample of `rows` are salted: their rows
-    are dealt over all shuffle partitions, and each partition gets a copy of their table row. The sample
+    are dealt over all shuffle partitions, and each partition gets a copy of their table rows. The sample
     only decides where rows go, never which rows come out. `how` is "left", "inner", "left_semi" or
     "left_anti".
     """
