@@ -47,16 +47,19 @@ def narrowed(table: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     return materialize(table.join(values, column, "left_semi").select(table.columns))
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows`, which may crowd on a few keys, to a `table` with few rows per key. Null matches null.
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", nulls_match: bool = True
+) -> DataFrame:
+    """Join `rows`, which may crowd on a few keys, to a `table` with few rows per key.
 
     A small table is broadcast. Otherwise the frequent keys in a sample of `rows` are salted: their rows
     are dealt over all shuffle partitions, and each partition gets a copy of their table rows. The sample
     only decides where rows go, never which rows come out. `how` is "left", "inner", "left_semi" or
-    "left_anti".
+    "left_anti". Null matches null unless `nulls_match` is off, which lets Spark use its faster sort and
+    hash table for a single integer key.
     """
     if fits_broadcast(table):
-        return _join_null_safe(rows, F.broadcast(table), on, how)
+        return _join(rows, F.broadcast(table), on, how, nulls_match)
 
     rows = materialize(rows) if _is_costly(rows) else rows
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -64,13 +67,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     keys = [f"bigint({name})" if isinstance(rows.schema[name].dataType, IntegralType) else name for name in on]
     key_hash = f"xxhash64({', '.join(keys)})"
     if not (hot := hot_values(rows.selectExpr(key_hash), partitions)):
-        return _join_null_safe(rows, table, on, how)
+        return _join(rows, table, on, how, nulls_match)
 
     n_salts = F.expr(f"if({key_hash} IN ({', '.join(map(str, hot))}), {partitions * SALTS_PER_PARTITION}, 1)")
     # Unlike a random salt this one is the same when a task is retried, and it still spreads exact copies.
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), n_salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return _join_null_safe(dealt, copies, [*on, "_salt"], how).drop("_salt")
+    return _join(dealt, copies, [*on, "_salt"], how, nulls_match).drop("_salt")
 
 
 def hot_values(values: DataFrame, partitions: int) -> list:
@@ -86,7 +89,7 @@ def _is_costly(rows: DataFrame) -> bool:
     return bool(re.search(r"^[ :+-]*(Join|Aggregate|Window|\w*(Arrow|Pandas|Python))", plan, re.MULTILINE))
 
 
-def _join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    renamed = {name: f"_right_{name}" for name in on}
-    same_key = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
+def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    renamed, equals = {name: f"_right_{name}" for name in on}, "<=>" if nulls_match else "="
+    same_key = F.expr(" AND ".join(f"{name} {equals} {other}" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

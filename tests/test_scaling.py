@@ -108,3 +108,12 @@ def test_numbering_is_gapless_and_spread_out_however_the_keys_are_bunched(spark)
     numbered = with_position(keys, ["key"])
     assert [position for _, position in rows_of(numbered)] == list(range(1, 20_001))
     assert largest_partition_share(numbered) < 0.3
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_lookup_that_need_not_match_nulls_sorts_on_the_bare_key(spark):
+    keys = spark.sql("SELECT explode(array(1L, NULL)) AS id")
+    assert lookup(keys, keys, ["id"], "left_semi").count() == 2
+    found = lookup(keys, keys, ["id"], "left_semi", nulls_match=False)
+    assert re.search(r"SortMergeJoin \[id#\d+L\]", executed_plan(found))
+    assert rows_of(found, "id") == [(1,)]
