@@ -126,7 +126,7 @@ def _suspects(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     with scratch_scope() as keep:
         runs = materialize(texts.mapInArrow(anchor_runs, schema))
         shared = materialize(runs.groupBy("anchor").agg(F.sum("n_places").alias("n")).where("n > 1").select("anchor"))
-        suspects = lookup(runs, shared, ["anchor"], "left_semi").groupBy(*KEY, "base")
+        suspects = lookup(runs, shared, ["anchor"], "left_semi", nulls_match=False).groupBy(*KEY, "base")
         return keep(suspects.agg(F.collect_set(F.struct("start", "n_windows", "anchor")).alias("runs")))
 
 
