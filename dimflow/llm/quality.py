@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dimflow.llm import mcd
 from dimflow.llm.corpus import bind, text_of
+from dimflow.operators.joins import lookup
 from dimflow.scratch import materialize
 
 MIN_WORDS = 20
@@ -27,6 +28,7 @@ FEATURES = {
 }
 
 _BLANKS = r"\x20\x09-\x0D"
+_CORPUS = "corpus"
 
 
 def text_statistics(text: Column) -> Column:
@@ -65,25 +67,49 @@ def judge_quality(
 
     A document fails the base rules with under 20 words or with over 30% repeated ones. All others of a language
     and source give that group's robust estimate, and are `kept` unless their Mahalanobis `distance` from it lies
-    beyond the `cutoff_quantile` of a normal population. A group of under `min_group` rejects no outliers.
+    beyond the `cutoff_quantile` of a normal population. Fewer than `min_group` are too few for an estimate of their
+    own, so they are judged by that of their whole language or, if that has too few as well, of the whole corpus.
 
     A null or empty text has no words and fails; a long one is read whole. A null language or source is a value
     like any other. Repeated rows each count and each come back, points that tie share their weight, and ids are
     only passed on. Other columns are ignored, and no rows give no rows.
     """
-    group = F.to_json(F.struct("lang", "source")).alias("group")
-    counted = materialize(docs.select("doc_id", group, text_statistics(text_of()).alias("counts")))
-    points = counted.select("doc_id", "group", "counts.*").selectExpr(
+    keys = [_key("lang", "source").alias("origin"), _key("lang").alias("language")]
+    counted = materialize(docs.select("doc_id", *keys, text_statistics(text_of()).alias("counts")))
+    points = counted.select("doc_id", "origin", "language", "counts.*").selectExpr(
         "*",
         f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words AS base_failed",
         f"array({', '.join(FEATURES)}) AS vector",
     )
     spreads = list(FEATURES.values())
-    measured = mcd.with_distance(points, mcd.fit_groups(points.where("NOT base_failed"), spreads, support), spreads)
+    passing = points.where("NOT base_failed")
+    groups = materialize(_judging_groups(passing, min_group))
+    fits = mcd.fit_groups(materialize(_members(passing, groups)), spreads, support)
+    measured = mcd.with_distance(lookup(points, groups, ["origin"]), fits, spreads)
 
     cutoff = math.sqrt(mcd.chi_square_quantile(cutoff_quantile, len(spreads)))
-    ordinary = (F.col("distance") <= cutoff) | (F.col("n_points") < min_group)
-    return measured.withColumn("kept", ~F.col("base_failed") & ordinary).drop("group", "vector", "n_points")
+    kept = ~F.col("base_failed") & (F.col("distance") <= cutoff)
+    return measured.withColumn("kept", kept).drop("origin", "language", "group", "vector", "n_points")
+
+
+def _key(*columns: str) -> Column:
+    """Nulls are spelled out, so that a language's null source is not taken for the whole language."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+def _judging_groups(points: DataFrame, min_group: int) -> DataFrame:
+    """For each `origin`, the narrowest `group` with enough points: itself, its language, or else the corpus."""
+    origins = materialize(points.groupBy("origin", "language").agg(F.count("*").alias("n_origin")))
+    languages = origins.groupBy("language").agg(F.sum("n_origin").alias("n_language"))
+    large_enough = [F.when(F.col(f"n_{level}") >= min_group, F.col(level)) for level in ("origin", "language")]
+    group = F.coalesce(*large_enough, F.lit(_CORPUS)).alias("group")
+    return lookup(origins, languages, ["language"]).select("origin", group)
+
+
+def _members(points: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each point's `vector`, once for every one of the `groups` that it lies in."""
+    candidates = points.select(F.explode(F.array("origin", "language", F.lit(_CORPUS))).alias("group"), "vector")
+    return lookup(candidates, groups.select("group").distinct(), ["group"], "left_semi")
 
 
 def _repeat_words(words: Column) -> Column:

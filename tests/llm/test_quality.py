@@ -69,16 +69,34 @@ def test_outliers_are_judged_within_their_group_and_odd_rows_get_plain_counts(sp
     rejected += ["a b c d e f g h", "x " * 9, "a\n\n \n \na\na\r\n\xa0\n\xa0\x0bb\x0c\N{EARTH GLOBE EUROPE-AFRICA} <#>"]
     kept = [(prose(seed, 60 + seed), None, None) for seed in range(40)] + [(prose(0, 100_000), None, None)]
     kept += [(tabular(seed), None, "tables") for seed in range(15)]
-    kept += [(f"{prose(4, 9)} {prose(5, 400)} {prose(4, 9)}", "xx", None), (tabular(0), "xx", None)]
+    kept += [(f"{prose(4, 9)} {prose(5, 400)} {prose(4, 9)}", "xx", None)]
     rows = [(-1 - at, text, None, None) for at, text in enumerate(rejected)]
     rows += [(at, *doc) for at, doc in enumerate(kept)]
-    rows += [(None, prose(6, 20), "yy", "same")] * 12
+    rows += [(None, prose(6, 20), "yy", "same")] * 12 + [(-100, tabular(0), "xx", None)]
 
     judged = quality.judge_quality(with_clashing_columns(table(spark, rows, DOCS)))
     expected = [(doc_id, *plain_counts(text or ""), (doc_id or 0) >= 0) for doc_id, text, _, _ in rows]
     assert bag(judged.select("doc_id", *COUNTS, "kept").collect()) == bag(expected)
 
 
+def test_a_small_source_is_judged_by_its_language_and_a_small_language_by_the_corpus(spark):
+    # The junk is made up for the test. It is the norm in the language "tables" and an outlier elsewhere.
+    def junk(seed):
+        return prose(seed, 80).replace(" ", " | ")
+
+    kept = [(prose(seed, 80), "en", "large") for seed in range(80)]
+    kept += [(junk(seed), "tables", f"source {seed // 3}") for seed in range(12)]
+    rejected = [(prose(0, 80), "tables", "stray")]
+    for origin in [("en", "rare"), ("en", None), ("xx", "rare"), (None, None)]:
+        kept += [(prose(seed, 80), *origin) for seed in (100, 101)]
+        rejected += [(junk(102), *origin)]
+    rejected += [(junk(seed), "en", "only junk") for seed in range(3)]
+
+    docs = table(spark, [(at, *doc) for at, doc in enumerate(kept + rejected)], DOCS)
+    verdicts = quality.judge_quality(docs).select("doc_id", "base_failed", "kept").collect()
+    assert bag(verdicts) == bag((at, False, at < len(kept)) for at in range(len(kept + rejected)))
+
+
 def test_no_documents_give_no_rows(spark):
     assert quality.judge_quality(table(spark, [], DOCS)).collect() == []
 
