@@ -1,7 +1,7 @@
 """DuckDB SQL for those results in `queries` that SQL can state, for the tests to compare."""
 
 from dimflow.llm.queries import URL_RULES
-from dimflow.llm.urls import SOFT_TERMS, STRICT_TERMS
+from dimflow.llm.urls import SOFT_TERMS, STRICT_TERMS, plural
 
 ARCHIVED_PAGES = """
 WITH payloads AS (
@@ -38,7 +38,8 @@ FROM parts LEFT JOIN covered USING (doc_id)
 
 
 def _terms_among(terms: list[str]) -> str:
-    return rf"list_filter({terms}, lambda term: regexp_matches(plain, '(^|\PL)' || term || '(\PL|$)'))"
+    hits = (rf"if(regexp_matches(plain, '(^|\PL)({term}|{plural(term)})(\PL|$)'), '{term}', NULL)" for term in terms)
+    return f"list_filter([{', '.join(hits)}], lambda term: term IS NOT NULL)"
 
 
 URL_VERDICTS = f"""

@@ -1,5 +1,6 @@
 """Allow or block pages by their URL: explicit host and path rules first, then a weighted vocabulary."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -17,17 +18,21 @@ ALLOW, BLOCK = "allow", "block"
 
 # Terms that on their own mark adult, gambling, pharmacy spam or piracy sites.
 STRICT_TERMS = (
-    "porn", "porno", "pornography", "xxx", "hentai", "camgirl", "camgirls", "livesex", "sexcam",
+    "porn", "porno", "pornography", "xxx", "hentai", "camgirl", "livesex", "sexcam",
     "onlinecasino", "online-casino", "freespins", "free-spins", "buy-viagra", "buy-cialis", "warez",
 )
 # Terms that are innocent alone, with weights: 1 for a telling term, 0.5 for one that only adds to others.
 SOFT_TERMS = {
     "adult": 1.0, "sex": 1.0, "sexy": 1.0, "nude": 1.0, "erotic": 1.0, "escort": 1.0, "fetish": 1.0,
     "casino": 1.0, "poker": 1.0, "slots": 1.0, "jackpot": 1.0, "betting": 1.0, "roulette": 1.0,
+    "bet": 1.0, "wager": 1.0, "gamble": 1.0, "gambling": 1.0, "bookie": 1.0, "bookmaker": 1.0, "sportsbook": 1.0,
+    "blackjack": 1.0, "baccarat": 1.0, "bingo": 1.0, "lotto": 1.0, "lottery": 1.0, "sweepstake": 1.0,
+    "spam": 1.0, "spammer": 1.0, "backlink": 1.0, "clickbait": 1.0, "adware": 1.0, "popunder": 1.0,
     "pills": 1.0, "viagra": 1.0, "cialis": 1.0, "payday": 1.0, "replica": 1.0,
     "torrent": 1.0, "keygen": 1.0, "cracked": 1.0, "ads": 1.0,
-    "x": 0.5, "hot": 0.5, "webcam": 0.5, "dating": 0.5, "bet": 0.5, "win": 0.5, "bonus": 0.5,
-    "cheap": 0.5, "free": 0.5, "loans": 0.5, "click": 0.5, "track": 0.5,
+    "x": 0.5, "hot": 0.5, "webcam": 0.5, "dating": 0.5, "win": 0.5, "bonus": 0.5,
+    "cheap": 0.5, "free": 0.5, "loan": 0.5, "click": 0.5, "track": 0.5,
+    "odds": 0.5, "spin": 0.5, "prize": 0.5, "payout": 0.5, "cash": 0.5, "farm": 0.5, "bulk": 0.5,
 }
 
 
@@ -41,7 +46,10 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """One strict term rejects a URL. So do `min_soft_terms` different soft ones that weigh `min_soft_weight`."""
+    """One strict term rejects a URL. So do `min_soft_terms` different soft ones that weigh `min_soft_weight`.
+
+    A term's regular plural counts as that term, so the two together are still one.
+    """
 
     strict: Sequence[str] = STRICT_TERMS
     soft: Mapping[str, float] = field(default_factory=SOFT_TERMS.copy)
@@ -80,6 +88,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabul
     return with_fields(pages, F.coalesce(*by_rule, decision(None, F.when(rejected, BLOCK).otherwise(ALLOW))))
 
 
+def plural(term: str) -> str:
+    """The regular English plural of a lower-case term."""
+    if term.endswith(("s", "x", "z", "ch", "sh")):
+        return f"{term}es"
+    return re.sub("(?<=[^aeiou])y$", "ie", term) + "s"
+
+
 def _fits(rule: Rule) -> Column:
     dotted = F.concat(F.lit("."), "host")
     return dotted.endswith(ascii_lower(F.lit(f".{rule.host}"))) & F.col("path").startswith(rule.path)
@@ -108,13 +123,14 @@ def _terms(url: Column, vocabulary: Vocabulary) -> Column:
 def _term_finder(terms: set[str]) -> Callable[[str], set[str]]:
     """One Aho-Corasick pass finds all terms; a hit counts only if no letter touches it on either side."""
     automaton = ahocorasick.Automaton()
-    for term in terms:
-        automaton.add_word(term, term)
+    forms = {plural(term): term for term in sorted(terms)} | {term: term for term in terms}
+    for form, term in forms.items():
+        automaton.add_word(form, (term, len(form)))
     automaton.make_automaton()
 
     def terms_in(text: str) -> set[str]:
         text = f" {text} "
         hits = automaton.iter(text, 1, len(text) - 1) if len(automaton) else ()
-        return {term for last, term in hits if not (text[last - len(term)].isalpha() or text[last + 1].isalpha())}
+        return {term for last, (term, size) in hits if not (text[last - size].isalpha() or text[last + 1].isalpha())}
 
     return terms_in

@@ -41,6 +41,13 @@ def test_one_strict_term_or_several_weighty_soft_ones_block(spark):
     assert dict(judge(spark, verdicts).select("url", "verdict").collect()) == verdicts
 
 
+def test_gambling_and_spam_hosts_are_blocked_and_harmless_lookalikes_are_not(spark):
+    unwanted = ["free-bets", "free-bet", "www.spam-farm", "casinos-bonuses", "cheap-backlinks", "win-lotteries"]
+    harmless = ["free-range-farms", "alphabets-free", "hot-wines", "spam-filter", "adult-classes-for-adults"]
+    verdicts = {f"https://{host}.example/": "block" if host in unwanted else "allow" for host in unwanted + harmless}
+    assert dict(judge(spark, verdicts).select("url", "verdict").collect()) == verdicts
+
+
 def test_blocking_wins_a_tie_and_empty_inputs_are_fine(spark):
     rules = [urls.Rule("allow", "a.example"), urls.Rule("block", "A.example")]
     assert judge(spark, ["http://a.example"], rules, urls.Vocabulary((), {})).first().verdict == "block"
