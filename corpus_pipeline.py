@@ -5,6 +5,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 counts as empty, rows equal in id and text are one document, and no rows give no rows.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from dimflow.llm import bpe, decontamination, repeats, simhash, toxicity
 from dimflow.llm.corpus import read_corpus_table
 from dimflow.scratch import scratch_scope, shared_folder
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TOKENIZER_BATCH_BYTES = "4m"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop every document that the model rejects."""
@@ -35,8 +40,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's `doc_id`, `n_tokens` and `token_ids`."""
-    return bpe.encode(docs, bpe.ByteBpe.from_rank_file()).select("doc_id", "n_tokens", "token_ids")
+    """Each row's `doc_id`, `n_tokens` and `token_ids`, and the `decoded_sha256` of the bytes that those decode to.
+
+    Ids and decoded bytes are several times the size of their texts, so the session is set to hand texts to Python
+    in small batches. That must still hold when the result is computed; `run` undoes it afterwards.
+    """
+    spark.conf.set(BATCH_BYTES_SETTING, TOKENIZER_BATCH_BYTES)
+    encoded = bpe.encode(docs, bpe.ByteBpe.from_rank_file(), with_decoded=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -61,7 +72,8 @@ def run(spark: SparkSession, sf_dir: str, location: str | None = None) -> DataFr
         result = f"{location}/{name}"
         if not files.exists(spark, result):
             draft = files.draft_path(location)
-            with scratch_scope():
+            with scratch_scope(), ExitStack() as undo:
+                undo.callback(spark.conf.set, BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING))
                 stage(spark, docs, sf_dir).write.parquet(draft)
             if not files.publish(spark, draft, result):
                 raise OSError(f"Could not publish {draft} as {result}")

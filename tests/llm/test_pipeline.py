@@ -1,5 +1,7 @@
 """The corpus, its "toxic" word and its benchmark are made up."""
 
+from hashlib import sha256
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -43,6 +45,15 @@ def test_every_stage_takes_effect_and_passes_the_columns_on(spark, tmp_path, mon
     assert columns == columns[:1] * 5
 
 
+def test_the_last_stage_decodes_its_tokens_back_to_the_text(spark, tmp_path, monkeypatch):
+    docs = list(enumerate([prose(0, 500), " \N{EARTH GLOBE EUROPE-AFRICA}\r\n\t\0", "", None]))
+    batch_bytes = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    digests = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, docs, [], [])).select("doc_id", "decoded_sha256")
+    assert dict(digests.collect()) == {at: sha256((text or "").encode()).hexdigest() for at, text in docs}
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == batch_bytes
+
+
 def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
     folder, started = write_corpus(spark, tmp_path, [(at, prose(at, 5)) for at in range(6)], [], []), []
 
