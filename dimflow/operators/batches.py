@@ -22,10 +22,13 @@ from dimflow.operators.components import connected_components
 from dimflow.operators.dimensions import register_countries_of, register_years
 from dimflow.operators.joins import lookup, measured, union_all
 from dimflow.operators.matching import around_feed, first_per_key, match_by_name
+from dimflow.operators.numbering import with_position
 from dimflow.scratch import materialize
 from dimflow.store import Change, Store
 from dimflow.tables import BATCH_OUTCOMES, FACTS, FLAT_KEY, TOTAL_WARNINGS
 
+WALK_CLAIMS = 100_000
+
 
 def preflight(store: Store, feed: DataFrame) -> DataFrame:
     """Judge each batch alone against the store: would it commit, and how many of its rows stand in the way."""
@@ -98,25 +101,30 @@ def _batches_within(rows: DataFrame, subset: DataFrame) -> DataFrame:
     return union_all(balance).groupBy("batch_id").agg(*sums("n")).where("n = 0").select("batch_id")
 
 
-def settle(claims: DataFrame) -> DataFrame:
+def settle(claims: DataFrame, walk_size: int = WALK_CLAIMS) -> DataFrame:
     """The (batch_id, key_id) `claims` of the batches that find all their keys free when taken in order.
 
     In a pass, every batch that is first in line for all of its keys wins, and its rivals drop out. That
     settles most batches at once, the many rivals for a hot key among them, but only the head of a chain of
     overlapping ones. So once a pass no longer halves the claims, the rest are split into sets of batches
-    that share no key with any other, and those are walked in order side by side.
+    that share no key with any other, and those are walked in order side by side. A walk takes at most
+    `walk_size` claims of a set; what it leaves open goes back to the passes, until all is settled.
     """
     won, claims = [claims.limit(0)], materialize(claims)
     n_open, n_before = claims.count(), math.inf
-    while 0 < n_open <= n_before / 2:
-        won.append(materialize(lookup(claims, measured(_first_in_line(claims)), ["batch_id"], "left_semi")))
+    while n_open:
+        if n_open <= n_before / 2:
+            granted = lookup(claims, measured(_first_in_line(claims)), ["batch_id"], "left_semi")
+            n_before = n_open
+        else:
+            rivals, claims = _split_after(with_conflict_set(claims), walk_size)
+            in_order = rivals.repartition("conflict_set").sortWithinPartitions("conflict_set", "batch_id")
+            granted = in_order.mapInArrow(_grant_in_order, "batch_id bigint, key_id bigint")
+            n_before = math.inf
+        won.append(materialize(granted))
         decided = lookup(claims, won[-1].select("key_id"), ["key_id"], "left_semi").select("batch_id")
         claims = materialize(lookup(claims, decided.distinct(), ["batch_id"], "left_anti"))
-        n_open, n_before = claims.count(), n_open
-    if n_open:
-        rivals = with_conflict_set(claims).repartition("conflict_set")
-        in_order = rivals.sortWithinPartitions("conflict_set", "batch_id")
-        won.append(in_order.mapInArrow(_grant_in_order, "batch_id bigint, key_id bigint"))
+        n_open = claims.count()
     return union_all(won)
 
 
@@ -128,6 +136,21 @@ def with_conflict_set(claims: DataFrame) -> DataFrame:
     return lookup(claims, sets, ["batch_id"]).withColumn("conflict_set", F.coalesce("conflict_set", "batch_id"))
 
 
+def _split_after(rivals: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The earliest whole batches of each conflict set that have at most `size` claims together, and the other claims.
+
+    No batch depends on a later one, so the first part can be decided without the second.
+    """
+    numbered = with_position(rivals, ["conflict_set", "batch_id", "key_id"])
+    starts = measured(numbered.groupBy("conflict_set").agg(F.min("position").alias("start")))
+    beyond = lookup(numbered, starts, ["conflict_set"]).where(F.col("position") - F.col("start") >= size)
+    later = materialize(beyond.select("batch_id").distinct())
+    return (
+        lookup(numbered.drop("position"), later, ["batch_id"], "left_anti"),
+        lookup(numbered.select("batch_id", "key_id"), later, ["batch_id"], "left_semi"),
+    )
+
+
 def _first_in_line(claims: DataFrame) -> DataFrame:
     return _batches_within(claims, claims.groupBy("key_id").agg(F.min("batch_id").alias("batch_id")))
 

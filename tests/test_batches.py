@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -70,6 +71,33 @@ def test_settling_equals_taking_the_batches_in_order(spark, keys_by_batch):
     assert rows_of(settled, "key_id", "batch_id") == sorted(holders.items())
 
 
+def refuse_walks_over(monkeypatch, size):
+    walk = batches._grant_in_order
+
+    def bounded(parts):
+        parts = list(parts)
+        sizes = Counter(name for part in parts for name in part["conflict_set"].to_pylist())
+        if max(sizes.values(), default=0) > size:
+            raise ValueError(f"One task walks {max(sizes.values())} claims of a conflict set.")
+        return walk(parts)
+
+    monkeypatch.setattr(batches, "_grant_in_order", bounded)
+
+
+def test_a_huge_conflict_set_is_settled_whole_but_never_walked_at_once(spark, monkeypatch):
+    refuse_walks_over(monkeypatch, 100_000)
+    claims = spark.range(60_000).selectExpr("id AS batch_id", "explode(array(id, id + 1)) AS key_id")
+    assert rows_of(batches.settle(claims), "key_id", "batch_id") == [(key, key - key % 2) for key in range(60_000)]
+
+
+def test_a_batch_larger_than_a_walk_is_settled_in_its_turn(spark, monkeypatch):
+    refuse_walks_over(monkeypatch, 15)
+    pairs = [(batch, key) for batch in range(30) for key in (batch, batch + 1)]
+    pairs += [(batch, 100 * batch + key) for batch in (8, 19) for key in range(20)]
+    settled = batches.settle(spark.createDataFrame(pairs, "batch_id bigint, key_id bigint"), walk_size=15)
+    assert rows_of(settled, "batch_id", "key_id") == sorted(pair for pair in pairs if pair[0] % 2 == 0)
+
+
 def test_batches_that_share_no_key_fall_into_separate_conflict_sets(spark):
     claims = spark.range(600).selectExpr("id AS batch_id", "explode(array(id, id + 200)) AS key_id")
     assert batches.with_conflict_set(claims).where("conflict_set != batch_id % 200").isEmpty()
