@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.errors import DUPLICATE_KEY, NO_SUCH_FACT, UNKNOWN_COUNTRY
-from dimflow.functions import rules
+from dimflow.functions import bitsets, rules
 from dimflow.operators import timeline
 from dimflow.operators.deleting import delete_members, requested_members
 from dimflow.operators.dimensions import register_countries_of, register_years
@@ -25,17 +25,20 @@ from dimflow.operators.moving import judge_moves
 from dimflow.operators.numbering import with_position
 from dimflow.scratch import materialize
 from dimflow.store import Change, Store
-from dimflow.tables import COUNTRY, FLAT_KEY, STATEMENT_OUTCOMES
+from dimflow.tables import COUNTRY, STATEMENT_OUTCOMES
 
 DELETE, DIRECT_INSERT, FLAT_BATCH, YEAR_MOVE = "delete", "direct_insert", "flat_batch", "year_move"
 
 _STATEMENT = ["kind", "statement_id"]
 _STEP = ["seq", "year", "air", "sea"]
+# A series is what one batch says about one country within a block of years.
+_SERIES = ["statement_id", *COUNTRY.path, "block"]
 
 # A timeline belongs to a stored country (`member` is its id) or to a created one (`member` is the first
 # row that names it), up to the statement `ends_at` that deletes it.
 _LIFE = ["is_stored", "member", "ends_at"]
 _NEVER = 2**63 - 1
+_STEP_ERRORS = [UNKNOWN_COUNTRY, NO_SUCH_FACT, DUPLICATE_KEY]
 
 BLOCK_STATEMENTS = 1_000_000
 
@@ -53,38 +56,56 @@ def replay(
     inserts = _statement_rows(inserts, DIRECT_INSERT, "row_id", rules.first_broken(rules.FACT_RULES))
     moves = _statement_rows(judge_moves(moves), YEAR_MOVE, "move_id", F.col("error"))
     deletes = _statement_rows(deletes.distinct(), DELETE, "request_id", F.lit(None))
-    statements = union_all([_batches(feed), inserts, moves.withColumnRenamed("new_year", "year"), deletes])
+    rows = feed.where("error IS NULL").withColumn("block", bitsets.block_of("year"))
+    series = materialize(_series(rows))
+    statements = union_all([_batches(feed, series), inserts, moves.withColumnRenamed("new_year", "year"), deletes])
     statements = with_position(statements, ["sent_at", *_STATEMENT], "seq")
 
     sound = statements.where("error IS NULL")
     deletes = sound.where(F.col("kind") == DELETE)
     batches = sound.where(F.col("kind") == FLAT_BATCH).select("statement_id", "seq")
-    by_name = _steps_by_name(store, lookup(feed, measured(batches), ["statement_id"], "inner"), deletes)
+    series = materialize(lookup(series.select(*_SERIES, "row_id"), measured(batches), ["statement_id"], "inner"))
+    paths = _named_paths(store, series, deletes)
+    by_name = _steps_by_name(rows, series, paths)
     by_id = materialize(_steps_by_id(store, sound.where(F.col("kind").isin(DIRECT_INSERT, YEAR_MOVE)), deletes))
 
-    steps = materialize(union_all([by_name, by_id.where("error IS NULL")]).drop("error"))
-    steps, filled = _split_years_at_deletes(steps, _filled_at_start(store, steps), deletes)
+    steps = materialize(_mark_deleted_years(union_all([by_name, by_id.where("error IS NULL")]).drop("error"), deletes))
+    filled = materialize(_mark_deleted_years(_filled_at_start(store, steps), deletes))
+    steps, filled = _split_years_at_deletes(steps, filled, deletes)
     playback = timeline.play(filled, steps, _LIFE, chunk_size)
 
-    failures = union_all([by_id, playback.steps]).groupBy("seq").agg(F.max("error").alias("failure"))
-    outcomes = statements.join(failures, "seq", "left").withColumns(
-        {"position": F.col("seq"), "error": F.coalesce("error", "failure")}
-    )
-    return _net_change(store, feed, deletes, filled, playback).then(Change.append({STATEMENT_OUTCOMES: outcomes}))
+    outcomes = _outcomes(statements, union_all([by_id, playback.steps]).where("error IS NOT NULL"))
+    return _net_change(store, paths, deletes, filled, playback).then(Change.append({STATEMENT_OUTCOMES: outcomes}))
 
 
 def _statement_rows(rows: DataFrame, kind: str, statement_id: str, error: Column) -> DataFrame:
     return rows.withColumnRenamed(statement_id, "statement_id").withColumns({"kind": F.lit(kind), "error": error})
 
 
-def _batches(feed: DataFrame) -> DataFrame:
+def _series(rows: DataFrame) -> DataFrame:
+    """Each series of valid `rows`, with its first `row_id`, its last `sent_at` and whether it `repeats` a year."""
+    repeats = F.count("*") > F.bit_count(bitsets.collect("year"))
+    return rows.groupBy(_SERIES).agg(
+        F.min("row_id").alias("row_id"), F.max("sent_at").alias("sent_at"), repeats.alias("repeats")
+    )
+
+
+def _batches(feed: DataFrame, series: DataFrame) -> DataFrame:
     """One row per batch, with the error of its first invalid row or else of a key that it repeats."""
-    first_error = F.min(F.when(F.col("error").isNotNull(), F.struct("row_id", "error"))).alias("first")
-    keys = feed.groupBy(*_STATEMENT, *FLAT_KEY).agg(
-        F.max("sent_at").alias("sent_at"), first_error, F.count("*").alias("n_rows")
+    first_error = F.min(F.when(F.col("error").isNotNull(), F.struct("row_id", "error")))["error"]
+    error = F.coalesce(first_error, F.when(F.bool_or("repeats"), DUPLICATE_KEY))
+    parts = union_all([series, feed.where("error IS NOT NULL")]).groupBy("statement_id")
+    return parts.agg(F.lit(FLAT_BATCH).alias("kind"), F.max("sent_at").alias("sent_at"), error.alias("error"))
+
+
+def _outcomes(statements: DataFrame, refused: DataFrame) -> DataFrame:
+    """Each statement with its `position`, and with its own `error` or else that of its `refused` steps."""
+    failures = refused.groupBy(bitsets.block_of("seq")).agg(
+        *[bitsets.collect("seq", f"error = '{code}'").alias(code) for code in _STEP_ERRORS]
     )
-    error = F.coalesce(F.min("first")["error"], F.when(F.max("n_rows") > 1, DUPLICATE_KEY))
-    return keys.groupBy(_STATEMENT).agg(F.max("sent_at").alias("sent_at"), error.alias("error"))
+    error = F.coalesce("error", *[F.when(bitsets.contains(code, "seq"), code) for code in _STEP_ERRORS])
+    judged = statements.withColumn("block", bitsets.block_of("seq")).join(measured(failures), "block", "left")
+    return judged.withColumns({"position": F.col("seq"), "error": error})
 
 
 def _with_delete_times(members: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -99,17 +120,23 @@ def _with_delete_times(members: DataFrame, deletes: DataFrame) -> DataFrame:
     return members.withColumn("delete_times", F.array(*effective, F.lit(_NEVER)))
 
 
-def _steps_by_name(store: Store, rows: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Each flat row as an insert into the life that its names stand for at its time."""
+def _named_paths(store: Store, rows: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Each name path of flat `rows` with its `first_row_id`, its stored ids and their `delete_times`."""
     paths = rows.groupBy(COUNTRY.path).agg(F.min("row_id").alias("first_row_id"))
-    paths = materialize(_with_delete_times(resolve_paths(store, paths), deletes))
+    return materialize(_with_delete_times(resolve_paths(store, paths), deletes))
+
+
+def _steps_by_name(rows: DataFrame, series: DataFrame, paths: DataFrame) -> DataFrame:
+    """Each flat row of `series` as an insert into the life that its names stand for at its time."""
     is_stored = F.col("country_id").isNotNull() & (F.col("seq") < F.array_min("delete_times"))
-    return lookup(rows, paths, COUNTRY.path).select(
+    lives = lookup(series.drop("row_id"), paths, COUNTRY.path).select(
+        *_SERIES,
         is_stored.alias("is_stored"),
         F.when(is_stored, F.col("country_id")).otherwise(F.col("first_row_id")).alias("member"),
         F.array_min(F.filter("delete_times", lambda time: time > F.col("seq"))).alias("ends_at"),
-        *_STEP,
+        "seq",
     )
+    return lookup(rows.select(*_SERIES, "year", "air", "sea"), lives, _SERIES, "inner").select(*_LIFE, *_STEP)
 
 
 def _steps_by_id(store: Store, rows: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -136,13 +163,23 @@ def _filled_at_start(store: Store, steps: DataFrame) -> DataFrame:
     return named.distinct().join(stored, ["member", "year"])
 
 
+def _mark_deleted_years(rows: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Add `meets_delete`: whether any statement deletes the row's `year`, or its `old_year` if it has one."""
+    deleted = measured(deletes.select("year", F.lit(True).alias("is_deleted")).dropna().distinct())
+    rows = rows.withColumn("meets_delete", F.lit(False))
+    for year in (name for name in ("old_year", "year") if name in rows.columns):
+        rows = lookup(rows, deleted.withColumnRenamed("year", year), [year])
+        rows = rows.withColumn("meets_delete", F.coalesce("is_deleted", "meets_delete")).drop("is_deleted")
+    return rows
+
+
 def _split_years_at_deletes(
     steps: DataFrame, filled: DataFrame, deletes: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Rename a year that statement `s` is yet to delete to `-s`, so only lasting years stay positive."""
     wipes = deletes.dropna(subset="year").select("year", "seq", F.col("seq").alias("wiped_at"))
-    uses = union_all([steps, filled]).select("seq", F.explode(F.array("old_year", "year")).alias("year"))
-    uses = lookup(uses, measured(wipes.select("year").distinct()), ["year"], "left_semi").distinct()
+    affected = union_all([steps, filled]).where("meets_delete")
+    uses = affected.select("seq", F.explode(F.array_compact(F.array("old_year", "year"))).alias("year")).distinct()
 
     # The next wipe is sought within a block of statements first, so no window spans a whole year's uses.
     events = union_all([uses, wipes]).withColumn("block", F.expr(f"seq div {BLOCK_STATEMENTS}"))
@@ -152,15 +189,18 @@ def _split_years_at_deletes(
     spans = lookup(events.withColumn("next", F.min("wiped_at").over(in_block)), blocks, ["year", "block"])
     spans = materialize(spans.select("seq", "year", (-F.coalesce("next", "later")).alias("span")))
 
-    def rename(rows: DataFrame, year: str) -> DataFrame:
-        rows = lookup(rows, spans.withColumnRenamed("year", year), ["seq", year])
-        return rows.withColumn(year, F.coalesce("span", year)).drop("span")
+    def rename(rows: DataFrame, *years: str) -> DataFrame:
+        renamed = rows.where("meets_delete")
+        for year in years:
+            renamed = lookup(renamed, spans.withColumnRenamed("year", year), ["seq", year])
+            renamed = renamed.withColumn(year, F.coalesce("span", year)).drop("span")
+        return rows.where("NOT meets_delete").unionByName(materialize(renamed)).drop("meets_delete")
 
-    return materialize(rename(rename(steps, "year"), "old_year")), materialize(rename(filled, "year").drop("seq"))
+    return rename(steps, "year", "old_year"), rename(filled, "year").drop("seq")
 
 
 def _net_change(
-    store: Store, feed: DataFrame, deletes: DataFrame, filled: DataFrame, playback: timeline.Playback
+    store: Store, paths: DataFrame, deletes: DataFrame, filled: DataFrame, playback: timeline.Playback
 ) -> Change:
     """All deletes first, and then whatever the applied steps left that no later delete took."""
     deletion = delete_members(store, requested_members(deletes))
@@ -170,15 +210,16 @@ def _net_change(
 
     # A created country stays even if all of its facts were deleted with their years.
     first_rows = applied.where(lasts & ~F.col("is_stored")).select(F.col("member").alias("row_id")).distinct()
-    named = feed.join(first_rows, "row_id").select("row_id", *COUNTRY.path, F.lit(None).alias("country_id"))
-    members, created = register_countries_of(left, named)
-    ids = created.select(F.lit(False).alias("is_stored"), F.col("row_id").alias("member"), "country_id")
+    named = paths.select(F.col("first_row_id").alias("row_id"), *COUNTRY.path).join(first_rows, "row_id").distinct()
+    members, created = register_countries_of(left, materialize(named).withColumn("country_id", F.lit(None)))
+    ids = created.select(F.col("row_id").alias("member"), "country_id")
 
     origins = filled.withColumnRenamed("year", "old_year")
-    moved = playback.journeys.drop("air", "sea").join(origins, [*_LIFE, "old_year"])
+    moved = materialize(playback.journeys.drop("air", "sea").join(origins, [*_LIFE, "old_year"]))
     arrived = union_all([moved, playback.journeys.where("old_year IS NULL")]).where(lasts & (F.col("year") > 0))
-    arrived = arrived.join(ids, ["is_stored", "member"], "left")
+    in_stored = arrived.where("is_stored").withColumn("country_id", F.col("member"))
+    in_created = arrived.where("NOT is_stored").join(ids, "member")
     departed = moved.selectExpr("member AS country_id", "stored_year AS year")
-    facts = merge_facts(left, arrived.withColumn("country_id", F.coalesce("country_id", "member")), replacing=departed)
+    facts = merge_facts(left, in_stored.unionByName(in_created), replacing=departed)
     years = register_years(left, applied.where("year > 0"))
     return deletion.then(members).then(years).then(facts)
