@@ -71,6 +71,11 @@ def with_country_id(store: Store, rows: DataFrame) -> DataFrame:
     return lookup(rows, _ids_by_path(store, COUNTRY), COUNTRY.path)
 
 
+def resolve_countries(store: Store, paths: DataFrame) -> DataFrame:
+    """Like `with_country_id`, for rows that hold each path only once."""
+    return paths.join(_ids_by_path(store, COUNTRY), COUNTRY.path, "left")
+
+
 def _fits_broadcast(store: Store, level: Level) -> bool:
     return all(fits_broadcast(store[step.table]) for step in level.lineage)
 

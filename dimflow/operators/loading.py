@@ -13,7 +13,7 @@ from dimflow.operators import validation
 from dimflow.operators.deleting import delete_members
 from dimflow.operators.dimensions import register_countries_of, register_years
 from dimflow.operators.joins import lookup, union_all
-from dimflow.operators.matching import around_feed, around_ids, last_per_key, match_by_id, match_by_name
+from dimflow.operators.matching import around_feed, around_ids, last_per_key, match_by_id, match_by_name, named_countries
 from dimflow.operators.numbering import with_row_id
 from dimflow.operators.parsing import MALFORMED, PARSED, parse_lines
 from dimflow.scratch import materialize
@@ -42,14 +42,16 @@ def load_flat(store: Store, feed: DataFrame, strict: bool = False, last_year: in
     first refused row fails the whole load instead. Years after `last_year`, if given, are refused too.
     """
     feed, row_rules = with_row_id(feed), rules.up_to_year(rules.FLAT_RULES, last_year)
-    accepted = materialize(validation.new_facts(store, feed, row_rules))
-    rejected = validation.judge_rows(feed, accepted, row_rules).where("error IS NOT NULL")
+    valid = feed.where(rules.passes(row_rules)).select("row_id", *FLAT_ROW)
+    nearby = around_feed(store, valid)
+    # The first valid row of an unknown country is always accepted, so ids can be given before keys are compared.
+    members, countries = register_countries_of(store, named_countries(nearby, valid))
+    facts, rejected = validation.split_rows(nearby, feed, countries, row_rules)
     if strict:
         rejected = _require_none(rejected)
 
-    members, facts = register_countries_of(store, accepted)
     rows = {FACTS: facts, REJECTED_ROWS: rejected, TOTAL_WARNINGS: validation.total_warnings(feed)}
-    return members.then(register_years(store, accepted)).then(Change.append(rows))
+    return members.then(register_years(store, facts)).then(Change.append(rows))
 
 
 def load_csv(store: Store, lines: DataFrame) -> Change:

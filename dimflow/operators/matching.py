@@ -1,18 +1,20 @@
 """Reduce incoming rows to one per key, and find what the store holds under those keys.
 
-Senders repeat a few keys very often. A key's row is therefore chosen by aggregation, which combines
+Senders repeat a few keys very often. Those keys are always decided by aggregation, which combines
 repeats before the shuffle, and only the reduced rows are joined to the store.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimflow.operators.geography import around_names, with_country_id
-from dimflow.operators.joins import fits_broadcast, narrowed
+from dimflow.operators import series
+from dimflow.operators.geography import around_names, resolve_countries, with_country_id
+from dimflow.operators.joins import fits_broadcast, hot_values, lookup, narrowed
+from dimflow.scratch import materialize
 from dimflow.store import Store, YearScope
-from dimflow.tables import COUNTRIES, COUNTRY, FACT_KEY, FACTS, Table
+from dimflow.tables import COUNTRIES, COUNTRY, FACT_KEY, FACTS, FLAT_KEY, Table
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -43,6 +45,48 @@ def around_ids(store: Store, rows: DataFrame, by_year: Sequence[Table] = (FACTS,
     return store.with_tables({table: narrowed(stored, rows, "country_id") for table, stored in tables.items()})
 
 
+def named_countries(store: Store, rows: DataFrame) -> DataFrame:
+    """Each name path of valid flat `rows`, with its first `row_id` and its `country_id` if it is stored."""
+    return materialize(resolve_countries(store, rows.groupBy(COUNTRY.path).agg(F.min("row_id").alias("row_id"))))
+
+
+def match_rows(rows: DataFrame, countries: DataFrame, facts: DataFrame, **figures: Column) -> DataFrame:
+    """Compare valid flat `rows` with each other and with stored `facts`, shuffling them only once.
+
+    `countries` has the name path of every row with its `country_id`, which may be null. Each row gains that id,
+    `is_stored`, the fact's other columns as `stored_<name>`, and the aggregate `figures` of all rows with its key,
+    among them `is_repeated`.
+
+    A country's rows meet in one task. Countries that crowd a sample of the rows are kept out of that: their keys are
+    aggregated and looked up instead. The sample only decides which way a row takes, never what it gains.
+    """
+    figures = {**figures, "n_rows": F.count("*")}
+    countries = countries.select(*COUNTRY.path, "country_id")
+    known = countries.where("country_id IS NOT NULL").join(series.by_country(facts), "country_id", "left")
+    countries = materialize(known.unionByName(countries.where("country_id IS NULL"), allowMissingColumns=True))
+
+    def matched(keys: DataFrame, among: Column) -> DataFrame:
+        found = series.at_year(keys.join(countries.where(among), COUNTRY.path, "left"), "stored_")
+        flags = {"is_stored": F.isnotnull("stored_year"), "is_repeated": F.col("n_rows") > 1}
+        return found.withColumns(flags).drop("stored_year", "n_rows")
+
+    path_hash = f"xxhash64({', '.join(COUNTRY.path)})"
+    hot = hot_values(rows.selectExpr(path_hash), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    is_hot = F.expr(f"{path_hash} IN ({', '.join(map(str, hot))})" if hot else "false")
+
+    over_key = {name: figure.over(Window.partitionBy(FLAT_KEY)) for name, figure in figures.items()}
+    others = matched(rows.where(~is_hot).repartition(*COUNTRY.path).withColumns(over_key), ~is_hot)
+    if not hot:
+        return others
+    keys = rows.where(is_hot).groupBy(FLAT_KEY).agg(*[figure.alias(name) for name, figure in figures.items()])
+    return others.unionByName(lookup(rows.where(is_hot), materialize(matched(keys, is_hot)), FLAT_KEY))
+
+
+def without_copies(chosen: DataFrame) -> DataFrame:
+    """One row per fact key of those `chosen` from `match_rows`, even if a row came twice under the same `row_id`."""
+    return chosen.where("NOT is_repeated").unionByName(chosen.where("is_repeated").dropDuplicates(FACT_KEY))
+
+
 def match_by_name(store: Store, keys: DataFrame) -> DataFrame:
     """Add `country_id`, `is_stored`, `stored_air` and `stored_sea` to rows that hold each flat key once."""
     stored = store.facts.withColumnsRenamed({name: f"stored_{name}" for name in FACTS.columns})

@@ -12,10 +12,18 @@ from dimflow.functions.measures import sums, total_arrivals
 from dimflow.operators.dimensions import flag_leap_years
 from dimflow.operators.geography import flat_view, with_country_id, with_geography
 from dimflow.operators.joins import lookup, union_all
-from dimflow.operators.matching import around_feed, around_ids, first_per_key, match_by_id, match_by_name
+from dimflow.operators.matching import (
+    around_feed,
+    around_ids,
+    first_per_key,
+    match_by_id,
+    match_by_name,
+    match_rows,
+    without_copies,
+)
 from dimflow.scratch import materialize
 from dimflow.store import Store
-from dimflow.tables import COUNTRY, FACT_KEY, FLAT_KEY
+from dimflow.tables import COUNTRY, FACT_KEY, FACTS, FLAT_KEY, FLAT_ROW
 
 
 def valid_rows(feed: DataFrame) -> DataFrame:
@@ -80,6 +88,27 @@ def judge_rows(feed: DataFrame, accepted: DataFrame, row_rules: rules.Rules = ru
     return marked.withColumn("error", F.coalesce("error", lost_key)).select(judged.columns)
 
 
+def split_rows(
+    store: Store, feed: DataFrame, countries: DataFrame, row_rules: rules.Rules = rules.FLAT_RULES
+) -> tuple[DataFrame, DataFrame]:
+    """The facts that a load adds, each with its `row_id`, and the flat rows it refuses, each with its first `error`.
+
+    `countries` has the name path of every valid row with the id that it has or is going to get.
+    """
+    rows = feed.select("row_id", *FLAT_ROW)
+    valid, invalid = rows.where(rules.passes(row_rules)), rows.where(~rules.passes(row_rules))
+    matched = match_rows(valid, countries, store.facts.select(FACT_KEY), first_row_id=F.min("row_id"))
+
+    wins = F.expr("row_id <=> first_row_id AND NOT is_stored")
+    for_quarantine = [F.when(~wins, F.col(name)).alias(name) for name in (*COUNTRY.path, "total")]
+    judged = materialize(matched.select("row_id", *FACTS.columns, "is_repeated", wins.alias("wins"), *for_quarantine))
+    duplicates = judged.where("NOT wins").select(*rows.columns, F.lit(errors.DUPLICATE_KEY).alias("error"))
+    return (
+        without_copies(judged.where("wins")).select("row_id", *FACTS.columns),
+        invalid.withColumn("error", rules.first_broken(row_rules)).unionByName(duplicates),
+    )
+
+
 def valid_facts(store: Store, rows: DataFrame) -> DataFrame:
     """The id-keyed rows that break no rule and whose country is stored."""
     sound = rows.where(rules.passes(rules.FACT_RULES))

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dimflow.operators.geography import flat_view
 from dimflow.operators.report import with_fact_totals
+from dimflow.operators.series import with_notes
 from dimflow.plans.workspace import new_warehouse, working_copy
 from dimflow.sources.inputs import read_table
 from dimflow.sources.warehouse import Warehouse
@@ -38,7 +39,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = _deliveries(spark, data_dir, FEED)
     _work_off(warehouse, FEED, [*deliveries, deliveries[-1]], sinks.ingest_feed)
     store = warehouse.store
-    return flat_view(store, store.facts.join(store[FACT_SOURCES].drop("stream"), FACT_KEY, "left"))
+    return flat_view(store, with_notes(store.facts, store[FACT_SOURCES].drop("stream")))
 
 
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:

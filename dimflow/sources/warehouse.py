@@ -162,9 +162,10 @@ class Warehouse:
 
     def _write(self, write_id: str, table: Table, rows: DataFrame) -> list[str]:
         # Rebalancing sizes the files: it merges small outputs and splits a large year over many tasks.
+        # A log has no year folders and is seldom read, so it keeps one file per task and saves the shuffle.
         folder = f"{table.name}/{WRITE_ID}={write_id}"
         partitions = ["year"] if table.by_year else []
-        sized = table.conform(rows).hint("rebalance", *partitions)
+        sized = table.conform(rows) if table.is_log else table.conform(rows).hint("rebalance", *partitions)
         files.write_folder(self.spark, f"{self.location}/{folder}", sized.write.partitionBy(*partitions).parquet)
         return self._children(folder) if table.by_year else [folder]
 

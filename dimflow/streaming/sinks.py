@@ -100,9 +100,9 @@ def _once_per_row(statement: Statement, name: str) -> Statement:
         first, last, has_repeats = extent.first()
         seen = store[STREAMED_ROWS].where((F.col("stream") == name) & F.col("row_id").between(first, last))
         if has_repeats or seen.count():
-            rows = materialize(rows.join(seen, "row_id", "left_anti").distinct())
-            if rows.isEmpty():
+            if rows.select("row_id").join(seen, "row_id", "left_anti").isEmpty():
                 return None
+            rows = materialize(rows.join(seen, "row_id", "left_anti").distinct())
         return statement(store, rows).then(Change.append({STREAMED_ROWS: rows.withColumn("stream", F.lit(name))}))
 
     return once

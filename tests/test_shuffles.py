@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from dimflow import jobs
+from dimflow.plans import streams
 from dimflow.tables import DELETE_REQUESTS, DIRECT_FACTS, FEED, STATEMENT_OUTCOMES, YEAR_MOVES
-from tests.support import frame, rows_of
+from tests.samples import SMALL_STORE
+from tests.support import frame, rows_of, write_tables
 
 
 def shuffled_columns(rows):
@@ -47,3 +49,11 @@ def test_a_replay_shuffles_its_flat_rows_once(spark, warehouse, shuffles):
     assert rows_of(refused, "statement_id") == [(2,), (3,), (5,)]
     assert rows_of(warehouse.store.facts.where("year > 2004"), "year", "air") == [(2047, 0), (2064, 5), (2111, 1)]
     assert carrying(shuffles, "country", "year") == 1
+
+
+def test_a_stream_shuffles_each_delivery_once_and_a_repeated_one_never(spark, tmp_path, shuffles, monkeypatch):
+    monkeypatch.setattr(streams, "DELIVERIES", 2)
+    flat = streams.stream_ingest(spark, write_tables(tmp_path, {**SMALL_STORE, FEED: ROWS}))
+    assert rows_of(flat.dropna(), "row_id", "country", "year") == [(2, "Chile", 2010), (3, "Bolivia", 2010)]
+    assert carrying(shuffles, "country", "year") == 2
+    assert carrying(shuffled_columns(flat), "air") == 1
