@@ -57,3 +57,10 @@ def test_a_stream_shuffles_each_delivery_once_and_a_repeated_one_never(spark, tm
     assert rows_of(flat.dropna(), "row_id", "country", "year") == [(2, "Chile", 2010), (3, "Bolivia", 2010)]
     assert carrying(shuffles, "country", "year") == 2
     assert carrying(shuffled_columns(flat), "air") == 1
+
+
+def test_a_maintenance_cycle_shuffles_its_flat_rows_once(spark, warehouse, shuffles):
+    requests, facts = frame(spark, DELETE_REQUESTS, [(1, None, None, 1)]), DIRECT_FACTS.empty(spark)
+    jobs.run_maintenance(warehouse, requests, facts, frame(spark, FEED, ROWS))
+    assert rows_of(warehouse.store.facts.where("country_id > 6")) == [(7, 2000, 1, 0), (7, 2010, 2, 0), (8, 2010, 3, 0)]
+    assert carrying(shuffles, "country", "year") == 1
