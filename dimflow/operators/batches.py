@@ -15,17 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimflow.errors import DUPLICATE_KEY
 from dimflow.functions import rules
 from dimflow.functions.measures import sums, total_arrivals
 from dimflow.operators import validation
 from dimflow.operators.components import connected_components
 from dimflow.operators.dimensions import register_countries_of, register_years
 from dimflow.operators.joins import lookup, measured, union_all
-from dimflow.operators.matching import around_feed, first_per_key, match_by_name
+from dimflow.operators.matching import around_feed, first_per_key, match_by_name, match_rows, named_countries
 from dimflow.operators.numbering import with_position
 from dimflow.scratch import materialize
 from dimflow.store import Change, Store
-from dimflow.tables import BATCH_OUTCOMES, FACTS, FLAT_KEY, TOTAL_WARNINGS
+from dimflow.tables import BATCH_OUTCOMES, COUNTRY, FACT_KEY, FACTS, FLAT_KEY, TOTAL_WARNINGS
 
 WALK_CLAIMS = 100_000
 
@@ -55,43 +56,70 @@ def preflight(store: Store, feed: DataFrame) -> DataFrame:
 
 def load_batches(store: Store, feed: DataFrame) -> Change:
     """Load the batches of `feed` in `batch_id` order, and log each one's outcome and first error."""
-    claims = materialize(_open_claims(store, feed))
-    sound_batches = materialize(_batches_within(feed, claims))
-    contested = claims.where("key_id IS NOT NULL").select("batch_id", "key_id")
-    granted = settle(lookup(contested, sound_batches, ["batch_id"], "left_semi"))
+    keyed = materialize(_keyed_rows(store, feed))
+    rivals = keyed.where("key_id IS NOT NULL")
+    claims = materialize(rivals.groupBy("batch_id", "key_id", "is_contested").agg(F.min("row_id").alias("row_id")))
+    faults = materialize(_first_faults(_faulty_rows(feed, keyed, claims)))
+    contested = claims.where("is_contested")
+    sound = lookup(contested, faults.select("batch_id"), ["batch_id"], "left_anti")
+    granted = settle(sound.select("batch_id", "key_id"))
 
     # Batches that fail anyway are checked too, because a taken key may be their first error.
     holders = materialize(granted.withColumnRenamed("batch_id", "holder"))
-    unblocked = lookup(claims, holders, ["key_id"]).where("holder IS NULL OR holder >= batch_id")
-    outcomes = materialize(_outcomes(validation.judge_rows(feed, unblocked)))
-
-    accepted = lookup(claims, outcomes.where("committed").select("batch_id"), ["batch_id"], "left_semi")
+    blocked = lookup(contested, holders, ["key_id"], "inner").where("holder < batch_id")
+    faults = _first_faults(union_all([faults, blocked.withColumn("error", F.lit(DUPLICATE_KEY))]))
+    outcomes = materialize(_outcomes(feed, faults))
+
+    committed = outcomes.where("committed").select("batch_id")
+    loaded = materialize(lookup(keyed.where("NOT is_stored"), committed, ["batch_id"], "left_semi"))
+    firsts = first_per_key(loaded.where("key_id IS NOT NULL"), ["country_id", *FLAT_KEY])
+    accepted = loaded.where("key_id IS NULL").select(firsts.columns).union(firsts)
     members, facts = register_countries_of(store, accepted)
     rows = {FACTS: facts, BATCH_OUTCOMES: outcomes, TOTAL_WARNINGS: validation.total_warnings(feed)}
-    return members.then(register_years(store, accepted)).then(Change.append(rows))
+    return members.then(register_years(store, loaded)).then(Change.append(rows))
 
 
-def _open_claims(store: Store, feed: DataFrame) -> DataFrame:
-    """Each batch's first valid row for every key that is not stored.
+def _keyed_rows(store: Store, feed: DataFrame) -> DataFrame:
+    """The valid rows with `is_stored`, and with `country_id` if their country is stored, or else with its names.
 
-    A key that several batches claim gets a `key_id`, which is null for all other keys.
+    A free key that several rows claim gets a `key_id`, which is null for all other keys. It `is_contested`
+    if those rows are of several batches.
     """
     rows = validation.valid_rows(feed).select("row_id", "batch_id", *FLAT_KEY, "air", "sea")
-    key_id = F.when(F.min("batch_id") < F.max("batch_id"), F.min("row_id")).alias("key_id")
-    keys = match_by_name(around_feed(store, rows), rows.groupBy(FLAT_KEY).agg(key_id))
-    free_keys = keys.where("NOT is_stored").select(*FLAT_KEY, "key_id", "country_id")
-    return first_per_key(lookup(rows, free_keys, FLAT_KEY, "inner"), ["batch_id", *free_keys.columns])
+    nearby = around_feed(store, rows)
+    figures = {"first_row_id": F.min("row_id"), "first_batch": F.min("batch_id"), "last_batch": F.max("batch_id")}
+    return match_rows(rows, named_countries(nearby, rows), nearby.facts.select(FACT_KEY), **figures).select(
+        "row_id",
+        "batch_id",
+        *FACTS.columns,
+        *[F.when(F.isnull("country_id"), F.col(name)).alias(name) for name in COUNTRY.path],
+        "is_stored",
+        F.expr("if(is_repeated AND NOT is_stored, first_row_id, NULL) AS key_id"),
+        F.expr("first_batch < last_batch AS is_contested"),
+    )
+
+
+def _faulty_rows(feed: DataFrame, keyed: DataFrame, claims: DataFrame) -> DataFrame:
+    """The rows that fail whatever other batches do: invalid, stored already, or not their batch's first for a key."""
+    invalid = feed.where(~rules.passes(rules.FLAT_RULES)).withColumn("error", rules.first_broken(rules.FLAT_RULES))
+    repeats = keyed.where("key_id IS NOT NULL").join(claims.select("row_id"), "row_id", "left_anti")
+    duplicates = keyed.where("is_stored").unionByName(repeats).withColumn("error", F.lit(DUPLICATE_KEY))
+    return union_all(rows.select("batch_id", "row_id", "error") for rows in (invalid, duplicates))
+
+
+def _first_faults(faults: DataFrame) -> DataFrame:
+    return faults.groupBy("batch_id").agg(F.min("row_id").alias("row_id"), F.min_by("error", "row_id").alias("error"))
 
 
-def _outcomes(judged: DataFrame) -> DataFrame:
-    failed_row_id = F.when(F.col("error").isNotNull(), F.col("row_id"))
+def _outcomes(feed: DataFrame, first_faults: DataFrame) -> DataFrame:
+    sizes = feed.groupBy("batch_id").agg(F.count("*").alias("n_rows"), F.sum(total_arrivals()).alias("total"))
     committed = F.count("error") == 0
-    return judged.groupBy("batch_id").agg(
-        F.count("*").alias("n_rows"),
+    return union_all([sizes, first_faults]).groupBy("batch_id").agg(
+        *sums("n_rows"),
         committed.alias("committed"),
-        F.min(failed_row_id).alias("failed_row_id"),
-        F.min_by("error", failed_row_id).alias("error"),
-        F.when(committed, F.sum(total_arrivals())).otherwise(0).alias("loaded_total"),
+        F.min("row_id").alias("failed_row_id"),
+        F.min("error").alias("error"),
+        F.when(committed, F.sum("total")).otherwise(0).alias("loaded_total"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from dimflow import jobs
 from dimflow.plans import streams
-from dimflow.tables import DELETE_REQUESTS, DIRECT_FACTS, FEED, STATEMENT_OUTCOMES, YEAR_MOVES
+from dimflow.tables import BATCH_OUTCOMES, DELETE_REQUESTS, DIRECT_FACTS, FEED, STATEMENT_OUTCOMES, YEAR_MOVES
 from tests.samples import SMALL_STORE
 from tests.support import frame, rows_of, write_tables
 
@@ -64,3 +64,11 @@ def test_a_maintenance_cycle_shuffles_its_flat_rows_once(spark, warehouse, shuff
     jobs.run_maintenance(warehouse, requests, facts, frame(spark, FEED, ROWS))
     assert rows_of(warehouse.store.facts.where("country_id > 6")) == [(7, 2000, 1, 0), (7, 2010, 2, 0), (8, 2010, 3, 0)]
     assert carrying(shuffles, "country", "year") == 1
+
+
+def test_batches_are_judged_from_their_faulty_rows_alone(spark, warehouse, shuffles):
+    crowd = [row(at, at // 2, "Peru", 2010 + at % 2) for at in range(10, 2000)]
+    jobs.load_batches(warehouse, frame(spark, FEED, ROWS + crowd))
+    failures = [(1, 1), (2, None), (3, 4), (5, None), *[(batch, 2 * batch) for batch in range(6, 1000)]]
+    assert rows_of(warehouse.store[BATCH_OUTCOMES], "batch_id", "failed_row_id") == failures
+    assert carrying(shuffles, "error", "air") == 0
