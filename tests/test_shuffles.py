@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from dimflow import jobs
-from dimflow.plans import streams
+from dimflow.plans import loads, streams
 from dimflow.tables import BATCH_OUTCOMES, DELETE_REQUESTS, DIRECT_FACTS, FEED, STATEMENT_OUTCOMES, YEAR_MOVES
 from tests.samples import SMALL_STORE
 from tests.support import frame, rows_of, write_tables
@@ -72,3 +72,9 @@ def test_batches_are_judged_from_their_faulty_rows_alone(spark, warehouse, shuff
     failures = [(1, 1), (2, None), (3, 4), (5, None), *[(batch, 2 * batch) for batch in range(6, 1000)]]
     assert rows_of(warehouse.store[BATCH_OUTCOMES], "batch_id", "failed_row_id") == failures
     assert carrying(shuffles, "error", "air") == 0
+
+
+def test_a_restart_shuffles_the_flat_rows_once_per_attempt_and_not_for_a_finished_load(spark, tmp_path, shuffles):
+    countries = loads.flat_ingest_restart(spark, write_tables(tmp_path, {**SMALL_STORE, FEED: ROWS}))
+    assert rows_of(countries.where("stored_id IS NULL"), "country", "n_facts", "air_total") == [("Bolivia", 1, 3)]
+    assert carrying(shuffles, "country", "year") == 2
