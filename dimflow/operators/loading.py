@@ -13,7 +13,7 @@ from dimflow.operators import validation
 from dimflow.operators.deleting import delete_members
 from dimflow.operators.dimensions import register_countries_of, register_years
 from dimflow.operators.joins import lookup, union_all
-from dimflow.operators.matching import around_feed, around_ids, last_per_key, match_by_id, match_by_name, named_countries
+from dimflow.operators.matching import around_feed, around_ids, match_by_id, match_rows, named_countries, without_copies
 from dimflow.operators.numbering import with_row_id
 from dimflow.operators.parsing import MALFORMED, PARSED, parse_lines
 from dimflow.scratch import materialize
@@ -23,7 +23,6 @@ from dimflow.tables import (
     FACT_REVISIONS,
     FACT_VERSIONS,
     FACTS,
-    FLAT_KEY,
     FLAT_ROW,
     MALFORMED_LINES,
     PENDING_REVISIONS,
@@ -80,20 +79,22 @@ def upsert_flat(store: Store, feed: DataFrame) -> Change:
     Every inserted or updated fact is logged with the figures that it replaced.
     """
     feed = with_row_id(feed)
-    valid = validation.valid_rows(feed)
-    compared = match_by_name(around_feed(store, valid), last_per_key(valid, FLAT_KEY))
-    revisions = materialize(compared.where("NOT is_stored OR air != stored_air OR sea != stored_sea"))
+    valid = validation.valid_rows(feed).select("row_id", *FLAT_ROW)
+    nearby = around_feed(store, valid)
+    members, countries = register_countries_of(store, named_countries(nearby, valid))
+    latest = match_rows(valid, countries, nearby.facts, last_row_id=F.max("row_id")).where("row_id <=> last_row_id")
+    changed = latest.where("NOT is_stored OR air != stored_air OR sea != stored_sea")
+    revisions = without_copies(materialize(changed.select(*FACT_REVISIONS.columns, "is_stored", "is_repeated")))
 
-    members, facts = register_countries_of(store, revisions)
     judged = feed.withColumn("error", rules.first_broken(rules.FLAT_RULES))
     logs = {
-        FACT_REVISIONS: facts,
+        FACT_REVISIONS: revisions,
         REJECTED_ROWS: judged.where("error IS NOT NULL"),
         TOTAL_WARNINGS: validation.total_warnings(feed),
     }
     return (
         members.then(register_years(store, revisions))
-        .then(merge_facts(store, facts, replacing=revisions.where("is_stored")))
+        .then(merge_facts(store, revisions, replacing=revisions.where("is_stored")))
         .then(Change.append(logs))
     )
 

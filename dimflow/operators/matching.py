@@ -23,12 +23,6 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> D
     return rows.groupBy(*key).agg(F.min("row_id").alias("row_id"), *measures, *aggregates)
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The `row_id` and measures of the latest row of each key."""
-    measures = [F.max_by(name, "row_id").alias(name) for name in ("air", "sea")]
-    return rows.groupBy(*key).agg(F.max("row_id").alias("row_id"), *measures)
-
-
 def around_feed(store: Store, feed: DataFrame) -> Store:
     """The part of `store` that flat rows can collide with, so that a load's cost follows its own size."""
     nearby, facts = around_names(store, feed), store.facts_in_years_of(feed)

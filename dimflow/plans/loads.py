@@ -9,6 +9,7 @@ from dimflow.operators import loading
 from dimflow.operators.geography import flat_view, member_paths
 from dimflow.operators.joins import lookup
 from dimflow.operators.report import with_fact_totals
+from dimflow.operators.series import with_notes
 from dimflow.plans.reports import REPORT_YEARS
 from dimflow.plans.workspace import marked_new, new_warehouse, working_copy
 from dimflow.scratch import scratch_scope
@@ -80,7 +81,7 @@ def flat_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = warehouse.store
     action = F.when(F.col("stored_air").isNull(), "inserted").otherwise("updated")
     actions = store[FACT_REVISIONS].select(*FACT_KEY, action.alias("action"))
-    return flat_view(store, store.facts.join(actions, FACT_KEY, "left").fillna({"action": "unchanged"}))
+    return flat_view(store, with_notes(store.facts, actions).fillna({"action": "unchanged"}))
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,3 +78,11 @@ def test_a_restart_shuffles_the_flat_rows_once_per_attempt_and_not_for_a_finishe
     countries = loads.flat_ingest_restart(spark, write_tables(tmp_path, {**SMALL_STORE, FEED: ROWS}))
     assert rows_of(countries.where("stored_id IS NULL"), "country", "n_facts", "air_total") == [("Bolivia", 1, 3)]
     assert carrying(shuffles, "country", "year") == 2
+
+
+def test_an_upsert_shuffles_its_flat_rows_once(spark, tmp_path, shuffles):
+    flat = loads.flat_upsert(spark, write_tables(tmp_path, {**SMALL_STORE, FEED: ROWS + ROWS}))
+    changed = flat.where("action != 'unchanged'")
+    assert rows_of(changed, "air", "action") == [(1, "updated"), (2, "inserted"), (4, "inserted")]
+    assert carrying(shuffles, "country", "year") == 1
+    assert carrying(shuffled_columns(flat), "air") == 1
