@@ -86,3 +86,9 @@ def test_an_upsert_shuffles_its_flat_rows_once(spark, tmp_path, shuffles):
     assert rows_of(changed, "air", "action") == [(1, "updated"), (2, "inserted"), (4, "inserted")]
     assert carrying(shuffles, "country", "year") == 1
     assert carrying(shuffled_columns(flat), "air") == 1
+
+
+def test_a_first_load_needs_no_further_shuffle_to_fill_in_new_ids(spark, tmp_path, shuffles):
+    flat = loads.flat_ingest_initial(spark, write_tables(tmp_path, {FEED: ROWS + ROWS}))
+    assert rows_of(flat, "country", "year", "air") == [("Bolivia", 2010, 3), ("Chile", 2000, 1), ("Chile", 2010, 2)]
+    assert carrying(shuffles, "country", "year") == 1
