@@ -92,3 +92,9 @@ def test_a_first_load_needs_no_further_shuffle_to_fill_in_new_ids(spark, tmp_pat
     flat = loads.flat_ingest_initial(spark, write_tables(tmp_path, {FEED: ROWS + ROWS}))
     assert rows_of(flat, "country", "year", "air") == [("Bolivia", 2010, 3), ("Chile", 2000, 1), ("Chile", 2010, 2)]
     assert carrying(shuffles, "country", "year") == 1
+
+
+def test_loading_and_reporting_shuffles_the_flat_rows_once(spark, tmp_path, shuffles):
+    report = loads.load_and_report(spark, write_tables(tmp_path, {FEED: ROWS[1:]}))
+    assert rows_of(report.where("label = 'America'"), "year", "total") == [(2010, 5)]
+    assert carrying(shuffles, "country", "year") == 1
