@@ -6,8 +6,18 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from dimflow import jobs
+from dimflow.operators import loading, validation
 from dimflow.plans import loads, streams
-from dimflow.tables import BATCH_OUTCOMES, DELETE_REQUESTS, DIRECT_FACTS, FEED, STATEMENT_OUTCOMES, YEAR_MOVES
+from dimflow.tables import (
+    BATCH_OUTCOMES,
+    DELETE_REQUESTS,
+    DIRECT_FACTS,
+    FACTS,
+    FEED,
+    REJECTED_ROWS,
+    STATEMENT_OUTCOMES,
+    YEAR_MOVES,
+)
 from tests.samples import SMALL_STORE
 from tests.support import frame, rows_of, write_tables
 
@@ -98,3 +108,18 @@ def test_loading_and_reporting_shuffles_the_flat_rows_once(spark, tmp_path, shuf
     report = loads.load_and_report(spark, write_tables(tmp_path, {FEED: ROWS[1:]}))
     assert rows_of(report.where("label = 'America'"), "year", "total") == [(2010, 5)]
     assert carrying(shuffles, "country", "year") == 1
+
+
+def test_a_load_fills_its_quarantine_without_a_further_shuffle(spark, warehouse, shuffles):
+    jobs.load_feed(warehouse, frame(spark, FEED, ROWS))
+    assert rows_of(warehouse.store[REJECTED_ROWS], "row_id", "country", "total") == [(1, "Chile", 1), (4, "Bolivia", 4)]
+    assert carrying(shuffles, "country", "year") == 1
+
+
+def test_a_load_with_crowded_countries_agrees_with_its_dry_run(spark, store):
+    crowd = [row(at, at, ["Peru", "Guyana"][at % 2], [0, 2000, 2010][at % 3]) for at in range(10, 6000)]
+    feed = frame(spark, FEED, ROWS + crowd + crowd[:6])
+    accepted, added = validation.new_facts(store, feed), loading.load_flat(store, feed).added
+    refused = validation.judge_rows(feed, accepted).where("error IS NOT NULL")
+    assert rows_of(added[FACTS], "row_id", "year", "air") == rows_of(accepted, "row_id", "year", "air")
+    assert rows_of(added[REJECTED_ROWS], *REJECTED_ROWS.columns) == rows_of(refused, *REJECTED_ROWS.columns)
