@@ -27,6 +27,23 @@ def with_geography(store: Store, facts: DataFrame) -> DataFrame:
     return facts.join(member_paths(store, COUNTRY), "country_id")
 
 
+def with_continent(store: Store, facts: DataFrame) -> DataFrame:
+    """Add at least the `continent` above each row's `country_id`.
+
+    Countries too many to broadcast may still fit as bit masks, one per continent and block of 64 ids, which saves
+    shuffling `facts`. Masks that are too large as well, or that hide a repeated id, give way to the plain join.
+    """
+    if fits_broadcast(facts) or fits_broadcast(store.countries):
+        return with_geography(store, facts)
+    block, bit = F.shiftright("country_id", 6), F.expr("shiftleft(1L, int(country_id & 63))")
+    blocks = member_paths(store, COUNTRY).groupBy(block.alias("block"), "continent")
+    masks = materialize(blocks.agg(F.bit_or(bit).alias("mask"), F.count("country_id").alias("n_ids")))
+    if not (fits_broadcast(masks) and masks.where("bit_count(mask) != n_ids").isEmpty()):
+        return with_geography(store, facts)
+    is_member = (block == F.col("block")) & (F.col("mask").bitwiseAND(bit) != 0)
+    return facts.join(F.broadcast(masks), is_member).select(*facts.columns, "continent")
+
+
 def flat_view(store: Store, facts: DataFrame | None = None) -> DataFrame:
     """The stored facts, or the given ones, with names in place of ids and the derived total.
 

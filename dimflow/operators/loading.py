@@ -63,13 +63,10 @@ def load_csv(store: Store, lines: DataFrame) -> Change:
 
 def append_facts(store: Store, rows: DataFrame, strict: bool = False) -> Change:
     """Append rows that already carry a country id, and register the years of those accepted."""
-    rows = with_row_id(rows)
-    claims = materialize(validation.fact_claims(store, rows))
-    rejected = validation.judge_facts(rows, claims).where("error IS NOT NULL")
+    facts, rejected = validation.split_facts(store, with_row_id(rows))
     if strict:
         rejected = _require_none(rejected)
 
-    facts = claims.where("key_error IS NULL")
     return register_years(store, facts).then(Change.append({FACTS: facts, REJECTED_FACTS: rejected}))
 
 

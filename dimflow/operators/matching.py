@@ -4,7 +4,7 @@ Senders repeat a few keys very often. Those keys are always decided by aggregati
 repeats before the shuffle, and only the reduced rows are joined to the store.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from dimflow.operators.geography import around_names, resolve_countries, with_co
 from dimflow.operators.joins import fits_broadcast, hot_values, lookup, narrowed
 from dimflow.scratch import materialize
 from dimflow.store import Store, YearScope
-from dimflow.tables import COUNTRIES, COUNTRY, FACT_KEY, FACTS, FLAT_KEY, Table
+from dimflow.tables import COUNTRIES, COUNTRY, FACT_KEY, FACTS, ID, REGION, Table
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -51,33 +51,68 @@ def match_rows(rows: DataFrame, countries: DataFrame, facts: DataFrame, **figure
     `is_stored`, the fact's other columns as `stored_<name>`, and the aggregate `figures` of all rows with its key,
     among them `is_repeated`.
 
-    A country's rows meet in one task. Countries that crowd a sample of the rows are kept out of that: their keys are
-    aggregated and looked up instead. The sample only decides which way a row takes, never what it gains.
+    Names are most of a row's width, so the rows travel with a short key as their `country` and get the names back
+    from `countries`.
     """
-    figures = {**figures, "n_rows": F.count("*")}
     countries = countries.select(*COUNTRY.path, "country_id")
     known = countries.where("country_id IS NOT NULL").join(series.by_country(facts), "country_id", "left")
     countries = materialize(known.unionByName(countries.where("country_id IS NULL"), allowMissingColumns=True))
+    key = _short_key(countries)
+
+    def keyed(table: DataFrame) -> DataFrame:
+        return table.withColumn("country", key).drop(*REGION.path)
+
+    named = keyed(countries.withColumn("names", F.struct(*COUNTRY.path)))
+    return _match(keyed(rows), [named], "country", figures).drop("country").select("*", "names.*").drop("names")
+
+
+def match_facts(store: Store, rows: DataFrame, **figures: Column) -> DataFrame:
+    """Like `match_rows`, for sound id-keyed `rows`, which also gain `is_known` for their country."""
+    known = store.countries.selectExpr("country_id", "true AS is_known")
+    stored = series.by_country(store.facts.select(FACT_KEY))
+    # Equal numbers hash alike only if they have the same width.
+    rows = rows.withColumn("country_id", F.col("country_id").cast(ID))
+    return _match(rows, [known, stored], "country_id", figures).fillna(False, ["is_known"])
+
+
+def _fingerprint() -> Column:
+    return F.xxhash64(*COUNTRY.path)
+
+
+def _short_key(countries: DataFrame) -> Column:
+    """What tells all name paths of `countries` apart: their fingerprint or, should two share one, the names."""
+    is_unique = countries.groupBy(_fingerprint()).count().where("count > 1").isEmpty()
+    return _fingerprint() if is_unique else F.struct(*COUNTRY.path)
+
+
+def _match(rows: DataFrame, tables: Sequence[DataFrame], country: str, figures: Mapping[str, Column]) -> DataFrame:
+    """Add `figures` per `country` and year to `rows`, and the columns of `tables`, which hold each country once.
+
+    A country's rows meet in one task. Countries that crowd a sample of the rows are kept out of that: their keys are
+    aggregated and looked up instead. The sample only decides which way a row takes, never what it gains.
+    """
+    key, figures = [country, "year"], {**figures, "n_rows": F.count("*")}
 
     def matched(keys: DataFrame, among: Column) -> DataFrame:
-        found = series.at_year(keys.join(countries.where(among), COUNTRY.path, "left"), "stored_")
+        for table in tables:
+            keys = keys.join(table.where(among), country, "left")
         flags = {"is_stored": F.isnotnull("stored_year"), "is_repeated": F.col("n_rows") > 1}
-        return found.withColumns(flags).drop("stored_year", "n_rows")
+        return series.at_year(keys, "stored_").withColumns(flags).drop("stored_year", "n_rows")
 
-    path_hash = f"xxhash64({', '.join(COUNTRY.path)})"
-    hot = hot_values(rows.selectExpr(path_hash), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    is_hot = F.expr(f"{path_hash} IN ({', '.join(map(str, hot))})" if hot else "false")
+    country_hash = f"xxhash64({country})"
+    hot = hot_values(rows.selectExpr(country_hash), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    is_hot = F.expr(f"{country_hash} IN ({', '.join(map(str, hot))})" if hot else "false")
 
-    over_key = {name: figure.over(Window.partitionBy(FLAT_KEY)) for name, figure in figures.items()}
-    others = matched(rows.where(~is_hot).repartition(*COUNTRY.path).withColumns(over_key), ~is_hot)
+    over_key = {name: figure.over(Window.partitionBy(key)) for name, figure in figures.items()}
+    others = matched(rows.where(~is_hot).repartition(country).withColumns(over_key), ~is_hot)
     if not hot:
         return others
-    keys = rows.where(is_hot).groupBy(FLAT_KEY).agg(*[figure.alias(name) for name, figure in figures.items()])
-    return others.unionByName(lookup(rows.where(is_hot), materialize(matched(keys, is_hot)), FLAT_KEY))
+    keys = rows.where(is_hot).groupBy(key).agg(*[figure.alias(name) for name, figure in figures.items()])
+    return others.unionByName(lookup(rows.where(is_hot), materialize(matched(keys, is_hot)), key))
 
 
 def without_copies(chosen: DataFrame) -> DataFrame:
-    """One row per fact key of those `chosen` from `match_rows`, even if a row came twice under the same `row_id`."""
+    """One row per fact key of those `chosen` from matched rows, even if a row came twice under the same `row_id`."""
     return chosen.where("NOT is_repeated").unionByName(chosen.where("is_repeated").dropDuplicates(FACT_KEY))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimflow.functions.measures import fact_totals, rounded_mean, sums
-from dimflow.operators.geography import with_geography
+from dimflow.operators.geography import with_continent
 from dimflow.store import Store
 
 CONTINENT_SECTION, AIR_SECTION, SEA_SECTION, FOOTER_SECTION = 1, 2, 3, 4
@@ -72,7 +72,7 @@ def transport_summaries(store: Store) -> DataFrame:
 
 def summarize(store: Store, facts: DataFrame) -> DataFrame:
     """The summary of stored `facts`."""
-    return summarize_flat(with_geography(store, facts))
+    return summarize_flat(with_continent(store, facts))
 
 
 def summarize_flat(rows: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from dimflow.operators.matching import (
     first_per_key,
     match_by_id,
     match_by_name,
+    match_facts,
     match_rows,
     without_copies,
 )
@@ -25,6 +26,8 @@ from dimflow.scratch import materialize
 from dimflow.store import Store
 from dimflow.tables import COUNTRY, FACT_KEY, FACTS, FLAT_KEY, FLAT_ROW
 
+_KEY_RULES: rules.Rules = {errors.DUPLICATE_KEY: "is_stored", errors.UNKNOWN_COUNTRY: "NOT is_known"}
+
 
 def valid_rows(feed: DataFrame) -> DataFrame:
     """The flat rows that break no rule of their own."""
@@ -109,6 +112,23 @@ def split_rows(
     )
 
 
+def split_facts(store: Store, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Like `split_rows`, for id-keyed `rows`."""
+    nearby = around_ids(store, rows.where(rules.passes(rules.FACT_RULES)))
+    rows = rows.select("row_id", *FACTS.columns)
+    sound, unsound = rows.where(rules.passes(rules.FACT_RULES)), rows.where(~rules.passes(rules.FACT_RULES))
+    matched = match_facts(nearby, sound, first_row_id=F.min("row_id"))
+
+    came_later = F.when(F.col("row_id") != F.col("first_row_id"), errors.DUPLICATE_KEY)
+    error = F.coalesce(rules.first_broken(_KEY_RULES), came_later)
+    judged = materialize(matched.select(*rows.columns, "is_repeated", error.alias("error")))
+    refused = judged.where("error IS NOT NULL").drop("is_repeated")
+    return (
+        without_copies(judged.where("error IS NULL")).select(rows.columns),
+        unsound.withColumn("error", rules.first_broken(rules.FACT_RULES)).unionByName(refused),
+    )
+
+
 def valid_facts(store: Store, rows: DataFrame) -> DataFrame:
     """The id-keyed rows that break no rule and whose country is stored."""
     sound = rows.where(rules.passes(rules.FACT_RULES))
@@ -119,7 +139,7 @@ def fact_claims(store: Store, rows: DataFrame) -> DataFrame:
     """Per key of id-keyed `rows`, its first sound row and the `key_error` that bars the key, if any."""
     sound = rows.where(rules.passes(rules.FACT_RULES))
     firsts = first_per_key(sound, FACT_KEY)
-    key_error = rules.first_broken({errors.DUPLICATE_KEY: "is_stored", errors.UNKNOWN_COUNTRY: "NOT is_known"})
+    key_error = rules.first_broken(_KEY_RULES)
     return match_by_id(around_ids(store, sound), firsts).select(*firsts.columns, key_error.alias("key_error"))
 
 

@@ -4,22 +4,29 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from dimflow import jobs
-from dimflow.operators import loading, validation
+from dimflow.operators import loading, matching, validation
+from dimflow.operators.report import summarize
 from dimflow.plans import loads, streams
+from dimflow.sources.inputs import read_store
 from dimflow.tables import (
     BATCH_OUTCOMES,
+    CONTINENTS,
+    COUNTRIES,
     DELETE_REQUESTS,
     DIRECT_FACTS,
     FACTS,
     FEED,
+    REGIONS,
+    REJECTED_FACTS,
     REJECTED_ROWS,
     STATEMENT_OUTCOMES,
     YEAR_MOVES,
 )
 from tests.samples import SMALL_STORE
-from tests.support import frame, rows_of, write_tables
+from tests.support import frame, rows_of, session_settings, write_tables
 
 
 def shuffled_columns(rows):
@@ -123,3 +130,50 @@ def test_a_load_with_crowded_countries_agrees_with_its_dry_run(spark, store):
     refused = validation.judge_rows(feed, accepted).where("error IS NOT NULL")
     assert rows_of(added[FACTS], "row_id", "year", "air") == rows_of(accepted, "row_id", "year", "air")
     assert rows_of(added[REJECTED_ROWS], *REJECTED_ROWS.columns) == rows_of(refused, *REJECTED_ROWS.columns)
+
+
+def test_a_maintenance_cycle_shuffles_no_names_with_its_rows_and_no_verdicts(spark, warehouse, shuffles):
+    facts = frame(spark, DIRECT_FACTS, [(1, 1, 2020, 1, 1), (2, 1, 2020, 2, 2), (3, 99, 2020, 3, 3)])
+    jobs.run_maintenance(warehouse, DELETE_REQUESTS.empty(spark), facts, frame(spark, FEED, ROWS))
+    store = warehouse.store
+    assert rows_of(store[REJECTED_FACTS], "row_id", "error") == [(2, "DUPLICATE_KEY"), (3, "UNKNOWN_COUNTRY")]
+    assert rows_of(store[REJECTED_ROWS], "region", "country") == [("South", "Bolivia"), ("South", "Chile")]
+    assert carrying(shuffles, "region", "year") == 0
+    assert carrying(shuffles, "key_error") == 0
+
+
+def test_countries_that_share_a_fingerprint_stay_apart(spark, store, monkeypatch):
+    monkeypatch.setattr(matching, "_fingerprint", lambda: F.length("country"))
+    crowd = [row(at, at, ["Peru", "Cuba"][at % 2], 2010) for at in range(10, 6000)]
+    feed = frame(spark, FEED, [*ROWS, row(5, 5, "Haiti", 2000), row(6, 6, "Haiti", 2010), *crowd])
+    facts = loading.load_flat(store, feed).added[FACTS]
+    assert rows_of(facts, "row_id") == [(2,), (3,), (5,), (6,), (10,), (11,)]
+    assert facts.select("country_id").distinct().count() == 5
+
+
+def test_an_append_with_crowded_countries_and_narrow_ids_agrees_with_its_dry_run(spark, store):
+    crowd = [(at, [1, 99][at % 2], [0, 2000, 2010][at % 3], at, 1) for at in range(100, 6000)]
+    others = [(at, [2, 3, 98, None][at % 4], [2000, 2010, 2011][at % 3], at, 1) for at in range(30)]
+    rows = frame(spark, DIRECT_FACTS, others + crowd + others[:6] + crowd[:6])
+    rows = rows.withColumn("country_id", F.col("country_id").cast("int"))
+    claims, added = validation.fact_claims(store, rows), loading.append_facts(store, rows).added
+    accepted, refused = claims.where("key_error IS NULL"), validation.judge_facts(rows, claims).dropna(subset="error")
+    assert rows_of(added[FACTS], "row_id", *FACTS.columns) == rows_of(accepted, "row_id", *FACTS.columns)
+    assert rows_of(added[REJECTED_FACTS], *REJECTED_FACTS.columns) == rows_of(refused, *REJECTED_FACTS.columns)
+
+
+@pytest.mark.parametrize("n_repeated", [0, 1])
+def test_a_summary_of_many_countries_shuffles_the_facts_only_if_an_id_repeats(spark, tmp_path, n_repeated):
+    ids = [-(2**63), *range(-100, 10_000), 2**63 - 1]
+    tables = {
+        CONTINENTS: [(1, "America"), (2, "Europe"), (3, None)],
+        REGIONS: [(at, at, "South") for at in (1, 2, 3)],
+        COUNTRIES: [(at, at % 4, f"Land {at}") for at in ids + [1] * n_repeated],
+        FACTS: [(at, 2000, air, 1) for air, at in enumerate([*ids, 10_001, None])],
+    }
+    store = read_store(spark, write_tables(tmp_path, tables))
+    expected = rows_of(summarize(store, store.facts))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        summary = summarize(store, store.facts)
+        assert carrying(shuffled_columns(summary), "air") == n_repeated
+        assert rows_of(summary) == expected
