@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from dimflow.functions.years import is_leap_year
 from dimflow.operators.geography import resolve_paths
-from dimflow.operators.joins import lookup, union_all
+from dimflow.operators.joins import lookup, measured, union_all
 from dimflow.operators.numbering import with_position
+from dimflow.scratch import materialize
 from dimflow.store import Change, Store
-from dimflow.tables import COUNTRY, LAST_IDS, YEARS, Level
+from dimflow.tables import COUNTRIES, COUNTRY, LAST_IDS, REGION, YEARS, Level
 
 
 def flag_leap_years(years: DataFrame) -> DataFrame:
@@ -45,14 +46,34 @@ def register_countries_of(store: Store, rows: DataFrame) -> tuple[Change, DataFr
     return _link_to_parents(members), rows.where("country_id IS NOT NULL").unionByName(filled)
 
 
+def register_named_countries(store: Store, countries: DataFrame) -> tuple[Change, DataFrame]:
+    """Create members for those `countries` that a lookup left without an id, and give every name path with its id.
+
+    `countries` hold each path once, with its first `row_id`. So only their regions are grouped and looked up here.
+    """
+    unknown = countries.where("country_id IS NULL")
+    regions = materialize(_named_paths(store, unknown, REGION).distinct())
+    unseen = unknown.selectExpr(f"'{COUNTRIES.name}' AS relation", *COUNTRY.path, "row_id AS first_row_id")
+    members = _with_new_ids(store, union_all([unseen, _unseen_members(regions, REGION)]), COUNTRY.lineage)
+    created = members.pop(COUNTRY)
+
+    parents = union_all([regions.where("region_id IS NOT NULL"), members[REGION]]).select(*REGION.path, "region_id")
+    linked = Change.append({COUNTRIES: lookup(created, measured(parents), REGION.path)})
+    ids = union_all([countries.where("country_id IS NOT NULL"), created]).select(*COUNTRY.path, "country_id")
+    return _link_to_parents(members).then(linked), ids
+
+
 def new_members(store: Store, rows: DataFrame, down_to: Level = COUNTRY) -> dict[Level, DataFrame]:
     """Per level, the name paths on `rows` that the store lacks, each with its `first_row_id` and new id.
 
     Ids follow on from the last one of their level without gaps, in the order of the first rows,
     however the input is split. All levels are numbered in one pass.
     """
-    levels = down_to.lineage
-    numbered = with_position(_unseen_members(store, rows, down_to), ["relation", "first_row_id"])
+    return _with_new_ids(store, _unseen_members(_named_paths(store, rows, down_to), down_to), down_to.lineage)
+
+
+def _with_new_ids(store: Store, unseen: DataFrame, levels: Sequence[Level]) -> dict[Level, DataFrame]:
+    numbered = with_position(unseen, ["relation", "first_row_id"])
     per_level = union_all([numbered.select("relation", "position"), _given_ids(store, levels)]).groupBy("relation")
     shifts = dict(per_level.agg(F.expr("coalesce(max(last_id), 0) + 1 - min(position)")).collect())
 
@@ -71,7 +92,11 @@ def _given_ids(store: Store, levels: Sequence[Level]) -> DataFrame:
     return union_all([*map(current, levels), store[LAST_IDS]])
 
 
-def _unseen_members(store: Store, rows: DataFrame, down_to: Level) -> DataFrame:
+def _named_paths(store: Store, rows: DataFrame, down_to: Level) -> DataFrame:
+    return resolve_paths(store, rows.groupBy(down_to.path).agg(F.min("row_id").alias("first_row_id")), down_to)
+
+
+def _unseen_members(paths: DataFrame, down_to: Level) -> DataFrame:
     def candidate(level: Level) -> str:
         fields = [
             f"'{level.table.name}' AS relation",
@@ -81,10 +106,8 @@ def _unseen_members(store: Store, rows: DataFrame, down_to: Level) -> DataFrame:
         ]
         return f"struct({', '.join(fields)})"
 
-    paths = rows.groupBy(down_to.path).agg(F.min("row_id").alias("first_row_id"))
     return (
-        resolve_paths(store, paths, down_to)
-        .selectExpr("first_row_id", f"inline(array({', '.join(map(candidate, down_to.lineage))}))")
+        paths.selectExpr("first_row_id", f"inline(array({', '.join(map(candidate, down_to.lineage))}))")
         .where("is_missing")
         .groupBy("relation", *down_to.path, "stored_parent_id")
         .agg(F.min("first_row_id").alias("first_row_id"))

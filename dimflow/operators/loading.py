@@ -11,7 +11,7 @@ from dimflow.errors import UNKNOWN_COUNTRY, ConstraintViolation
 from dimflow.functions import rules
 from dimflow.operators import validation
 from dimflow.operators.deleting import delete_members
-from dimflow.operators.dimensions import register_countries_of, register_years
+from dimflow.operators.dimensions import register_named_countries, register_years
 from dimflow.operators.joins import lookup, union_all
 from dimflow.operators.matching import around_feed, around_ids, match_by_id, match_rows, named_countries, without_copies
 from dimflow.operators.numbering import with_row_id
@@ -44,7 +44,7 @@ def load_flat(store: Store, feed: DataFrame, strict: bool = False, last_year: in
     valid = feed.where(rules.passes(row_rules)).select("row_id", *FLAT_ROW)
     nearby = around_feed(store, valid)
     # The first valid row of an unknown country is always accepted, so ids can be given before keys are compared.
-    members, countries = register_countries_of(store, named_countries(nearby, valid))
+    members, countries = register_named_countries(store, named_countries(nearby, valid))
     facts, rejected = validation.split_rows(nearby, feed, countries, row_rules)
     if strict:
         rejected = _require_none(rejected)
@@ -78,7 +78,7 @@ def upsert_flat(store: Store, feed: DataFrame) -> Change:
     feed = with_row_id(feed)
     valid = validation.valid_rows(feed).select("row_id", *FLAT_ROW)
     nearby = around_feed(store, valid)
-    members, countries = register_countries_of(store, named_countries(nearby, valid))
+    members, countries = register_named_countries(store, named_countries(nearby, valid))
     latest = match_rows(valid, countries, nearby.facts, last_row_id=F.max("row_id")).where("row_id <=> last_row_id")
     changed = latest.where("NOT is_stored OR air != stored_air OR sea != stored_sea")
     revisions = without_copies(materialize(changed.select(*FACT_REVISIONS.columns, "is_stored", "is_repeated")))

@@ -177,3 +177,14 @@ def test_a_summary_of_many_countries_shuffles_the_facts_only_if_an_id_repeats(sp
         summary = summarize(store, store.facts)
         assert carrying(shuffled_columns(summary), "air") == n_repeated
         assert rows_of(summary) == expected
+
+
+def test_each_attempt_of_a_restart_shuffles_new_countries_once_to_number_them(spark, tmp_path, shuffles):
+    elsewhere = [(5, 4, "Chile", 5, 5, 0, "Far South", "America", 2000), (6, 4, "Chile", 6, 6, 0, "South", "Mu", 2000)]
+    countries = loads.flat_ingest_restart(spark, write_tables(tmp_path, {**SMALL_STORE, FEED: ROWS + elsewhere}))
+    assert rows_of(countries.where("stored_id IS NULL"), "continent", "region", "country", "air_total") == [
+        ("America", "Far South", "Chile", 5),
+        ("America", "South", "Bolivia", 3),
+        ("Mu", "South", "Chile", 6),
+    ]
+    assert carrying(shuffles, "country", "first_row_id") == 2
