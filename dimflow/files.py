@@ -5,6 +5,9 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
+# For tables with a row per fact. Others keep the session's codec, as broadcasts are decided by the size on disk.
+DENSE_PARQUET = {"compression": "zstd"}
+
 _written_in_this_run: set[str] = set()
 
 

@@ -166,7 +166,11 @@ class Warehouse:
         folder = f"{table.name}/{WRITE_ID}={write_id}"
         partitions = ["year"] if table.by_year else []
         sized = table.conform(rows) if table.is_log else table.conform(rows).hint("rebalance", *partitions)
-        files.write_folder(self.spark, f"{self.location}/{folder}", sized.write.partitionBy(*partitions).parquet)
+        if table is FACTS:
+            # Year folders need a sort anyway, and ids in order take little room on disk and in later shuffles.
+            sized = sized.sortWithinPartitions("year", "country_id")
+        writer = sized.write.options(**files.DENSE_PARQUET) if table is FACTS else sized.write
+        files.write_folder(self.spark, f"{self.location}/{folder}", writer.partitionBy(*partitions).parquet)
         return self._children(folder) if table.by_year else [folder]
 
     def _read(self, table: Table, commit: _Commit, with_write_id: bool = False) -> DataFrame:

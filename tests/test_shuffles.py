@@ -1,12 +1,14 @@
 """Flat rows are wide and many, so a job should shuffle them only once, even if nothing can be broadcast."""
 
 import re
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from dimflow import jobs
+from dimflow import Warehouse, jobs
 from dimflow.operators import loading, matching, validation
 from dimflow.operators.report import summarize
 from dimflow.plans import loads, streams
@@ -51,6 +53,14 @@ def carrying(shuffles, *columns):
     return sum(shuffled.issuperset(columns) for shuffled in shuffles)
 
 
+def parquet_files(rows):
+    return [pq.ParquetFile(urlparse(name).path) for name in rows.inputFiles()]
+
+
+def codecs(rows):
+    return {file.metadata.row_group(0).column(0).compression for file in parquet_files(rows) if file.metadata.num_rows}
+
+
 def row(row_id, batch_id, country, year):
     return row_id, batch_id, country, row_id, row_id, 0, "South", "America", year
 
@@ -188,3 +198,11 @@ def test_each_attempt_of_a_restart_shuffles_new_countries_once_to_number_them(sp
         ("Mu", "South", "Chile", 6),
     ]
     assert carrying(shuffles, "country", "first_row_id") == 2
+
+
+def test_a_first_load_stores_each_year_densely_in_order_of_country(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    jobs.load_feed(warehouse, frame(spark, FEED, [row(at, 1, f"Land {at // 2}", 2000 + at % 2) for at in range(400)]))
+    ids = [file.read()["country_id"].to_pylist() for file in parquet_files(warehouse.store.facts)]
+    assert ids == [list(range(1, 201))] * 2
+    assert codecs(warehouse.store.facts) == {"ZSTD"}
