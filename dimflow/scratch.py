@@ -35,14 +35,14 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and read them back.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute `rows` once, write them with any Parquet `options`, and read them back.
 
     Besides cutting the lineage, a written table tells the planner its true size, so later joins
     broadcast it when, and only when, it is small. It lasts until the enclosing `scratch_scope`
     ends, or else until the application does.
     """
-    return _write(rows, _scope.get())
+    return _write(rows, _scope.get(), **options)
 
 
 @contextmanager
@@ -61,10 +61,10 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
             folder.remove()
 
 
-def _write(rows: DataFrame, scope: list[OwnFolder] | None) -> DataFrame:
+def _write(rows: DataFrame, scope: list[OwnFolder] | None, **options: str) -> DataFrame:
     spark = rows.sparkSession
     folder = OwnFolder(spark, f"{shared_folder(spark)}/scratch")
     if scope is not None:
         scope.append(folder)
-    rows.write.parquet(f"{folder.path}/rows")
+    rows.write.options(**options).parquet(f"{folder.path}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")

@@ -206,3 +206,12 @@ def test_a_first_load_stores_each_year_densely_in_order_of_country(spark, tmp_pa
     ids = [file.read()["country_id"].to_pylist() for file in parquet_files(warehouse.store.facts)]
     assert ids == [list(range(1, 201))] * 2
     assert codecs(warehouse.store.facts) == {"ZSTD"}
+
+
+def test_judged_rows_are_kept_densely_without_their_totals_and_get_them_back(spark, store, shuffles):
+    totals = [12, 12, 13, None, -(2**31), 2**31 - 1]
+    rows = [(at, 1, "Bolivia", total, 5, 7, "South", "America", 2010) for at, total in enumerate(totals)]
+    added = loading.load_flat(store, frame(spark, FEED, rows)).added
+    assert rows_of(added[REJECTED_ROWS], "row_id", "total") == list(enumerate(totals))[1:]
+    assert carrying(shuffles, "total") == 0
+    assert codecs(added[FACTS]) == {"ZSTD"}
