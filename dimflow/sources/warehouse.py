@@ -169,7 +169,7 @@ class Warehouse:
         if table is FACTS:
             # Year folders need a sort anyway, and ids in order take little room on disk and in later shuffles.
             sized = sized.sortWithinPartitions("year", "country_id")
-        writer = sized.write.options(**files.DENSE_PARQUET) if table is FACTS else sized.write
+        writer = sized.write.options(**files.DENSE_PARQUET) if table is FACTS or table.is_log else sized.write
         files.write_folder(self.spark, f"{self.location}/{folder}", writer.partitionBy(*partitions).parquet)
         return self._children(folder) if table.by_year else [folder]
 

@@ -25,6 +25,7 @@ from dimflow.tables import (
     REJECTED_FACTS,
     REJECTED_ROWS,
     STATEMENT_OUTCOMES,
+    TOTAL_WARNINGS,
     YEAR_MOVES,
 )
 from tests.samples import SMALL_STORE
@@ -215,3 +216,9 @@ def test_judged_rows_are_kept_densely_without_their_totals_and_get_them_back(spa
     assert rows_of(added[REJECTED_ROWS], "row_id", "total") == list(enumerate(totals))[1:]
     assert carrying(shuffles, "total") == 0
     assert codecs(added[FACTS]) == {"ZSTD"}
+
+
+def test_a_load_writes_its_quarantine_and_warnings_densely(spark, warehouse):
+    jobs.load_feed(warehouse, frame(spark, FEED, [*ROWS, (5, 4, "Chile", 9, 1, 1, "South", "America", 2011)]))
+    assert rows_of(warehouse.store[TOTAL_WARNINGS], "row_id", "total", "computed_total") == [(5, 9, 2)]
+    assert codecs(warehouse.store[REJECTED_ROWS]) == codecs(warehouse.store[TOTAL_WARNINGS]) == {"ZSTD"}
